@@ -20,12 +20,13 @@ T = TypeVar("T")
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/gridtally-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/gridtally-{uuid.uuid4().hex}"
     Location(spark, path).make_temporary_folder()
     return path
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares. Only a local session may do without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.errors import DataError
-from gridtally.execution import cached, run_together, scratch_folder
+from gridtally.execution import run_together, scratch_folder
 from gridtally.filesystem import Location
 from gridtally.functions.base import all_of
 
@@ -82,7 +82,7 @@ class Store:
 
     def write(self, table: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
-        self.note(f"_staged/{table}").withdraw()
+        self.note(f"work/staged/{table}").withdraw()
         _writer(df, partition, "static").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
         return self.read(table, df.schema)
@@ -107,8 +107,8 @@ class Store:
     def replace_partitions(self, table: str, df: DataFrame, partition: str, values: Sequence[int]) -> DataFrame:
         """Replace the listed partitions with the rows that ``df`` has for them, and return the whole table."""
         self.recover(table)
-        self.write(f"_staged/{table}", df.filter(F.col(partition).isin(list(values))))
-        self.note(f"_staged/{table}").post({"partition": partition, "values": list(values)})
+        self.write(f"work/staged/{table}", df.filter(F.col(partition).isin(list(values))))
+        self.note(f"work/staged/{table}").post({"partition": partition, "values": list(values)})
         self.recover(table)
         return self.read(table, df.schema)
 
@@ -118,11 +118,11 @@ class Store:
         Swapping partitions is not atomic. The new rows are therefore staged in full first, and a note stays
         posted until they are in place, so that a swap cut short by a stop is simply done again.
         """
-        note = self.note(f"_staged/{table}")
+        note = self.note(f"work/staged/{table}")
         if (waiting := note.read()) is None:
             return
         partition = waiting["partition"]
-        staged = self.spark.read.parquet(self.path(f"_staged/{table}"))
+        staged = self.spark.read.parquet(self.path(f"work/staged/{table}"))
         _writer(staged, partition, "dynamic").parquet(self.path(table))
         for emptied in set(waiting["values"]) - set(partition_values(staged, partition)):
             self.write(f"{table}/{partition}={emptied}", staged.drop(partition).limit(0))
@@ -140,13 +140,13 @@ class Store:
         if not self.is_complete(table):
             return self.write(table, merge(updates.limit(0), updates), partition)
         self.recover(table)
-        with cached(updates):
-            touched = partition_values(updates, partition) if touched is None else list(touched)
-            stored = self.read(table, updates.schema)
-            if not touched:
-                return stored
-            merged = merge(stored.filter(F.col(partition).isin(touched)), updates)
-            return self.replace_partitions(table, merged, partition, touched)
+        updates = self.write(f"work/updates/{table}", updates)
+        touched = partition_values(updates, partition) if touched is None else list(touched)
+        stored = self.read(table, updates.schema)
+        if not touched:
+            return stored
+        merged = merge(stored.filter(F.col(partition).isin(touched)), updates)
+        return self.replace_partitions(table, merged, partition, touched)
 
     def with_bucket(self, df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Add a hash ``bucket`` to partition by. The number of buckets that the store first used stays in force."""

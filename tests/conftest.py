@@ -1,13 +1,13 @@
 """Fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.catalog import JOBS
 from gridtally.session import local_session
@@ -24,6 +24,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: spark.createDataFrame(list(rows), schema)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The data sets that whole jobs are tested on: the sample, made-up oddities, and feeds without rows."""
