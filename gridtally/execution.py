@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,6 +15,9 @@ from gridtally.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most rows of one key that a single task is given to join or to rank.
+ROWS_PER_TASK = 250_000
+
 T = TypeVar("T")
 
 
@@ -58,23 +61,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out rows that each hold a whole document when their scan has fewer splits than there are cores.
+    """Deal out the rows of a small scan to all cores, for rows that are costly to process, like whole documents.
 
-    Parsing dominates for such rows. A large input already has enough splits and is not shuffled.
+    A small input has few row groups, so most of its splits are empty. A large one is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
-def run_together(actions: Mapping[str, Callable[[], T]], at_once: int = 4) -> dict[str, T]:
-    """Run independent Spark actions side by side and return their results by name.
+def run_together(*actions: Callable[[], T], at_once: int = 6) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
 
     Every action is given the chance to finish before the first failure is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
         inherit = inheritable_thread_target(SparkSession.active())
-        futures = {name: pool.submit(inherit(action)) for name, action in actions.items()}
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inherit(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -9,7 +9,7 @@ from gridtally.functions.base import ColumnOrName, as_column
 
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
-# Nearly every figure looks like this. Such text cannot overflow, and a cast alone judges it correctly.
+# Nearly every figure looks like this. Such text cannot overflow, and a cast alone reads it correctly.
 _PLAIN_FIGURE = r"\A[0-9.-]{1,99}\z"
 
 

@@ -1,10 +1,11 @@
 """Jobs that look across the raw feeds, to show what the analyses would otherwise drop or zero in silence."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.execution import cut_lineage
-from gridtally.jobs.capacity import read_inventory
-from gridtally.jobs.generation import read_generation
+from gridtally.execution import run_together
+from gridtally.operators.columns import union_batches
 from gridtally.plans import audits, observations
 from gridtally.sinks.store import Store
 from gridtally.sources.feeds import (
@@ -18,6 +19,8 @@ from gridtally.sources.feeds import (
     read_as_stored,
     read_feed,
     read_feeds,
+    read_generation,
+    read_inventory,
     read_label_table,
 )
 
@@ -34,7 +37,8 @@ RECORD_FEEDS = (
 
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts, column lists and null counts of the seven record feeds, exactly as they are stored."""
-    return audits.profiles({feed.name: read_as_stored(spark, data_dir, feed) for feed in RECORD_FEEDS})
+    tables = run_together(*[partial(read_as_stored, spark, data_dir, feed) for feed in RECORD_FEEDS])
+    return audits.profiles({feed.name: table for feed, table in zip(RECORD_FEEDS, tables)})
 
 
 def label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +78,17 @@ def sector_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring generation, unit capacity, consumption and published capacity into one long table with units.
 
-    ``losses`` counts the rows that each feed lost on the way, by reason.
+    The stored table also counts the ``records`` behind each value, and ``losses`` how many rows each feed lost.
     """
-    tallied = cut_lineage(
-        observations.tally(
-            observations.from_generation(*read_generation(spark, data_dir)),
-            observations.from_inventory(*read_inventory(spark, data_dir)),
-            observations.from_consumption(read_feed(spark, data_dir, NATIONAL_CONSUMPTION)),
-            observations.from_breakdown(read_feed(spark, data_dir, CAPACITY_BREAKDOWN)),
-        )
+    (monthly, fuels), (inventory, technologies) = read_generation(spark, data_dir), read_inventory(spark, data_dir)
+    national, breakdown = read_feeds(spark, data_dir, NATIONAL_CONSUMPTION, CAPACITY_BREAKDOWN)
+    rows = union_batches(
+        observations.from_generation(monthly, fuels),
+        observations.from_inventory(inventory, technologies),
+        observations.from_consumption(national),
+        observations.from_breakdown(breakdown),
     )
     store = Store(spark, out_dir, "canonical_observations")
-    return store.publish(observations.kept(tallied), losses=observations.losses(tallied))
+    summed = store.publish(observations.summed(rows))
+    store.write("losses", observations.losses(rows, summed))
+    return summed.drop("records")

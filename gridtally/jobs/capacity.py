@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.jobs.generation import read_generation
-from gridtally.operators.classify import Lookup
+from gridtally.execution import run_together
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import capacity, capacity_exports
 from gridtally.plans.capacity import FIRST_PUBLISHED, FIRST_SNAPSHOT, LAST_SNAPSHOT
@@ -13,17 +12,14 @@ from gridtally.sources.feeds import (
     MONTHLY_CAPACITY,
     PLANT_INVENTORY,
     read_feed,
-    read_labels,
+    read_generation,
+    read_inventory,
+    read_published_capacity,
     warn_if_empty,
 )
 from gridtally.sources.landed import read_csv_files
 
 
-def read_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
-    """The unit inventory and the lookup of its technologies."""
-    return read_feed(spark, data_dir, PLANT_INVENTORY), read_labels(spark, data_dir, "technology")
-
-
 def capacity_shares(
     spark: SparkSession,
     data_dir: str,
@@ -79,8 +75,8 @@ def capacity_shares_last_observed(
     Totals and unavailable figures are dropped first. ``series_found`` lists the descriptions and the years
     they cover, and ``latest_ranking`` ranks the categories of each area's latest year.
     """
-    published = warn_if_empty(read_feed(spark, data_dir, MONTHLY_CAPACITY), MONTHLY_CAPACITY.name)
-    descriptions = read_labels(spark, data_dir, "description")
+    published, descriptions = read_published_capacity(spark, data_dir)
+    warn_if_empty(published, MONTHLY_CAPACITY.name)
     store = Store(spark, out_dir, "capacity_shares_last_observed")
     shares = store.publish(
         capacity.last_observed_shares(published, descriptions, first_year),
@@ -106,7 +102,7 @@ def world_capacity_shares(
     breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN)
     return Store(spark, out_dir, "world_capacity_shares").publish(
         capacity.breakdown_shares(breakdown, first_year),
-        quarantine=capacity.repeated_breakdown_rows(breakdown, first_year),
+        quarantine=lambda: capacity.repeated_breakdown_rows(breakdown, first_year),
         strict=strict,
     )
 
@@ -126,7 +122,7 @@ def world_capacity_totals(
     breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN)
     return Store(spark, out_dir, "world_capacity_totals").publish(
         capacity.breakdown_totals(breakdown, first_year),
-        quarantine=capacity.repeated_breakdown_rows(breakdown, first_year),
+        quarantine=lambda: capacity.repeated_breakdown_rows(breakdown, first_year),
         strict=strict,
     )
 
@@ -138,8 +134,7 @@ def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity summed from the December unit snapshots beside the published year-end capacity."""
-    published, descriptions = read_feed(spark, data_dir, MONTHLY_CAPACITY), read_labels(spark, data_dir, "description")
-    return capacity.source_comparison(*read_inventory(spark, data_dir), published, descriptions)
+    return capacity.source_comparison(*read_inventory(spark, data_dir), *read_published_capacity(spark, data_dir))
 
 
 def capacity_breakdown_csv_load(
@@ -153,8 +148,10 @@ def capacity_breakdown_csv_load(
     files = read_csv_files(spark, data_dir, CAPACITY_BREAKDOWN.name, folder)
     rows = capacity_exports.breakdown_rows(files)
     store = Store(spark, out_dir, "capacity_breakdown_csv_load")
-    store.write(QUARANTINE, capacity_exports.rejected_breakdown(files))
-    store.append_new(RESULT, rows, ["file_id", "line_number"])
+    run_together(
+        lambda: store.append_new(RESULT, rows, ["file_id", "line_number"]),
+        lambda: store.write(QUARANTINE, capacity_exports.rejected_breakdown(files)),
+    )
     return store.read(RESULT, rows.schema)
 
 
@@ -168,8 +165,12 @@ def monthly_capacity_csv_merge(
     """
     files = read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, folder)
     store = Store(spark, out_dir, "monthly_capacity_csv_merge")
-    store.write(QUARANTINE, capacity_exports.rejected_monthly(files))
     updates = capacity_exports.figure_versions(capacity_exports.monthly_rows(files))
     if not store.is_complete(RESULT):
         updates = updates.unionByName(capacity_exports.figure_versions(read_feed(spark, data_dir, MONTHLY_CAPACITY)))
-    return store.upsert(RESULT, updates, "year", capacity_exports.merge_figures).drop("landed_at", "year")
+    key, resolve = capacity_exports.FIGURE_KEY, capacity_exports.current_figures
+    merged, _ = run_together(
+        lambda: store.upsert(RESULT, updates, key, "year", resolve=resolve),
+        lambda: store.write(QUARANTINE, capacity_exports.rejected_monthly(files)),
+    )
+    return merged.drop("landed_at", "year")

@@ -33,7 +33,7 @@ def monthly_fossil_consumption(
     national = filter_members(read_feed(spark, data_dir, NATIONAL_CONSUMPTION), "msn", series)
     return Store(spark, out_dir, "monthly_fossil_consumption").publish(
         consumption.side_by_side(national, series, start, end),
-        quarantine=consumption.repeated_months(national, start, end),
+        quarantine=lambda: consumption.repeated_months(national, start, end),
         undated=consumption.undated_rows(national),
         units=unit_audit(national, ["msn"]),
         strict=strict,

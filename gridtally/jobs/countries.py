@@ -25,10 +25,8 @@ def world_generation_shares(
     store = Store(spark, out_dir, "world_generation_shares")
     shares = store.publish(countries.long_shares(wide), coverage=countries.coverage(table))
     run_together(
-        {
-            "export": lambda: sink_csv(wide, store, "wide_csv"),
-            "ranking": lambda: store.write("latest_ranking", rank_categories(shares, "country", "share")),
-        }
+        lambda: sink_csv(wide, store, "wide_csv"),
+        lambda: store.write("latest_ranking", rank_categories(shares, "country", "share")),
     )
     return shares
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
 from gridtally.functions.base import any_of
-from gridtally.jobs.capacity import read_inventory
 from gridtally.models import technology
 from gridtally.plans import fleet
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
-from gridtally.sources.feeds import PLANT_INVENTORY, read_feed
+from gridtally.sources.feeds import PLANT_INVENTORY, read_feed, read_inventory
 
 
 def inventory_store_build(

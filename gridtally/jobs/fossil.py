@@ -12,17 +12,12 @@ from gridtally.plans.fossil import FIRST_YEAR, LAST_YEAR
 from gridtally.sinks.exports import sink_folders
 from gridtally.sinks.store import Store
 from gridtally.sources.api_requests import PRODUCT_CATALOG
-from gridtally.sources.feeds import NATIONAL_CONSUMPTION, WORLD_CONSUMPTION, read_feed, warn_if_empty
+from gridtally.sources.feeds import NATIONAL_CONSUMPTION, WORLD_CONSUMPTION, read_feed, read_feeds, warn_if_empty
 from gridtally.sources.landed import read_responses
 
 logger = logging.getLogger(__name__)
 
 
-def read_consumption(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The annual and the monthly feed."""
-    return read_feed(spark, data_dir, WORLD_CONSUMPTION), read_feed(spark, data_dir, NATIONAL_CONSUMPTION)
-
-
 def product_catalog_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the three fuel names to product ids in every fetched catalogue, with fixed ids as the fallback."""
     return fossil.resolved_products(read_responses(spark, data_dir, PRODUCT_CATALOG.name))
@@ -44,7 +39,7 @@ def world_fossil_consumption(
     figures = cut_lineage(fossil.product_figures(annual, products))
     return store.publish(
         fossil.product_consumption(figures),
-        quarantine=fossil.repeated_product_rows(annual, figures),
+        quarantine=lambda: fossil.repeated_product_rows(annual, figures),
         variables=fossil.product_variables(annual, products),
         strict=strict,
     )
@@ -65,14 +60,14 @@ def world_vs_national_consumption(
     ``quarantine``, and in ``strict`` mode stop the job. Every annual sum is checked against its months in
     ``verification``, and the verdict is logged, as is a side without rows.
     """
-    annual, national = read_consumption(spark, data_dir)
+    annual, national = read_feeds(spark, data_dir, WORLD_CONSUMPTION, NATIONAL_CONSUMPTION)
     warn_if_empty(fossil.world_rows(annual, first_year, last_year), "the world's fossil consumption")
     warn_if_empty(fossil.national_rows(national, first_year), "the areas' fossil consumption")
     store = Store(spark, out_dir, "world_vs_national_consumption")
     comparison = store.publish(
         fossil.world_beside_national(annual, national, first_year, last_year).withColumn("folder", slugify("fuel")),
         partition="folder",
-        quarantine=fossil.repeated_fossil_rows(annual, national, first_year, last_year),
+        quarantine=lambda: fossil.repeated_fossil_rows(annual, national, first_year, last_year),
         strict=strict,
     ).drop("folder")
 
@@ -86,14 +81,15 @@ def world_vs_national_consumption(
 
 def reconcile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every published annual figure against the sum of its months; ``ok`` is false if either is missing."""
-    return fossil.reconcile_with_published(*read_consumption(spark, data_dir))
+    return fossil.reconcile_with_published(*read_feeds(spark, data_dir, WORLD_CONSUMPTION, NATIONAL_CONSUMPTION))
 
 
 def national_share_of_world(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Each area's share of world fossil consumption and its rank among the areas, for complete years only."""
-    return fossil.shares_of_world(*read_consumption(spark, data_dir), first_year, last_year)
+    annual, national = read_feeds(spark, data_dir, WORLD_CONSUMPTION, NATIONAL_CONSUMPTION)
+    return fossil.shares_of_world(annual, national, first_year, last_year)
 
 
 def classify_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

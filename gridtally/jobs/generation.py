@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.models.balancing import balance_generation
 from gridtally.operators import ordering
-from gridtally.operators.classify import Lookup
 from gridtally.plans import generation
 from gridtally.sinks.store import Store
-from gridtally.sources.feeds import MONTHLY_GENERATION, read_feed, read_labels, warn_if_empty
-
-
-def read_generation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
-    """The monthly feed and the lookup of its fuel codes."""
-    return read_feed(spark, data_dir, MONTHLY_GENERATION), read_labels(spark, data_dir, "generation")
+from gridtally.sources.feeds import MONTHLY_GENERATION, read_generation, warn_if_empty
 
 
 def generation_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import cut_lineage, run_together
 from gridtally.plans import prices
 from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
 from gridtally.sources.feeds import NATIONAL_CONSUMPTION, read_feed
@@ -37,9 +37,11 @@ def workbook_price_table(
     """
     sheets = cut_lineage(prices.price_sheets(read_workbooks(spark, data_dir, folder)))
     store = Store(spark, out_dir, "workbook_price_table")
-    store.write(QUARANTINE, unreadable_workbooks(sheets))
     updates = store.with_bucket(prices.commodity_prices(sheets), ["area"], buckets)
-    current = store.upsert(RESULT, updates, "bucket", prices.merge_prices)
+    current, _ = run_together(
+        lambda: store.upsert(RESULT, updates, prices.PRICE_KEY, "bucket", resolve=prices.current_prices),
+        lambda: store.write(QUARANTINE, unreadable_workbooks(sheets)),
+    )
     return current.select(*prices.PRICE_KEY, "price", "unit", "workbook_id")
 
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import run_together, scratch_folder
@@ -75,8 +76,9 @@ def publish_all_analyses(
         entry.post({"inputs": read, "row_count": row_count})
         return row_count
 
-    row_counts = run_together({analysis.__name__: partial(publish, analysis) for analysis in chosen}, at_once)
-    return store.publish(spark.createDataFrame(list(row_counts.items()), "analysis string, row_count bigint"))
+    row_counts = run_together(*[partial(publish, analysis) for analysis in chosen], at_once=at_once)
+    summary = pa.table({"analysis": [analysis.__name__ for analysis in chosen], "row_count": row_counts})
+    return store.publish(spark.createDataFrame(summary, "analysis string, row_count bigint").coalesce(1))
 
 
 def _chosen(names: Sequence[str] | None) -> list[Analysis]:

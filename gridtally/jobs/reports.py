@@ -6,9 +6,9 @@ In each, ``folder`` replaces the landed files as input; the folder that holds a
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import cut_lineage
-from gridtally.jobs.generation import read_generation
 from gridtally.plans import balances, generation, history, source_mix
 from gridtally.sinks.store import Store
+from gridtally.sources.feeds import read_generation
 from gridtally.sources.landed import read_csv_files
 
 

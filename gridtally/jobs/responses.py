@@ -1,16 +1,17 @@
 """Jobs that fetch API responses and turn recorded ones into tables. See ``sources.pages`` for what a scan is."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
 from gridtally.operators.columns import union_batches
+from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.ordering import rank_categories
-from gridtally.operators.quality import rows_of_keys
 from gridtally.plans import capacity, generation, responses
-from gridtally.sinks.store import BUCKETS, RESULT, Store, partition_values
+from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
 from gridtally.sources import api_requests
 from gridtally.sources.api_requests import CONSUMPTION, CSV_ROUTE, GENERATION, INVENTORY
 from gridtally.sources.envelopes import rejected_responses
@@ -120,18 +121,12 @@ def inventory_snapshot_load(
 
     scans = assemble_scans(pages, responses.INVENTORY_FIELDS)
     if strict:
-        store.require_empty("quarantine", scans.failures())
-    reloaded = scans.outcomes().select("scan_id")
-    touched = partition_values(store.with_bucket(reloaded, ["scan_id"], buckets), "bucket")
-
-    def replace_scans(table: str, rows: DataFrame) -> DataFrame:
-        def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-            return stored.join(reloaded, "scan_id", "left_anti").unionByName(updates)
-
-        return store.upsert(table, store.with_bucket(rows, ["scan_id"], buckets), "bucket", merge, touched)
-
-    records = replace_scans("records", responses.inventory_records(scans)).filter(F.col("bucket").isin(touched))
-    outcomes = replace_scans(RESULT, responses.snapshot_summaries(scans, records).join(unfinished, "scan_id"))
+        store.require_empty(QUARANTINE, scans.failures())
+    bucketed = partial(store.with_bucket, keys=["scan_id"], buckets=buckets)
+    units, reloaded = bucketed(responses.inventory_records(scans)), bucketed(scans.outcomes())
+    records = store.upsert("records", units, ["scan_id"], "bucket", touched=reloaded)
+    summaries = responses.snapshot_summaries(scans, records).join(unfinished, "scan_id")
+    outcomes = store.upsert(RESULT, bucketed(summaries), ["scan_id"], "bucket")
     return outcomes.select("scan_id", "area", "snapshot_period", "outcome", "records", "capacity_mw")
 
 

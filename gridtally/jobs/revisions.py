@@ -1,15 +1,13 @@
 """Jobs that apply restatements to stored generation tables. See ``plans.revisions`` for which version wins."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.execution import run_together
 from gridtally.operators.columns import union_batches
-from gridtally.operators.versions import replace_keys
 from gridtally.plans import revisions
 from gridtally.plans.generation import CELL
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
-from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, read_feed, read_labels
+from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, read_feeds, read_labels
 
 
 def generation_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,14 +17,15 @@ def generation_revision_merge(spark: SparkSession, data_dir: str, out_dir: str |
     revisions, and may be repeated after a stop. Rows without a valid period or a fuel code go to
     ``quarantine``. ``change`` tells whether a figure was ``kept``, ``updated`` or ``inserted``.
     """
-    base, revised = read_feed(spark, data_dir, MONTHLY_GENERATION), read_feed(spark, data_dir, GENERATION_REVISIONS)
+    base, revised = read_feeds(spark, data_dir, MONTHLY_GENERATION, GENERATION_REVISIONS)
     store = Store(spark, out_dir, "generation_revision_merge")
-    unkeyed = revisions.unkeyed_rows(union_batches(revised, base))
-    if store.is_complete(RESULT):
-        store.write(QUARANTINE, unkeyed)
-    else:
-        store.publish(revisions.current_figures(revisions.versions(base)), partition="year", quarantine=unkeyed)
-    return revisions.describe_changes(store.upsert(RESULT, revisions.versions(revised), "year", revisions.merge_versions))
+    run_together(
+        lambda: store.seed(RESULT, revisions.current_figures(revisions.versions(base)), "year"),
+        lambda: store.write(QUARANTINE, revisions.unkeyed_rows(union_batches(revised, base))),
+    )
+    updates = revisions.versions(revised)
+    current = store.upsert(RESULT, updates, revisions.KEY, "year", resolve=revisions.current_figures)
+    return revisions.describe_changes(current)
 
 
 def generation_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,11 +34,12 @@ def generation_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     The first run stores the base feed's ``totals``. A touched total is recomputed from its months and not
     adjusted by a difference, so repeating a refresh changes nothing.
     """
-    base, revised = read_feed(spark, data_dir, MONTHLY_GENERATION), read_feed(spark, data_dir, GENERATION_REVISIONS)
+    base, revised = read_feeds(spark, data_dir, MONTHLY_GENERATION, GENERATION_REVISIONS)
     fuels = read_labels(spark, data_dir, "generation")
     store = Store(spark, out_dir, "generation_totals_refresh")
-    if not store.is_complete("totals"):
-        store.write("totals", revisions.base_totals(base, fuels), "year")
-    touched = store.publish(revisions.touched_totals(base, revised, fuels))
-    store.upsert("totals", touched.selectExpr(*CELL, "value_after AS value"), "year", partial(replace_keys, keys=CELL))
+    touched, _ = run_together(
+        lambda: store.write(RESULT, revisions.touched_totals(base, revised, fuels)),
+        lambda: store.seed("totals", revisions.base_totals(base, fuels), "year"),
+    )
+    store.upsert("totals", touched.selectExpr(*CELL, "value_after AS value"), CELL, "year")
     return touched

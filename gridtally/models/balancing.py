@@ -1,15 +1,13 @@
 """Reconciling generation by category with the published monthly totals."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.base import ordinal
 from gridtally.functions.numbers import to_number
-from gridtally.functions.periods import first_day
 from gridtally.models.fitting import balance_cells
 from gridtally.operators.classify import Lookup, classify_with_default
-from gridtally.operators.filters import drop_null_keys, valid_months
+from gridtally.operators.filters import valid_months
 from gridtally.plans.generation import all_sectors
 from gridtally.taxonomy import ALL_FUELS
 
@@ -20,33 +18,27 @@ def balance_generation(monthly: DataFrame, fuels: Lookup, sweeps: int = 20) -> D
     Only positive figures can be scaled, and months without a published total are left out. A location-year
     has at most twelve cells per category, so all its sweeps run in one task with no shuffle between them.
     """
-    positive = valid_months(all_sectors(monthly)).withColumn("value", to_number("generation")).filter("value > 0")
-    sums = (
-        classify_with_default(positive, fuels, "fueltypeid", default=None)
-        .groupBy("location", "year", F.month("month").alias("season"), "category")
-        .agg(
-            F.sum("value").alias("reported"),
-            F.max(F.when(F.col("fueltypeid") == ALL_FUELS, F.col("value"))).alias("target"),
-        )
-        .repartition("location", "year")
-        .withColumn("target", F.max("target").over(Window.partitionBy("location", "year", "season")))
+    rows = classify_with_default(valid_months(all_sectors(monthly)), fuels, "fueltypeid", default=None)
+    figures = rows.withColumn("value", to_number("generation")).withColumn("value", F.expr("if(value > 0, value, NULL)"))
+    value, category = F.col("value"), F.col("category")
+    months = figures.groupBy("location", "month").agg(
+        F.max(F.when(F.col("fueltypeid") == ALL_FUELS, value)).alias("target"),
+        F.array(*[F.sum(F.when(category == name, value)) for name in fuels.categories]).alias("reported"),
+    )
+    years = (
+        months.filter("target IS NOT NULL AND array_max(reported) IS NOT NULL")
+        .groupBy("location", F.year("month"))
+        .agg(F.sort_array(F.collect_list(F.struct("month", "target", "reported"))).alias("given"))
     )
-    cell = F.struct("season", ordinal("category", fuels.categories).alias("category"), "reported", "target")
-    tables = drop_null_keys(sums, ["category", "target"]).groupBy("location", "year")
 
-    @F.arrow_udf("array<double>")
-    def balanced(cells: pa.Array) -> pa.Array:
-        return balance_cells(cells, sweeps)
+    @F.arrow_udf("array<array<double>>")
+    def balanced(given: pa.Array) -> pa.Array:
+        return balance_cells(given, sweeps)
 
     return (
-        tables.agg(F.sort_array(F.collect_list(cell)).alias("cell"))
-        .withColumn("balanced", balanced("cell"))
-        .select("location", "year", F.inline(F.arrays_zip("cell", "balanced")))
-        .select(
-            "location",
-            first_day("year", "cell.season").alias("month"),
-            F.element_at(F.lit(list(fuels.categories)), F.col("cell.category")).alias("category"),
-            "cell.reported",
-            "balanced",
-        )
+        years.withColumn("balanced", balanced("given"))
+        .select("location", F.inline_outer(F.arrays_zip("given", "balanced")))
+        .select("*", F.posexplode(F.lit(list(fuels.categories))).alias("at", "category"))
+        .selectExpr("location", "given.month", "category", "given.reported[at] AS reported", "balanced[at] AS balanced")
+        .filter("reported IS NOT NULL")
     )

@@ -6,18 +6,25 @@ no pass can increase the squared distances it ends at least as tight as that gro
 that brings back only the cluster means.
 """
 
+import json
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.execution import cached
+from gridtally.functions.base import sum_of
+from gridtally.functions.numbers import or_zero
 
 logger = logging.getLogger(__name__)
 
 Point = Sequence[float]
 
+# A squared distance below this is floating-point noise: the point is the centre.
+_NOISE = 1e-13
+
 
 def cluster_points(
     df: DataFrame, axes: Sequence[str], clusters: int, tolerance: float = 0.01, max_passes: int = 200
@@ -26,6 +33,8 @@ def cluster_points(
 
     Passes go on until at most a ``tolerance`` fraction of the rows lies nearer to another cluster's mean.
     """
+    # Without null checks the distance code is small enough for the JVM to compile it.
+    df = df.withColumns({axis: or_zero(axis) for axis in axes})
     with cached(df.select(*axes)) as points:
         centres, means = [], _means_by_largest_axis(points, axes, clusters)
         if not means:
@@ -40,7 +49,8 @@ def cluster_points(
             logger.warning("k-means had not settled after %d passes", max_passes)
             centres = means
 
-    distance = F.sqrt(F.get(_squared_distances(axes, means), "cluster"))
+    own_mean = f"from_json('{json.dumps(means)}', 'array<array<double>>')[cluster]"
+    distance = F.sqrt(F.expr(" + ".join(f"pow(`{axis}` - {own_mean}[{at}], 2)" for at, axis in enumerate(axes))))
     return df.withColumn("cluster", _nearest(axes, centres)).withColumn("distance", distance)
 
 
@@ -65,7 +75,8 @@ def _topped_up(points: DataFrame, axes: Sequence[str], means: list[Point], clust
     """The means, and for every missing cluster the point that lies furthest from the centres so far."""
     centres = list(means)
     while len(centres) < clusters:
-        remote = points.withColumn("_gap", F.array_min(_squared_distances(axes, centres))).filter("_gap > 1e-24")
+        gap = F.array_min(_remoteness(axes, centres)) + sum_of(F.pow(axis, 2) for axis in axes)
+        remote = points.withColumn("_gap", gap).filter(F.col("_gap") > _NOISE)
         furthest = remote.orderBy(F.desc("_gap"), *axes).select(*axes).first()
         if furthest is None:
             break
@@ -87,11 +98,18 @@ def _mean(axes: Sequence[str]) -> Column:
 
 
 def _nearest(axes: Sequence[str], centres: list[Point]) -> Column:
-    distances = _squared_distances(axes, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    scores = _remoteness(axes, centres)
+    return (F.array_position(scores, F.array_min(scores)) - 1).cast("int")
+
+
+def _remoteness(axes: Sequence[str], centres: list[Point]) -> Column:
+    """The squared distance to each centre, less the point's own squared length, which is the same for them all.
+
+    As one SQL text it costs a single call to the JVM, not hundreds.
+    """
 
+    def score(centre: Point) -> str:
+        products = [f"`{axis}` * {-2 * coordinate!r}D" for axis, coordinate in zip(axes, centre)]
+        return " + ".join([f"{math.hypot(*centre) ** 2!r}D", *products])
 
-def _squared_distances(axes: Sequence[str], centres: list[Point]) -> Column:
-    """The squared distance to each centre. As one SQL text it costs a single call to the JVM, not hundreds."""
-    sums = [" + ".join(f"pow(`{axis}` - {at!r}D, 2)" for axis, at in zip(axes, centre)) for centre in centres]
-    return F.expr(f"array({', '.join(sums)})")
+    return F.expr(f"array({', '.join(map(score, centres))})")

@@ -4,7 +4,6 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from gridtally.execution import ship_with_tasks
 
@@ -17,23 +16,27 @@ _RATE_STEP, _MIDPOINT_STEP = 0.1, 2.0
 _REFINEMENTS = 40
 
 
-def balance_cells(tables: pa.ListArray, sweeps: int) -> pa.ListArray:
-    """Iterative proportional fitting of each table's ``(season, category, reported, target)`` cells.
+def balance_cells(years: pa.ListArray, sweeps: int) -> pa.ListArray:
+    """Iterative proportional fitting of each year's months, given as a ``target`` and ``reported`` categories.
 
     A sweep scales the categories to their reported fractions of the summed targets, and then the months to
-    their targets. All tables of a batch are swept at once.
+    their targets. Null cells take no part and come back as 0. All years of a batch are swept at once.
     """
-    table, cells = _flatten(tables)
-    _, first_cells, month = np.unique(table * 13 + cells["season"], return_index=True, return_inverse=True)
-    category = np.unique(table * (cells["category"].max(initial=0) + 1) + cells["category"], return_inverse=True)[1]
+    months, lengths = years.flatten(), years.value_lengths().to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    targets = months.field("target").to_numpy()[:, None]
+    cells = months.field("reported").flatten().fill_null(0.0).to_numpy().reshape(len(months), -1)
 
-    values = cells["reported"]
-    summed_targets = np.bincount(table[first_cells], cells["target"][first_cells])[table]
-    category_targets = _sums(values, category) / _sums(values, table) * summed_targets
+    def annual(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, offsets[:-1])
+
+    category_targets = annual(cells) / annual(cells).sum(axis=1, keepdims=True) * annual(targets)
     for _ in range(sweeps):
-        values = values * (category_targets / _sums(values, category))
-        values = values * (cells["target"] / _sums(values, month))
-    return pa.ListArray.from_arrays(pc.subtract(tables.offsets, tables.offsets[0]), values)
+        sums = annual(cells)
+        cells = cells * np.repeat(category_targets / np.where(sums > 0, sums, 1), lengths, axis=0)
+        cells = cells * (targets / cells.sum(axis=1, keepdims=True))
+    balanced = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.float64()))
+    return pa.ListArray.from_arrays(offsets, balanced)
 
 
 def seasonal_factors(series: pa.ListArray, tolerance: float, max_sweeps: int) -> pa.StructArray:
@@ -65,8 +68,9 @@ def fit_logistic(series: pa.ListArray) -> pa.StructArray:
     For a given rate and midpoint the best ceiling has a closed form. The other two are searched on a grid,
     which avoids local minima, and then refined with shrinking steps. All series of a batch move at once.
     """
-    owner, points = _flatten(series)
-    years, shares, count = points["year"], points["share"], len(series)
+    count = len(series)
+    owner = np.repeat(np.arange(count), series.value_lengths().to_numpy())
+    years, shares = (series.flatten().field(name).to_numpy() for name in ("year", "share"))
     best = {name: np.full(count, np.inf) for name in ("ceiling", "rate", "midpoint", "sse")}
 
     def try_curve(rate: np.ndarray, midpoint: np.ndarray) -> np.ndarray:
@@ -93,15 +97,3 @@ def fit_logistic(series: pa.ListArray) -> pa.StructArray:
             )
         step = np.where(moved, step, step / 2)
     return pa.StructArray.from_arrays(list(best.values()), list(best))
-
-
-def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The elements of all lists as one array per field, and for each element the list that it belongs to."""
-    elements = lists.flatten()
-    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return owner, {field.name: elements.field(field.name).to_numpy() for field in elements.type}
-
-
-def _sums(values: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """For each element, the sum of its group."""
-    return np.bincount(group, values)[group]

@@ -8,9 +8,11 @@ so it is exact, needs one pass over the units, and does not depend on how they a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.execution import cut_lineage
 from gridtally.operators.aggregate import distinct_values
 from gridtally.operators.classify import Lookup, classify_with_default
 from gridtally.operators.filters import valid_months
+from gridtally.operators.joins import salted_join
 from gridtally.operators.versions import latest_rows
 from gridtally.plans.capacity import with_capacity
 from gridtally.plans.fleet import UNIT
@@ -65,11 +67,10 @@ def learn_rules(units: DataFrame) -> DataFrame:
 
 def predict(units: DataFrame, rules: DataFrame) -> DataFrame:
     """Each unit's ``predicted_category``. Rules are matched once per combination of features, not per unit."""
-    matches = _with_conditions(units.select(*_FEATURES).distinct()).join(rules, ["level", "condition"])
-    verdicts = matches.groupBy(_condition(_FEATURES).alias("features")).agg(
-        F.min_by("category", "level").alias("predicted_category")
-    )
-    predicted = units.withColumn("features", _condition(_FEATURES)).join(verdicts, "features", "left")
+    matches = _with_conditions(distinct_values(units, _FEATURES)).join(rules, ["level", "condition"], "left")
+    most_detailed = F.min_by("category", F.when(F.isnotnull("category"), F.col("level"))).alias("predicted_category")
+    verdicts = cut_lineage(matches.groupBy(_condition(_FEATURES).alias("features"), "records").agg(most_detailed))
+    predicted = salted_join(units.withColumn("features", _condition(_FEATURES)), verdicts, ["features"], sizes=verdicts)
     return predicted.select(*UNIT, "known_category", "held_out", "predicted_category")
 
 

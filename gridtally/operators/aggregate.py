@@ -37,9 +37,8 @@ def unique_cells(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.when(~duplicate, F.max(value)).alias(value), duplicate.alias("duplicate"))
 
 
-def period_extent(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    """Per key, the first and last period and how many there are, as in ``first_year, last_year, years``."""
-    periods = df.select(*keys, period).distinct()
+def period_extent(periods: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """From one row per key and period: the first, the last and their number, as ``first_year, last_year, years``."""
     return periods.groupBy(*keys).agg(
         F.min(period).alias(f"first_{period}"),
         F.max(period).alias(f"last_{period}"),

@@ -3,14 +3,19 @@
 The points are split level by level into balanced cells, each along its widest axis. A point's own leaf cell
 gives a radius within which its neighbours must lie. The point then walks down the levels by joins, entering
 only the cells whose bounding box that radius reaches, and is compared with the members of those leaves.
+
+Arithmetic on coordinates is written as SQL templates in which ``#`` stands for each axis in turn. Spelt out over
+plain columns it is compiled, whereas Spark interprets functions over arrays.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import cut_lineage, run_together, spread
+from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
 
 _FANOUT = 4
@@ -19,98 +24,107 @@ _FANOUT = 4
 _BROADCAST_CELLS = 20_000
 
 
-def nearest_neighbours(df: DataFrame, key: str, axes: list[str], neighbours: int) -> DataFrame:
+def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], neighbours: int) -> DataFrame:
     """The nearest other rows of each row, as ``key, rank, peer, distance``; ties go to the smaller key.
 
-    ``key`` is unique and ``axes`` name the finite coordinates.
+    ``key`` is unique and the ``coordinates`` are finite.
     """
-    items = cut_lineage(df.select(F.col(key).alias("key"), F.array(*axes).alias("point")))
-    dimensions, wanted = len(axes), neighbours + 1
+    items = cut_lineage(df.select(F.col(key).alias("key"), F.array(*coordinates).alias("point")))
+    axes, wanted = range(len(coordinates)), neighbours + 1
 
     # Of rows at the same point only the first few can be anybody's neighbours, and one search serves them all.
     candidates = preview_rows(items, ["point"], ["key"], wanted, "copy")
-    members, depth = _split_into_cells(candidates, dimensions, leaf_size=4 * _FANOUT * wanted)
-    probes = _with_radius(members, dimensions, wanted).withColumn("cell", F.lit(0))
-    boxes = _bounding_boxes(members, dimensions, depth)
-    for level in range(1, depth + 1):
-        probes = _enter_children(probes, _hinted(boxes.filter(F.col("level") == level), level), dimensions)
-
-    distance = _distance("probe", "point", dimensions)
-    reached = probes.join(members, "cell").withColumn("distance", distance).filter("distance <= radius")
+    members, depth = _split_into_cells(candidates, axes, leaf_size=6 * _FANOUT * wanted)
+    probes, boxes = run_together(
+        lambda: cut_lineage(_with_radius(members, axes, wanted)),
+        lambda: cut_lineage(_bounding_boxes(members, axes, depth)),
+    )
+    reached = (
+        _leaves_within_radius(spread(probes), boxes, axes, depth)
+        .join(_unpacked(members, axes, "point"), "cell")
+        .withColumn("distance", F.expr(_length("probe# - point#", axes)))
+        .filter("distance <= radius")
+    )
     nearest = (
         preview_rows(reached, ["probe"], ["distance", "key"], wanted)
         .groupBy(F.col("probe").alias("point"))
         .agg(F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda other: other["key"] != F.col("key")), 1, neighbours)
-    ranked = items.join(nearest, "point").select("key", F.posexplode(others).alias("place", "other"))
-    return ranked.select("key", F.col("place") + 1, "other.key", "other.distance").toDF(
-        key, "rank", "peer", "distance"
-    )
+    ranked = salted_join(items, nearest, ["point"]).select("key", F.posexplode(others))
+    return ranked.selectExpr(f"key AS `{key}`", "pos + 1 AS rank", "col.key AS peer", "col.distance")
 
 
-def _split_into_cells(points: DataFrame, dimensions: int, leaf_size: int) -> tuple[DataFrame, int]:
+def _split_into_cells(points: DataFrame, axes: range, leaf_size: int) -> tuple[DataFrame, int]:
     """Give each point a leaf ``cell`` and return the depth. Cell ``c`` has the children ``4c`` to ``4c + 3``."""
     points = cut_lineage(points.withColumn("cell", F.lit(0).cast("bigint")))
     depth = math.ceil(math.log(max(points.count() / leaf_size, 1), _FANOUT))
     quantiles = ", ".join(str(part / _FANOUT) for part in range(1, _FANOUT))
-    by_axis = _each_axis(
-        f"struct(var_pop(shaken[#]) AS spread, # AS axis, approx_percentile(shaken[#], array({quantiles}), 200) AS cuts)",
-        dimensions,
-    )
+    cuts = f"approx_percentile(shaken[#], array({quantiles}), 200)"
+    widest = F.array_max(F.expr(_array(f"struct(var_pop(shaken[#]) AS spread, # AS axis, {cuts} AS cuts)", axes)))
     child = F.expr(f"cell * {_FANOUT} + size(filter(split.cuts, cut -> shaken[split.axis] > cut))")
     for level in range(depth):
         # A nudge by the key's hash lets points that share a coordinate fall on both sides of a cut.
         nudge = f"(abs(x) + 1) * 1e-10 * xxhash64(key, {level}) / pow(2, 63)"
         shaken = points.withColumn("shaken", F.expr(f"transform(point, x -> x + {nudge})"))
-        splits = cut_lineage(shaken.groupBy("cell").agg(F.array_max(by_axis).alias("split")))
-        divided = shaken.join(_hinted(splits, level), "cell").withColumn("cell", child)
-        points = cut_lineage(divided.drop("shaken", "split"))
+        splits = _hinted(shaken.groupBy("cell").agg(widest.alias("split")), level)
+        points = cut_lineage(shaken.join(splits, "cell").withColumn("cell", child).drop("shaken", "split"))
     return points, depth
 
 
-def _bounding_boxes(members: DataFrame, dimensions: int, depth: int) -> DataFrame:
-    """The least and greatest coordinates within every cell of every level."""
-    leaves = members.groupBy("cell").agg(
-        _each_axis("min(point[#])", dimensions).alias("low"), _each_axis("max(point[#])", dimensions).alias("high")
-    )
-    ancestor = F.expr(f"cell div cast(pow({_FANOUT}, {depth} - level) AS bigint)")
-    return cut_lineage(
-        leaves.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-        .groupBy("level", ancestor.alias("child"))
-        .agg(_each_axis("min(low[#])", dimensions).alias("low"), _each_axis("max(high[#])", dimensions).alias("high"))
+def _bounding_boxes(members: DataFrame, axes: range, depth: int) -> DataFrame:
+    """The least and greatest coordinates within every ``child`` of every ``cell``, by the child's ``level``."""
+
+    def corners(low: str, high: str) -> tuple[Column, Column]:
+        least, greatest = _array(f"min({low}[#])", axes), _array(f"max({high}[#])", axes)
+        return F.expr(least).alias("low"), F.expr(greatest).alias("high")
+
+    return (
+        members.groupBy("cell")
+        .agg(*corners("point", "point"))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+        .groupBy("level", F.expr(f"cell div bigint(pow({_FANOUT}, {depth} - level)) AS child"))
+        .agg(*corners("low", "high"))
         .withColumn("cell", F.expr(f"child div {_FANOUT}"))
     )
 
 
-def _with_radius(members: DataFrame, dimensions: int, wanted: int) -> DataFrame:
-    """Each distinct point as a ``probe``, with a ``radius`` that holds ``wanted`` points of its own leaf."""
-    leaves = members.withColumn("leaf", F.collect_list("point").over(Window.partitionBy("cell")))
-    distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', dimensions)})")
+def _with_radius(members: DataFrame, axes: range, wanted: int) -> DataFrame:
+    """Each distinct point as a ``probe`` at the root ``cell``, with a ``radius`` that holds ``wanted`` points of its own leaf."""
+    tasks = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
+    leaf = F.collect_list("point").over(Window.partitionBy("cell"))
+    distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', axes)})")
     radius = F.coalesce(F.get(F.sort_array(distances), wanted - 1), F.lit(math.inf))
-    return leaves.filter("copy = 1").select(F.col("point").alias("probe"), radius.alias("radius"))
+    probes = members.repartition(tasks, "cell").withColumn("leaf", leaf).filter("copy = 1")
+    return probes.select(F.col("point").alias("probe"), radius.alias("radius"), F.lit(0).alias("cell"))
 
 
-def _enter_children(probes: DataFrame, children: DataFrame, dimensions: int) -> DataFrame:
-    gap = _length("greatest(low[#] - probe[#], probe[#] - high[#], 0)", dimensions)
-    entered = probes.join(children, "cell").filter(f"{gap} <= radius")
-    return entered.select("probe", "radius", F.col("child").alias("cell"))
+def _leaves_within_radius(probes: DataFrame, boxes: DataFrame, axes: range, depth: int) -> DataFrame:
+    """A row for each probe and each leaf ``cell`` that its radius reaches."""
+    walking, boxes = _unpacked(probes, axes, "probe"), _unpacked(boxes, axes, "low", "high")
+    gap = _length("greatest(low# - probe#, probe# - high#, 0)", axes)
+    for level in range(1, depth + 1):
+        entered = walking.join(_hinted(boxes.filter(f"level = {level}"), level), "cell").filter(f"{gap} <= radius")
+        walking = entered.withColumn("cell", F.col("child")).select(*walking.columns)
+    return walking
 
 
 def _hinted(cells: DataFrame, level: int) -> DataFrame:
     return F.broadcast(cells) if _FANOUT**level <= _BROADCAST_CELLS else cells
 
 
-def _distance(left: str, right: str, dimensions: int) -> Column:
-    return F.expr(_length(f"{left}[#] - {right}[#]", dimensions))
+def _unpacked(df: DataFrame, axes: range, *arrays: str) -> DataFrame:
+    """Add a column that cannot be null for each element of the arrays, such as ``point0``."""
+    return df.selectExpr("*", *[sql for name in arrays for sql in _each(f"coalesce({name}[#], 0D) AS {name}#", axes)])
+
+
+def _length(component: str, axes: range) -> str:
+    return f"sqrt({' + '.join(_each(f'pow({component}, 2)', axes))})"
 
 
-def _length(component: str, dimensions: int) -> str:
-    """SQL for the length of a vector, spelt out axis by axis (``#``) so that it is compiled, not interpreted."""
-    squares = [f"({component}) * ({component})".replace("#", str(axis)) for axis in range(dimensions)]
-    return f"sqrt({' + '.join(squares)})"
+def _array(element: str, axes: range) -> str:
+    return f"array({', '.join(_each(element, axes))})"
 
 
-def _each_axis(expression: str, dimensions: int) -> Column:
-    """An array of one SQL expression for each axis (``#``)."""
-    return F.array(*[F.expr(expression.replace("#", str(axis))) for axis in range(dimensions)])
+def _each(template: str, axes: range) -> list[str]:
+    return [template.replace("#", str(axis)) for axis in axes]

@@ -6,13 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import ROWS_PER_TASK, cut_lineage
 from gridtally.functions.base import ColumnOrName, ordinal
+from gridtally.operators.joins import salted_join
 from gridtally.operators.versions import latest_period_rows
 
-# The most rows that a single task is asked to sort when a group is ranked.
-ROWS_PER_TASK = 1_000_000
-
 
 def order_categories(df: DataFrame, column: str, ordered: Sequence[str]) -> DataFrame:
     """Add each label's ``ordinal`` in a fixed reporting order, from 1."""
@@ -81,8 +79,13 @@ def rank_entities(
         return scored.select(*df.columns, rank.alias("rank"), entities.alias("entities"))
 
     placed = sort_rows(scored, [*keys, F.desc("_score")], "_place")
-    ties = placed.groupBy(*keys, "_score").agg(F.min("_place").alias("_tie_start"))
-    groups = placed.groupBy(*keys).agg(F.min("_place").alias("_group_start"), F.count("*").alias("entities"))
-    rank = (F.col("_tie_start") - F.col("_group_start") + 1).cast("int")
-    ranked = placed.join(ties, [*keys, "_score"]).join(groups, list(keys))
-    return ranked.select(*df.columns, rank.alias("rank"), "entities")
+
+    def with_extent(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        extents = cut_lineage(placed.groupBy(*by).agg(F.min("_place").alias("start"), F.count("*").alias("records")))
+        facts = extents.select(*by, F.struct("start", "records").alias(name))
+        return salted_join(rows, facts, by, sizes=extents, rows_per_task=rows_per_task)
+
+    ranked = with_extent(with_extent(placed, [*keys, "_score"], "_tie"), list(keys), "_group")
+    return ranked.select(
+        *df.columns, F.expr("int(_tie.start - _group.start + 1) AS rank"), F.expr("_group.records AS entities")
+    )

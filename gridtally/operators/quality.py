@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.base import named
 from gridtally.functions.numbers import agree
 from gridtally.operators.aggregate import distinct_values
+from gridtally.operators.joins import rows_of_counted_keys
 from gridtally.operators.reshape import melt
 
 # Two figures for the same quantity agree if they differ by less than this.
@@ -20,15 +21,9 @@ def rejected_rows(df: DataFrame, **faults: Column) -> DataFrame:
     return df.withColumn("reason", reason).filter(F.isnotnull("reason"))
 
 
-def rows_of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``df``, unchanged, that match a row of ``keys`` in all its columns."""
-    return df.join(keys, keys.columns, "left_semi").select(*df.columns)
-
-
-def repeated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with the ``reason`` ``repeated_key``."""
-    repeated = distinct_values(df, keys).filter("records > 1").select(*keys)
-    return rows_of_keys(df, repeated).withColumn("reason", F.lit("repeated_key"))
+def repeated_rows(df: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every row whose key has more than one of the ``records`` in ``counted``, with ``repeated_key`` as ``reason``."""
+    return rows_of_counted_keys(df, counted.filter("records > 1")).withColumn("reason", F.lit("repeated_key"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

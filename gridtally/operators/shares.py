@@ -1,13 +1,13 @@
 """Shares of a total and the geometry of share charts. These operators expect cells, not raw rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.base import named, sum_of
+from gridtally.functions.base import named
 from gridtally.functions.numbers import or_zero
-from gridtally.operators.reshape import melt
 
 
 def share_of_period(cells: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -36,17 +36,10 @@ def active_series(cells: DataFrame, keys: Sequence[str], value: str, decimals: i
 
 def stack_bands(wide: DataFrame, keys: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Lower and upper edge of each column's band when ``categories`` are stacked from the bottom up."""
-
-    def height(bands: int) -> Column:
-        return sum_of(or_zero(named(category)) for category in categories[:bands])
-
-    return melt(
-        wide,
-        keys,
-        categories,
-        ordinal=lambda category: F.lit(categories.index(category) + 1),
-        lower_edge=lambda category: height(categories.index(category)),
-        upper_edge=lambda category: height(categories.index(category) + 1),
+    edges = list(accumulate((or_zero(named(category)) for category in categories), initial=F.lit(0.0)))
+    bands = wide.select(*keys, F.array(*edges).alias("edges")).select("*", F.posexplode(F.lit(list(categories))))
+    return bands.selectExpr(
+        *keys, "col AS category", "pos + 1 AS ordinal", "edges[pos] AS lower_edge", "edges[pos + 1] AS upper_edge"
     )
 
 

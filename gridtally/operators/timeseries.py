@@ -6,17 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.base import all_of
-from gridtally.functions.periods import month_index
-from gridtally.operators.aggregate import sum_measures
+from gridtally.functions.periods import count_months, first_day, month_index
 from gridtally.operators.columns import union_batches
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_DEVIATION = 0.6745
 
 
-def resample_sum(df: DataFrame, entity: str, series: str, measures: Sequence[str]) -> DataFrame:
-    """Sum rows dated by ``month`` per ``year``. Each series covers its entity's whole span; empty years are 0."""
-    annual = sum_measures(df.withColumn("year", F.year("month")), [entity, series, "year"], measures)
+def month_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``month`` that a series has, with its number of ``records``, partitioned by series.
+
+    The months travel as twelve counts per year, so the shuffles move a twelfth of the rows.
+    """
+    counts = F.array(*[F.expr(f"count_if(season = {season})") for season in range(1, 13)])
+    dated = df.select(*keys, F.year("month").alias("year"), F.month("month").alias("season"))
+    years = dated.groupBy(*keys, "year").agg(counts.alias("counts")).repartition(*keys)
+    months = years.select(*keys, "year", F.posexplode("counts").alias("index", "records")).filter("records > 0")
+    return months.select(*keys, first_day("year", F.col("index") + 1).alias("month"), "records")
+
+
+def resample_sum(df: DataFrame, entity: str, series: str, value: str) -> DataFrame:
+    """Sum rows dated by ``month`` per ``year``. Each series covers its entity's whole span; empty years are 0.
+
+    ``repeats`` counts the rows that a year has beyond one per month.
+    """
+    measures = {value: F.sum(value), "repeats": F.count("*") - count_months("month")}
+    years = df.groupBy(entity, series, F.year("month").alias("year"))
+    annual = years.agg(*[measure.alias(name) for name, measure in measures.items()])
     span = Window.partitionBy(entity)
     timeline = Window.partitionBy(entity, series).orderBy("year")
     is_first = F.lag("year").over(timeline).isNull()
@@ -26,7 +42,7 @@ def resample_sum(df: DataFrame, entity: str, series: str, measures: Sequence[str
     )
     padded = annual.repartition(entity).withColumn("_year", covered).withColumn("_year", F.explode("_year"))
     has_rows = F.col("_year") == F.col("year")
-    sums = [F.when(has_rows, F.col(name)).otherwise(0.0).alias(name) for name in measures]
+    sums = [F.zeroifnull(F.when(has_rows, F.col(name))).alias(name) for name in measures]
     return padded.select(entity, series, F.col("_year").alias("year"), *sums)
 
 
@@ -70,7 +86,7 @@ def as_of_join(cells: DataFrame, quotes: DataFrame, keys: Sequence[str], period:
 def month_gaps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs of calendar months without a row that lie between two months of a series."""
     previous = F.lag("month").over(Window.partitionBy(*keys).orderBy("month"))
-    steps = df.select(*keys, "month").distinct().withColumn("previous", previous)
+    steps = month_counts(df, keys).withColumn("previous", previous)
     return steps.select(
         *keys,
         F.add_months("previous", 1).alias("gap_start"),

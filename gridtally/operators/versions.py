@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.base import ColumnOrName, as_column
-
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns, where null is less than any value.
@@ -21,20 +19,15 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggr
     return chosen.select(*keys, "_latest.*", *aggregates).select(*dict.fromkeys([*df.columns, *aggregates]))
 
 
-def latest_period_rows(cells: DataFrame, keys: Sequence[str], period: ColumnOrName) -> DataFrame:
-    """All cells of each group's greatest period."""
-    is_latest = as_column(period) == F.max(period).over(Window.partitionBy(*keys))
-    return cells.withColumn("_is_latest", is_latest).filter("_is_latest").drop("_is_latest")
+def latest_period_rows(cells: DataFrame, keys: Sequence[str], *period: str) -> DataFrame:
+    """All cells of each group's greatest period. Every task drops its earlier cells before the shuffle."""
+    recency = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, period)))
+    return cells.withColumn("_recency", recency).filter("_recency = 1").drop("_recency")
 
 
 def newest_edition(df: DataFrame, entity: str, cell: Sequence[str], edition: Sequence[str]) -> DataFrame:
     """The cells of each entity's newest edition, once each. Cells that only older editions have are dropped."""
-    return latest_period_rows(latest_rows(df, [entity, *cell], edition), [entity], F.struct(*edition))
-
-
-def replace_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``updates``, plus the ``stored`` rows whose key they do not mention."""
-    return stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    return latest_period_rows(latest_rows(df, [entity, *cell], edition), [entity], *edition)
 
 
 def compress_history(

@@ -13,6 +13,7 @@ from gridtally.operators.aggregate import distinct_values, last_observation, per
 from gridtally.operators.columns import resolve_column, union_batches
 from gridtally.operators.filters import drop_null_keys, filter_entity, filter_leaf_series, valid_months
 from gridtally.operators.quality import TOLERANCE, duplicate_keys, profile_table, unit_audit
+from gridtally.operators.timeseries import month_counts
 from gridtally.plans.generation import all_sectors
 from gridtally.taxonomy import ALL_SECTORS, CAPACITY_COLUMNS, CONSUMPTION_ACTIVITY, QUADRILLION_BTU
 
@@ -89,7 +90,8 @@ def series_extents(monthly: DataFrame, inventory: DataFrame, national: DataFrame
         national_consumption=national.selectExpr("area AS entity", "msn AS series", "period"),
     )
     series = ["table_name", "entity", "series"]
-    extents = cut_lineage(period_extent(valid_months(drop_null_keys(rows, series)), series, "month"))
+    months = month_counts(valid_months(drop_null_keys(rows, series)), series)
+    extents = cut_lineage(period_extent(months, series, "month"))
     one_row_per_table = F.broadcast(extents.groupBy("table_name").agg(F.max("last_month").alias("newest")))
     behind = month_index("newest") - month_index("last_month")
     return extents.join(one_row_per_table, "table_name").select(*extents.columns, behind.alias("months_behind"))

@@ -10,7 +10,7 @@ from gridtally.functions.numbers import finite, or_zero, to_number
 from gridtally.functions.periods import count_months, hours_in_year, year_of_code
 from gridtally.functions.text import strip_text
 from gridtally.functions.units import convert_units
-from gridtally.operators.aggregate import last_observation, period_extent, sum_by_key, unique_cells
+from gridtally.operators.aggregate import distinct_values, last_observation, period_extent, sum_by_key, unique_cells
 from gridtally.operators.classify import Lookup, classify_strict, classify_with_default
 from gridtally.operators.columns import fill_missing, resolve_column
 from gridtally.operators.filters import (
@@ -99,7 +99,8 @@ def last_observed_shares(published: DataFrame, descriptions: Lookup, first_year:
 
 def published_series(published: DataFrame) -> DataFrame:
     """The descriptions that occur, each with the years it covers."""
-    return period_extent(_series_years(published), ["description"], "year")
+    years = distinct_values(_series_years(published), ["description", "year"])
+    return period_extent(years, ["description"], "year")
 
 
 def _series_years(published: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def breakdown_totals(breakdown: DataFrame, first_year: int = FIRST_PUBLISHED) ->
 def repeated_breakdown_rows(breakdown: DataFrame, first_year: int = FIRST_PUBLISHED) -> DataFrame:
     """The rows behind the cells that are marked ``duplicate``."""
     listed = filter_members(filter_leaf_series(breakdown), "series", BREAKDOWN_SERIES)
-    return repeated_rows(listed.filter(F.col("date") >= first_year), ["entity", "date", "series"])
+    reported = listed.filter(F.col("date") >= first_year)
+    return repeated_rows(reported, distinct_values(reported, ["entity", "date", "series"]))
 
 
 def _breakdown_grid(breakdown: DataFrame, value: str, first_year: int) -> DataFrame:

@@ -63,9 +63,9 @@ def figure_versions(rows: DataFrame) -> DataFrame:
     return drop_null_keys(typed, FIGURE_KEY).select(*FIGURE_KEY, "value", "file_id", "landed_at", "year")
 
 
-def merge_figures(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def current_figures(versions: DataFrame) -> DataFrame:
     """Per key the largest number of the newest file; any file beats the published table."""
-    return latest_rows(stored.unionByName(updates), FIGURE_KEY, ["landed_at", "file_id", "value"])
+    return latest_rows(versions, FIGURE_KEY, ["landed_at", "file_id", "value"])
 
 
 def _series() -> Column:

@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import is_period, period_parts, year_spine
 from gridtally.functions.units import convert_units
 from gridtally.operators.aggregate import unique_cells
 from gridtally.operators.filters import drop_null_keys, filter_members, lookup_period, valid_months
+from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
 from gridtally.operators.quality import rejected_rows, repeated_rows
 from gridtally.operators.reshape import pivot_unique
-from gridtally.operators.timeseries import month_gaps, robust_scores
+from gridtally.operators.timeseries import month_counts, month_gaps, robust_scores
 from gridtally.taxonomy import FOSSIL_COLUMNS
 
 SERIES = ["area", "msn"]
@@ -29,9 +31,8 @@ def figures(national: DataFrame, start: str | None = None, end: str | None = Non
 
 def usable_months(national: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """The months whose figure is beyond doubt: the series has exactly one row for it, and that is a number."""
-    return drop_null_keys(unique_cells(figures(national, start, end), [*SERIES, "month"], "value"), ["value"]).drop(
-        "duplicate"
-    )
+    months = unique_cells(figures(national, start, end), [*SERIES, "month"], "value")
+    return drop_null_keys(months, ["value"]).drop("duplicate")
 
 
 def side_by_side(
@@ -48,7 +49,8 @@ def undated_rows(national: DataFrame) -> DataFrame:
 
 def repeated_months(national: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """The raw rows of every series and month that has more than one."""
-    return repeated_rows(valid_months(national, start, end).select(*national.columns), [*SERIES, "period"])
+    dated = valid_months(national, start, end)
+    return repeated_rows(dated, month_counts(dated, SERIES)).drop("month", "year")
 
 
 def first_rows(national: DataFrame, rows: int = 5) -> DataFrame:
@@ -61,8 +63,9 @@ def first_rows(national: DataFrame, rows: int = 5) -> DataFrame:
 def months_behind_year(national: DataFrame, year: int, msn: str) -> DataFrame:
     """The rows of one series and year, each with ``year_qbtu``, the total that its area's rows add up to."""
     rows = lookup_period(national, year, msn=msn).select("area", "month", to_number("value").alias("value"))
-    totals = rows.groupBy("area").agg(convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("year_qbtu"))
-    return rows.join(totals, "area")
+    total = convert_units(or_zero(F.sum("value")), "TBTU", "QBTU")
+    totals = cut_lineage(rows.groupBy("area").agg(total.alias("year_qbtu"), F.count("*").alias("records")))
+    return salted_join(rows, totals.drop("records"), ["area"], sizes=totals)
 
 
 def calendar(national: DataFrame, step: int = 5) -> DataFrame:

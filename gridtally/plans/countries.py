@@ -4,7 +4,7 @@ Totals and shares are computed within a row, and the table is melted only at the
 therefore need no shuffle, and the others shuffle the wide rows and not nine times as many long ones.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.base import named, sum_of
@@ -157,7 +157,7 @@ def renewable_ranking(countries: DataFrame, first_year: int = FIRST_YEAR) -> Dat
 
 
 def coal_crossovers(countries: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
-    """The years in which a challenger moved ahead of coal, judged on the years that have both figures."""
+    """The years in which a challenger moved ahead of coal, going by the years that have both figures."""
     wide = require_columns(by_source(countries, first_year), ["Coal", *COAL_CHALLENGERS]).repartition("country")
     duels = melt(wide, KEY, COAL_CHALLENGERS, "challenger", leads=lambda source: finite(source) > finite("Coal"))
     led_before = F.lag("leads").over(Window.partitionBy("country", "challenger").orderBy("year"))

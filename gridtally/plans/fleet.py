@@ -10,6 +10,7 @@ from gridtally.operators.aggregate import subtotals
 from gridtally.operators.classify import Lookup, classify_with_default
 from gridtally.operators.columns import require_columns
 from gridtally.operators.filters import drop_null_keys, filter_members, snapshot_month, valid_months
+from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows, sort_rows
 from gridtally.operators.quality import rejected_rows
 from gridtally.operators.versions import compress_history, latest_rows
@@ -103,14 +104,14 @@ def _plants_in_latest_snapshot(inventory: DataFrame) -> DataFrame:
     def latest_periods(rows: DataFrame) -> DataFrame:
         return rows.groupBy("stateid").agg(F.max("period").alias("period"))
 
+    snapshot = ["stateid", "period"]
     latest = cut_lineage(latest_periods(drop_null_keys(valid_months(inventory), ["stateid"])))
     calendar_months = [row.period for row in latest.select("period").distinct().collect()]
     totals = plant_totals(filter_members(inventory, "period", calendar_months))
-    if not latest.join(totals.select("stateid", "period").distinct(), ["stateid", "period"], "left_anti").isEmpty():
+    if not latest.join(totals.select(*snapshot).distinct(), snapshot, "left_anti").isEmpty():
         totals = plant_totals(inventory)
         latest = latest_periods(totals)
-    # Spreading by plant keeps the steps that follow from inheriting a partition per state.
-    return totals.join(latest, ["stateid", "period"], "left_semi").repartition("stateid", "plantid")
+    return salted_join(totals, latest, snapshot, "left_semi")
 
 
 def sorted_inventory(inventory: DataFrame) -> DataFrame:

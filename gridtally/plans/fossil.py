@@ -13,9 +13,10 @@ from gridtally.functions.units import convert_units
 from gridtally.operators.aggregate import distinct_values, unique_cells
 from gridtally.operators.classify import resolve_names
 from gridtally.operators.columns import union_batches
-from gridtally.operators.filters import drop_null_keys, filter_entity, filter_members, filter_years
+from gridtally.operators.filters import drop_null_keys, filter_entity, filter_members, filter_years, months_of_years
+from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.ordering import rank_entities
-from gridtally.operators.quality import reconcile_rollup, repeated_rows, rows_of_keys
+from gridtally.operators.quality import reconcile_rollup, repeated_rows
 from gridtally.operators.reshape import align_periods
 from gridtally.operators.timeseries import align_series, resample_sum
 from gridtally.operators.versions import latest_rows
@@ -60,19 +61,22 @@ def regional_products(annual: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def product_figures(annual: DataFrame, products: DataFrame) -> DataFrame:
-    """The annual rows of the chosen ``products``, reduced to a count and a value per id, name and year."""
+    """The annual rows of the chosen ``products``, reduced to a value per id, name and year.
+
+    ``records`` counts the rows of that name and year under any chosen id, since they all compete for one cell.
+    """
     rows = drop_null_keys(annual_rows(annual), ["product_name"])
     figures = rows.groupBy(REGION, "year", "product_id", "product_name").agg(
         F.count("*").alias("records"), F.max(to_number("value")).alias("qbtu")
     )
     chosen = rows_of_keys(figures, products.select(REGION, "product_id"))
     same_name = Window.partitionBy(REGION, "year", "product_name")
-    return chosen.withColumn("duplicate", F.sum("records").over(same_name) > 1)
+    return chosen.withColumn("records", F.sum("records").over(same_name))
 
 
 def product_consumption(figures: DataFrame) -> DataFrame:
     """A cell for each of a region's years and products; a gap or a repeated key leaves ``qbtu`` null."""
-    duplicate = F.bool_or("duplicate")
+    duplicate = F.max("records") > 1
     cells = figures.groupBy(REGION, "year", F.col("product_name").alias("product")).agg(
         F.when(~duplicate, F.max("qbtu")).alias("qbtu"), duplicate.alias("duplicate")
     )
@@ -80,9 +84,8 @@ def product_consumption(figures: DataFrame) -> DataFrame:
 
 
 def repeated_product_rows(annual: DataFrame, figures: DataFrame) -> DataFrame:
-    """The raw rows behind the figures that are marked ``duplicate``."""
-    repeated = figures.filter("duplicate").select(REGION, "year", "product_id", "product_name")
-    return rows_of_keys(annual_rows(annual), repeated).select(*annual.columns, F.lit("repeated_key").alias("reason"))
+    """The raw rows behind the cells that are marked ``duplicate``."""
+    return repeated_rows(annual_rows(annual), figures.drop("qbtu")).drop("year")
 
 
 def product_variables(annual: DataFrame, products: DataFrame) -> DataFrame:
@@ -104,10 +107,10 @@ def world_rows(annual: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
     return _with_fuel(filter_years(world, first_year, last_year), "product_name", FOSSIL_PRODUCT_NAMES)
 
 
-def national_rows(national: DataFrame, first_year: int | None = None) -> DataFrame:
+def national_rows(national: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """The monthly figures of the three fossil series, with their ``fuel``."""
-    start = None if first_year is None else f"{first_year}-01"
-    return consumption.figures(_with_fuel(national, "msn", FOSSIL_SERIES), start)
+    rows = months_of_years(_with_fuel(national, "msn", FOSSIL_SERIES), first_year, last_year)
+    return rows.withColumn("value", to_number("value"))
 
 
 def world_beside_national(
@@ -121,10 +124,7 @@ def world_beside_national(
     world = unique_cells(world_figures, ["fuel", "year"], "world_qbtu")
 
     rows = national_rows(national, first_year)
-    months = unique_cells(rows, ["area", "fuel", "month"], "value")
-    counted = months.withColumn("repeats", F.col("duplicate").cast("int"))
-    years = resample_sum(counted, "area", "fuel", ["value", "repeats"])
-
+    years = resample_sum(rows, "area", "fuel", "value")
     axes = {"fuel": FOSSIL_SERIES.values(), "year": range(first_year, last_year + 1)}
     return align_series(years, world, rows.select("area").distinct(), axes).select(
         *_FUEL_YEAR,
@@ -138,17 +138,19 @@ def repeated_fossil_rows(
     annual: DataFrame, national: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The raw rows of both feeds behind the ``duplicate`` rows of ``world_beside_national``."""
-    world = repeated_rows(world_rows(annual, first_year, last_year), ["fuel", "year"]).drop("fuel", "year")
+    published = world_rows(annual, first_year, last_year)
+    world = repeated_rows(published, distinct_values(published, ["fuel", "year"])).drop("fuel", "year")
     fossil = filter_members(national, "msn", FOSSIL_SERIES)
     monthly = consumption.repeated_months(fossil, f"{first_year}-01", f"{last_year}-12")
     return union_batches(monthly.withColumn("side", F.lit("national")), world.withColumn("side", F.lit("world")))
 
 
-def summed_months(national: DataFrame) -> DataFrame:
-    """The plain annual sum of every fossil row, and how many ``months`` hold a number."""
-    return national_rows(national).groupBy(*_FUEL_YEAR).agg(
+def summed_months(national: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """The plain annual sum of the fossil rows, how many ``months`` hold a number, and how many ``records`` there are."""
+    return national_rows(national, first_year, last_year).groupBy(*_FUEL_YEAR).agg(
         convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("monthly_qbtu"),
         count_months(F.when(F.isnotnull("value"), F.col("month"))).alias("months"),
+        F.count("*").alias("records"),
     )
 
 
@@ -164,19 +166,16 @@ def reconcile_with_published(annual: DataFrame, national: DataFrame) -> DataFram
     """Every published annual figure beside the sum of its months, and whether they agree."""
     published = _published_figures(annual)
     checked = reconcile_rollup(summed_months(national), published, _FUEL_YEAR, ("monthly_qbtu", "published_qbtu"))
-    return checked.fillna({"months": 0})
+    return checked.drop("records").fillna({"months": 0})
 
 
 def shares_of_world(
     annual: DataFrame, national: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Each area's share of world consumption and its rank, for the years with twelve usable months."""
-    fossil = filter_members(national, "msn", FOSSIL_SERIES)
-    months = consumption.usable_months(fossil, f"{first_year}-01", f"{last_year}-12")
-    years = months.groupBy("area", mapped("msn", FOSSIL_SERIES).alias("fuel"), F.year("month").alias("year")).agg(
-        convert_units(F.sum("value"), "TBTU", "QBTU").alias("national_qbtu"), F.count("*").alias("months")
-    )
-    ranked = rank_entities(years.filter("months = 12"), ["fuel", "year"], F.round("national_qbtu", 9))
+    years = summed_months(national, first_year, last_year)
+    complete = years.filter("records = 12 AND months = 12").selectExpr(*_FUEL_YEAR, "monthly_qbtu AS national_qbtu")
+    ranked = rank_entities(complete, ["fuel", "year"], F.round("national_qbtu", 9))
     world = _published_figures(filter_entity(annual, REGION, WORLD_REGION)).drop("area")
     # One row per fuel and four-digit year: at most 30,000.
     return ranked.join(F.broadcast(world), ["fuel", "year"], "left").select(

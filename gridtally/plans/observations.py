@@ -1,4 +1,7 @@
-"""Four feeds in one long shape: ``feed, entity, period, category, value, unit``."""
+"""Four feeds in one long shape: ``feed, entity, period, category, value, unit``.
+
+The ``from_*`` functions keep every row. What makes a row unusable, or out of scope, shows as a null.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +12,26 @@ from gridtally.functions.periods import parse_period
 from gridtally.functions.units import convert_units
 from gridtally.operators.classify import Lookup, classify_with_default
 from gridtally.operators.columns import union_batches
+from gridtally.operators.filters import drop_null_keys
 from gridtally.plans.capacity import with_capacity
 from gridtally.taxonomy import ALL_SECTORS, FOSSIL_CATEGORIES
 
-_KEY = ["entity", "period", "category"]
+_KEY = ["feed", "entity", "period", "category"]
 
 
 def from_generation(monthly: DataFrame, fuels: Lookup) -> DataFrame:
-    return _observations(
+    return _shaped(
         classify_with_default(monthly, fuels, "fueltypeid", default=None),
         "generation",
         "GWh",
-        in_scope=F.col("sectorid") == ALL_SECTORS,
         entity=F.col("location"),
         period=parse_period("period"),
-        value=to_number("generation"),
+        value=F.when(F.col("sectorid") == ALL_SECTORS, to_number("generation")),
     )
 
 
 def from_inventory(inventory: DataFrame, technologies: Lookup) -> DataFrame:
-    return _observations(
+    return _shaped(
         classify_with_default(with_capacity(inventory), technologies, "technology", default=None),
         "capacity",
         "GW",
@@ -39,7 +42,7 @@ def from_inventory(inventory: DataFrame, technologies: Lookup) -> DataFrame:
 
 
 def from_consumption(national: DataFrame) -> DataFrame:
-    return _observations(
+    return _shaped(
         national,
         "consumption",
         "QBTU",
@@ -51,37 +54,31 @@ def from_consumption(national: DataFrame) -> DataFrame:
 
 
 def from_breakdown(breakdown: DataFrame) -> DataFrame:
-    return _observations(
+    return _shaped(
         breakdown,
         "published_capacity",
         "GW",
-        in_scope=~F.col("is_aggregate_series"),
         period=parse_period(F.col("date").cast("string"), "annual"),
         category=F.col("series"),
-        value=finite("capacity_gw"),
+        value=F.when(~F.col("is_aggregate_series"), finite("capacity_gw")),
     )
 
 
-def tally(*feeds: DataFrame) -> DataFrame:
-    """Sum the usable rows per observation, and in the same pass count the others per feed and ``reason``."""
-    groups = union_batches(*feeds).groupBy("feed", *_KEY, "unit", "reason")
-    return groups.agg(F.sum("value").alias("value"), F.count("*").alias("records"))
-
-
-def kept(tallied: DataFrame) -> DataFrame:
-    return tallied.filter(F.isnull("reason")).select("feed", *_KEY, "value", "unit")
+def summed(rows: DataFrame) -> DataFrame:
+    """One observation per key: the sum of its usable rows, repeats included, and their number as ``records``."""
+    # Rows without a number are weeded out after the sum, as a filter before it would parse every number twice.
+    groups = drop_null_keys(rows, _KEY).groupBy(*_KEY, "unit")
+    sums = groups.agg(F.sum("value").alias("value"), F.count("value").alias("records"))
+    return sums.filter("records > 0").select(*rows.columns, "records")
 
 
-def losses(tallied: DataFrame) -> DataFrame:
-    """How many rows each feed lost, for each reason."""
-    return tallied.filter(F.isnotnull("reason")).select("feed", "reason", "records")
+def losses(rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """How many ``rows`` each feed has, how many were ``kept`` in the observations, and how many ``lost``."""
+    counts = union_batches(rows.select("feed", F.lit(1).alias("read")), observations.select("feed", "records"))
+    totals = counts.groupBy("feed").agg(F.count("read").alias("rows"), F.zeroifnull(F.sum("records")).alias("kept"))
+    return totals.withColumn("lost", F.col("rows") - F.col("kept"))
 
 
-def _observations(rows: DataFrame, feed: str, unit: str, in_scope: Column | None = None, **parts: Column) -> DataFrame:
-    """Shape a feed, where ``parts`` computes the columns that it lacks. An unusable row keeps only its ``reason``."""
-    faults = [F.when(F.isnull(name), f"no_{name}") for name in (*_KEY, "value")]
-    if in_scope is not None:
-        faults.insert(0, F.when(~in_scope.eqNullSafe(True), "out_of_scope"))
-    judged = rows.withColumns(parts).withColumn("reason", F.coalesce(*faults))
-    usable = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in (*_KEY, "value")]
-    return judged.select(F.lit(feed).alias("feed"), *usable, F.lit(unit).alias("unit"), "reason")
+def _shaped(rows: DataFrame, feed: str, unit: str, **parts: Column) -> DataFrame:
+    """The feed in the common shape, where ``parts`` computes the columns that it does not have as they are."""
+    return rows.withColumns({"feed": F.lit(feed), "unit": F.lit(unit), **parts}).select(*_KEY, "value", "unit")

@@ -88,9 +88,9 @@ def commodity_prices(sheets: DataFrame) -> DataFrame:
     return prices.join(headings, ["workbook_id", "letter"]).select(*PRICE_KEY, "price", "unit", *_EDITION_ORDER, column)
 
 
-def merge_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def current_prices(prices: DataFrame) -> DataFrame:
     """The newest price of each area, series and month. A gap is no row, so it never erases an older price."""
-    return latest_rows(stored.unionByName(updates), PRICE_KEY, [*_EDITION_ORDER, "column"])
+    return latest_rows(prices, PRICE_KEY, [*_EDITION_ORDER, "column"])
 
 
 def oil_gas_ratios(sheets: DataFrame) -> DataFrame:

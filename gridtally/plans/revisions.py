@@ -12,7 +12,8 @@ from gridtally.functions.periods import is_period
 from gridtally.operators.aggregate import sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
 from gridtally.operators.filters import drop_null_keys, valid_months
-from gridtally.operators.quality import rejected_rows, rows_of_keys
+from gridtally.operators.joins import rows_of_keys
+from gridtally.operators.quality import rejected_rows
 from gridtally.operators.versions import latest_rows
 from gridtally.plans.generation import CELL, all_sectors
 
@@ -43,10 +44,6 @@ def current_figures(candidates: DataFrame) -> DataFrame:
     return latest_rows(candidates, KEY, _PRECEDENCE, in_base=F.bool_or("in_base"))
 
 
-def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return current_figures(stored.unionByName(updates))
-
-
 def describe_changes(current: DataFrame) -> DataFrame:
     """Say of each current figure whether it was ``kept`` from the base, ``updated`` or newly ``inserted``."""
     change = F.when(F.isnull("revision_id"), "kept").when(F.col("in_base"), "updated").otherwise("inserted")
@@ -60,16 +57,19 @@ def base_totals(base: DataFrame, fuels: Lookup) -> DataFrame:
 
 
 def touched_totals(base: DataFrame, revisions: DataFrame, fuels: Lookup) -> DataFrame:
-    """The annual totals that revisions touch, from the base alone and from both. No other total is computed."""
+    """The annual totals that revisions touch, from the base alone and from both. Other years are not summed."""
     revised = _classified_versions(revisions, fuels)
-    affected = rows_of_keys(_classified_versions(base, fuels), revised.select(*CELL).distinct())
+    four_digit_years = F.broadcast(revised.select("year").distinct())
+    candidates = rows_of_keys(_classified_versions(base, fuels), four_digit_years).unionByName(revised)
     base_winner = F.max(F.when(F.col("in_base"), F.struct(*_PRECEDENCE)))
-    figures = latest_rows(affected.unionByName(revised), KEY, _PRECEDENCE, before=base_winner)
-    return figures.groupBy(*CELL).agg(
+    figures = latest_rows(candidates, KEY, _PRECEDENCE, before=base_winner, touched=F.count("revision_id") > 0)
+    totals = figures.groupBy(*CELL).agg(
         F.sum(F.when(F.isnotnull("before"), or_zero("before.generation"))).alias("value_before"),
         or_zero(F.sum("generation")).alias("value_after"),
         F.count("revision_id").alias("revised_keys"),
+        F.bool_or("touched").alias("touched"),
     )
+    return totals.filter("touched").drop("touched")
 
 
 def _classified_versions(rows: DataFrame, fuels: Lookup) -> DataFrame:

@@ -23,8 +23,8 @@ QUARANTINE = "quarantine"
 # The partitions of a table that is split by hash. With more of them, a small update rewrites less of it.
 BUCKETS = 16
 
-# Combines the stored rows of the touched partitions with the updates into those partitions' new rows.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# A table to write. One that runs Spark jobs while it is planned is given as a function, so that others need not wait.
+Rows = DataFrame | Callable[[], DataFrame]
 
 
 class Note:
@@ -80,15 +80,21 @@ class Store:
         paths = [self.path(table)] if Location(self.spark, self.path(table)).exists() else []
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def write(self, table: str, df: DataFrame, partition: str | None = None) -> DataFrame:
+    def write(self, table: str, rows: Rows, partition: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
+        df = rows if isinstance(rows, DataFrame) else rows()
         self.note(f"work/staged/{table}").withdraw()
         _writer(df, partition, "static").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
         return self.read(table, df.schema)
 
+    def seed(self, table: str, df: DataFrame, partition: str) -> None:
+        """Write the first version of a table that later runs build upon, unless an earlier run did."""
+        if not self.is_complete(table):
+            self.write(table, df, partition)
+
     def publish(
-        self, result: DataFrame, *, partition: str | None = None, strict: bool = False, **tables: DataFrame
+        self, result: DataFrame, *, partition: str | None = None, strict: bool = False, **tables: Rows
     ) -> DataFrame:
         """Replace the ``result`` table and the side tables given as keywords; return the result as read back.
 
@@ -96,10 +102,10 @@ class Store:
         """
         if strict:
             self.require_empty(QUARANTINE, tables.pop(QUARANTINE))
-        writes = {table: partial(self.write, table, df) for table, df in tables.items()}
-        return run_together({RESULT: partial(self.write, RESULT, result, partition), **writes})[RESULT]
+        side_writes = [partial(self.write, table, df) for table, df in tables.items()]
+        return run_together(partial(self.write, RESULT, result, partition), *side_writes)[0]
 
-    def require_empty(self, table: str, faults: DataFrame) -> None:
+    def require_empty(self, table: str, faults: Rows) -> None:
         """Write a table of faults and raise a ``DataError`` that points to it unless it is empty."""
         if example := self.write(table, faults).head():
             raise DataError(f"stopped in strict mode at {example.asDict()}; see {self.path(table)}")
@@ -130,23 +136,35 @@ class Store:
         logger.info("replaced %d partitions of %s", len(waiting["values"]), self.path(table))
 
     def upsert(
-        self, table: str, updates: DataFrame, partition: str, merge: Merge, touched: Sequence[int] | None = None
+        self,
+        table: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        partition: str,
+        *,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        touched: DataFrame | None = None,
     ) -> DataFrame:
         """Merge ``updates`` into a table, which is created if need be, and return the whole table.
 
-        Only the ``touched`` partitions are rewritten, by default those that the updates fall into. If ``merge``
-        gives the same rows when applied twice, an upsert that was stopped can simply be run again.
+        The updates replace the stored rows of their ``keys``, or, given ``resolve``, are reduced together with
+        them. ``touched`` lists the keys and partitions concerned, if some of them are to be left without rows.
+        Only the partitions concerned are rewritten. As long as ``resolve`` is indifferent to repeated rows, an
+        upsert that was stopped can simply be run again.
         """
         if not self.is_complete(table):
-            return self.write(table, merge(updates.limit(0), updates), partition)
+            return self.write(table, resolve(updates) if resolve else updates, partition)
         self.recover(table)
         updates = self.write(f"work/updates/{table}", updates)
-        touched = partition_values(updates, partition) if touched is None else list(touched)
+        touched = updates.select(*dict.fromkeys([*keys, partition])).distinct() if touched is None else touched
         stored = self.read(table, updates.schema)
-        if not touched:
+        if not (values := partition_values(touched, partition)):
             return stored
-        merged = merge(stored.filter(F.col(partition).isin(touched)), updates)
-        return self.replace_partitions(table, merged, partition, touched)
+        stored, touched_keys = stored.filter(F.col(partition).isin(values)), touched.select(*keys)
+        if resolve:
+            updates = resolve(stored.join(touched_keys, list(keys), "left_semi").unionByName(updates))
+        merged = stored.join(touched_keys, list(keys), "left_anti").unionByName(updates).select(*stored.columns)
+        return self.replace_partitions(table, merged, partition, values)
 
     def with_bucket(self, df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Add a hash ``bucket`` to partition by. The number of buckets that the store first used stays in force."""

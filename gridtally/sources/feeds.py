@@ -212,7 +212,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     """``read_feed`` for several feeds, whose files are listed side by side."""
-    return list(run_together({feed.name: partial(read_feed, spark, data_dir, feed) for feed in feeds}).values())
+    return run_together(*[partial(read_feed, spark, data_dir, feed) for feed in feeds])
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -284,6 +284,25 @@ def read_labels(spark: SparkSession, data_dir: str, feed: str) -> Lookup:
     return Lookup.from_table(filter_entity(read_label_table(spark, data_dir), "feed", feed))
 
 
+def read_generation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+    """The monthly generation feed and the lookup of its fuel codes."""
+    return _with_labels(spark, data_dir, MONTHLY_GENERATION, "generation")
+
+
+def read_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+    """The unit inventory and the lookup of its technologies."""
+    return _with_labels(spark, data_dir, PLANT_INVENTORY, "technology")
+
+
+def read_published_capacity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+    """The published monthly capacity and the lookup of its descriptions."""
+    return _with_labels(spark, data_dir, MONTHLY_CAPACITY, "description")
+
+
+def _with_labels(spark: SparkSession, data_dir: str, feed: Feed, labels: str) -> tuple[DataFrame, Lookup]:
+    return tuple(run_together(partial(read_feed, spark, data_dir, feed), partial(read_labels, spark, data_dir, labels)))
+
+
 def warn_if_empty(df: DataFrame, what: str) -> DataFrame:
     """Pass ``df`` through, logging a warning if it has no rows. The scan stops at the first row."""
     if df.isEmpty():

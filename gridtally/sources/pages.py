@@ -87,7 +87,7 @@ class Scans:
 
 
 def assemble_scans(responses: DataFrame, fields: Sequence[str], pages_per_run: int = PAGES_PER_RUN) -> Scans:
-    """Parse the responses of one paged route into records with the declared ``fields`` and judge every scan."""
+    """Parse the responses of one paged route into records with the declared ``fields`` and follow every scan."""
     pages = cut_lineage(
         open_envelopes(paged_responses(responses), fields).select(
             "scan_id",

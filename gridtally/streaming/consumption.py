@@ -1,13 +1,10 @@
 """The stream of monthly consumption."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.units import convert_units
 from gridtally.operators.filters import drop_null_keys, filter_members
-from gridtally.operators.versions import replace_keys
 from gridtally.plans import consumption
 from gridtally.sinks.store import RESULT, Store
 from gridtally.sources.feeds import NATIONAL_CONSUMPTION, stream_feed
@@ -33,8 +30,7 @@ def stream_consumption_year_close(
     national = stream_feed(spark, data_dir, NATIONAL_CONSUMPTION, files_per_batch)
     closed = complete_years(filter_members(national, "msn", FOSSIL_SERIES))
     store = Store(spark, out_dir, "stream_consumption_year_close")
-    merge = partial(replace_keys, keys=_SERIES_YEAR)
-    run_stream(closed, store, lambda changed, _: store.upsert(RESULT, changed, "year", merge), interval)
+    run_stream(closed, store, lambda changed, _: store.upsert(RESULT, changed, _SERIES_YEAR, "year"), interval)
     return store.read(RESULT, closed.schema)
 
 

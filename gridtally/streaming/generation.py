@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import or_zero
 from gridtally.operators.shares import share_of_period
-from gridtally.operators.versions import replace_keys
+from gridtally.operators.versions import latest_rows
 from gridtally.plans import generation, revisions
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
 from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, read_labels, stream_feed
 from gridtally.streaming.runner import run_stream
 
+_LOCATION_YEAR = ["location", "year"]
+
 
 def stream_generation_shares(
     spark: SparkSession,
@@ -32,10 +34,14 @@ def stream_generation_shares(
     )
     store = Store(spark, out_dir, "stream_generation_shares")
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return share_of_period(replace_keys(stored, changed, generation.CELL), ["location", "year"], "value")
+    def with_shares(versions: DataFrame) -> DataFrame:
+        # A sum only ever gains records, so of two versions the one with more is the newer.
+        return share_of_period(latest_rows(versions, generation.CELL, ["records"]), _LOCATION_YEAR, "value")
+
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        store.upsert(RESULT, changed, _LOCATION_YEAR, "year", resolve=with_shares)
 
-    run_stream(sums, store, lambda changed, _: store.upsert(RESULT, changed, "year", merge), interval)
+    run_stream(sums, store, apply_batch, interval)
     return store.read(RESULT, sums.schema)
 
 
@@ -56,7 +62,7 @@ def stream_revision_upsert(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         store.append(QUARANTINE, revisions.unkeyed_rows(batch), number)
-        store.upsert(RESULT, revisions.versions(batch), "year", revisions.merge_versions)
+        store.upsert(RESULT, revisions.versions(batch), revisions.KEY, "year", resolve=revisions.current_figures)
 
     run_stream(arriving, store, apply_batch, interval)
     current = store.read(RESULT, revisions.versions(arriving).schema)

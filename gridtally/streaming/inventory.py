@@ -43,7 +43,11 @@ def stream_current_fleet(
         F.struct("period", "fetched_at", "stateid", "technology").alias("latest"),
         F.when(F.isnotnull("capacity_mw"), F.struct("period", "fetched_at", "capacity_mw")).alias("rating"),
     )
-    run_stream(sightings, store, lambda batch, _: store.upsert(RESULT, batch, "bucket", _merge_sightings), interval)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        store.upsert(RESULT, batch, UNIT, "bucket", resolve=_merge_sightings)
+
+    run_stream(sightings, store, apply_batch, interval)
     return store.read(RESULT, sightings.schema).selectExpr(
         *UNIT,
         "first_period",
@@ -55,9 +59,8 @@ def stream_current_fleet(
     )
 
 
-def _merge_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    units = stored.unionByName(sightings).groupBy(*UNIT, "bucket")
-    return units.agg(
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*UNIT, "bucket").agg(
         F.min("first_period").alias("first_period"), F.max("latest").alias("latest"), F.max("rating").alias("rating")
     )
 
@@ -87,11 +90,9 @@ def stream_inventory_intake(
         is_late = F.unix_micros("fetched_at") > (F.unix_date("month") + grace_days) * F.lit(_MICROS_PER_DAY)
         unplaced = rejected_rows(batch, invalid_period=~is_period("period"), no_state=F.isnull("stateid"))
         run_together(
-            {
-                "on_time": partial(land, "on_time", placed.filter(~is_late), "year"),
-                "late": partial(land, "late", placed.filter(is_late), "year"),
-                QUARANTINE: partial(land, QUARANTINE, unplaced, None),
-            }
+            partial(land, "on_time", placed.filter(~is_late), "year"),
+            partial(land, "late", placed.filter(is_late), "year"),
+            partial(land, QUARANTINE, unplaced, None),
         )
 
     run_stream(stream_feed(spark, data_dir, PLANT_INVENTORY, files_per_batch), store, apply_batch, interval)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.execution import spread
 from gridtally.functions.periods import utc_date
 from gridtally.operators.filters import filter_entity
-from gridtally.operators.versions import newest_edition, replace_keys
+from gridtally.operators.versions import newest_edition
 from gridtally.plans import balances
 from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
 from gridtally.sources.envelopes import HTTP_OK
@@ -38,8 +38,8 @@ def stream_fetch_health(
     )
     hours = counts.drop("window").withColumn("year", F.year(utc_date("window_start")))
     store = Store(spark, out_dir, "stream_fetch_health")
-    merge = partial(replace_keys, keys=["route", "window_start"])
-    run_stream(hours, store, lambda changed, _: store.upsert(RESULT, changed, "year", merge), interval)
+    key = ["route", "window_start"]
+    run_stream(hours, store, lambda changed, _: store.upsert(RESULT, changed, key, "year"), interval)
     return store.read(RESULT, hours.schema).drop("year")
 
 
@@ -59,15 +59,13 @@ def stream_balance_editions(
     """
     landed = filter_entity(stream_feed(spark, data_dir, CSV_FILES, files_per_batch), "kind", balances.KIND)
     store = Store(spark, out_dir, "stream_balance_editions")
-
-    def merge(stored: DataFrame, cells: DataFrame) -> DataFrame:
-        return newest_edition(stored.unionByName(cells), "area", ["year", "fuel"], ["landed_at", "file_id"])
+    newest = partial(newest_edition, entity="area", cell=["year", "fuel"], edition=["landed_at", "file_id"])
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         files = spread(batch)
         store.append(QUARANTINE, balances.files_without(files, balances.COMBINED), number)
         cells = filter_entity(balances.balance_cells(files), "scope", balances.COMBINED).drop("scope")
-        store.upsert(RESULT, store.with_bucket(cells, ["area"], buckets), "bucket", merge)
+        store.upsert(RESULT, store.with_bucket(cells, ["area"], buckets), ["area"], "bucket", resolve=newest)
 
     run_stream(landed, store, apply_batch, interval)
     return store.read(RESULT, "area string, year int, fuel string, gwh double, file_id bigint")

@@ -198,15 +198,13 @@ def test_failed_responses_and_downloads_are_listed(spark, tmp_path, out_dir, sto
     assert rows_of(stored("country_csv_download/quarantine", "scan_id", "reason")) == [(4, "lacks_columns: country")]
 
 
-def test_each_lost_observation_is_counted_with_its_reason(spark, tmp_path, out_dir, stored):
-    months = [("99", "2020-01", "NG", "1"), ("1", "2020-01", "NG", "1"), ("99", "n/a", "NG", "1"), ("99", "2020-01", "ALL", "1")]
-    monthly = records("sectorid period fueltypeid generation", *months, *[("99", "2020-01", "NG", "--")] * 2, location="A")
+def test_the_rows_that_a_feed_loses_are_counted(spark, tmp_path, out_dir, stored):
+    usable = {"location": "A", "sectorid": "99", "period": "2020-01", "fueltypeid": "NG", "generation": "1"}
+    faults = [{}, {}, {"sectorid": "1"}, {"period": "n/a"}, {"fueltypeid": "ALL"}, {"generation": "--"}]
     others = dict.fromkeys(["plant_inventory", "national_consumption", "capacity_breakdown"], [])
-    assert audits.canonical_observations(spark, write_feeds(tmp_path, monthly_generation=monthly, **others), out_dir).count() == 1
-    assert_same_rows(
-        stored("canonical_observations/losses", "reason", "records"),
-        [("out_of_scope", 1), ("no_period", 1), ("no_category", 1), ("no_value", 2)],
-    )
+    data = write_feeds(tmp_path, monthly_generation=[usable | fault for fault in faults], **others)
+    assert audits.canonical_observations(spark, data, out_dir).count() == 1
+    assert rows_of(stored("canonical_observations/losses")) == [("generation", 6, 2, 4)]
 
 
 def test_top_plants_fall_back_when_a_states_latest_rows_were_all_moved(spark, tmp_path):

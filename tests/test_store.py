@@ -1,7 +1,6 @@
 """Stored tables: replacing, upserting, appending, and what survives a stop."""
 
 import shutil
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +8,11 @@ import pytest
 
 from gridtally import execution
 from gridtally.errors import DataError
-from gridtally.operators.versions import replace_keys
 from gridtally.sinks.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings
 
 SCHEMA = "key string, year int, v int"
-by_key = partial(replace_keys, keys=["key"])
 
 
 @pytest.fixture
@@ -49,12 +46,12 @@ def test_strict_mode_keeps_the_earlier_result(table, store):
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, store):
-    store.upsert("t", table(SCHEMA, ("a", 2019, 1), ("b", 2020, 1), ("c", 2020, 1)), "year", by_key)
+    store.upsert("t", table(SCHEMA, ("a", 2019, 1), ("b", 2020, 1), ("c", 2020, 1)), ["key"], "year")
     untouched = data_files(store.path("t/year=2019"))
     for _ in range(2):
-        merged = store.upsert("t", table(SCHEMA, ("b", 2020, 2), ("d", 2021, 2)), "year", by_key)
+        merged = store.upsert("t", table(SCHEMA, ("b", 2020, 2), ("d", 2021, 2)), ["key"], "year")
         assert_same_rows(merged, [("a", 2019, 1), ("b", 2020, 2), ("c", 2020, 1), ("d", 2021, 2)])
-    assert store.upsert("t", table(SCHEMA), "year", by_key).count() == 4
+    assert store.upsert("t", table(SCHEMA), ["key"], "year").count() == 4
     assert untouched and data_files(store.path("t/year=2019")) == untouched
 
 
@@ -62,17 +59,17 @@ def test_a_partition_lost_in_a_stopped_swap_comes_back(table, store, monkeypatch
     store.write("t", table(SCHEMA, ("a", 2019, 1), ("b", 2020, 1), ("c", 2020, 1)), "year")
     with monkeypatch.context() as patch:
         patch.setattr(Store, "recover", lambda *_: None)
-        store.upsert("t", table(SCHEMA, ("b", 2020, 2)), "year", by_key)
+        store.upsert("t", table(SCHEMA, ("b", 2020, 2)), ["key"], "year")
     # The worst moment for a stop: the old partition is gone and the new one is not yet in place.
     shutil.rmtree(store.path("t/year=2020"))
-    merged = store.upsert("t", table(SCHEMA, ("a", 2019, 3)), "year", by_key)
+    merged = store.upsert("t", table(SCHEMA, ("a", 2019, 3)), ["key"], "year")
     assert_same_rows(merged, [("a", 2019, 3), ("b", 2020, 2), ("c", 2020, 1)])
 
 
 def test_a_half_written_table_is_not_built_upon(table, store):
     store.write("t", table(SCHEMA, ("torn", 2019, 1)), "year")
     Path(store.path("t/_SUCCESS")).unlink()
-    assert_same_rows(store.upsert("t", table(SCHEMA, ("a", 2020, 1)), "year", by_key), [("a", 2020, 1)])
+    assert_same_rows(store.upsert("t", table(SCHEMA, ("a", 2020, 1)), ["key"], "year"), [("a", 2020, 1)])
 
 
 def test_a_partition_can_be_replaced_with_nothing(table, store):
