@@ -10,6 +10,7 @@ from gridtally.jobs import (
     capacity,
     consumption,
     countries,
+    fetch,
     fleet,
     fossil,
     generation,
@@ -37,6 +38,7 @@ _MODULES = (
     fossil,
     prices,
     reports,
+    fetch,
     responses,
     audits,
     generation_streams,

@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         parameters = inspect.signature(job).parameters
         if "data_dir" in parameters:
-            command.add_argument("--data-dir", required=True, help="folder with the input tables")
+            command.add_argument("--data-dir", default=".", help="folder with the input tables (default: .)")
         command.add_argument("--out-dir", required=True, help="folder below which the job keeps its tables")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print so many rows of the result")
         for parameter in parameters.values():

@@ -88,7 +88,9 @@ SECTOR_RECONCILIATION_SQL = f"""
 WITH figures AS (
     SELECT *, {number("generation")} AS value FROM monthly_generation
     WHERE {VALID_PERIOD} AND fueltypeid IS NOT NULL AND value IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY location, period, fueltypeid, sectorid ORDER BY fetched_at DESC, value DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location, period, fueltypeid, sectorid ORDER BY fetched_at DESC, value DESC
+    ) = 1
 )
 SELECT location, period, fueltypeid, whole.value AS published, sum(part.value) AS sector_sum,
        count(*)::INTEGER AS sectors

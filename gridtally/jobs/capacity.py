@@ -14,6 +14,7 @@ from gridtally.sources.feeds import (
     read_feed,
     read_generation,
     read_inventory,
+    read_labels,
     read_published_capacity,
     warn_if_empty,
 )
@@ -68,14 +69,24 @@ def classify_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_shares_last_observed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_year: int = FIRST_PUBLISHED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = FIRST_PUBLISHED,
+    folder: str | None = None,
 ) -> DataFrame:
     """Each area's annual capacity mix, from the last figure that each series published in the year.
 
     Totals and unavailable figures are dropped first. ``series_found`` lists the descriptions and the years
-    they cover, and ``latest_ranking`` ranks the categories of each area's latest year.
+    they cover, and ``latest_ranking`` ranks the categories of each area's latest year. A ``folder`` of CSV
+    exports, with a subfolder per area, replaces the published table as input.
     """
-    published, descriptions = read_published_capacity(spark, data_dir)
+    if folder is None:
+        published, descriptions = read_published_capacity(spark, data_dir)
+    else:
+        published = capacity_exports.monthly_rows(read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, folder))
+        descriptions = read_labels(spark, data_dir, "description")
     warn_if_empty(published, MONTHLY_CAPACITY.name)
     store = Store(spark, out_dir, "capacity_shares_last_observed")
     shares = store.publish(
@@ -86,6 +97,16 @@ def capacity_shares_last_observed(
     return shares
 
 
+def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published capacity series, totals and unlisted ones too, at its last figure of each year in GW."""
+    return capacity.year_end_figures(read_feed(spark, data_dir, MONTHLY_CAPACITY))
+
+
+def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's published year-end capacity in GW by category, with series such as wood and waste added up."""
+    return capacity.year_end_categories(*read_published_capacity(spark, data_dir))
+
+
 def world_capacity_shares(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +148,11 @@ def world_capacity_totals(
     )
 
 
+def pivot_unique(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_PUBLISHED) -> DataFrame:
+    """The published capacity breakdown as a year-by-series table in GW. A repeated cell is blanked, never summed."""
+    return capacity.breakdown_table(read_feed(spark, data_dir, CAPACITY_BREAKDOWN), first_year)
+
+
 def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each category's fleet ran: a year's generation against its December capacity, per area."""
     return capacity.capacity_factors(*read_generation(spark, data_dir), *read_inventory(spark, data_dir))

@@ -11,7 +11,7 @@ _DECEMBER_CELLS = f"""(
 _DECEMBER_GRID = f"""
 WITH cells AS {_DECEMBER_CELLS},
 slots AS (
-    SELECT stateid, year, unnest((SELECT list(DISTINCT category) FROM fuel_labels WHERE feed = 'technology')) AS category
+    SELECT *, unnest((SELECT list(DISTINCT category) FROM fuel_labels WHERE feed = 'technology')) AS category
     FROM (SELECT DISTINCT stateid, year FROM cells)
 ),
 grid AS (
@@ -39,6 +39,16 @@ _PUBLISHED_ROWS = f"""(
 )"""
 _LAST_NUMBER = "first(gw ORDER BY yyyymm DESC, gw DESC) FILTER (gw IS NOT NULL)"
 
+LAST_OBSERVATION_SQL = f"""
+SELECT area, year, series AS description, {_LAST_NUMBER} AS gw FROM {_PUBLISHED_ROWS} GROUP BY area, year, series
+"""
+
+MERGE_CATEGORIES_SQL = f"""
+SELECT area, year, category, sum(gw) AS gw
+FROM ({LAST_OBSERVATION_SQL}) JOIN fuel_labels ON feed = 'description' AND label = description
+WHERE gw IS NOT NULL GROUP BY area, year, category
+"""
+
 CAPACITY_SHARES_LAST_OBSERVED_SQL = f"""
 WITH figures AS (
     SELECT area, year, series, {_LAST_NUMBER} AS gw FROM {_PUBLISHED_ROWS}
@@ -77,6 +87,23 @@ WORLD_CAPACITY_SHARES_SQL = f"SELECT entity, year, category, share, duplicate FR
 
 WORLD_CAPACITY_TOTALS_SQL = f"SELECT entity, year, category, gw, duplicate FROM {_BREAKDOWN_GRID}"
 
+PIVOT_UNIQUE_SQL = f"""
+SELECT entity, year,
+       max(gw) FILTER (category = 'Coal') AS coal,
+       max(gw) FILTER (category = 'Gas') AS gas,
+       max(gw) FILTER (category = 'Oil') AS oil,
+       max(gw) FILTER (category = 'Nuclear') AS nuclear,
+       max(gw) FILTER (category = 'Hydro') AS hydro,
+       max(gw) FILTER (category = 'Wind') AS wind,
+       max(gw) FILTER (category = 'Solar') AS solar,
+       max(gw) FILTER (category = 'Bioenergy') AS bioenergy,
+       max(gw) FILTER (category = 'Other fossil') AS other_fossil,
+       max(gw) FILTER (category = 'Other renewables') AS other_renewables,
+       coalesce(bool_or(duplicate), false) AS duplicate
+FROM (SELECT DISTINCT entity, date AS year FROM capacity_breakdown WHERE NOT is_aggregate_series AND date >= 2000)
+LEFT JOIN {_BREAKDOWN_GRID} USING (entity, year) GROUP BY entity, year
+"""
+
 CAPACITY_FACTORS_SQL = f"""
 WITH output AS (
     SELECT location AS stateid, year, category, sum(value) AS gwh, count(DISTINCT period)::INTEGER AS months
@@ -88,13 +115,8 @@ FROM output JOIN {_DECEMBER_CELLS} USING (stateid, year, category)
 """
 
 CAPACITY_SOURCE_COMPARISON_SQL = f"""
-WITH figures AS (
-    SELECT area, year, series, {_LAST_NUMBER} AS gw FROM {_PUBLISHED_ROWS}
-    WHERE gw IS NOT NULL AND year BETWEEN 2008 AND 2025 GROUP BY area, year, series
-),
-published AS (
-    SELECT area, year, category, sum(gw) AS published_gw
-    FROM figures JOIN fuel_labels ON feed = 'description' AND label = series GROUP BY ALL
+WITH published AS (
+    SELECT area, year, category, gw AS published_gw FROM ({MERGE_CATEGORIES_SQL}) WHERE year BETWEEN 2008 AND 2025
 ),
 summed AS (SELECT stateid AS area, year, category, mw / 1000 AS inventory_gw FROM {_DECEMBER_CELLS})
 SELECT area, year, category, inventory_gw, published_gw, inventory_gw / nullif(published_gw, 0) AS ratio

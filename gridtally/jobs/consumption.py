@@ -40,6 +40,11 @@ def monthly_fossil_consumption(
     )
 
 
+def resample_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly series as annual sums in quadrillion Btu, with 0 for the empty years of its area's span."""
+    return consumption.annual_sums(read_feed(spark, data_dir, NATIONAL_CONSUMPTION))
+
+
 def preview_rows(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
     """The first raw rows of every area, to check a load by eye."""
     return consumption.first_rows(read_feed(spark, data_dir, NATIONAL_CONSUMPTION), rows)

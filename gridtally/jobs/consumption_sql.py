@@ -15,9 +15,20 @@ SELECT area, month,
 FROM cells GROUP BY area, month
 """
 
+RESAMPLE_SUM_SQL = f"""
+WITH sums AS (
+    SELECT area, msn, year, sum(value) / 1000 AS qbtu, count(*) - count(DISTINCT month) AS repeats
+    FROM {CONSUMPTION_ROWS} GROUP BY area, msn, year
+)
+SELECT area, msn, year, coalesce(qbtu, 0) AS qbtu, coalesce(repeats, 0) AS repeats
+FROM (SELECT area, unnest(generate_series(min(year), max(year)))::INTEGER AS year FROM sums GROUP BY area)
+JOIN (SELECT DISTINCT area, msn FROM sums) USING (area)
+LEFT JOIN sums USING (area, msn, year)
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT area,
-       row_number() OVER (PARTITION BY area ORDER BY period, msn, value NULLS LAST, unit NULLS LAST)::INTEGER AS position,
+       row_number() OVER (PARTITION BY area ORDER BY period, msn, value NULLS LAST, unit NULLS LAST)::INT AS position,
        period, msn, value, unit
 FROM national_consumption QUALIFY position <= 5
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import run_together
 from gridtally.models import adoption, clusters
+from gridtally.operators.columns import column_name
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import countries
 from gridtally.plans.countries import FIRST_YEAR
@@ -54,7 +55,7 @@ def shares_csv_export(
     """
     wide = countries.wide_shares(read_feed(spark, data_dir, COUNTRY_ENERGY), first_year)
     exported = sink_csv(wide, Store(spark, out_dir, "shares_csv_export"), "wide_csv")
-    return exported.toDF(*[name.lower().replace(" ", "_") for name in exported.columns])
+    return exported.toDF(*map(column_name, exported.columns))
 
 
 def stack_bands(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:

@@ -80,7 +80,9 @@ duels AS (
     FROM figures s JOIN figures coal USING (country, year)
     WHERE coal.category = 'Coal' AND s.category IN ('Gas', 'Wind', 'Solar')
 ),
-marked AS (SELECT *, leads AND NOT lag(leads) OVER (PARTITION BY country, challenger ORDER BY year) AS crosses FROM duels)
+marked AS (
+    SELECT *, leads AND NOT lag(leads) OVER (PARTITION BY country, challenger ORDER BY year) AS crosses FROM duels
+)
 SELECT country, challenger, min(year) FILTER (crosses) AS first_crossover,
        (count(*) FILTER (crosses))::INTEGER AS crossovers,
        CASE WHEN last(leads ORDER BY year) THEN max(year) FILTER (crosses) END AS leading_since

@@ -47,6 +47,11 @@ def fleet_additions_retirements(spark: SparkSession, data_dir: str) -> DataFrame
     return fleet.additions_and_retirements(*read_inventory(spark, data_dir))
 
 
+def latest_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet as it now stands: the units in every state's own latest snapshot, with technology and capacity."""
+    return fleet.current_units(read_feed(spark, data_dir, PLANT_INVENTORY))
+
+
 def top_plants(spark: SparkSession, data_dir: str, *, plants: int = 10) -> DataFrame:
     """The largest plants of every state in its latest snapshot, with their share of the state's capacity."""
     return fleet.top_plants(read_feed(spark, data_dir, PLANT_INVENTORY), plants)

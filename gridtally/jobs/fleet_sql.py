@@ -11,9 +11,10 @@ USING (plantid, unitid, month)
 
 UNIT_HISTORY_SQL = f"""
 WITH islands AS (
-    SELECT *, row_number() OVER (PARTITION BY plantid, unitid ORDER BY month)
-            - row_number() OVER (PARTITION BY plantid, unitid, stateid, entityid, technology, capacity_mw ORDER BY month)
-              AS island
+    SELECT *,
+           row_number() OVER (PARTITION BY plantid, unitid ORDER BY month) -
+           row_number() OVER (PARTITION BY plantid, unitid, stateid, entityid, technology, capacity_mw ORDER BY month)
+           AS island
     FROM {LATEST_FETCHES}
 ),
 versions AS (
@@ -21,7 +22,8 @@ versions AS (
            min(month) AS valid_from, count(*) AS snapshots
     FROM islands GROUP BY ALL
 )
-SELECT plantid, unitid, valid_from, lead(valid_from) OVER (PARTITION BY plantid, unitid ORDER BY valid_from) AS valid_to,
+SELECT plantid, unitid, valid_from,
+       lead(valid_from) OVER (PARTITION BY plantid, unitid ORDER BY valid_from) AS valid_to,
        stateid, entityid, technology, capacity_mw, snapshots
 FROM versions
 """
@@ -44,13 +46,15 @@ FROM moves SEMI JOIN (SELECT stateid, year FROM later INTERSECT SELECT stateid,
 GROUP BY stateid, year, category
 """
 
+LATEST_PERIOD_ROWS_SQL = f"""
+SELECT stateid, period, plantid, unitid, technology, capacity_mw FROM {LATEST_FETCHES}
+WHERE stateid IS NOT NULL QUALIFY period = max(period) OVER (PARTITION BY stateid)
+"""
+
 TOP_PLANTS_SQL = f"""
-WITH current AS (
-    SELECT * FROM {LATEST_FETCHES} WHERE stateid IS NOT NULL QUALIFY period = max(period) OVER (PARTITION BY stateid)
-),
-plants AS (
+WITH plants AS (
     SELECT stateid, period, plantid, count(*) AS units, sum(coalesce(capacity_mw, 0)) AS capacity_mw
-    FROM current GROUP BY stateid, period, plantid
+    FROM ({LATEST_PERIOD_ROWS_SQL}) GROUP BY stateid, period, plantid
 )
 SELECT stateid, row_number() OVER (PARTITION BY stateid ORDER BY round(capacity_mw, 6) DESC, plantid)::INTEGER AS rank,
        period, plantid, units, capacity_mw,
@@ -59,7 +63,7 @@ FROM plants QUALIFY rank <= 10
 """
 
 SORT_ROWS_SQL = f"""
-SELECT row_number() OVER (ORDER BY period, stateid NULLS LAST, capacity_mw DESC NULLS LAST, plantid, unitid) AS position,
-       *
+SELECT row_number() OVER (ORDER BY period, stateid NULLS LAST, capacity_mw DESC NULLS LAST, plantid, unitid)
+       AS position, *
 FROM (SELECT period, stateid, {CAPACITY_MW} AS capacity_mw, plantid, unitid FROM plant_inventory)
 """

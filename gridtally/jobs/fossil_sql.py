@@ -25,8 +25,9 @@ searches AS (
     FROM catalogs
 ),
 hits AS (
-    SELECT *, list_position([contains(lower(json_extract_string(entry, '$.name')), lower(target)) FOR entry IN entries], true)
-              AS place
+    SELECT *, list_position(
+        [contains(lower(json_extract_string(entry, '$.name')), lower(target)) FOR entry IN entries], true
+    ) AS place
     FROM searches
 )
 SELECT response_id, target, area,

@@ -5,7 +5,7 @@ from gridtally.jobs.sql_fragments import GENERATION_ROWS, MONTH, SECTOR_ROWS, VA
 _ANNUAL_GRID = f"""
 WITH cells AS (SELECT location, year, category, sum(value) AS value FROM {GENERATION_ROWS} GROUP BY ALL),
 slots AS (
-    SELECT location, year, unnest((SELECT list(DISTINCT category) FROM fuel_labels WHERE feed = 'generation')) AS category
+    SELECT *, unnest((SELECT list(DISTINCT category) FROM fuel_labels WHERE feed = 'generation')) AS category
     FROM (SELECT DISTINCT location, year FROM cells)
 ),
 grid AS (

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridtally.execution import run_together, scratch_folder
 from gridtally.filesystem import Location
@@ -52,8 +53,8 @@ def publish_all_analyses(
     """Run the core analyses, or those named in ``analyses``, each into its own folder; return their row counts.
 
     All inputs are checked for their columns before anything is written. An analysis enters the ``manifest``
-    only once its output is complete and has been read back. A later run skips it unless its inputs have
-    changed since, and does the others again. Up to ``at_once`` analyses run side by side.
+    only once its output is complete and has been read back. A later run skips it unless its inputs or its
+    stored rows have changed, and does the others again. Up to ``at_once`` analyses run side by side.
     """
     chosen = _chosen(analyses)
     inputs = {feed.name: feed for analysis in chosen for feed in ANALYSES[analysis]}
@@ -68,7 +69,7 @@ def publish_all_analyses(
         read = {feed.name: fingerprints[feed.name] for feed in (*ANALYSES[analysis], feeds.FUEL_LABELS)}
         entry = store.note(f"manifest/{name}")
         finished = entry.read()
-        if finished and finished["inputs"] == read and Store(spark, out_dir, name).is_complete(RESULT):
+        if finished and finished["inputs"] == read and finished["row_count"] == _stored_rows(spark, out_dir, name):
             logger.info("%s is up to date", name)
             return finished["row_count"]
         entry.withdraw()
@@ -88,6 +89,11 @@ def _chosen(names: Sequence[str] | None) -> list[Analysis]:
     return [analysis for name, analysis in by_name.items() if names is None or name in names]
 
 
+def _stored_rows(spark: SparkSession, out_dir: str, analysis: str) -> int | None:
+    store = Store(spark, out_dir, analysis)
+    return store.read(RESULT, StructType()).count() if store.is_complete(RESULT) else None
+
+
 def _fingerprint(spark: SparkSession, data_dir: str, feed: Feed) -> list | None:
     path = locate_feed(spark, data_dir, feed)
     return None if path is None else [path, *Location(spark, path).fingerprint()]

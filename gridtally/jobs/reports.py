@@ -106,7 +106,9 @@ def regional_balance_report(
     )
 
 
-def _publish_scope(spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, scope: str) -> DataFrame:
+def _publish_scope(
+    spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, scope: str
+) -> DataFrame:
     files = read_csv_files(spark, data_dir, balances.KIND, folder)
     return Store(spark, out_dir, f"{scope}_generation").publish(
         balances.by_fuel(balances.balance_cells(files), scope), quarantine=balances.rejected_files(files)

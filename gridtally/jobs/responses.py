@@ -1,74 +1,20 @@
-"""Jobs that fetch API responses and turn recorded ones into tables. See ``sources.pages`` for what a scan is."""
+"""Jobs that turn recorded API responses into tables. See ``sources.pages`` for what a scan is."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
-from gridtally.operators.columns import union_batches
 from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import capacity, generation, responses
 from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
-from gridtally.sources import api_requests
 from gridtally.sources.api_requests import CONSUMPTION, CSV_ROUTE, GENERATION, INVENTORY
 from gridtally.sources.envelopes import rejected_responses
 from gridtally.sources.feeds import read_labels, warn_if_empty
-from gridtally.sources.harvest import harvest, unfetched_pages
-from gridtally.sources.http_client import Client
 from gridtally.sources.landed import read_responses
 from gridtally.sources.pages import Scans, assemble_scans, paged_responses
-from gridtally.taxonomy import WORLD_REGION
-
-
-def api_harvest(
-    spark: SparkSession,
-    out_dir: str,
-    *,
-    api_url: str,
-    locations: Sequence[str] = ("US",),
-    states: Sequence[str] = (),
-    regions: Sequence[str] = (WORLD_REGION,),
-    national_area: str = "US",
-    csv_urls: Sequence[str] = (),
-    edition: str = "",
-    connections: int = 8,
-    client: Client | None = None,
-) -> DataFrame:
-    """Fetch the feeds from the statistics API across the cluster, and land the raw responses.
-
-    It asks for the generation of ``locations``, the December inventories of ``states``, the annual figures and
-    catalogues of ``regions``, the monthly consumption, which is filed under ``national_area``, and ``csv_urls``.
-    The executors need the key in ``GRIDTALLY_API_KEY``. See ``harvest_requests`` for what is written.
-    """
-
-    def listed(values: Sequence[str], column: str = "area") -> DataFrame:
-        return spark.createDataFrame([(value,) for value in values], f"{column} string")
-
-    requests = union_batches(
-        api_requests.faceted_requests(listed(locations), api_url, GENERATION),
-        api_requests.snapshot_requests(listed(states), api_url),
-        api_requests.faceted_requests(listed([national_area]), api_url, CONSUMPTION),
-        api_requests.faceted_requests(listed(regions), api_url, api_requests.INTERNATIONAL),
-        api_requests.faceted_requests(listed(regions), api_url, api_requests.PRODUCT_CATALOG),
-        api_requests.download_requests(listed(csv_urls, "url")),
-    )
-    return harvest_requests(requests, out_dir, client or Client(api_url), connections, edition)
-
-
-def harvest_requests(
-    requests: DataFrame, out_dir: str | None, client: Client, connections: int = 8, edition: str = ""
-) -> DataFrame:
-    """Harvest any table of requests into ``<out_dir>/api_harvest``, which the loading jobs take as data folder.
-
-    Pages that could not be had are listed in ``unfetched``; running the same ``edition`` again asks only for them.
-    """
-    store = Store(requests.sparkSession, out_dir, "api_harvest")
-    landed = harvest(requests, store, client, connections, edition)
-    store.write("unfetched", unfetched_pages(store))
-    return landed
 
 
 def generation_paged_load(

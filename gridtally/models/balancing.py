@@ -19,8 +19,8 @@ def balance_generation(monthly: DataFrame, fuels: Lookup, sweeps: int = 20) -> D
     has at most twelve cells per category, so all its sweeps run in one task with no shuffle between them.
     """
     rows = classify_with_default(valid_months(all_sectors(monthly)), fuels, "fueltypeid", default=None)
-    figures = rows.withColumn("value", to_number("generation")).withColumn("value", F.expr("if(value > 0, value, NULL)"))
     value, category = F.col("value"), F.col("category")
+    figures = rows.withColumn("value", to_number("generation")).withColumn("value", F.when(value > 0, value))
     months = figures.groupBy("location", "month").agg(
         F.max(F.when(F.col("fueltypeid") == ALL_FUELS, value)).alias("target"),
         F.array(*[F.sum(F.when(category == name, value)) for name in fuels.categories]).alias("reported"),

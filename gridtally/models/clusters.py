@@ -73,7 +73,8 @@ def _means_by_largest_axis(points: DataFrame, axes: Sequence[str], clusters: int
 
 def _topped_up(points: DataFrame, axes: Sequence[str], means: list[Point], clusters: int) -> list[Point]:
     """The means, and for every missing cluster the point that lies furthest from the centres so far."""
-    centres = list(means)
+    # The last digits of a mean depend on the order of the rows, and must not decide a tie.
+    centres = [[round(coordinate, 11) for coordinate in mean] for mean in means]
     while len(centres) < clusters:
         gap = F.array_min(_remoteness(axes, centres)) + sum_of(F.pow(axis, 2) for axis in axes)
         remote = points.withColumn("_gap", gap).filter(F.col("_gap") > _NOISE)

@@ -1,6 +1,6 @@
 """Mapping source labels to categories."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.errors import DataError
 from gridtally.functions.base import mapped
+from gridtally.operators.aggregate import sum_by_key
 from gridtally.taxonomy import OTHER
 
 # Up to this many labels are written into the plan; a longer lookup is joined.
@@ -56,6 +57,11 @@ def classify_with_default(df: DataFrame, lookup: Lookup, on: str, default: str |
     return labelled.withColumn("category", F.coalesce("category", F.lit(default)))
 
 
+def merge_categories(df: DataFrame, lookup: Lookup, on: str, keys: Sequence[str], value: str) -> DataFrame:
+    """Add up the series whose labels share a ``category``, as wood and waste do. Unlisted series are dropped."""
+    return sum_by_key(classify_strict(df, lookup, on), [*keys, "category"], value)
+
+
 def resolve_names(catalogs: DataFrame, targets: Mapping[str, str]) -> DataFrame:
     """Look up each target name in each row's ``entries``, an array of ``(id, name)`` in catalogue order.
 

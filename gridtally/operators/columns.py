@@ -12,6 +12,11 @@ from gridtally.functions.base import named
 from gridtally.functions.numbers import finite
 
 
+def column_name(label: str) -> str:
+    """A category as a column name that needs no quoting: ``Wood/Waste`` gives ``wood_waste``."""
+    return re.sub(r"\W+", "_", label.lower())
+
+
 def normalize_headers(df: DataFrame, lower: bool = False) -> DataFrame:
     """Strip, and optionally lower-case, the column names. Of names that then coincide the first stays."""
     first_places: dict[str, int] = {}

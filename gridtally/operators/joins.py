@@ -26,6 +26,9 @@ def salted_join(
     Spark's own skew handling does not cover this: it skips joins whose other side was aggregated by the same
     key, and it goes by compressed size, by which a mass of copies looks small. ``sizes`` has each key's number
     of ``records``, if these are already counted. ``how`` may be any join that keeps only rows of the left side.
+
+    The salt is a row's place in the input, so ``rows`` must be read from files with no shuffle in between: a
+    task that is lost and run again then gives every row the same salt.
     """
     keys = list(keys)
     hot = (distinct_values(rows, keys) if sizes is None else sizes).filter(F.col("records") > rows_per_task)
@@ -34,18 +37,14 @@ def salted_join(
 
     pieces = F.ceil(F.col("records") / rows_per_task).cast("int").alias("_pieces")
     hottest = F.broadcast(cut_lineage(hot.orderBy(F.desc("records")).limit(_MAX_HOT_KEYS).select(*keys, pieces)))
-    # The input partition is the salt. Unlike a random number, it is the same when a lost task is run again.
-    salted = rows.withColumn("_origin", F.spark_partition_id()).join(hottest, keys, "left")
-    copied = facts.join(hottest, keys, "left")
-    return (
-        salted.select(*rows.columns, F.expr("_origin % coalesce(_pieces, 1) AS _salt"))
-        .join(
-            copied.select(*facts.columns, F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")),
-            [*keys, "_salt"],
-            how,
-        )
-        .drop("_salt")
+    salted = (
+        rows.withColumn("_origin", F.monotonically_increasing_id())
+        .join(hottest, keys, "left")
+        .select(*rows.columns, F.expr("int(_origin % coalesce(_pieces, 1)) AS _salt"))
     )
+    every_salt = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
+    copied = facts.join(hottest, keys, "left").select(*facts.columns, every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def _bounding_boxes(members: DataFrame, axes: range, depth: int) -> DataFrame:
 
 
 def _with_radius(members: DataFrame, axes: range, wanted: int) -> DataFrame:
-    """Each distinct point as a ``probe`` at the root ``cell``, with a ``radius`` that holds ``wanted`` points of its own leaf."""
+    """Each distinct point as a ``probe`` at the root ``cell``, with a ``radius`` sure to hold ``wanted`` points."""
     tasks = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
     leaf = F.collect_list("point").over(Window.partitionBy("cell"))
     distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', axes)})")

@@ -44,11 +44,12 @@ def preview_rows(
 def sort_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
     """Number all rows from 1, without gaps, in one total order, with no task seeing more than its range.
 
-    Each range is sorted and numbered on its own and then shifted by the size of the ranges before it. The
-    input partition is the last range key, so even a mass of tied rows is cut into several ranges.
+    Each range is sorted and numbered on its own and then shifted by the size of the ranges before it. A row's
+    place in the input is the last range key, so even a mass of tied rows is cut into several ranges. For that
+    place to be the same when a lost task is run again, ``df`` must be read from files with no shuffle in between.
     """
     ranges = cut_lineage(
-        df.withColumn("_origin", F.spark_partition_id())
+        df.withColumn("_origin", F.monotonically_increasing_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -85,7 +86,7 @@ def rank_entities(
         facts = extents.select(*by, F.struct("start", "records").alias(name))
         return salted_join(rows, facts, by, sizes=extents, rows_per_task=rows_per_task)
 
-    ranked = with_extent(with_extent(placed, [*keys, "_score"], "_tie"), list(keys), "_group")
+    ranked = with_extent(cut_lineage(with_extent(placed, [*keys, "_score"], "_tie")), list(keys), "_group")
     return ranked.select(
         *df.columns, F.expr("int(_tie.start - _group.start + 1) AS rank"), F.expr("_group.records AS entities")
     )

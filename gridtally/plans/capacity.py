@@ -10,9 +10,9 @@ from gridtally.functions.numbers import finite, or_zero, to_number
 from gridtally.functions.periods import count_months, hours_in_year, year_of_code
 from gridtally.functions.text import strip_text
 from gridtally.functions.units import convert_units
-from gridtally.operators.aggregate import distinct_values, last_observation, period_extent, sum_by_key, unique_cells
-from gridtally.operators.classify import Lookup, classify_strict, classify_with_default
-from gridtally.operators.columns import fill_missing, resolve_column
+from gridtally.operators.aggregate import distinct_values, last_observation, period_extent, unique_cells
+from gridtally.operators.classify import Lookup, classify_with_default, merge_categories
+from gridtally.operators.columns import column_name, fill_missing, resolve_column
 from gridtally.operators.filters import (
     drop_null_keys,
     drop_sentinel,
@@ -25,7 +25,7 @@ from gridtally.operators.filters import (
     valid_months,
 )
 from gridtally.operators.quality import repeated_rows
-from gridtally.operators.reshape import ensure_categories, reported_categories
+from gridtally.operators.reshape import ensure_categories, pivot_unique, reported_categories
 from gridtally.operators.shares import active_series, keep_positive_totals, share_of_period
 from gridtally.plans import generation
 from gridtally.taxonomy import BREAKDOWN_SERIES, CAPACITY_COLUMNS
@@ -49,8 +49,8 @@ def december_cells(
     inventory: DataFrame, technologies: Lookup, first_year: int = FIRST_SNAPSHOT, last_year: int = LAST_SNAPSHOT
 ) -> DataFrame:
     """``capacity_mw`` per state, December and category. Unlisted technologies are left out."""
-    units = classify_strict(snapshot_month(inventory, 12, first_year, last_year), technologies, "technology")
-    return sum_by_key(with_capacity(units), ["stateid", "year", "category"], "capacity_mw")
+    units = with_capacity(snapshot_month(inventory, 12, first_year, last_year))
+    return merge_categories(units, technologies, "technology", ["stateid", "year"], "capacity_mw")
 
 
 def december_shares(
@@ -82,13 +82,19 @@ def monthly_by_category(inventory: DataFrame, technologies: Lookup) -> DataFrame
 
 def year_end_figures(published: DataFrame) -> DataFrame:
     """Each series' last number of each year as ``gw``. The annual figure, coded as month 13, comes last."""
-    figures = _series_years(published).withColumn("gw", to_number("value"))
+    figures = _series_years(drop_null_keys(published, ["description"])).withColumn("gw", to_number("value"))
     return last_observation(figures, ["area", "year", "description"], "yyyymm", "gw")
 
 
+def year_end_categories(published: DataFrame, descriptions: Lookup) -> DataFrame:
+    """The year-end figures in ``gw`` per area, year and category, for the cells that have a number."""
+    figures = drop_null_keys(year_end_figures(published), ["gw"])
+    return merge_categories(figures, descriptions, "description", ["area", "year"], "gw")
+
+
 def last_observed_shares(published: DataFrame, descriptions: Lookup, first_year: int = FIRST_PUBLISHED) -> DataFrame:
     """Shares of the year-end figures, for the categories that an area ever publishes; a gap counts as 0."""
-    available = drop_null_keys(drop_sentinel(published, "value", "Not Available"), ["description"])
+    available = drop_sentinel(published, "value", "Not Available")
     figures = year_end_figures(exclude_totals(available, "description", ignore_case=True)).repartition("area")
     # Unlisted series keep a null category: they add nothing, but their year still counts.
     labelled = classify_with_default(figures, descriptions, "description", default=None)
@@ -118,6 +124,13 @@ def breakdown_totals(breakdown: DataFrame, first_year: int = FIRST_PUBLISHED) ->
     return _breakdown_grid(breakdown.withColumn("gw", finite("capacity_gw")), "gw", first_year)
 
 
+def breakdown_table(breakdown: DataFrame, first_year: int = FIRST_PUBLISHED) -> DataFrame:
+    """A row per entity and year with a column of GW per series, and whether a cell was a ``duplicate``."""
+    rows = filter_leaf_series(breakdown).withColumns({"year": F.col("date"), "gw": finite("capacity_gw")})
+    columns = {series: column_name(series) for series in BREAKDOWN_SERIES}
+    return pivot_unique(filter_years(rows, first_year), ["entity", "year"], "series", "gw", columns)
+
+
 def repeated_breakdown_rows(breakdown: DataFrame, first_year: int = FIRST_PUBLISHED) -> DataFrame:
     """The rows behind the cells that are marked ``duplicate``."""
     listed = filter_members(filter_leaf_series(breakdown), "series", BREAKDOWN_SERIES)
@@ -127,7 +140,7 @@ def repeated_breakdown_rows(breakdown: DataFrame, first_year: int = FIRST_PUBLIS
 
 def _breakdown_grid(breakdown: DataFrame, value: str, first_year: int) -> DataFrame:
     category = F.when(F.col("series").isin(*BREAKDOWN_SERIES), F.col("series"))
-    rows = filter_leaf_series(breakdown).select("entity", F.col("date").alias("year"), category.alias("category"), value)
+    rows = filter_leaf_series(breakdown).withColumns({"year": F.col("date"), "category": category})
     cells = unique_cells(rows, ["entity", "year", "category"], value)
     grid = reported_categories(cells, "entity", "year", BREAKDOWN_SERIES)
     return filter_years(grid, first_year).fillna({"duplicate": False})
@@ -158,6 +171,5 @@ def source_comparison(
         convert_units("capacity_mw", "MW", "GW").alias("inventory_gw"),
     )
     in_years = published.filter(F.col("yyyymm").between(FIRST_SNAPSHOT * 100, LAST_SNAPSHOT * 100 + 99))
-    figures = classify_strict(drop_null_keys(year_end_figures(in_years), ["gw"]), descriptions, "description")
-    year_end = sum_by_key(figures, _AREA_CELL, "gw").withColumnRenamed("gw", "published_gw")
+    year_end = year_end_categories(in_years, descriptions).withColumnRenamed("gw", "published_gw")
     return summed.join(year_end, _AREA_CELL, "full").withColumn("ratio", F.try_divide("inventory_gw", "published_gw"))

@@ -15,7 +15,7 @@ from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
 from gridtally.operators.quality import rejected_rows, repeated_rows
 from gridtally.operators.reshape import pivot_unique
-from gridtally.operators.timeseries import month_counts, month_gaps, robust_scores
+from gridtally.operators.timeseries import month_counts, month_gaps, resample_sum, robust_scores
 from gridtally.taxonomy import FOSSIL_COLUMNS
 
 SERIES = ["area", "msn"]
@@ -43,6 +43,12 @@ def side_by_side(
     return pivot_unique(rows, ["area", "month"], "msn", "value", series)
 
 
+def annual_sums(national: DataFrame) -> DataFrame:
+    """Each series' annual ``qbtu`` over its area's whole span, and the ``repeats`` that inflate it."""
+    years = resample_sum(figures(national), *SERIES, "value")
+    return years.select(*SERIES, "year", convert_units("value", "TBTU", "QBTU").alias("qbtu"), "repeats")
+
+
 def undated_rows(national: DataFrame) -> DataFrame:
     return rejected_rows(national, invalid_period=~is_period("period"))
 

@@ -161,7 +161,8 @@ def coal_crossovers(countries: DataFrame, first_year: int = FIRST_YEAR) -> DataF
     wide = require_columns(by_source(countries, first_year), ["Coal", *COAL_CHALLENGERS]).repartition("country")
     duels = melt(wide, KEY, COAL_CHALLENGERS, "challenger", leads=lambda source: finite(source) > finite("Coal"))
     led_before = F.lag("leads").over(Window.partitionBy("country", "challenger").orderBy("year"))
-    years = drop_null_keys(duels, ["leads"]).withColumn("crossover", F.when(F.col("leads") & ~led_before, F.col("year")))
+    crossover = F.when(F.col("leads") & ~led_before, F.col("year"))
+    years = drop_null_keys(duels, ["leads"]).withColumn("crossover", crossover)
     summary = years.groupBy("country", "challenger").agg(
         F.min("crossover").alias("first_crossover"),
         F.count("crossover").cast("int").alias("crossovers"),

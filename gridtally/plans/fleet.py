@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import or_zero
 from gridtally.functions.periods import is_period
-from gridtally.operators.aggregate import subtotals
+from gridtally.operators.aggregate import distinct_values, subtotals
 from gridtally.operators.classify import Lookup, classify_with_default
 from gridtally.operators.columns import require_columns
 from gridtally.operators.filters import drop_null_keys, filter_members, snapshot_month, valid_months
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows, sort_rows
 from gridtally.operators.quality import rejected_rows
-from gridtally.operators.versions import compress_history, latest_rows
+from gridtally.operators.versions import compress_history, latest_period_rows, latest_rows
 from gridtally.plans.capacity import with_capacity
 
 UNIT = ["plantid", "unitid"]
+_SNAPSHOT = ["stateid", "period"]
 
 # A quantile's place is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
@@ -79,39 +80,35 @@ def additions_and_retirements(inventory: DataFrame, technologies: Lookup) -> Dat
     return changed.drop("later", "earlier", "comparable")
 
 
-def top_plants(inventory: DataFrame, plants: int = 10) -> DataFrame:
-    """The largest plants in each state's latest snapshot, with their share of the state's capacity."""
-    current = _plants_in_latest_snapshot(inventory)
-    totals = current.groupBy("stateid").agg(F.sum("capacity_mw").alias("total"))
-    largest = preview_rows(current, ["stateid"], [F.round("capacity_mw", 6).desc(), "plantid"], plants, "rank")
-    return largest.join(totals, "stateid").select(
-        "stateid", "rank", "period", "plantid", "units", "capacity_mw", F.try_divide("capacity_mw", "total").alias("share")
-    )
-
-
-def _plants_in_latest_snapshot(inventory: DataFrame) -> DataFrame:
-    """Plant totals in each state's latest period, deduplicating only the periods that can be one.
+def current_units(inventory: DataFrame) -> DataFrame:
+    """The units in each state's latest snapshot. Only the periods that can be one are deduplicated.
 
     A later fetch can move a unit to another state, so the latest period among a state's raw rows may turn out
     to be empty. Only if that happens is the whole history deduplicated.
     """
 
-    def plant_totals(rows: DataFrame) -> DataFrame:
-        units = drop_null_keys(unit_snapshots(rows, "stateid", "period", "capacity_mw"), ["stateid"])
-        plants = units.groupBy("stateid", "period", "plantid")
-        return cut_lineage(plants.agg(F.count("*").alias("units"), or_zero(F.sum("capacity_mw")).alias("capacity_mw")))
-
-    def latest_periods(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("stateid").agg(F.max("period").alias("period"))
-
-    snapshot = ["stateid", "period"]
-    latest = cut_lineage(latest_periods(drop_null_keys(valid_months(inventory), ["stateid"])))
-    calendar_months = [row.period for row in latest.select("period").distinct().collect()]
-    totals = plant_totals(filter_members(inventory, "period", calendar_months))
-    if not latest.join(totals.select(*snapshot).distinct(), snapshot, "left_anti").isEmpty():
-        totals = plant_totals(inventory)
-        latest = latest_periods(totals)
-    return salted_join(totals, latest, snapshot, "left_semi")
+    def deduplicated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        snapshots = unit_snapshots(rows, *_SNAPSHOT, "technology", "capacity_mw").drop("month")
+        units = cut_lineage(drop_null_keys(snapshots, ["stateid"]))
+        return units, cut_lineage(latest_period_rows(distinct_values(units, _SNAPSHOT), ["stateid"], "period"))
+
+    placed = drop_null_keys(valid_months(inventory), ["stateid"])
+    expected = cut_lineage(placed.groupBy("stateid").agg(F.max("period").alias("period")))
+    calendar_months = [row.period for row in expected.select("period").distinct().collect()]
+    units, latest = deduplicated(filter_members(inventory, "period", calendar_months))
+    if not expected.join(latest, _SNAPSHOT, "left_anti").isEmpty():
+        units, latest = deduplicated(inventory)
+    return salted_join(units, latest, _SNAPSHOT, "left_semi", sizes=latest)
+
+
+def top_plants(inventory: DataFrame, plants: int = 10) -> DataFrame:
+    """The largest plants in each state's latest snapshot, with their share of the state's capacity."""
+    by_plant = current_units(inventory).groupBy(*_SNAPSHOT, "plantid")
+    sizes = by_plant.agg(F.count("*").alias("units"), or_zero(F.sum("capacity_mw")).alias("capacity_mw"))
+    totals = sizes.groupBy("stateid").agg(F.sum("capacity_mw").alias("total"))
+    largest = preview_rows(sizes, ["stateid"], [F.round("capacity_mw", 6).desc(), "plantid"], plants, "rank")
+    shares = largest.join(totals, "stateid").withColumn("share", F.try_divide("capacity_mw", "total"))
+    return shares.select("stateid", "rank", "period", "plantid", "units", "capacity_mw", "share")
 
 
 def sorted_inventory(inventory: DataFrame) -> DataFrame:

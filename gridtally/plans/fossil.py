@@ -146,7 +146,7 @@ def repeated_fossil_rows(
 
 
 def summed_months(national: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-    """The plain annual sum of the fossil rows, how many ``months`` hold a number, and how many ``records`` there are."""
+    """The plain annual sum of the fossil rows, their number of ``records``, and how many ``months`` hold a number."""
     return national_rows(national, first_year, last_year).groupBy(*_FUEL_YEAR).agg(
         convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("monthly_qbtu"),
         count_months(F.when(F.isnotnull("value"), F.col("month"))).alias("months"),

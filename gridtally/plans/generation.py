@@ -11,6 +11,7 @@ from gridtally.functions.numbers import to_number
 from gridtally.functions.periods import month_index, year_prefix
 from gridtally.operators.aggregate import distinct_values, subtotals, sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
+from gridtally.operators.columns import column_name
 from gridtally.operators.filters import drop_null_keys, filter_entity, valid_months
 from gridtally.operators.ordering import preview_rows, rank_categories
 from gridtally.operators.quality import rejected_rows
@@ -76,7 +77,7 @@ def latest_ranking(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 
 def wide_table(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """A row per location, sector and year, with a column per category and their ``total``."""
-    columns = {category: category.lower().replace("/", "_") for category in GENERATION_CATEGORIES}
+    columns = {category: column_name(category) for category in GENERATION_CATEGORIES}
     rows = with_year(classified(monthly, fuels))
     return row_total(pivot_sum(rows, ["location", "sectorid", "year"], "category", "value", columns), columns.values())
 

@@ -21,6 +21,7 @@ from gridtally.sources.envelopes import open_envelopes
 # The most pages in one run, and so in one window partition.
 PAGES_PER_RUN = 8192
 
+_PAGE = ["scan_id", "page_offset"]
 _SCAN_COLUMNS = ["scan_id", "area", "snapshot_period", "outcome", "reason", "records"]
 
 # Steps through a scan's runs in the order of their last offset. A run of full pages is taken to its end; any
@@ -73,17 +74,21 @@ class Scans:
         complete = drop_null_keys(self.verdicts.filter("outcome != 'failed'"), keys)
         return Scans(self.pages, latest_rows(complete, keys, ["scan_id"]))
 
-    def records(self) -> DataFrame:
-        """A row per record of the loaded scans: ``scan_id``, its ``position`` from 0, and its fields."""
+    def records(self, *page_columns: str) -> DataFrame:
+        """A row per record of the loaded scans: ``scan_id``, its ``position`` from 0, and its fields.
+
+        ``page_columns`` adds columns of the record's page, such as ``area`` or ``fetched_at``.
+        """
+        counted = _last_attempts(self.pages.select(*_PAGE, "response_id"))
         on_the_way = (
             self.verdicts.filter("outcome = 'loaded'")
             .selectExpr("scan_id", "inline(legs)")
-            .selectExpr("scan_id", "size", "before", "posexplode(sequence(first, last, length)) AS (nth, page_offset)")
-            .join(_last_attempts(self.pages.select("scan_id", "page_offset", "response_id")), ["scan_id", "page_offset"])
+            .selectExpr("*", "posexplode(sequence(first, last, length)) AS (nth, page_offset)")
+            .join(counted, _PAGE)
             .selectExpr("response_id", "before + nth * size AS before")
         )
-        records = self.pages.join(on_the_way, "response_id").select("scan_id", "before", F.posexplode("records"))
-        return records.selectExpr("scan_id", "cast(before + pos AS int) AS position", "col.*")
+        records = self.pages.join(on_the_way, "response_id").select("*", F.posexplode("records"))
+        return records.selectExpr("scan_id", "cast(before + pos AS int) AS position", *page_columns, "col.*")
 
 
 def assemble_scans(responses: DataFrame, fields: Sequence[str], pages_per_run: int = PAGES_PER_RUN) -> Scans:
@@ -94,6 +99,7 @@ def assemble_scans(responses: DataFrame, fields: Sequence[str], pages_per_run: i
             "response_id",
             "area",
             "snapshot_period",
+            "fetched_at",
             F.col("page_offset").cast("bigint"),
             F.col("page_length").cast("bigint").alias("length"),
             F.zeroifnull(F.array_size("records")).cast("bigint").alias("size"),
@@ -111,7 +117,7 @@ def paged_responses(responses: DataFrame) -> DataFrame:
 
 
 def _last_attempts(pages: DataFrame) -> DataFrame:
-    return latest_rows(pages, ["scan_id", "page_offset"], ["response_id"])
+    return latest_rows(pages, _PAGE, ["response_id"])
 
 
 def _runs(pages: DataFrame, pages_per_run: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+"""Fixtures. ``TEST_DATA_DIR`` names the folder with the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
 
 import os
 from collections.abc import Callable, Iterator

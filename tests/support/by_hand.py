@@ -9,6 +9,7 @@ import re
 import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 from xml.dom import minidom
 
 from gridtally.taxonomy import BALANCE_FUELS, GENERATION_CATEGORIES
@@ -116,7 +117,8 @@ def _balance(file: dict, *regions: str) -> dict[tuple[int, str], float]:
 
 def _balances(data_dir: str) -> Iterator[tuple[dict, list[dict]]]:
     for file in read_rows(data_dir, "csv_files", kind="regional_balance"):
-        yield file, [_balance(file, file["area_name"]), _balance(file, "Northwest", "Southwest"), _balance(file, "Total")]
+        scopes = [file["area_name"]], ["Northwest", "Southwest"], ["Total"]
+        yield file, [_balance(file, *regions) for regions in scopes]
 
 
 def _scope(data_dir: str, scope: int) -> Iterator[tuple]:
@@ -180,14 +182,18 @@ def monthly_capacity_csv_merge(data_dir: str) -> list[tuple]:
     return list(table.values())
 
 
-def country_csv_download(data_dir: str) -> Iterator[tuple]:
+def _downloads(data_dir: str) -> list[tuple[int, list[dict]]]:
     bodies = {}
     responses = read_rows(data_dir, "api_responses", route="country_csv", http_status=200)
     for response in sorted(responses, key=lambda response: (response["attempt"], response["response_id"])):
         if response["attempt"] in (1, 2) and response["body"] is not None:
             bodies.setdefault(response["scan_id"], response["body"].encode())
-    for scan_id, body in bodies.items():
-        for at, line in enumerate(csv_lines(body, ["country", "year"]), start=1):
+    return [(scan_id, csv_lines(body, ["country", "year"])) for scan_id, body in bodies.items()]
+
+
+def country_csv_download(data_dir: str) -> Iterator[tuple]:
+    for scan_id, lines in _downloads(data_dir):
+        for at, line in enumerate(lines, start=1):
             for name, cell in line.items():
                 if "elec" in name and digits(line["year"]) is not None:
                     yield scan_id, at, name, line["country"], digits(line["year"]), number(cell)
@@ -201,7 +207,8 @@ def _price_sheet(content: bytes) -> dict[int, dict[str, str]]:
         return "".join(node.firstChild.data for node in element.getElementsByTagName(tag) if node.firstChild)
 
     archive = zipfile.ZipFile(io.BytesIO(content))
-    sheets = sorted(elements("xl/workbook.xml", "sheet"), key=lambda node: node.getAttribute("name") != "Monthly Prices")
+    sheets = list(elements("xl/workbook.xml", "sheet"))
+    sheets.sort(key=lambda node: node.getAttribute("name") != "Monthly Prices")
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     target = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}[sheets[0].getAttribute("r:id")]
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
@@ -325,6 +332,21 @@ def inventory_snapshot_load(data_dir: str) -> Iterator[tuple]:
         yield scan_id, last["area"], last["snapshot_period"], outcome, len(units), math.fsum(map(capacity, units))
 
 
+def feeds_from_responses(data_dir: str) -> Iterator[tuple]:
+    scan_keys = {
+        ("monthly_generation", "generation"): lambda pages: (pages[0]["area"],),
+        ("plant_inventory", "inventory"): lambda pages: itemgetter("area", "snapshot_period")(last_response(pages)),
+        ("national_consumption", "consumption"): lambda pages: (last_response(pages)["area"],),
+        ("world_consumption", "international"): lambda pages: (last_response(pages)["area"],),
+    }
+    for (feed, route), key_of in scan_keys.items():
+        latest = {key_of(pages): len(found) for _, pages, found in scans(data_dir, route) if found is not None}
+        yield feed, sum(size for key, size in latest.items() if None not in key)
+    country_years = {(line["country"], digits(line["year"])) for _, lines in _downloads(data_dir) for line in lines}
+    yield "country_energy", sum(None not in key for key in country_years)
+    yield "api_responses", len(read_rows(data_dir, "api_responses", route="facets"))
+
+
 def consumption_response_load(data_dir: str) -> Iterator[tuple]:
     for response in read_rows(data_dir, "api_responses", route="consumption"):
         found, total = _envelope(response) or ([], None)

@@ -19,12 +19,14 @@ class FakeApi:
         down: The locations and offsets that always fail.
         flaky: Whether the first try at every page times out.
         total_factor: What the true total is multiplied by in the envelope; ``None`` to leave it out.
+        answers: Fixed records for the requests whose URL contains the given text.
     """
 
     sizes: dict[str, int]
     down: tuple[tuple[str, int], ...] = ()
     flaky: bool = False
     total_factor: float | None = 1
+    answers: dict[str, list[dict]] = dataclasses.field(default_factory=dict)
     tried: set[str] = dataclasses.field(default_factory=set)
 
     def __call__(self, url: str, timeout: float) -> Reply:
@@ -33,6 +35,9 @@ class FakeApi:
             return Reply(None)
         if url.endswith(".csv"):
             return Reply(200, "country,year,coal_electricity\nWorld,2020,7\n")
+        for text, data in self.answers.items():
+            if text in url:
+                return Reply(200, json.dumps({"response": {"data": data}}))
         query = {name: values[0] for name, values in parse_qs(urlsplit(url).query).items()}
         location, offset = query.get("facets[location][]"), int(query.get("offset", 0))
         if (location, offset) in self.down:

@@ -114,7 +114,7 @@ def raw_workbook(sheets: Mapping[str, str], strings: Sequence[str] = ()) -> byte
     )
     parts["xl/_rels/workbook.xml.rels"] = (
         '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-        + "".join(f'<Relationship Id="{key}" Type="{_LINK_NAMESPACE}/{kind}" Target="{to}"/>' for key, kind, to in links)
+        + "".join(f'<Relationship Id="{by}" Type="{_LINK_NAMESPACE}/{kind}" Target="{to}"/>' for by, kind, to in links)
         + "</Relationships>"
     )
     content = io.BytesIO()

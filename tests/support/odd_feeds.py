@@ -207,7 +207,7 @@ class _Maker(random.Random):
             fields = {"period": self.mostly(period, ["2020-11"]), "stateid": area, "technology": self.technology()}
             fields |= {name: self.json_measure() for name in ("net-summer-capacity-mw", "net-summer-capacity")}
         else:
-            fields = {"period": self.period([2020], [1, 2]), "msn": "CLTCBUS", "value": self.json_measure(), "unit": "T"}
+            fields = {"period": self.period([2020], [1, 2]), "msn": "COAL", "value": self.json_measure(), "unit": "T"}
         return self.mostly({name: value for name, value in fields.items() if self.random() < 0.95}, [None, 5, []], 0.03)
 
     def reply(self, body: str, chance: float = 0.08) -> dict:
@@ -249,7 +249,7 @@ class _Maker(random.Random):
 
     def api_responses(self) -> list[dict]:
         routes = ["generation", "inventory"] * 70 + ["consumption", "facets", "country_csv"] * 25
-        scans = [self.paged_scan(route) if number < 140 else self.single_scan(route) for number, route in enumerate(routes)]
+        scans = [self.paged_scan(route) if at < 140 else self.single_scan(route) for at, route in enumerate(routes)]
         ids = itertools.count(1)
         return [
             {"response_id": next(ids), "scan_id": scan_id, "route": route, "url": f"https://host.invalid/{scan_id}"}
@@ -292,7 +292,9 @@ class _Maker(random.Random):
             return self.csv_text(["Region", "Fuel Type", "2011", "2012", "2024", "2025"], lines, preamble=1)
         if kind == "source_mix":
             sources = ["Coal", "Waste, municipal", 'The "rest"', "tide", "Tide", " tide", "Solar Thermal", "", "Éolien"]
-            lines = [[self.choice(sources), self.choice([*self.cells(1), "0", "4"]), self.year(), "x"] for _ in range(12)]
+            lines = [
+                [self.choice(sources), self.choice([*self.cells(1), "0", "4"]), self.year(), "x"] for _ in range(12)
+            ]
             return self.csv_text([f"Electricity generation in {area_name}", "Value", "Year", "Units"], lines)
         if kind == "capacity_breakdown":
             header = ["entity", "date", "series", "is_aggregate_series", "capacity_gw", "capacity_share_pct"]
@@ -311,8 +313,9 @@ class _Maker(random.Random):
             name = self.mostly(f"L’île {area}", ["Total", "Northwest"])
             text = self.csv_document(kind, name)
             cp1252 = text.encode("cp1252", "replace")
-            content = self.mostly(self.choice([text.encode(), text.encode("utf-8-sig"), cp1252]), [b"", cp1252 + b"\x81"])
-            place = {"area": area, "area_name": name, "file_path": f"{file_id}.csv", "landed_at": day(self.randrange(2))}
+            readable = self.choice([text.encode(), text.encode("utf-8-sig"), cp1252])
+            content = self.mostly(readable, [b"", cp1252 + b"\x81"])
+            place = {"area": area, "area_name": name, "file_path": "f.csv", "landed_at": day(self.randrange(2))}
             rows.append({"file_id": file_id, "kind": kind, "content": content, **place})
         return rows
 

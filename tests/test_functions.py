@@ -49,7 +49,8 @@ def test_figures_agree_only_strictly_within_the_tolerance(spark):
 
 
 def test_periods_must_be_spelt_exactly(spark):
-    junk = dict.fromkeys([None, "2020-13", "2020-00", "2020-1", "0999-01", "2020/01", "2020-01\n", "2020-01-01", "2020"])
+    misspelt = ["2020-13", "2020-00", "2020-1", "0999-01", "2020/01", "2020-01\n", "2020-01-01", "2020"]
+    junk = dict.fromkeys([None, *misspelt])
     check(spark, periods.parse_period, junk | {"2020-02": dt.date(2020, 2, 1), "9999-12": dt.date(9999, 12, 1)})
     check(spark, lambda period: periods.parse_period(period, "annual"), {"2020": dt.date(2020, 1, 1), "2019p": None})
     check(spark, periods.year_prefix, {"2022/03": 2022, "202013": 2020, "21-07": None, "+123": None, "": None})
@@ -77,7 +78,7 @@ def test_text_is_utf8_else_wholly_cp1252_else_unreadable(spark):
 
 
 def test_stripping_removes_all_unicode_white_space_but_only_around(spark):
-    check(spark, text.strip_text, {"\xa0\t a  b \r\n": "a  b", " ": "", "​a": "​a", None: None})
+    check(spark, text.strip_text, {"\xa0\t a  b\u2003\r\n": "a  b", " ": "", "\u200ba": "\u200ba", None: None})
 
 
 def test_the_first_keyword_rule_wins(spark):

@@ -8,7 +8,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from gridtally.jobs import responses
+from gridtally.jobs import capacity, countries, fetch, fossil, generation, responses
 from gridtally.sources import api_requests, http_client
 from gridtally.sources.http_client import Client, Reply
 from tests.support.compare import assert_same_rows, rows_of
@@ -23,7 +23,7 @@ KEY = "made-up key"
 def harvest(table, out_dir: str, api: FakeApi, edition: str = ""):
     areas = table("area string", *[(area,) for area in api.sizes])
     requests = api_requests.faceted_requests(areas, API_URL, api_requests.GENERATION, page_length=2)
-    return responses.harvest_requests(requests, out_dir, Client(transport=api, attempts=2, backoff=0), 3, edition)
+    return fetch.harvest_requests(requests, out_dir, Client(transport=api, attempts=2, backoff=0), 3, edition)
 
 
 def loaded(spark, out_dir: str):
@@ -108,16 +108,25 @@ def test_a_second_run_asks_only_for_what_failed_and_a_new_edition_for_everything
     assert_same_rows(shares.select("location", "value"), [("A", 3.0), ("B", 0.0)])
 
 
-def test_the_standard_harvest_covers_every_route(spark, out_dir):
-    landed = responses.api_harvest(
-        spark,
-        out_dir,
-        api_url=API_URL,
-        states=["S"],
-        csv_urls=["https://files.example.invalid/energy.csv"],
-        client=Client(transport=FakeApi({"US": 3})),
-    )
+def test_the_analyses_run_on_the_feeds_built_from_a_standard_harvest(spark, out_dir):
+    unit = {"period": "2020-12", "stateid": "S", "plantid": "9", "generatorid": "G1", "technology": "Nuclear"}
+    world = {"period": "2020", "countryRegionId": "WORL", "activityId": "2", "unit": "QBTU", "value": 150}
+    answers = {
+        "start=2020-12": [unit | {"net-summer-capacity-mw": 1500}],
+        "total-energy": [{"period": "2020-01", "msn": "CLTCBUS", "value": "2000"}],
+        "international/data/?": [world | {"productId": "7", "productName": "Coal"}],
+    }
+    client = Client(transport=FakeApi({"US": 3}, answers=answers))
+    downloads = ["https://files.example.invalid/energy.csv"]
+    landed = fetch.api_harvest(spark, out_dir, api_url=API_URL, states=["S"], csv_urls=downloads, client=client)
     once = [(route, 1) for route in ("generation", "consumption", "international", "facets", "country_csv")]
     assert_same_rows(landed.groupBy("route").count(), [*once, ("inventory", 18)])
-    downloads = responses.country_csv_download(spark, f"{out_dir}/api_harvest")
-    assert rows_of(downloads.drop("scan_id")) == [(1, "coal_electricity", "World", 2020, 7.0)]
+
+    fetch.feeds_from_responses(spark, f"{out_dir}/api_harvest", out_dir)
+    data = f"{out_dir}/feeds_from_responses"
+    assert rows_of(generation.rank_categories(spark, data)) == [("US", "Coal", 2020, 3.0, 1)]
+    assert rows_of(capacity.capacity_totals(spark, data).filter("active")) == [("S", 2020, "Nuclear", 1.5, True)]
+    assert rows_of(spark.read.parquet(f"{data}/plant_inventory.parquet").select("plantid", "unitid")) == [(9, "G1")]
+    assert rows_of(fossil.world_fossil_consumption(spark, data)) == [("WORL", 2020, "Coal", 150.0, False)]
+    assert rows_of(fossil.world_vs_national_consumption(spark, data)) == [("US", "Coal", 2020, 150.0, 2.0, False)]
+    assert countries.world_generation_totals(spark, data).filter("active").first().twh == 7

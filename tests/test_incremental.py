@@ -50,7 +50,8 @@ def test_refreshed_totals_equal_a_full_recomputation_however_often_it_runs(spark
     for _ in range(2):
         touched = revisions.generation_totals_refresh(spark, odd_dir, out_dir)
         assert_same_rows(touched, expected_rows("generation_totals_refresh", odd_dir))
-        assert_same_rows(spark.read.parquet(f"{out_dir}/generation_totals_refresh/totals"), run_sql(recomputed, odd_dir))
+        totals = spark.read.parquet(f"{out_dir}/generation_totals_refresh/totals")
+        assert_same_rows(totals, run_sql(recomputed, odd_dir))
 
 
 def test_reloading_one_year_of_the_inventory_replaces_only_that_year(spark, tmp_path, out_dir):
@@ -98,7 +99,8 @@ def test_publishing_stores_all_eighteen_analyses(spark, odd_dir, out_dir):
 
 def test_publishing_resumes_with_what_is_unfinished_or_out_of_date(spark, odd_dir, tmp_path, out_dir, monkeypatch):
     chosen = ["world_generation_totals", "world_capacity_totals"]
-    data = write_feeds(tmp_path, **{feed: read_rows(odd_dir, feed) for feed in ("country_energy", "capacity_breakdown")})
+    feeds = {feed: read_rows(odd_dir, feed) for feed in ("country_energy", "capacity_breakdown")}
+    data = write_feeds(tmp_path, **feeds)
     write = Store.write
 
     def stop_at_the_last_table(store, table, *arguments, **options):
@@ -125,6 +127,7 @@ def test_publishing_checks_its_choice_and_every_input_before_it_writes(spark, od
     (tmp_path / "capacity_breakdown.csv").write_text("entity,date\n")
     with pytest.raises(ValueError, match="unknown analyses"):
         publish.publish_all_analyses(spark, data, out_dir, analyses=["weather"])
+    chosen = ["world_generation_totals", "world_capacity_totals"]
     with pytest.raises(SchemaError, match="capacity_breakdown lacks"):
-        publish.publish_all_analyses(spark, data, out_dir, analyses=["world_generation_totals", "world_capacity_totals"])
+        publish.publish_all_analyses(spark, data, out_dir, analyses=chosen)
     assert not Path(out_dir).exists()

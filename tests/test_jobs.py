@@ -41,14 +41,17 @@ def test_a_run_on_empty_input_says_so_and_replaces_the_earlier_result(spark, dat
 
 def test_the_capacity_column_may_have_either_name_even_from_file_to_file(spark, tmp_path):
     (folder := tmp_path / "plant_inventory.parquet").mkdir()
-    for technology, column, mw in (("Nuclear", "net_summer_capacity", "1500"), ("Batteries", "net_summer_capacity_mw", "500")):
+    units = [("Nuclear", "net_summer_capacity", "1500"), ("Batteries", "net_summer_capacity_mw", "500")]
+    for technology, column, mw in units:
         unit = {"period": ["2020-12"], "stateid": ["S"], "technology": [technology], column: [mw]}
         pq.write_table(pa.table(unit), folder / f"{column}.parquet")
     shares = capacity.capacity_shares(spark, str(tmp_path)).filter("share > 0")
     assert_same_rows(shares.select("category", "share"), [("Nuclear", 0.75), ("Battery", 0.25)])
 
 
-@pytest.mark.parametrize("present, named", [("technology", "net_summer_capacity_mw"), ("net_summer_capacity", "technology")])
+@pytest.mark.parametrize(
+    "present, named", [("technology", "net_summer_capacity_mw"), ("net_summer_capacity", "technology")]
+)
 def test_capacity_jobs_stop_without_a_technology_or_capacity_column(spark, tmp_path, present, named):
     pq.write_table(pa.table({"period": [""], "stateid": [""], present: [""]}), tmp_path / "plant_inventory.parquet")
     with pytest.raises(SchemaError, match=rf"columns \['{named}'"):
@@ -111,7 +114,8 @@ def test_monthly_consumption_takes_its_series_and_bounds_as_options(spark, tmp_p
 
 
 def test_the_comparison_is_stored_per_fuel_and_verified(spark, tmp_path, out_dir, stored, caplog):
-    months = [("2020-01", "1500"), ("2020-02", "2500"), ("2020-03", "Not Available"), ("2022-01", "1000"), ("2025-01", "9")]
+    months = [("2020-01", "1500"), ("2020-02", "2500"), ("2020-03", "Not Available")]
+    months += [("2022-01", "1000"), ("2025-01", "9")]
     national = records("period value", *months, area="US", msn="NNTCBUS")
     with caplog.at_level(logging.INFO, "gridtally"):
         data = write_feeds(tmp_path, national_consumption=national, world_consumption=[])

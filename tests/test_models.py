@@ -58,8 +58,8 @@ def test_balancing_equals_twenty_sweeps_by_hand(data_dir, result):
         cells = reported = {key: value for key, value in table.items() if (location, key[0]) in targets}
         total, mix = sum(targets[location, month] for month in sums(cells, 0)), sums(cells, 1)
         for _ in range(20):
-            by_category = sums(cells, 1)
-            cells = {key: value * mix[key[1]] / mix.total() * total / by_category[key[1]] for key, value in cells.items()}
+            scales = {name: mix[name] / mix.total() * total / amount for name, amount in sums(cells, 1).items()}
+            cells = {key: value * scales[key[1]] for key, value in cells.items()}
             by_month = sums(cells, 0)
             cells = {key: value * targets[location, key[0]] / by_month[key[0]] for key, value in cells.items()}
         expected += [(location, *key, reported[key], value) for key, value in cells.items()]
@@ -75,7 +75,9 @@ def test_gaps_are_filled_with_the_fit_that_newtons_method_finds(data_dir, result
         if 12 not in years.values():
             continue
         calendar = [dt.date(year, month, 1) for year in years for month in range(1, 13)]
-        terms = np.array([[at.year == year for year in years] + [at.month == m for m in range(2, 13)] for at in calendar])
+        terms = np.array(
+            [[at.year == year for year in years] + [at.month == month for month in range(2, 13)] for at in calendar]
+        )
         known = terms[[month in observed for month in calendar]].astype(float)
         values = np.array([observed[month] for month in calendar if month in observed])
         logs = np.linalg.lstsq(known, np.log(values))[0]
@@ -90,7 +92,8 @@ def test_gaps_are_filled_with_the_fit_that_newtons_method_finds(data_dir, result
 def test_a_fit_that_runs_out_of_sweeps_is_reported(spark):
     values = {(2020, month): month for month in range(1, 13)} | {(2021, 1): 900, (2021, 2): 3}
     national = spark.createDataFrame(monthly_series(values))
-    assert rows_of(gap_filling.unconverged_series(gap_filling.fit_seasons(national, max_sweeps=2))) == [("A", "CLTCBUS")]
+    cut_short = gap_filling.fit_seasons(national, max_sweeps=2)
+    assert rows_of(gap_filling.unconverged_series(cut_short)) == [("A", "CLTCBUS")]
     assert gap_filling.unconverged_series(gap_filling.fit_seasons(national)).isEmpty()
 
 
@@ -119,15 +122,21 @@ def test_distinct_counts_are_exact_while_they_fit_the_sketch(data_dir, result):
 
 def test_sketches_stay_close_on_large_groups_and_ignore_repeats(spark):
     inventory = spark.range(300_000, numPartitions=5).selectExpr(
-        "id AS plantid", "id div 6 AS entityid", "'2020-12' AS period", "'' AS technology", "string(id) AS net_summer_capacity"
+        "id AS plantid",
+        "id div 6 AS entityid",
+        "'2020-12' AS period",
+        "'' AS technology",
+        "string(id) AS net_summer_capacity",
     )
     no_labels = Lookup.from_table(spark.createDataFrame([], "label string, category string"))
     once, twice = (
         distinct_plants(rows, no_labels).filter("level = 'all'").first()
         for rows in (inventory, inventory.union(inventory).repartition(7))
     )
-    assert (once.plants, once.operators) == (twice.plants, twice.operators) == pytest.approx((300_000, 50_000), rel=0.03)
-    assert size_quantiles(inventory, no_labels).first()[3:] == pytest.approx((30_000, 150_000, 270_000, 297_000), abs=1500)
+    assert (once.plants, once.operators) == (twice.plants, twice.operators)
+    assert (once.plants, once.operators) == pytest.approx((300_000, 50_000), rel=0.03)
+    quantiles = size_quantiles(inventory, no_labels).first()[3:]
+    assert quantiles == pytest.approx((30_000, 150_000, 270_000, 297_000), abs=1500)
 
 
 @pytest.mark.parametrize("job", ["similar_mix_countries"])
@@ -161,7 +170,8 @@ def test_clusters_are_settled_and_tighter_than_grouping_by_largest_source(data_d
 
     largest = points.argmax(axis=1)
     groups = np.where(np.isin(largest, [source for source, _ in Counter(largest).most_common(5)]), largest, -1)
-    assert (own**2).sum() <= sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups))
+    members = [points[groups == group] for group in set(groups)]
+    assert (own**2).sum() <= sum(group.var(axis=0).sum() * len(group) for group in members)
 
 
 def test_clusters_do_not_depend_on_partitioning_and_all_get_used(spark):
@@ -247,9 +257,11 @@ def test_classifier_covers_every_unit_and_matches_the_commonest_category_per_sou
         if known and not held_out:
             votes[source][known] += 1
     assert set(result["predicted_category"].to_pylist()) <= {name for counts in votes.values() for name in counts}
-    baseline = [max(votes[code], key=votes[code].get, default="") == known for *_, known, out, code in units if known and out]
+    commonest = {source: counts.most_common(1)[0][0] for source, counts in votes.items()}
+    baseline = [commonest.get(source) == known for *_, known, held_out, source in units if known and held_out]
     if len(baseline) >= 100:
-        assert sum(known == predicted for *_, known, held_out, predicted in rows_of(result) if held_out) >= sum(baseline)
+        hits = sum(known == predicted for *_, known, held_out, predicted in rows_of(result) if held_out)
+        assert hits >= sum(baseline)
 
 
 def test_a_saved_model_classifies_other_units(spark, tmp_path):

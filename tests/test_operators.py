@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.errors import SchemaError
 from gridtally.operators import aggregate, classify, columns, filters, ordering, reshape, shares, timeseries, versions
+from gridtally.operators.joins import salted_join
 from gridtally.operators.neighbours import nearest_neighbours
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import spark_settings
@@ -49,7 +51,9 @@ def test_batches_are_appended_by_name_with_their_repeats(table):
 
 
 def test_label_filters_keep_nulls_and_flag_filters_drop_them(table):
-    rows = table("label string, flag boolean", ("Grand Total", True), ("subtotal", False), ("Tide", False), (None, None))
+    rows = table(
+        "label string, flag boolean", ("Grand Total", True), ("subtotal", False), ("Tide", False), (None, None)
+    )
 
     def kept(filtered) -> list:
         return [row.label for row in filtered.collect()]
@@ -110,7 +114,8 @@ def test_a_category_never_seen_is_zero_but_a_gap_stays_null(table):
 
 @pytest.mark.parametrize("inline_labels", [0, 100], ids=["joined", "inlined"])
 def test_long_and_short_lookups_classify_alike(table, inline_labels):
-    lookup = classify.Lookup.from_table(table("label string, category string", ("NG", "Gas"), ("OOG", "Gas")), inline_labels)
+    labels = table("label string, category string", ("NG", "Gas"), ("OOG", "Gas"))
+    lookup = classify.Lookup.from_table(labels, inline_labels)
     codes = table("code string", ("NG",), ("OOG",), ("ng",), (None,))
     assert lookup.categories == ("Gas",) and (lookup.entries is None) == (inline_labels == 0)
     listed = [("NG", "Gas"), ("OOG", "Gas")]
@@ -126,10 +131,11 @@ def test_resampling_pads_every_series_to_its_entitys_span(table):
         ("x", "gas", month(2022), None),
         ("x", "oil", month(2021), 5.0),
         ("y", "oil", month(1990), 7.0),
+        ("y", "oil", month(1990), 7.0),
     )
     years = {"gas": (3.0, 0.0, 0.0), "oil": (0.0, 5.0, 0.0)}
-    expected = [("x", fuel, 2020 + at, total) for fuel, totals in years.items() for at, total in enumerate(totals)]
-    assert_same_rows(timeseries.resample_sum(rows, "area", "fuel", ["v"]), [*expected, ("y", "oil", 1990, 7.0)])
+    expected = [("x", fuel, 2020 + at, total, 0) for fuel, totals in years.items() for at, total in enumerate(totals)]
+    assert_same_rows(timeseries.resample_sum(rows, "area", "fuel", "v"), [*expected, ("y", "oil", 1990, 14.0, 1)])
 
 
 def test_an_as_of_join_takes_the_quote_of_the_same_or_an_earlier_period(table):
@@ -140,9 +146,8 @@ def test_an_as_of_join_takes_the_quote_of_the_same_or_an_earlier_period(table):
 
 def test_history_bridges_gaps_and_treats_a_return_as_a_new_version(table):
     rows = table("unit int, at int, mw int", (1, 1, None), (1, 5, None), (1, 6, 3), (1, 7, None))
-    assert_same_rows(
-        versions.compress_history(rows, ["unit"], "at", ["mw"]), [(1, 1, 6, None, 2), (1, 6, 7, 3, 1), (1, 7, None, None, 1)]
-    )
+    history = versions.compress_history(rows, ["unit"], "at", ["mw"])
+    assert_same_rows(history, [(1, 1, 6, None, 2), (1, 6, 7, 3, 1), (1, 7, None, None, 1)])
 
 
 def test_a_newer_edition_also_removes_the_cells_that_it_lacks(table):
@@ -151,12 +156,24 @@ def test_a_newer_edition_also_removes_the_cells_that_it_lacks(table):
 
 
 def test_a_mass_of_tied_rows_is_numbered_without_gaps_over_several_tasks(spark):
-    rows = spark.range(9000, numPartitions=12).selectExpr("if(id % 2 = 0, 500, nullif(id % 997, 3)) AS v")
+    rows = spark.range(9000, numPartitions=1).selectExpr("if(id % 2 = 0, 500, nullif(id % 997, 3)) AS v")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordering.sort_rows(rows, [F.desc_nulls_last("v")])
     values = sorted((row.v for row in rows.collect()), key=lambda value: math.inf if value is None else -value)
     assert_same_rows(numbered, enumerate(values, start=1))
-    assert numbered.withColumn("file", F.input_file_name()).groupBy("file").count().agg(F.max("count")).first()[0] < 2500
+    assert max(Counter(rows_of(numbered.select(F.input_file_name()))).values()) < 2500
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_key(spark, how):
+    rows = spark.range(9000, numPartitions=1).selectExpr("if(id < 3000, 0, nullif(id % 500, 7)) AS key")
+    facts = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS fact")
+    shuffled = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, shuffled):
+        joined = salted_join(rows, facts, ["key"], how, rows_per_task=50)
+        rows_by_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+        assert_same_rows(joined, rows.join(facts, "key", how))
+    assert max(rows_by_task.values()) < 2000
 
 
 @pytest.mark.parametrize("rows_per_task", [10, 10_000], ids=["sorted", "windowed"])
@@ -171,8 +188,8 @@ def test_large_and_small_groups_are_ranked_alike(spark, rows_per_task):
 @pytest.mark.parametrize("count", [1, 3, 2500])
 def test_neighbours_equal_an_exhaustive_search_despite_copies_and_flat_axes(table, count):
     draw = random.Random(count)
-    spread_out = [(draw.gauss(draw.choice([0, 9]), 1), draw.choice([0.0, 0.0, draw.random()]), 1.0) for _ in range(count)]
-    points = np.array([(0.5, 0.0, 1.0) if key % 3 == 0 else point for key, point in enumerate(spread_out)])
+    drawn = [(draw.gauss(draw.choice([0, 9]), 1), draw.choice([0.0, 0.0, draw.random()]), 1.0) for _ in range(count)]
+    points = np.array([(0.5, 0.0, 1.0) if key % 3 == 0 else point for key, point in enumerate(drawn)])
     rows = table("id int, x double, y double, z double", *[(key, *point) for key, point in enumerate(points.tolist())])
 
     expected = []

@@ -63,7 +63,9 @@ def test_computed_shares_continue_the_newest_published_history(data_dir, result)
     files = sorted(read_rows(data_dir, "csv_files"), key=lambda file: (file["landed_at"], file["file_id"]))
     newest = {file["area"]: published[file["file_id"]] for file in files if file["file_id"] in published}
 
-    expected = [(*key, max(shares, default=None), "published") for cells in newest.values() for key, shares in cells.items()]
+    expected = [
+        (*key, max(shares, default=None), "published") for cells in newest.values() for key, shares in cells.items()
+    ]
     for area, year, category, _, share in rows_of(run_sql(STATEMENTS["generation_shares"], data_dir)):
         if all(year > published_year for _, published_year, _ in newest.get(area, {})):
             expected.append((area, year, category, share, "computed"))

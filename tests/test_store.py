@@ -96,7 +96,8 @@ def test_a_note_is_posted_replaced_and_withdrawn(store):
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def session(master: str, **settings: str) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert execution.shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert Path(execution.shared_folder(session("local[2]"))).is_dir()

@@ -66,8 +66,10 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir):
 
 
 def test_intake_sorts_each_record_into_one_table(spark, tmp_path, out_dir):
-    fetches = [("2020-01", "S", day(120)), ("2020-01", "S", day(120.001)), ("2020-02", None, day(0)), ("n/a", "S", day(0))]
-    data = write_feeds(tmp_path, plant_inventory=records("period stateid fetched_at", *fetches * 2, plantid=1, unitid="1"))
+    fetches = [("2020-01", "S", day(120)), ("2020-01", "S", day(120.001))]
+    fetches += [("2020-02", None, day(0)), ("n/a", "S", day(0))]
+    rows = records("period stateid fetched_at", *fetches, plantid=1, unitid="1")
+    data = write_feeds(tmp_path, plant_inventory=rows * 2)
     assert rows_of(inventory.stream_inventory_intake(spark, data, out_dir)) == [("S", "2020-01", 1, 1)]
     folder = f"{out_dir}/stream_inventory_intake"
     assert rows_of(spark.read.parquet(f"{folder}/on_time").select("fetched_at")) == [(day(120),)]
@@ -75,7 +77,8 @@ def test_intake_sorts_each_record_into_one_table(spark, tmp_path, out_dir):
 
 
 def test_revisions_without_a_key_are_set_aside(spark, tmp_path, out_dir):
-    rows = records("revision_id period fueltypeid", (1, "2020-13", "NG"), (2, "2020-01", None), location="A", sectorid="99")
+    unkeyed = [(1, "2020-13", "NG"), (2, "2020-01", None)]
+    rows = records("revision_id period fueltypeid", *unkeyed, location="A", sectorid="99")
     assert generation.stream_revision_upsert(spark, write_feeds(tmp_path, generation_revisions=rows), out_dir).isEmpty()
     quarantine = spark.read.parquet(f"{out_dir}/stream_revision_upsert/quarantine")
     assert_same_rows(quarantine.select("revision_id", "reason"), [(1, "invalid_period"), (2, "no_fuel_code")])
@@ -84,7 +87,8 @@ def test_revisions_without_a_key_are_set_aside(spark, tmp_path, out_dir):
 def test_only_a_newer_usable_edition_replaces_an_areas_rows(spark, tmp_path, out_dir):
     def land(*editions: tuple[int, str]) -> list[tuple]:
         files = [(number, day(number), f"title\n{text}".encode()) for number, text in editions]
-        write_feed(tmp_path, "csv_files", records("file_id landed_at content", *files, kind="regional_balance", area="A"))
+        rows = records("file_id landed_at content", *files, kind="regional_balance", area="A")
+        write_feed(tmp_path, "csv_files", rows)
         return sorted(rows_of(landings.stream_balance_editions(spark, str(tmp_path), out_dir)))
 
     header = "Region,Fuel Type,2020\n"
