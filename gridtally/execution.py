@@ -2,7 +2,6 @@
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +10,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.filesystem import Location
+from gridtally.filesystem import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,9 +22,9 @@ T = TypeVar("T")
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/gridtally-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    folder = WorkFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return folder.path
 
 
 def shared_folder(spark: SparkSession) -> str:

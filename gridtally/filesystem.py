@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can write to."""
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,6 @@ class Location:
     """A file or folder, given as a local path or as a URI such as ``hdfs://`` or ``s3a://``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,8 +44,38 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class WorkFolder(Location):
+    """A folder with a new, random name below ``parent``. It is the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/gridtally-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists() or not self._fs.mkdirs(self._path):
-            raise FileExistsError(f"cannot create a new folder at {self._path}")
+            raise OSError(f"cannot create a new folder at {self.path}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class Note:
+    """A small JSON record that is either posted or not. A rename switches it, so it is never half-written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._posted = Location(spark, f"{path}.json")
+        self._draft = Location(spark, f"{path}.draft")
+
+    def read(self) -> dict | None:
+        return json.loads(self._posted.read_text()) if self._posted.exists() else None
+
+    def post(self, content: dict) -> None:
+        self.withdraw()
+        self._draft.write_text(json.dumps(content))
+        self._draft.rename(self._posted)
+
+    def withdraw(self) -> None:
+        if self._posted.exists():
+            self._posted.rename(self._draft)

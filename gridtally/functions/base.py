@@ -32,12 +32,16 @@ def sum_of(columns: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.add, map(as_column, columns), F.lit(0.0))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of strings, which keeps that type even if it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def mapped(column: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     """The text that a small, fixed ``mapping`` has for each value; null where it has none."""
-    table = F.create_map(*[F.lit(text) for entry in mapping.items() for text in entry])
-    return F.try_element_at(table.cast("map<string, string>"), as_column(column))
+    return F.try_element_at(F.map_from_arrays(text_array(mapping), text_array(mapping.values())), as_column(column))
 
 
 def ordinal(column: ColumnOrName, ordered: Sequence[str]) -> Column:
     """The place of each value in ``ordered``, from 1; null if it is not listed."""
-    return F.nullifzero(F.array_position(F.lit(list(ordered)), as_column(column))).cast("int")
+    return F.nullifzero(F.array_position(text_array(ordered), as_column(column))).cast("int")

@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
-from gridtally.operators.joins import rows_of_keys
+from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import capacity, generation, responses
-from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
+from gridtally.sinks.store import QUARANTINE, RESULT, Store
 from gridtally.sources.api_requests import CONSUMPTION, CSV_ROUTE, GENERATION, INVENTORY
 from gridtally.sources.envelopes import rejected_responses
 from gridtally.sources.feeds import read_labels, warn_if_empty
@@ -48,31 +47,30 @@ def generation_shares_from_pages(
 
 
 def inventory_snapshot_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Load one paged scan of generating units per state and December, and return each scan's outcome.
 
-    The units go to ``records``, and a failed scan leaves nothing there; in ``strict`` mode it stops the job. The
-    outcomes are stored last and serve as a ledger: a later run parses only the scans that are not in it or
-    whose responses have changed.
+    The units go to ``records``, by snapshot year, and a failed scan leaves nothing there; in ``strict`` mode it
+    stops the job. The outcomes are stored last and serve as a ledger: a later run parses only the scans that
+    are not in it or that have had further responses since.
     """
     store = Store(spark, out_dir, "inventory_snapshot_load")
     pages = paged_responses(read_responses(spark, data_dir, INVENTORY.name))
-    unfinished = pages.groupBy("scan_id").agg(F.count("*").alias("responses"), F.max("response_id").alias("newest"))
+    unfinished = responses.scan_fingerprints(pages)
     if store.is_complete(RESULT):
         store.recover(RESULT)
-        ledger = store.read(RESULT, unfinished.schema)
-        unfinished = cut_lineage(unfinished.join(ledger, unfinished.columns, "left_anti"))
-        pages = rows_of_keys(pages, unfinished.select("scan_id"))
+        ledger = store.read(RESULT, f"{unfinished.schema.toDDL()}, outcome string")
+        finished = ledger.filter("outcome != 'failed'") if strict else ledger
+        unfinished = cut_lineage(unfinished.join(finished, unfinished.columns, "left_anti"))
+        pages = salted_join(pages, unfinished, ["scan_id"], "left_semi")
 
     scans = assemble_scans(pages, responses.INVENTORY_FIELDS)
     if strict:
         store.require_empty(QUARANTINE, scans.failures())
-    bucketed = partial(store.with_bucket, keys=["scan_id"], buckets=buckets)
-    units, reloaded = bucketed(responses.inventory_records(scans)), bucketed(scans.outcomes())
-    records = store.upsert("records", units, ["scan_id"], "bucket", touched=reloaded)
-    summaries = responses.snapshot_summaries(scans, records).join(unfinished, "scan_id")
-    outcomes = store.upsert(RESULT, bucketed(summaries), ["scan_id"], "bucket")
+    replace_scans = partial(store.upsert, keys=["scan_id"], partition="year", touched=responses.scan_years(scans))
+    records = replace_scans("records", responses.inventory_records(scans))
+    outcomes = replace_scans(RESULT, responses.snapshot_summaries(scans, records).join(unfinished, "scan_id"))
     return outcomes.select("scan_id", "area", "snapshot_period", "outcome", "records", "capacity_mw")
 
 

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.base import text_array
 from gridtally.functions.numbers import to_number
 from gridtally.models.fitting import balance_cells
 from gridtally.operators.classify import Lookup, classify_with_default
@@ -21,9 +22,10 @@ def balance_generation(monthly: DataFrame, fuels: Lookup, sweeps: int = 20) -> D
     rows = classify_with_default(valid_months(all_sectors(monthly)), fuels, "fueltypeid", default=None)
     value, category = F.col("value"), F.col("category")
     figures = rows.withColumn("value", to_number("generation")).withColumn("value", F.when(value > 0, value))
+    reported = F.array(*[F.sum(F.when(category == name, value)) for name in fuels.categories])
     months = figures.groupBy("location", "month").agg(
         F.max(F.when(F.col("fueltypeid") == ALL_FUELS, value)).alias("target"),
-        F.array(*[F.sum(F.when(category == name, value)) for name in fuels.categories]).alias("reported"),
+        reported.cast("array<double>").alias("reported"),
     )
     years = (
         months.filter("target IS NOT NULL AND array_max(reported) IS NOT NULL")
@@ -38,7 +40,7 @@ def balance_generation(monthly: DataFrame, fuels: Lookup, sweeps: int = 20) -> D
     return (
         years.withColumn("balanced", balanced("given"))
         .select("location", F.inline_outer(F.arrays_zip("given", "balanced")))
-        .select("*", F.posexplode(F.lit(list(fuels.categories))).alias("at", "category"))
+        .select("*", F.posexplode(text_array(fuels.categories)).alias("at", "category"))
         .selectExpr("location", "given.month", "category", "given.reported[at] AS reported", "balanced[at] AS balanced")
         .filter("reported IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.base import any_of, named, sum_of
+from gridtally.functions.base import any_of, named, sum_of, text_array
 from gridtally.functions.numbers import or_zero
 
 
@@ -79,7 +79,7 @@ def category_grid(cells: DataFrame, entity: str, period: str, categories: Sequen
         cells.repartition(entity)
         .groupBy(entity, period)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
-        .withColumn("category", F.explode(F.lit(list(categories)).cast("array<string>")))
+        .withColumn("category", F.explode(text_array(categories)))
         .select(entity, period, "category", F.try_element_at("cells", "category").alias("cell"))
     )
     reported = F.count("cell").over(Window.partitionBy(entity, "category")) > 0

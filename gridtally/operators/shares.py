@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.base import named
+from gridtally.functions.base import named, text_array
 from gridtally.functions.numbers import or_zero
 
 
@@ -37,7 +37,7 @@ def active_series(cells: DataFrame, keys: Sequence[str], value: str, decimals: i
 def stack_bands(wide: DataFrame, keys: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Lower and upper edge of each column's band when ``categories`` are stacked from the bottom up."""
     edges = list(accumulate((or_zero(named(category)) for category in categories), initial=F.lit(0.0)))
-    bands = wide.select(*keys, F.array(*edges).alias("edges")).select("*", F.posexplode(F.lit(list(categories))))
+    bands = wide.select(*keys, F.array(*edges).alias("edges")).select("*", F.posexplode(text_array(categories)))
     return bands.selectExpr(
         *keys, "col AS category", "pos + 1 AS ordinal", "edges[pos] AS lower_edge", "edges[pos + 1] AS upper_edge"
     )

@@ -1,6 +1,6 @@
 """Choosing among the versions of a figure. Applying these twice, or to rows in any order, changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,18 @@ def newest_edition(df: DataFrame, entity: str, cell: Sequence[str], edition: Seq
     return latest_period_rows(latest_rows(df, [entity, *cell], edition), [entity], *edition)
 
 
+def merge_by_key(
+    stored: DataFrame, updates: DataFrame, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Replace the ``stored`` rows of the given ``keys`` with the updates, or with what ``resolve`` makes of both.
+
+    The rows of all other keys pass through, and are not shuffled if the keys are few enough to broadcast.
+    """
+    if resolve:
+        updates = resolve(stored.join(keys, keys.columns, "left_semi").unionByName(updates))
+    return stored.join(keys, keys.columns, "left_anti").unionByName(updates).select(*stored.columns)
+
+
 def compress_history(
     snapshots: DataFrame, keys: Sequence[str], period: str, attributes: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from gridtally.functions.text import strip_text
 from gridtally.operators.aggregate import distinct_values, last_observation, period_extent
 from gridtally.operators.columns import resolve_column, union_batches
 from gridtally.operators.filters import drop_null_keys, filter_entity, filter_leaf_series, valid_months
+from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.quality import TOLERANCE, duplicate_keys, profile_table, unit_audit
 from gridtally.operators.timeseries import month_counts
 from gridtally.plans.generation import all_sectors
@@ -100,9 +101,11 @@ def series_extents(monthly: DataFrame, inventory: DataFrame, national: DataFrame
 def sector_mismatches(monthly: DataFrame) -> DataFrame:
     """The months and fuels whose sectors, each at its latest figure, do not add up to the all-sector figure."""
     key = ["location", "period", "fueltypeid"]
-    rows = drop_null_keys(valid_months(monthly).withColumn("value", to_number("generation")), [*key, "value"])
-    figures = last_observation(rows, [*key, "sectorid"], "fetched_at", "value")
     is_total = F.col("sectorid") == ALL_SECTORS
+    rows = drop_null_keys(valid_months(monthly), key).withColumn("value", to_number("generation"))
+    calendar_months_with_sectors = F.broadcast(rows.filter(~is_total).select("period").distinct())
+    comparable = rows_of_keys(rows, calendar_months_with_sectors)
+    figures = drop_null_keys(last_observation(comparable, [*key, "sectorid"], "fetched_at", "value"), ["value"])
     sums = figures.groupBy(*key).agg(
         F.max(F.when(is_total, F.col("value"))).alias("published"),
         F.sum(F.when(~is_total, F.col("value"))).alias("sector_sum"),

@@ -120,10 +120,12 @@ def sorted_inventory(inventory: DataFrame) -> DataFrame:
 
 def size_quantiles(inventory: DataFrame, technologies: Lookup) -> DataFrame:
     """Approximate quantiles of unit capacity per period and category. Only sketches cross the shuffle."""
-    rated = drop_null_keys(with_capacity(valid_months(inventory)), ["capacity_mw"])
+    units = classify_with_default(with_capacity(valid_months(inventory)), technologies, "technology")
     estimates = F.percentile_approx("capacity_mw", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = classify_with_default(rated, technologies, "technology").groupBy("period", "category")
-    return groups.agg(F.count("*").alias("records"), *[estimates[at].alias(name) for at, name in enumerate(_QUANTILES)])
+    groups = units.groupBy("period", "category").agg(
+        F.count("capacity_mw").alias("records"), *[estimates[at].alias(name) for at, name in enumerate(_QUANTILES)]
+    )
+    return groups.filter("records > 0")
 
 
 def distinct_plants(inventory: DataFrame, technologies: Lookup) -> DataFrame:

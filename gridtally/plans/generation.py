@@ -7,9 +7,10 @@ is not a number adds 0.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import to_number
 from gridtally.functions.periods import month_index, year_prefix
-from gridtally.operators.aggregate import distinct_values, subtotals, sum_by_key
+from gridtally.operators.aggregate import subtotals, sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
 from gridtally.operators.columns import column_name
 from gridtally.operators.filters import drop_null_keys, filter_entity, valid_months
@@ -53,20 +54,18 @@ def annual_cells(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 
 def annual_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """Every category's ``value`` and ``share`` in each year of each location."""
-    return share_of_period(_annual_grid(monthly, fuels), ["location", "year"], "value")
+    grid = ensure_categories(annual_cells(monthly, fuels), "location", "year", "value", fuels.categories)
+    return share_of_period(grid, ["location", "year"], "value")
 
 
 def annual_totals(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """Every category's ``value`` in each year of each location, with the ``unit`` that most of its rows name."""
-    used = drop_null_keys(counted_rows(monthly, fuels), ["generation_units"])
-    spellings = distinct_values(used, ["location", "generation_units"])
-    commonest = preview_rows(spellings, ["location"], [F.desc("records"), "generation_units"], 1)
-    units = commonest.select("location", F.col("generation_units").alias("unit"))
-    return _annual_grid(monthly, fuels).join(units, "location", "left")
-
-
-def _annual_grid(monthly: DataFrame, fuels: Lookup) -> DataFrame:
-    return ensure_categories(annual_cells(monthly, fuels), "location", "year", "value", fuels.categories)
+    by_unit = counted_rows(monthly, fuels).groupBy(*CELL, F.col("generation_units").alias("unit"))
+    sums = cut_lineage(by_unit.agg(F.sum("value").alias("value"), F.count("*").alias("records")))
+    spellings = sum_by_key(sums, ["location", "unit"], "records")
+    units = preview_rows(spellings, ["location"], [F.desc("records"), "unit"], 1).select("location", "unit")
+    cells = sum_by_key(sums, CELL, "value")
+    return ensure_categories(cells, "location", "year", "value", fuels.categories).join(units, "location", "left")
 
 
 def latest_ranking(monthly: DataFrame, fuels: Lookup) -> DataFrame:
@@ -100,7 +99,8 @@ def trailing_mix(monthly: DataFrame, fuels: Lookup, months: int = 12) -> DataFra
 
     The categories slide side by side as columns, so one pass over a location's months serves them all.
     """
-    columns = {category: f"category_{place}" for place, category in enumerate(fuels.categories)}
+    categories = fuels.categories or GENERATION_CATEGORIES
+    columns = {category: f"category_{place}" for place, category in enumerate(categories)}
     rows = valid_months(classified(all_sectors(monthly), fuels))
     window = Window.partitionBy("location").orderBy("index").rangeBetween(1 - months, 0)
     trailing = (

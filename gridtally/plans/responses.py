@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import or_zero, to_number
-from gridtally.functions.periods import parse_period, parse_year
-from gridtally.operators.columns import rename_series
+from gridtally.functions.periods import parse_period, parse_year, year_prefix
+from gridtally.operators.columns import column_name, rename_series
 from gridtally.operators.filters import drop_null_keys
 from gridtally.operators.ordering import preview_rows
 from gridtally.plans.capacity import with_capacity
@@ -42,17 +42,34 @@ def generation_records(scans: Scans) -> DataFrame:
 
 def inventory_rows(scans: Scans) -> DataFrame:
     """The records with the column names of the inventory feed, and their capacity still as text."""
-    return rename_series(scans.records(), {field: field.replace("-", "_") for field in INVENTORY_FIELDS})
+    return rename_series(scans.records("snapshot_period"), {field: column_name(field) for field in INVENTORY_FIELDS})
 
 
 def inventory_records(scans: Scans) -> DataFrame:
-    return with_capacity(inventory_rows(scans)).withColumn("plantid", F.col("plantid").try_cast("bigint"))
+    """The typed records, with the ``year`` of the snapshot that was asked for."""
+    typed = with_capacity(inventory_rows(scans)).withColumn("plantid", F.col("plantid").try_cast("bigint"))
+    return _with_snapshot_year(typed)
 
 
 def snapshot_summaries(scans: Scans, records: DataFrame) -> DataFrame:
-    """Each scan's outcome with the ``capacity_mw`` that its ``inventory_records`` add up to."""
+    """Each scan's outcome and ``year``, with the ``capacity_mw`` that its ``inventory_records`` add up to."""
     capacities = records.groupBy("scan_id").agg(F.sum("capacity_mw").alias("capacity_mw"))
-    return scans.outcomes().join(capacities, "scan_id", "left").withColumn("capacity_mw", or_zero("capacity_mw"))
+    summaries = _with_snapshot_year(scans.outcomes()).join(capacities, "scan_id", "left")
+    return summaries.withColumn("capacity_mw", or_zero("capacity_mw"))
+
+
+def scan_fingerprints(pages: DataFrame) -> DataFrame:
+    """What changes about a scan when it has a further response, worked out without reading a body."""
+    return pages.groupBy("scan_id").agg(F.count("*").alias("responses"), F.max("response_id").alias("newest"))
+
+
+def scan_years(scans: Scans) -> DataFrame:
+    """Every ``year`` that any response of a scan names, and so every one under which it may have been stored."""
+    return _with_snapshot_year(scans.pages).select("scan_id", "year").distinct()
+
+
+def _with_snapshot_year(df: DataFrame) -> DataFrame:
+    return df.withColumn("year", F.zeroifnull(year_prefix("snapshot_period")))
 
 
 def consumption_records(responses: DataFrame) -> DataFrame:

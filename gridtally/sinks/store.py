@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from gridtally.errors import DataError
 from gridtally.execution import run_together, scratch_folder
-from gridtally.filesystem import Location
+from gridtally.filesystem import Location, Note, WorkFolder
 from gridtally.functions.base import all_of
+from gridtally.operators.versions import merge_by_key
 
 logger = logging.getLogger(__name__)
 
@@ -27,26 +28,6 @@ BUCKETS = 16
 Rows = DataFrame | Callable[[], DataFrame]
 
 
-class Note:
-    """A small JSON record that is either posted or not. A rename switches it, so it is never half-written."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._posted = Location(spark, f"{path}.json")
-        self._draft = Location(spark, f"{path}.draft")
-
-    def read(self) -> dict | None:
-        return json.loads(self._posted.read_text()) if self._posted.exists() else None
-
-    def post(self, content: dict) -> None:
-        self.withdraw()
-        self._draft.write_text(json.dumps(content))
-        self._draft.rename(self._posted)
-
-    def withdraw(self) -> None:
-        if self._posted.exists():
-            self._posted.rename(self._draft)
-
-
 class Store:
     """Plain Parquet folders at ``<out_dir>/<job>/<table>``, for one writer at a time.
 
@@ -83,8 +64,9 @@ class Store:
     def write(self, table: str, rows: Rows, partition: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
         df = rows if isinstance(rows, DataFrame) else rows()
-        self.note(f"work/staged/{table}").withdraw()
-        _writer(df, partition, "static").parquet(self.path(table))
+        if partition:
+            self._pending_swap(table).withdraw()
+        _writer(_rebalanced(df, partition), partition, "static").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
         return self.read(table, df.schema)
 
@@ -113,9 +95,12 @@ class Store:
     def replace_partitions(self, table: str, df: DataFrame, partition: str, values: Sequence[int]) -> DataFrame:
         """Replace the listed partitions with the rows that ``df`` has for them, and return the whole table."""
         self.recover(table)
-        self.write(f"work/staged/{table}", df.filter(F.col(partition).isin(list(values))))
-        self.note(f"work/staged/{table}").post({"partition": partition, "values": list(values)})
+        work = WorkFolder(self.spark, self.path("work"))
+        staged = f"{work.path}/partitions"
+        df.filter(F.col(partition).isin(list(values))).write.parquet(staged)
+        self._pending_swap(table).post({"staged": staged, "partition": partition, "values": list(map(int, values))})
         self.recover(table)
+        work.remove()
         return self.read(table, df.schema)
 
     def recover(self, table: str) -> None:
@@ -124,12 +109,12 @@ class Store:
         Swapping partitions is not atomic. The new rows are therefore staged in full first, and a note stays
         posted until they are in place, so that a swap cut short by a stop is simply done again.
         """
-        note = self.note(f"work/staged/{table}")
+        note = self._pending_swap(table)
         if (waiting := note.read()) is None:
             return
         partition = waiting["partition"]
-        staged = self.spark.read.parquet(self.path(f"work/staged/{table}"))
-        _writer(staged, partition, "dynamic").parquet(self.path(table))
+        staged = self.spark.read.parquet(waiting["staged"])
+        _writer(_rebalanced(staged, partition), partition, "dynamic").parquet(self.path(table))
         for emptied in set(waiting["values"]) - set(partition_values(staged, partition)):
             self.write(f"{table}/{partition}={emptied}", staged.drop(partition).limit(0))
         note.withdraw()
@@ -155,16 +140,17 @@ class Store:
         if not self.is_complete(table):
             return self.write(table, resolve(updates) if resolve else updates, partition)
         self.recover(table)
-        updates = self.write(f"work/updates/{table}", updates)
-        touched = updates.select(*dict.fromkeys([*keys, partition])).distinct() if touched is None else touched
+        work = WorkFolder(self.spark, self.path("work"))
+        updates.write.parquet(f"{work.path}/updates")
+        updates = self.spark.read.schema(updates.schema).parquet(f"{work.path}/updates")
+        if touched is None:
+            touched = updates.select(*dict.fromkeys([*keys, partition])).distinct()
         stored = self.read(table, updates.schema)
-        if not (values := partition_values(touched, partition)):
-            return stored
-        stored, touched_keys = stored.filter(F.col(partition).isin(values)), touched.select(*keys)
-        if resolve:
-            updates = resolve(stored.join(touched_keys, list(keys), "left_semi").unionByName(updates))
-        merged = stored.join(touched_keys, list(keys), "left_anti").unionByName(updates).select(*stored.columns)
-        return self.replace_partitions(table, merged, partition, values)
+        if values := partition_values(touched, partition):
+            merged = merge_by_key(stored.filter(F.col(partition).isin(values)), updates, touched.select(*keys), resolve)
+            stored = self.replace_partitions(table, merged, partition, values)
+        work.remove()
+        return stored
 
     def with_bucket(self, df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Add a hash ``bucket`` to partition by. The number of buckets that the store first used stays in force."""
@@ -183,8 +169,7 @@ class Store:
     ) -> None:
         """``append`` those rows whose key no other batch holds. Only their own partitions are searched."""
         if Location(self.spark, self.path(table)).exists():
-            schema = df.select(*keys, *filter(None, [partition]), F.lit("").alias("batch")).schema
-            known = self.read(table, schema)
+            known = self.read(table, StructType([*df.schema]).add("batch", "string"))
             if batch is not None:
                 known = known.filter(F.col("batch") != str(batch))
             if partition:
@@ -192,15 +177,22 @@ class Store:
             df = df.join(known, all_of(df[key].eqNullSafe(known[key]) for key in keys), "left_anti")
         self.append(table, df, batch, partition)
 
+    def _pending_swap(self, table: str) -> Note:
+        return self.note(f"work/swap-{table}")
+
 
 def partition_values(df: DataFrame, partition: str) -> list[int]:
     """The values of a partition column. Tables are partitioned by year or hash bucket, so they are few."""
     return sorted(value for (value,) in df.select(partition).distinct().collect())
 
 
+def _rebalanced(df: DataFrame, partition: str | None) -> DataFrame:
+    """Gather each small partition into one file, and split a large one over many tasks."""
+    return df.hint("rebalance", partition) if partition else df
+
+
 def _writer(df: DataFrame, partition: str | None, overwrite_mode: str) -> DataFrameWriter:
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    writer = df.hint("rebalance", partition).write.partitionBy(partition) if partition else df.write
+    writer = df.write.partitionBy(partition) if partition else df.write
     return (
         writer.mode("overwrite")
         .option("partitionOverwriteMode", overwrite_mode)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.base import text_array
 from gridtally.functions.text import decode_text, non_empty, strip_text
 from gridtally.operators.columns import evaluate_once, union_batches
 from gridtally.operators.quality import rejected_rows
@@ -116,7 +117,7 @@ def _open(documents: DataFrame, layout: CsvLayout) -> DataFrame:
         lambda line, index: (index >= layout.preamble) & (strip_text(line) != ""),
     )
     header = F.transform(split_cells(F.get("_lines", 0)), layout.header)
-    lacking = F.array_except(F.lit(list(layout.required)), "_header")
+    lacking = F.array_except(text_array(layout.required), "_header")
     reason = (
         F.when(F.isnull("_lines"), "unreadable")
         .when(F.isnull("_header"), "no_header")

@@ -27,11 +27,11 @@ def stream_consumption_year_close(
     Of a month's figures the latest fetch counts. ``completed_at`` is when the last missing month was first
     fetched, and restatements do not move it.
     """
-    national = stream_feed(spark, data_dir, NATIONAL_CONSUMPTION, files_per_batch)
-    closed = complete_years(filter_members(national, "msn", FOSSIL_SERIES))
+    fossil = filter_members(stream_feed(spark, data_dir, NATIONAL_CONSUMPTION, files_per_batch), "msn", FOSSIL_SERIES)
+    closed = complete_years(fossil).selectExpr("*", "year - year % 10 AS decade")
     store = Store(spark, out_dir, "stream_consumption_year_close")
-    run_stream(closed, store, lambda changed, _: store.upsert(RESULT, changed, _SERIES_YEAR, "year"), interval)
-    return store.read(RESULT, closed.schema)
+    run_stream(closed, store, lambda changed, _: store.upsert(RESULT, changed, _SERIES_YEAR, "decade"), interval)
+    return store.read(RESULT, closed.schema).drop("decade")
 
 
 def complete_years(national: DataFrame) -> DataFrame:

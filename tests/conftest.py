@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.catalog import JOBS
 from gridtally.session import local_session
-from tests.support.feeds import FEEDS, LABELS, write_feeds
+from tests.support.feeds import FEEDS, write_feeds
 from tests.support.odd_feeds import write_odd_feeds
 
 
@@ -33,7 +33,7 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The data sets that whole jobs are tested on: the sample, made-up oddities, and feeds without rows."""
-    no_rows = {name: [] for name in FEEDS} | {"fuel_labels": LABELS}
+    no_rows = {name: [] for name in FEEDS}
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
         "odd": write_odd_feeds(tmp_path_factory.mktemp("odd"), seed=int(os.environ.get("TEST_SEED", 1))),

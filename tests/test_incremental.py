@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from gridtally.catalog import JOBS
-from gridtally.errors import SchemaError
+from gridtally.errors import DataError, SchemaError
 from gridtally.jobs import fleet, publish, responses, revisions
 from gridtally.sinks.store import Store
 from tests.support import by_hand
@@ -66,12 +66,12 @@ def test_reloading_one_year_of_the_inventory_replaces_only_that_year(spark, tmp_
 
 def test_a_restart_loads_only_the_snapshots_that_are_new_or_changed(spark, tmp_path, out_dir, monkeypatch):
     def land(*pages: tuple) -> None:
-        rows = [(*page[:3], envelope([{"net-summer-capacity": page[3]}])) for page in pages]
-        paging = {"route": "inventory", "page_offset": 0, "page_length": 2}
-        write_feed(tmp_path, "api_responses", records("response_id scan_id http_status body", *rows, **paging))
+        rows = [(*page[:3], f"202{page[1]}-12", envelope([{"net-summer-capacity": page[3]}])) for page in pages]
+        columns = "response_id scan_id http_status snapshot_period body"
+        write_feed(tmp_path, "api_responses", records(columns, *rows, route="inventory", page_offset=0, page_length=2))
 
     def load() -> list[tuple]:
-        outcomes = responses.inventory_snapshot_load(spark, str(tmp_path), out_dir, buckets=4)
+        outcomes = responses.inventory_snapshot_load(spark, str(tmp_path), out_dir)
         return sorted(rows_of(outcomes.select("scan_id", "outcome", "capacity_mw")))
 
     def assemble_and_note(pages, fields):
@@ -88,6 +88,8 @@ def test_a_restart_loads_only_the_snapshots_that_are_new_or_changed(spark, tmp_p
     assert parsed == [{1, 2, 3}, {2, 3}, set()]
     units = spark.read.parquet(f"{out_dir}/inventory_snapshot_load/records")
     assert_same_rows(units.select("scan_id", "capacity_mw"), [(1, 10.0), (2, 21.0)])
+    with pytest.raises(DataError, match="http_503"):
+        responses.inventory_snapshot_load(spark, str(tmp_path), out_dir, strict=True)
 
 
 def test_publishing_stores_all_eighteen_analyses(spark, odd_dir, out_dir):

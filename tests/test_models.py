@@ -81,9 +81,11 @@ def test_gaps_are_filled_with_the_fit_that_newtons_method_finds(data_dir, result
         known = terms[[month in observed for month in calendar]].astype(float)
         values = np.array([observed[month] for month in calendar if month in observed])
         logs = np.linalg.lstsq(known, np.log(values))[0]
-        for _ in range(60):
+        step = np.inf
+        while np.abs(step).max() > 1e-11:
             fitted = np.exp(known @ logs)
-            logs += np.clip(np.linalg.solve(known.T * fitted @ known, known.T @ (values - fitted)), -1, 1)
+            step = np.linalg.solve(known.T * fitted @ known, known.T @ (values - fitted))
+            logs += np.clip(step, -1, 1)
         estimates = zip(calendar, np.exp(terms @ logs).tolist())
         expected += [(*series, month, observed.get(month, value), month not in observed) for month, value in estimates]
     assert_same_rows(result, expected)

@@ -53,6 +53,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, store):
         assert_same_rows(merged, [("a", 2019, 1), ("b", 2020, 2), ("c", 2020, 1), ("d", 2021, 2)])
     assert store.upsert("t", table(SCHEMA), ["key"], "year").count() == 4
     assert untouched and data_files(store.path("t/year=2019")) == untouched
+    assert not data_files(store.path("work"))
 
 
 def test_a_partition_lost_in_a_stopped_swap_comes_back(table, store, monkeypatch):
