@@ -1,6 +1,5 @@
 """The stored tables of one job."""
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence

@@ -57,12 +57,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, store):
 
 
 def test_a_partition_lost_in_a_stopped_swap_comes_back(table, store, monkeypatch):
+    def stop_at_the_worst_moment(df, partition, overwrite_mode):
+        # The old partition is gone and the new one is not yet in place.
+        assert overwrite_mode == "dynamic"
+        shutil.rmtree(store.path("t/year=2020"))
+        raise InterruptedError
+
     store.write("t", table(SCHEMA, ("a", 2019, 1), ("b", 2020, 1), ("c", 2020, 1)), "year")
-    with monkeypatch.context() as patch:
-        patch.setattr(Store, "recover", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("gridtally.sinks.store._writer", stop_at_the_worst_moment)
         store.upsert("t", table(SCHEMA, ("b", 2020, 2)), ["key"], "year")
-    # The worst moment for a stop: the old partition is gone and the new one is not yet in place.
-    shutil.rmtree(store.path("t/year=2020"))
     merged = store.upsert("t", table(SCHEMA, ("a", 2019, 3)), ["key"], "year")
     assert_same_rows(merged, [("a", 2019, 3), ("b", 2020, 2), ("c", 2020, 1)])
 
