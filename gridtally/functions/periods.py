@@ -40,9 +40,14 @@ def parse_year(text: ColumnOrName) -> Column:
     return parse_digits(text, 4)
 
 
+def starts_with_year(period: ColumnOrName) -> Column:
+    period = as_column(period)
+    return period.isNotNull() & period.rlike(r"\A\d{4}")
+
+
 def year_prefix(period: ColumnOrName) -> Column:
     """The year in the first four characters of a period, whatever follows them."""
-    return parse_year(F.substring(as_column(period).cast("string"), 1, 4))
+    return F.when(starts_with_year(period), F.substring(period, 1, 4).try_cast("int"))
 
 
 def year_of_code(yyyymm: ColumnOrName) -> Column:

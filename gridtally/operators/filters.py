@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.base import all_of, any_of, named
 from gridtally.functions.numbers import finite
-from gridtally.functions.periods import is_period
+from gridtally.functions.periods import is_period, starts_with_year
 
 
 def filter_entity(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -60,6 +60,11 @@ def filter_years(df: DataFrame, start: int | None = None, end: int | None = None
     return _between(df, "year", start, end)
 
 
+def valid_years(df: DataFrame) -> DataFrame:
+    """Rows whose ``period`` starts with a ``year``, which is added. For an annual sum the month need not be valid."""
+    return df.filter(starts_with_year("period")).withColumn("year", F.substring("period", 1, 4).try_cast("int"))
+
+
 def valid_months(df: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Rows whose ``period`` is a valid ``YYYY-MM`` within inclusive bounds, with its ``month`` and ``year``.
 

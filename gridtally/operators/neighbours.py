@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage, run_together, spread
+from gridtally.execution import compile_separately, cut_lineage, run_together, spread
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
 
@@ -46,11 +46,11 @@ def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], neig
         .filter("distance <= radius")
     )
     nearest = (
-        preview_rows(reached, ["probe"], ["distance", "key"], wanted)
-        .groupBy(F.col("probe").alias("point"))
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("nearest"))
+        preview_rows(reached, ["origin"], ["distance", "key"], wanted)
+        .groupBy("origin")
+        .agg(F.first("probe").alias("point"), F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("found"))
     )
-    others = F.slice(F.filter("nearest", lambda other: other["key"] != F.col("key")), 1, neighbours)
+    others = F.slice(F.filter("found", lambda other: other["key"] != F.col("key")), 1, neighbours)
     ranked = salted_join(items, nearest, ["point"]).select("key", F.posexplode(others))
     return ranked.selectExpr(f"key AS `{key}`", "pos + 1 AS rank", "col.key AS peer", "col.distance")
 
@@ -96,7 +96,7 @@ def _with_radius(members: DataFrame, axes: range, wanted: int) -> DataFrame:
     distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', axes)})")
     radius = F.coalesce(F.get(F.sort_array(distances), wanted - 1), F.lit(math.inf))
     probes = members.repartition(tasks, "cell").withColumn("leaf", leaf).filter("copy = 1")
-    return probes.select(F.col("point").alias("probe"), radius.alias("radius"), F.lit(0).alias("cell"))
+    return probes.withColumn("radius", radius).selectExpr("key AS origin", "point AS probe", "radius", "0 AS cell")
 
 
 def _leaves_within_radius(probes: DataFrame, boxes: DataFrame, axes: range, depth: int) -> DataFrame:
@@ -105,7 +105,7 @@ def _leaves_within_radius(probes: DataFrame, boxes: DataFrame, axes: range, dept
     gap = _length("greatest(low# - probe#, probe# - high#, 0)", axes)
     for level in range(1, depth + 1):
         entered = walking.join(_hinted(boxes.filter(f"level = {level}"), level), "cell").filter(f"{gap} <= radius")
-        walking = entered.withColumn("cell", F.col("child")).select(*walking.columns)
+        walking = compile_separately(entered.withColumn("cell", F.col("child")).select(*walking.columns))
     return walking
 
 

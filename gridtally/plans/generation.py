@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import to_number
-from gridtally.functions.periods import month_index, year_prefix
+from gridtally.functions.periods import month_index, starts_with_year
 from gridtally.operators.aggregate import subtotals, sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
 from gridtally.operators.columns import column_name
-from gridtally.operators.filters import drop_null_keys, filter_entity, valid_months
+from gridtally.operators.filters import filter_entity, valid_months, valid_years
 from gridtally.operators.ordering import preview_rows, rank_categories
 from gridtally.operators.quality import rejected_rows
 from gridtally.operators.reshape import ensure_categories, melt, pivot_sum, row_total
@@ -33,18 +33,13 @@ def classified(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     return classify_strict(monthly, fuels, "fueltypeid").withColumn("value", to_number("generation"))
 
 
-def with_year(rows: DataFrame) -> DataFrame:
-    """The rows whose period starts with a ``year``. For an annual sum the month need not be readable."""
-    return drop_null_keys(rows.withColumn("year", year_prefix("period")), ["year"])
-
-
 def counted_rows(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """The rows that annual figures are made of: all sectors, a listed fuel code and a readable year."""
-    return with_year(classified(all_sectors(monthly), fuels))
+    return valid_years(classified(all_sectors(monthly), fuels))
 
 
 def undated_rows(monthly: DataFrame) -> DataFrame:
-    return rejected_rows(monthly, unreadable_year=year_prefix("period").isNull())
+    return rejected_rows(monthly, unreadable_year=~starts_with_year("period"))
 
 
 def annual_cells(monthly: DataFrame, fuels: Lookup) -> DataFrame:
@@ -77,7 +72,7 @@ def latest_ranking(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 def wide_table(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """A row per location, sector and year, with a column per category and their ``total``."""
     columns = {category: column_name(category) for category in GENERATION_CATEGORIES}
-    rows = with_year(classified(monthly, fuels))
+    rows = valid_years(classified(monthly, fuels))
     return row_total(pivot_sum(rows, ["location", "sectorid", "year"], "category", "value", columns), columns.values())
 
 

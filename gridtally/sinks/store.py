@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -57,8 +58,9 @@ class Store:
         """The given columns of a table, in that order; no rows if it was never written."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        paths = [self.path(table)] if Location(self.spark, self.path(table)).exists() else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        if not Location(self.spark, self.path(table)).exists():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
     def write(self, table: str, rows: Rows, partition: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
@@ -94,12 +96,9 @@ class Store:
     def replace_partitions(self, table: str, df: DataFrame, partition: str, values: Sequence[int]) -> DataFrame:
         """Replace the listed partitions with the rows that ``df`` has for them, and return the whole table."""
         self.recover(table)
-        work = WorkFolder(self.spark, self.path("work"))
-        staged = f"{work.path}/partitions"
-        df.filter(F.col(partition).isin(list(values))).write.parquet(staged)
-        self._pending_swap(table).post({"staged": staged, "partition": partition, "values": list(map(int, values))})
-        self.recover(table)
-        work.remove()
+        with self._staged(df.filter(F.col(partition).isin(list(values)))) as staged:
+            self._pending_swap(table).post({"staged": staged, "partition": partition, "values": list(map(int, values))})
+            self.recover(table)
         return self.read(table, df.schema)
 
     def recover(self, table: str) -> None:
@@ -136,20 +135,21 @@ class Store:
         Only the partitions concerned are rewritten. As long as ``resolve`` is indifferent to repeated rows, an
         upsert that was stopped can simply be run again.
         """
-        if not self.is_complete(table):
-            return self.write(table, resolve(updates) if resolve else updates, partition)
-        self.recover(table)
-        work = WorkFolder(self.spark, self.path("work"))
-        updates.write.parquet(f"{work.path}/updates")
-        updates = self.spark.read.schema(updates.schema).parquet(f"{work.path}/updates")
-        if touched is None:
-            touched = updates.select(*dict.fromkeys([*keys, partition])).distinct()
-        stored = self.read(table, updates.schema)
-        if values := partition_values(touched, partition):
+        is_new = not self.is_complete(table)
+        if is_new and resolve:
+            updates = resolve(updates)
+        if is_new and _can_rebalance(updates):
+            return self.write(table, updates, partition)
+        with self._staged(updates) as staged:
+            updates = self.spark.read.schema(updates.schema).parquet(staged)
+            if is_new:
+                return self.write(table, updates, partition)
+            self.recover(table)
+            if touched is None:
+                touched = updates.select(*dict.fromkeys([*keys, partition])).distinct()
+            stored, values = self.read(table, updates.schema), partition_values(touched, partition)
             merged = merge_by_key(stored.filter(F.col(partition).isin(values)), updates, touched.select(*keys), resolve)
-            stored = self.replace_partitions(table, merged, partition, values)
-        work.remove()
-        return stored
+            return self.replace_partitions(table, merged, partition, values) if values else stored
 
     def with_bucket(self, df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Add a hash ``bucket`` to partition by. The number of buckets that the store first used stays in force."""
@@ -176,6 +176,14 @@ class Store:
             df = df.join(known, all_of(df[key].eqNullSafe(known[key]) for key in keys), "left_anti")
         self.append(table, df, batch, partition)
 
+    @contextmanager
+    def _staged(self, df: DataFrame) -> Iterator[str]:
+        """The path of a working copy of ``df``. It is removed after the block, but kept for recovery if that fails."""
+        work = WorkFolder(self.spark, self.path("work"))
+        df.write.parquet(f"{work.path}/rows")
+        yield f"{work.path}/rows"
+        work.remove()
+
     def _pending_swap(self, table: str) -> Note:
         return self.note(f"work/swap-{table}")
 
@@ -185,6 +193,11 @@ def partition_values(df: DataFrame, partition: str) -> list[int]:
     return sorted(value for (value,) in df.select(partition).distinct().collect())
 
 
+def _can_rebalance(df: DataFrame) -> bool:
+    """Rebalancing needs adaptive execution, which Spark turns off for the batches of a stateful stream."""
+    return df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def _rebalanced(df: DataFrame, partition: str | None) -> DataFrame:
     """Gather each small partition into one file, and split a large one over many tasks."""
     return df.hint("rebalance", partition) if partition else df

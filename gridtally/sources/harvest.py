@@ -31,6 +31,9 @@ LANDED = f"{API_RESPONSES.name}.parquet"
 # A wave reaches at most this many times as far as a scan's full pages do, in case the claimed total is wrong.
 _LOOK_AHEAD = 64
 
+# Further pages wait for the next wave, so that a stop costs no more than this many requests.
+_PAGES_PER_WAVE = 50_000
+
 _REQUEST_COLUMNS = ["scan_id", "route", "url", "area", "snapshot_period", "page_length"]
 _PAGE = ["scan_id", "page_offset"]
 
@@ -82,7 +85,7 @@ def _register(requests: DataFrame, store: Store, edition: str) -> DataFrame:
 
 
 def _wanted_pages(requests: DataFrame, landed: DataFrame, first_id: int) -> DataFrame:
-    """The pages that are known to be needed, not yet delivered, and not already given up on in this run."""
+    """The next wave: pages known to be needed, not yet delivered, and not already given up on in this run."""
     progress = (
         landed.filter("delivered")
         .groupBy("scan_id")
@@ -100,7 +103,7 @@ def _wanted_pages(requests: DataFrame, landed: DataFrame, first_id: int) -> Data
     )
     settled = landed.filter(F.col("delivered") | (F.col("response_id") >= first_id))
     same_page = F.expr("page.scan_id = settled.scan_id AND page.page_offset <=> settled.page_offset")
-    return pages.alias("page").join(settled.alias("settled"), same_page, "left_anti")
+    return pages.alias("page").join(settled.alias("settled"), same_page, "left_anti").limit(_PAGES_PER_WAVE)
 
 
 def _fetch(pages: DataFrame, client: Client) -> DataFrame:

@@ -17,8 +17,12 @@ from tests.support.odd_feeds import write_odd_feeds
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone that is not a whole hour off UTC exposes any dependence on the session's clock.
-    session = local_session(8, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.driver.memory": "6g"})
+    settings = {
+        # A zone that is not a whole hour off UTC exposes any dependence on the session's clock.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.driver.memory": "6g",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -93,6 +93,13 @@ def test_every_record_is_fetched_once_whatever_total_is_claimed(spark, table, ou
     assert_same_rows(landed.select("attempt", "http_status").distinct(), [(1, None), (2, 200)])
 
 
+def test_pages_beyond_a_full_wave_follow_in_the_next(spark, table, out_dir, monkeypatch):
+    monkeypatch.setattr("gridtally.sources.harvest._PAGES_PER_WAVE", 2)
+    sizes = {"A": 3, "B": 1, "C": 1}
+    assert harvest(table, out_dir, FakeApi(sizes)).count() == 4
+    assert_same_rows(loaded(spark, out_dir), all_records(sizes))
+
+
 def test_a_second_run_asks_only_for_what_failed_and_a_new_edition_for_everything(spark, table, out_dir):
     sizes = {"A": 5, "B": 1}
     first_run = harvest(table, out_dir, FakeApi(sizes, down=(("A", 2),))).count()

@@ -58,6 +58,18 @@ def test_capacity_jobs_stop_without_a_technology_or_capacity_column(spark, tmp_p
         capacity.capacity_totals(spark, str(tmp_path))
 
 
+def test_last_observed_shares_can_be_read_from_csv_exports(spark, tmp_path, out_dir, stored):
+    figures = [(202011, 60, "Coal"), (202012, "Withheld", "Coal"), (202012, 5, "Wood"), (202013, 10, "Wood")]
+    figures += [(202012, 30, "Waste"), (202012, "Not Available", "Wind"), (202012, 999, "Total"), (199912, 70, "Coal")]
+    lines = [f'{month},{value},"{name} Electric Power Sector, Net Summer Capacity "' for month, value, name in figures]
+    (area := tmp_path / "exports" / "US").mkdir(parents=True)
+    (area / "capacity.csv").write_text("\n".join(["YYYYMM,Value,Description", *lines]))
+    shares = capacity.capacity_shares_last_observed(spark, str(tmp_path), out_dir, folder=str(area.parent))
+    assert_same_rows(shares, [("US", 2020, "Coal", 0.6), ("US", 2020, "Wood/Waste", 0.4)])
+    found = stored("capacity_shares_last_observed/series_found").filter("description LIKE 'Coal%'")
+    assert rows_of(found.drop("description")) == [(1999, 2020, 2)]
+
+
 def test_world_shares_use_whichever_sources_there_are(spark, tmp_path, out_dir, stored):
     lines = ["country,year,coal_electricity,gas_electricity", "World,1984,0,10", "World,1985,75,25", "World,1986,,"]
     (tmp_path / "country_energy.csv").write_text("\n".join(lines))
