@@ -59,6 +59,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """A partition count for costly work on few bytes, which adaptive execution would otherwise give to one task."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a small scan to all cores, for rows that are costly to process, like whole documents.
 

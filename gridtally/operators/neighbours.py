@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import compile_separately, cut_lineage, run_together, spread
+from gridtally.execution import compile_separately, cut_lineage, parallelism, run_together, spread
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
 
@@ -91,11 +91,10 @@ def _bounding_boxes(members: DataFrame, axes: range, depth: int) -> DataFrame:
 
 def _with_radius(members: DataFrame, axes: range, wanted: int) -> DataFrame:
     """Each distinct point as a ``probe`` at the root ``cell``, with a ``radius`` sure to hold ``wanted`` points."""
-    tasks = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
     leaf = F.collect_list("point").over(Window.partitionBy("cell"))
     distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', axes)})")
     radius = F.coalesce(F.get(F.sort_array(distances), wanted - 1), F.lit(math.inf))
-    probes = members.repartition(tasks, "cell").withColumn("leaf", leaf).filter("copy = 1")
+    probes = members.repartition(parallelism(members.sparkSession), "cell").withColumn("leaf", leaf).filter("copy = 1")
     return probes.withColumn("radius", radius).selectExpr("key AS origin", "point AS probe", "radius", "0 AS cell")
 
 

@@ -1,7 +1,8 @@
 """CSV documents that Spark's own reader cannot take: with a preamble, in mixed encodings, each with its own header.
 
 Every input row holds one document. Its header is resolved once, its lines are exploded into rows, and cells
-are picked by the places found in that header. All of it runs in the JVM, without a shuffle.
+are picked by the places found in that header. All of it runs in the JVM. Only the lines of large
+documents are shuffled, so that no single task has to parse them all.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,11 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.execution import parallelism
 from gridtally.functions.base import text_array
 from gridtally.functions.text import decode_text, non_empty, strip_text
 from gridtally.operators.columns import evaluate_once, union_batches
 from gridtally.operators.quality import rejected_rows
 
+_LARGE_DOCUMENT_BYTES = 2**20
+_LINES_PER_BLOCK = 500
+
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"\G((?:{_QUOTED})?[^,]*+),"
 
@@ -65,11 +70,14 @@ def scan_csv_documents(documents: DataFrame, layout: CsvLayout) -> DataFrame:
             names, lambda name: F.struct(name.alias("measure"), _place_of(name).alias("_at"))
         )
     data_lines = F.when(F.isnull("reason"), F.slice("_lines", 2, F.array_size("_lines")))
-    lines = (
-        _open(documents, layout)
-        .withColumns(places)
-        .select(*carried, *places, F.posexplode(data_lines).alias("_index", "line"))
+    opened = _open(documents, layout).withColumns(places)
+    is_large = F.octet_length("content") > _LARGE_DOCUMENT_BYTES
+    small, large = (
+        opened.filter(size).select(*carried, *places, F.posexplode(data_lines).alias("_index", "line"))
+        for size in (~is_large, is_large)
     )
+    block = F.expr(f"_index div {_LINES_PER_BLOCK}")
+    lines = small.union(large.repartition(parallelism(documents.sparkSession), *carried, block))
     return evaluate_once(lines, "_cells", split_cells(F.col("line"))).select(
         *carried,
         (F.col("_index") + 1).alias("line_number"),

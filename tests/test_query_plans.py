@@ -68,10 +68,12 @@ def test_copies_of_a_unit_are_merged_before_the_first_shuffle(spark, sample, pla
 
 def test_documents_are_decoded_and_split_once_in_the_jvm(spark, sample, plan_of):
     files = feeds.read_feed(spark, sample, feeds.CSV_FILES)
-    for df, expected_shuffles in ((history.published_shares(files), 0), (balances.balance_cells(files), 1)):
-        plan = plan_of(df)
-        assert plan.count("isValid") == 1 and plan.count("regexp_extract_all(concat(line") == 1
-        assert shuffles(plan) == expected_shuffles and "Python" not in plan
+    for df, aggregations in ((history.published_shares(files), 0), (balances.balance_cells(files), 1)):
+        parsing, branches = plan_of(df).split("Union")
+        small_documents, large_documents = branches.split("Exchange ")
+        assert small_documents.count("isValid") == large_documents.count("isValid") == 1
+        assert parsing.count("regexp_extract_all(concat(line") == 1
+        assert shuffles(parsing) == aggregations and "Python" not in parsing + branches
 
 
 def test_a_json_body_that_fits_the_schema_is_parsed_once(spark, sample, plan_of):
