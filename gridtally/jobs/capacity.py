@@ -28,15 +28,17 @@ def capacity_shares(
     *,
     first_year: int = FIRST_SNAPSHOT,
     last_year: int = LAST_SNAPSHOT,
+    national_area: str | None = None,
 ) -> DataFrame:
     """Each state's annual capacity mix, from the December snapshots of its generating units.
 
     Unlisted technologies never enter the total, and years whose total is not above 0 are dropped. The capacity
     column may have either of its names; without one, or without ``technology``, the job stops with a
-    ``SchemaError``. ``latest_ranking`` ranks the categories of each state's latest year.
+    ``SchemaError``. ``latest_ranking`` ranks the categories of each state's latest year. Given a
+    ``national_area`` such as ``US``, all states are added up under that name.
     """
     inventory, technologies = read_inventory(spark, data_dir)
-    warn_if_empty(inventory, PLANT_INVENTORY.name)
+    inventory = capacity.as_one_area(warn_if_empty(inventory, PLANT_INVENTORY.name), national_area)
     store = Store(spark, out_dir, "capacity_shares")
     shares = store.publish(capacity.december_shares(inventory, technologies, first_year, last_year))
     store.write("latest_ranking", rank_categories(shares, "stateid", "share"))
@@ -50,13 +52,15 @@ def capacity_totals(
     *,
     first_year: int = FIRST_SNAPSHOT,
     last_year: int = LAST_SNAPSHOT,
+    national_area: str | None = None,
 ) -> DataFrame:
     """Each state's December capacity in GW by category; ``active`` marks the categories it ever had.
 
-    Unlike in ``capacity_shares``, years that total 0 stay. Input checks and ``latest_ranking`` are the same.
+    Unlike in ``capacity_shares``, years that total 0 stay. Input checks, ``latest_ranking`` and
+    ``national_area`` are the same.
     """
     inventory, technologies = read_inventory(spark, data_dir)
-    warn_if_empty(inventory, PLANT_INVENTORY.name)
+    inventory = capacity.as_one_area(warn_if_empty(inventory, PLANT_INVENTORY.name), national_area)
     store = Store(spark, out_dir, "capacity_totals")
     totals = store.publish(capacity.december_totals(inventory, technologies, first_year, last_year))
     store.write("latest_ranking", rank_categories(totals, "stateid", "gw"))

@@ -1,6 +1,7 @@
 """Jobs that lead from the statistics API to a data folder on which every analysis can run."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,19 @@ def api_harvest(
 ) -> DataFrame:
     """Fetch the feeds from the statistics API across the cluster, and land the raw responses.
 
-    It asks for the generation of ``locations``, the December inventories of ``states``, the annual figures and
-    catalogues of ``regions``, the monthly consumption, which is filed under ``national_area``, and ``csv_urls``.
-    The executors need the key in ``GRIDTALLY_API_KEY``. See ``harvest_requests`` for what is written.
+    It asks for the generation of ``locations``, the annual figures and catalogues of ``regions``, the monthly
+    consumption, which is filed under ``national_area``, ``csv_urls``, and the December inventories of ``states``
+    or, if none is named, of the whole country. The executors need the key in ``GRIDTALLY_API_KEY``. See
+    ``harvest_requests`` for what is written.
     """
 
     def listed(values: Sequence[str], column: str = "area") -> DataFrame:
         return spark.createDataFrame([(value,) for value in values], f"{column} string")
 
+    inventory = api_requests.INVENTORY if states else replace(api_requests.INVENTORY, area_facet=None)
     requests = union_batches(
         api_requests.faceted_requests(listed(locations), api_url, api_requests.GENERATION),
-        api_requests.snapshot_requests(listed(states), api_url),
+        api_requests.snapshot_requests(listed(states or [national_area]), api_url, inventory),
         api_requests.faceted_requests(listed([national_area]), api_url, api_requests.CONSUMPTION),
         api_requests.faceted_requests(listed(regions), api_url, api_requests.INTERNATIONAL),
         api_requests.faceted_requests(listed(regions), api_url, api_requests.PRODUCT_CATALOG),

@@ -45,6 +45,11 @@ def with_capacity(inventory: DataFrame) -> DataFrame:
     return merged.withColumn("capacity_mw", to_number("capacity_mw"))
 
 
+def as_one_area(inventory: DataFrame, name: str | None) -> DataFrame:
+    """File every unit, even one without a state, under ``name``; with ``None`` the states stay apart."""
+    return inventory if name is None else inventory.withColumn("stateid", F.lit(name))
+
+
 def december_cells(
     inventory: DataFrame, technologies: Lookup, first_year: int = FIRST_SNAPSHOT, last_year: int = LAST_SNAPSHOT
 ) -> DataFrame:

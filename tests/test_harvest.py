@@ -125,9 +125,10 @@ def test_the_analyses_run_on_the_feeds_built_from_a_standard_harvest(spark, out_
     }
     client = Client(transport=FakeApi({"US": 3}, answers=answers))
     downloads = ["https://files.example.invalid/energy.csv"]
-    landed = fetch.api_harvest(spark, out_dir, api_url=API_URL, states=["S"], csv_urls=downloads, client=client)
+    landed = fetch.api_harvest(spark, out_dir, api_url=API_URL, csv_urls=downloads, client=client)
     once = [(route, 1) for route in ("generation", "consumption", "international", "facets", "country_csv")]
     assert_same_rows(landed.groupBy("route").count(), [*once, ("inventory", 18)])
+    assert landed.filter("url LIKE '%stateid%'").isEmpty()
 
     fetch.feeds_from_responses(spark, f"{out_dir}/api_harvest", out_dir)
     data = f"{out_dir}/feeds_from_responses"

@@ -58,6 +58,16 @@ def test_capacity_jobs_stop_without_a_technology_or_capacity_column(spark, tmp_p
         capacity.capacity_totals(spark, str(tmp_path))
 
 
+def test_all_states_can_be_added_up_to_a_national_figure(spark, tmp_path):
+    units = [("A", "Nuclear", "1000"), ("B", "Nuclear", "500"), (None, "Batteries", "500")]
+    rows = records("stateid technology net_summer_capacity_mw", *units, period="2020-12")
+    data = write_feeds(tmp_path, plant_inventory=rows)
+    shares = capacity.capacity_shares(spark, data, national_area="US").filter("share > 0")
+    assert_same_rows(shares, [("US", 2020, "Nuclear", 0.75), ("US", 2020, "Battery", 0.25)])
+    totals = capacity.capacity_totals(spark, data, national_area="US").filter("active").drop("active")
+    assert_same_rows(totals, [("US", 2020, "Nuclear", 1.5), ("US", 2020, "Battery", 0.5)])
+
+
 def test_last_observed_shares_can_be_read_from_csv_exports(spark, tmp_path, out_dir, stored):
     figures = [(202011, 60, "Coal"), (202012, "Withheld", "Coal"), (202012, 5, "Wood"), (202013, 10, "Wood")]
     figures += [(202012, 30, "Waste"), (202012, "Not Available", "Wind"), (202012, 999, "Total"), (199912, 70, "Coal")]
