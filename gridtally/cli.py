@@ -20,14 +20,14 @@ from gridtally.sinks.store import Store
 logger = logging.getLogger("gridtally")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and return the exit status: 1 if its input or its output folder was refused."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = run_job(build_session(f"gridtally {name}"), JOBS[name], **options)
+        result = run_job(build_session(f"gridtally {name}"), jobs[name], **options)
     except (SchemaError, DataError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
@@ -43,10 +43,10 @@ def run_job(spark: SparkSession, job: Job, out_dir: str, **options: object) -> D
     return Store(spark, out_dir, job.__name__).publish(job(spark, **options))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridtally", description="Energy statistics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=summary(job).replace("%", "%%"),

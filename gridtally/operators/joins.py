@@ -19,6 +19,7 @@ def salted_join(
     how: str = "inner",
     *,
     sizes: DataFrame | None = None,
+    spread_by: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which have one row per key, splitting every key that is too large for one task.
@@ -27,8 +28,8 @@ def salted_join(
     key, and it goes by compressed size, by which a mass of copies looks small. ``sizes`` has each key's number
     of ``records``, if these are already counted. ``how`` may be any join that keeps only rows of the left side.
 
-    The salt is a row's place in the input, so ``rows`` must be read from files with no shuffle in between: a
-    task that is lost and run again then gives every row the same salt.
+    A task that is lost and run again must give every row the same salt. That is a hash of the column ``spread_by``,
+    or without one the row's place in the input, for which ``rows`` must be read from files with no shuffle in between.
     """
     keys = list(keys)
     hot = (distinct_values(rows, keys) if sizes is None else sizes).filter(F.col("records") > rows_per_task)
@@ -38,9 +39,9 @@ def salted_join(
     pieces = F.ceil(F.col("records") / rows_per_task).cast("int").alias("_pieces")
     hottest = F.broadcast(cut_lineage(hot.orderBy(F.desc("records")).limit(_MAX_HOT_KEYS).select(*keys, pieces)))
     salted = (
-        rows.withColumn("_origin", F.monotonically_increasing_id())
+        rows.withColumn("_origin", F.xxhash64(spread_by) if spread_by else F.monotonically_increasing_id())
         .join(hottest, keys, "left")
-        .select(*rows.columns, F.expr("int(_origin % coalesce(_pieces, 1)) AS _salt"))
+        .select(*rows.columns, F.expr("int(pmod(_origin, coalesce(_pieces, 1))) AS _salt"))
     )
     every_salt = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
     copied = facts.join(hottest, keys, "left").select(*facts.columns, every_salt)
