@@ -4,24 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import run_together
 from gridtally.models import adoption, clusters
-from gridtally.operators.columns import column_name
+from gridtally.operators.columns import column_name, normalize_headers, require_columns
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import countries
 from gridtally.plans.countries import FIRST_YEAR
 from gridtally.sinks.exports import sink_csv
 from gridtally.sinks.store import Store
-from gridtally.sources.feeds import COUNTRY_ENERGY, read_feed
+from gridtally.sources.feeds import COUNTRY_ENERGY, Entities, read_as_stored, read_feed
 
 
 def world_generation_shares(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_year: int = FIRST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    entities: Entities = None,
 ) -> DataFrame:
     """Generation shares by source for the world and every country, from whichever source columns there are.
 
     Years without any figure are dropped, and other gaps count as 0. Also writes the shares as ``wide_csv``,
     each country's year range and first year with coal as ``coverage``, and the ``latest_ranking`` of its sources.
     """
-    table = read_feed(spark, data_dir, COUNTRY_ENERGY)
+    table = read_feed(spark, data_dir, COUNTRY_ENERGY, entities)
     wide = countries.wide_shares(table, first_year)
     store = Store(spark, out_dir, "world_generation_shares")
     shares = store.publish(countries.long_shares(wide), coverage=countries.coverage(table))
@@ -33,15 +38,21 @@ def world_generation_shares(
 
 
 def world_generation_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_year: int = FIRST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    entities: Entities = None,
 ) -> DataFrame:
     """Generation in TWh by source for the world and every country, from whichever source columns there are.
 
     Gaps count as 0, so years without any figure stay. ``active`` marks the sources that a country ever used,
     and ``latest_ranking`` ranks those of its latest year.
     """
+    table = read_feed(spark, data_dir, COUNTRY_ENERGY, entities)
     store = Store(spark, out_dir, "world_generation_totals")
-    totals = store.publish(countries.generation_totals(read_feed(spark, data_dir, COUNTRY_ENERGY), first_year))
+    totals = store.publish(countries.generation_totals(table, first_year))
     store.write("latest_ranking", rank_categories(totals, "country", "twh"))
     return totals
 
@@ -74,8 +85,13 @@ def first_positive_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def electricity_measure_coverage(spark: SparkSession, data_dir: str, *, pattern: str = "elec") -> DataFrame:
-    """How many countries report each electricity column in each year, to see from when a comparison is fair."""
-    return countries.measure_coverage(read_feed(spark, data_dir, COUNTRY_ENERGY), pattern)
+    """How many countries report each electricity column in each year, to see from when a comparison is fair.
+
+    Every stored column whose name matches ``pattern`` counts, whether or not any analysis knows it.
+    """
+    stored = normalize_headers(read_as_stored(spark, data_dir, COUNTRY_ENERGY), lower=True)
+    dated = require_columns(stored, ["year"], COUNTRY_ENERGY.name).withColumn("year", stored["year"].try_cast("int"))
+    return countries.measure_coverage(dated, pattern)
 
 
 def share_changes(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -99,7 +115,7 @@ def share_trends(spark: SparkSession, data_dir: str, *, first_year: int = 2000,
 
 
 def similar_mix_countries(spark: SparkSession, data_dir: str, *, peers: int = 5) -> DataFrame:
-    """For every country, the others with the most similar latest generation mix. The search is exact."""
+    """For every country, the others with the most similar latest generation mix."""
     return countries.similar_mixes(read_feed(spark, data_dir, COUNTRY_ENERGY), peers)
 
 

@@ -6,17 +6,19 @@ from gridtally.models.balancing import balance_generation
 from gridtally.operators import ordering
 from gridtally.plans import generation
 from gridtally.sinks.store import Store
-from gridtally.sources.feeds import MONTHLY_GENERATION, read_generation, warn_if_empty
+from gridtally.sources.feeds import MONTHLY_GENERATION, Entities, read_generation, warn_if_empty
 
 
-def generation_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def generation_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, entities: Entities = None
+) -> DataFrame:
     """Each location's annual fuel mix: every category's generation and its share of the year's total.
 
     A category that a location never reports is 0, while a gap in one that it does report stays null.
     Unfinished years are kept. Rows without a readable year go to ``quarantine``, and ``latest_ranking`` ranks
     the categories of each location's latest year.
     """
-    monthly, fuels = read_generation(spark, data_dir)
+    monthly, fuels = read_generation(spark, data_dir, entities)
     warn_if_empty(monthly, MONTHLY_GENERATION.name)
     store = Store(spark, out_dir, "generation_shares")
     shares = store.publish(generation.annual_shares(monthly, fuels), quarantine=generation.undated_rows(monthly))
@@ -24,12 +26,14 @@ def generation_shares(spark: SparkSession, data_dir: str, out_dir: str | None =
     return shares
 
 
-def generation_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def generation_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, entities: Entities = None
+) -> DataFrame:
     """Each location's annual generation by category, unconverted and labelled with the feed's own unit.
 
     Zeros, gaps, ``quarantine`` and ``latest_ranking`` are as for ``generation_shares``.
     """
-    monthly, fuels = read_generation(spark, data_dir)
+    monthly, fuels = read_generation(spark, data_dir, entities)
     warn_if_empty(monthly, MONTHLY_GENERATION.name)
     store = Store(spark, out_dir, "generation_totals")
     totals = store.publish(generation.annual_totals(monthly, fuels), quarantine=generation.undated_rows(monthly))

@@ -20,6 +20,13 @@ def filter_members(df: DataFrame, column: str, values: Iterable[str]) -> DataFra
     return df.filter(F.col(column).isin(list(values)))
 
 
+def choose_entities(df: DataFrame, columns: Iterable[str], entities: Iterable[str] | None) -> DataFrame:
+    """Rows that have one of the ``entities`` in any of those ``columns`` that exist; all rows for ``None``."""
+    if entities is None:
+        return df
+    return df.filter(any_of(F.col(column).isin(list(entities)) for column in columns if column in df.columns))
+
+
 def filter_leaf_series(df: DataFrame, flag: str = "is_aggregate_series") -> DataFrame:
     """Rows known not to be aggregates of other rows. A null flag could double count, so it drops the row."""
     return df.filter(F.col(flag) == F.lit(False))

@@ -1,22 +1,28 @@
 """The input tables, their declared schemas, and how they are read from a data folder."""
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally import taxonomy
 from gridtally.errors import SchemaError
 from gridtally.execution import run_together
 from gridtally.filesystem import Location
 from gridtally.operators.classify import Lookup
-from gridtally.operators.columns import normalize_headers, require_columns
-from gridtally.operators.filters import filter_entity
+from gridtally.operators.columns import normalize_headers, require_columns, union_batches
+from gridtally.operators.filters import choose_entities, filter_entity
 
 logger = logging.getLogger(__name__)
 
+# The codes or names of the areas that a job is to cover; ``None`` for all.
+Entities = Sequence[str] | None
+
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -34,12 +40,16 @@ _CONVERTIBLE = {
 
 @dataclass(frozen=True)
 class Feed:
-    """An input table. It may lack the ``optional`` columns, and needs only one of the ``alternatives``."""
+    """An input table. It may lack the ``optional`` columns, and needs only one of the ``alternatives``.
+
+    The ``entity`` columns hold the code or the name of the area that a row is about.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     alternatives: tuple[str, ...] = ()
+    entity: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -70,6 +80,7 @@ PLANT_INVENTORY = Feed(
     },
     optional=("plantid", "unitid", "plant_name", "entityid", "energy_source_code", "prime_mover_code", "fetched_at"),
     alternatives=taxonomy.CAPACITY_COLUMNS,
+    entity=("stateid",),
 )
 
 MONTHLY_GENERATION = Feed(
@@ -84,6 +95,7 @@ MONTHLY_GENERATION = Feed(
         "fetched_at": "timestamp",
     },
     optional=("fetched_at",),
+    entity=("location",),
 )
 
 GENERATION_REVISIONS = Feed("generation_revisions", {"revision_id": "bigint", **MONTHLY_GENERATION.columns})
@@ -92,6 +104,7 @@ MONTHLY_CAPACITY = Feed(
     "monthly_capacity",
     {"area": "string", "yyyymm": "int", "value": "string", "description": "string", "unit": "string"},
     optional=("unit",),
+    entity=("area",),
 )
 
 COUNTRY_ENERGY = Feed(
@@ -107,6 +120,7 @@ COUNTRY_ENERGY = Feed(
     },
     optional=("iso_code", "population", "electricity_generation", "net_elec_imports"),
     alternatives=tuple(taxonomy.COUNTRY_SOURCES),
+    entity=("country", "iso_code"),
 )
 
 CAPACITY_BREAKDOWN = Feed(
@@ -119,6 +133,7 @@ CAPACITY_BREAKDOWN = Feed(
         "capacity_gw": "double",
         "capacity_share_pct": "double",
     },
+    entity=("entity",),
 )
 
 NATIONAL_CONSUMPTION = Feed(
@@ -132,6 +147,7 @@ NATIONAL_CONSUMPTION = Feed(
         "fetched_at": "timestamp",
     },
     optional=("fetched_at",),
+    entity=("area",),
 )
 
 WORLD_CONSUMPTION = Feed(
@@ -147,6 +163,7 @@ WORLD_CONSUMPTION = Feed(
         "unit": "string",
         "value": "string",
     },
+    entity=("country_region_id", "country_region_name"),
 )
 
 API_RESPONSES = Feed(
@@ -167,6 +184,9 @@ API_RESPONSES = Feed(
     },
 )
 
+# Responses of the annual fuel feed, where they are recorded apart from the others and numbered on their own.
+INTERNATIONAL_RESPONSES = Feed("international_responses", API_RESPONSES.columns)
+
 CSV_FILES = Feed(
     "csv_files",
     {
@@ -178,6 +198,7 @@ CSV_FILES = Feed(
         "landed_at": "timestamp",
         "content": "binary",
     },
+    entity=("area", "area_name"),
 )
 
 PRICE_WORKBOOKS = Feed(
@@ -189,6 +210,7 @@ PRICE_WORKBOOKS = Feed(
         "published_at": "timestamp",
         "content": "binary",
     },
+    entity=("area",),
 )
 
 FUEL_LABELS = Feed("fuel_labels", {"label": "string", "feed": "string", "category": "string"})
@@ -200,14 +222,15 @@ def locate_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str | None:
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed, entities: Entities = None) -> DataFrame:
     """Read a feed with its declared schema, binding columns by name in any case and padding.
 
     Raises a ``SchemaError`` if a required column is absent or a column cannot take its declared type.
     Absent optional columns are left out and not made null, so a job that needs one fails and does not guess.
     """
     path = _existing_path(spark, data_dir, feed)
-    return scan_csv(spark, path, feed) if path.endswith(".csv") else scan_parquet(spark, path, feed)
+    rows = scan_csv(spark, path, feed) if path.endswith(".csv") else scan_parquet(spark, path, feed)
+    return choose_entities(rows, feed.entity, entities)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
@@ -218,7 +241,9 @@ def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFra
 def read_as_stored(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed with the columns and types that its files have, unchecked."""
     path = _existing_path(spark, data_dir, feed)
-    return spark.read.csv(path, **_CSV_OPTIONS) if path.endswith(".csv") else spark.read.parquet(path)
+    if path.endswith(".csv"):
+        return union_batches(*_csv_by_header(spark, path))
+    return spark.read.parquet(path, mergeSchema=True)
 
 
 def scan_parquet(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -235,12 +260,28 @@ def scan_parquet(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read CSV files of any size that share one header. Cells that do not fit their declared type are null.
+    """Read CSV files of any size, whose headers may differ. Cells that do not fit their declared type are null.
 
-    Spark would bind a declared schema by position, so the cells are read as text and then cast by name. A
-    file with another header fails the read; ``csv_documents`` handles files whose headers differ.
+    Spark would bind a declared schema by position, so the cells are read as text and then cast by name.
     """
-    return _as_declared(normalize_headers(spark.read.csv(path, **_CSV_OPTIONS), lower=True), feed)
+    groups = (normalize_headers(files, lower=True) for files in _csv_by_header(spark, path))
+    return union_batches(*[_as_declared(files, feed) for files in groups])
+
+
+def _csv_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan for each header, of the files that have it. Only file names are collected, which Spark lists anyway."""
+    starts = spark.read.text(path).filter("_metadata.file_block_start = 0")
+    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.filter("trim(value) != ''").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    groups = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    literal = [[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files] for _, files in groups]
+    return [spark.read.csv(files, **_CSV_OPTIONS) for files in literal or [path]]
+
+
+def feed_fingerprint(spark: SparkSession, data_dir: str, feed: Feed) -> list | None:
+    """What changes when a feed's files do; ``None`` if the folder lacks the feed."""
+    path = locate_feed(spark, data_dir, feed)
+    return None if path is None else [path, *Location(spark, path).fingerprint()]
 
 
 def _existing_path(spark: SparkSession, data_dir: str, feed: Feed) -> str:
@@ -284,23 +325,26 @@ def read_labels(spark: SparkSession, data_dir: str, feed: str) -> Lookup:
     return Lookup.from_table(filter_entity(read_label_table(spark, data_dir), "feed", feed))
 
 
-def read_generation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+def read_generation(spark: SparkSession, data_dir: str, entities: Entities = None) -> tuple[DataFrame, Lookup]:
     """The monthly generation feed and the lookup of its fuel codes."""
-    return _with_labels(spark, data_dir, MONTHLY_GENERATION, "generation")
+    return _with_labels(spark, data_dir, MONTHLY_GENERATION, "generation", entities)
 
 
-def read_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+def read_inventory(spark: SparkSession, data_dir: str, entities: Entities = None) -> tuple[DataFrame, Lookup]:
     """The unit inventory and the lookup of its technologies."""
-    return _with_labels(spark, data_dir, PLANT_INVENTORY, "technology")
+    return _with_labels(spark, data_dir, PLANT_INVENTORY, "technology", entities)
 
 
-def read_published_capacity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
+def read_published_capacity(spark: SparkSession, data_dir: str, entities: Entities = None) -> tuple[DataFrame, Lookup]:
     """The published monthly capacity and the lookup of its descriptions."""
-    return _with_labels(spark, data_dir, MONTHLY_CAPACITY, "description")
+    return _with_labels(spark, data_dir, MONTHLY_CAPACITY, "description", entities)
 
 
-def _with_labels(spark: SparkSession, data_dir: str, feed: Feed, labels: str) -> tuple[DataFrame, Lookup]:
-    return tuple(run_together(partial(read_feed, spark, data_dir, feed), partial(read_labels, spark, data_dir, labels)))
+def _with_labels(
+    spark: SparkSession, data_dir: str, feed: Feed, labels: str, entities: Entities
+) -> tuple[DataFrame, Lookup]:
+    reads = partial(read_feed, spark, data_dir, feed, entities), partial(read_labels, spark, data_dir, labels)
+    return tuple(run_together(*reads))
 
 
 def warn_if_empty(df: DataFrame, what: str) -> DataFrame:
