@@ -1,15 +1,21 @@
 """Jobs on published CSV reports: long-run shares, by-source mixes and regional balances.
 
-In each, ``folder`` replaces the landed files as input; the folder that holds a file names its area.
+In each, ``folder`` replaces the landed files as input; the folder that holds a file names its area. ``entities``
+narrows a job to the files of some areas.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
+from gridtally.operators.joins import rows_of_keys
+from gridtally.operators.ordering import order_categories
 from gridtally.plans import balances, generation, history, source_mix
 from gridtally.sinks.store import Store
-from gridtally.sources.feeds import read_generation
+from gridtally.sources.csv_documents import rejected_documents
+from gridtally.sources.feeds import Entities, read_generation
 from gridtally.sources.landed import read_csv_files
+from gridtally.taxonomy import BALANCE_FUELS
 
 
 def historical_shares(
@@ -19,13 +25,14 @@ def historical_shares(
     *,
     folder: str | None = None,
     ranking_year: int = history.LAST_YEAR,
+    entities: Entities = None,
 ) -> DataFrame:
     """Load published long-run generation shares, from files with a 19-line preamble, into one long table.
 
     Files without the expected header and lines without a year go to ``quarantine``. ``ranking`` orders each
     file's categories in ``ranking_year``.
     """
-    files = read_csv_files(spark, data_dir, history.KIND, folder)
+    files = read_csv_files(spark, data_dir, history.KIND, history.LAYOUT, folder, entities)
     store = Store(spark, out_dir, "historical_shares")
     shares = store.publish(
         history.published_shares(files).drop("landed_at"), quarantine=history.rejected_files_and_lines(files)
@@ -36,7 +43,7 @@ def historical_shares(
 
 def long_run_generation_shares(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """One long series of shares per area: its newest published history, continued from the monthly feed."""
-    published = history.published_shares(read_csv_files(spark, data_dir, history.KIND, folder))
+    published = history.published_shares(read_csv_files(spark, data_dir, history.KIND, history.LAYOUT, folder))
     return history.continued_shares(published, generation.annual_shares(*read_generation(spark, data_dir)))
 
 
@@ -47,41 +54,63 @@ def latest_generation_mix(
     *,
     folder: str | None = None,
     ignore_case: bool = False,
+    entities: Entities = None,
 ) -> DataFrame:
     """The latest year's generation mix in percent, ranked, for every by-source file.
 
     Three minor sources are left out if spelt in lower case, or in any case with ``ignore_case``. Files that
     lack a needed column go to ``quarantine``.
     """
-    files = read_csv_files(spark, data_dir, source_mix.KIND, folder)
+    files = read_csv_files(spark, data_dir, source_mix.KIND, source_mix.LAYOUT, folder, entities)
     store = Store(spark, out_dir, "latest_generation_mix")
-    return store.publish(source_mix.ranked_mix(files, ignore_case), quarantine=source_mix.rejected_files(files))
+    return store.publish(source_mix.ranked_mix(files, ignore_case), quarantine=rejected_documents(files))
 
 
 def mix_segments(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The start, midpoint and label flag of each segment in a file's mix bar, without minor sources in any case."""
-    return source_mix.bar_segments(read_csv_files(spark, data_dir, source_mix.KIND, folder))
+    return source_mix.bar_segments(read_csv_files(spark, data_dir, source_mix.KIND, source_mix.LAYOUT, folder))
 
 
 def in_state_generation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    region: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
-    """Generation within the area by fuel and year, from each balance file. Unusable files go to ``quarantine``."""
-    return _publish_scope(spark, data_dir, out_dir, folder, balances.IN_STATE)
+    """Generation within the area by fuel and year, from each balance file. Unusable files go to ``quarantine``.
+
+    The area's lines are those whose region is the file's ``area_name``, or else ``region`` if that is given. Files
+    without such lines are listed in ``without_figures``; ``balance_folder_intake`` finds their region by itself.
+    """
+    files = _balance_files(spark, data_dir, folder, entities, region)
+    return _publish_scope(files, out_dir, balances.IN_STATE)
 
 
 def imported_generation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Imports from both regions by fuel and year, from each balance file. Unusable files go to ``quarantine``."""
-    return _publish_scope(spark, data_dir, out_dir, folder, balances.IMPORTED)
+    return _publish_scope(_balance_files(spark, data_dir, folder, entities), out_dir, balances.IMPORTED)
 
 
 def combined_generation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Own plus imported generation as each balance file publishes it. Unusable files go to ``quarantine``."""
-    return _publish_scope(spark, data_dir, out_dir, folder, balances.COMBINED)
+    return _publish_scope(_balance_files(spark, data_dir, folder, entities), out_dir, balances.COMBINED)
 
 
 def regional_balance_report(
@@ -92,24 +121,57 @@ def regional_balance_report(
     folder: str | None = None,
     first_year: int = balances.FIRST_YEAR,
     last_year: int = balances.LAST_YEAR,
+    region: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Load the balance files once, write ``in_state``, ``imported`` and ``combined``, and show whether they agree.
 
     ``gap_gwh`` is what the published combined figure has beyond the other two. Unusable files go to ``quarantine``.
     """
-    files = read_csv_files(spark, data_dir, balances.KIND, folder)
+    files = _balance_files(spark, data_dir, folder, entities, region)
     cells = cut_lineage(balances.balance_cells(files, first_year, last_year))
     return Store(spark, out_dir, "regional_balance_report").publish(
         balances.agreement(cells),
-        quarantine=balances.rejected_files(files),
+        quarantine=rejected_documents(files),
         **{scope: balances.by_fuel(cells, scope) for scope in balances.SCOPES},
     )
 
 
-def _publish_scope(
-    spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, scope: str
+def balance_folder_intake(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    region: str | None = None,
 ) -> DataFrame:
-    files = read_csv_files(spark, data_dir, balances.KIND, folder)
-    return Store(spark, out_dir, f"{scope}_generation").publish(
-        balances.by_fuel(balances.balance_cells(files), scope), quarantine=balances.rejected_files(files)
+    """Load loose balance files, find each one's home region from its content, and account for every file.
+
+    The home is the only region besides the imports and the total, unless ``region`` names it. A file is ``loaded``,
+    ``unusable``, ``ambiguous`` or has ``no_region``. The rows of loaded files go to ``in_state``, and all other files
+    to ``quarantine``, with the reason and the regions that they hold. Names of files and folders play no part.
+    """
+    files = _balance_files(spark, data_dir, folder)
+    cells = cut_lineage(balances.home_cells(files))
+    outcomes = cut_lineage(balances.intake_outcomes(files, cells, region))
+    in_state = rows_of_keys(cells, outcomes.select("file_id", "region"))
+    return Store(spark, out_dir, "balance_folder_intake").publish(
+        outcomes.select("file_id", "outcome", "region", "row_count", "gwh"),
+        in_state=order_categories(in_state, "fuel", BALANCE_FUELS),
+        quarantine=outcomes.filter("outcome != 'loaded'").select("file_id", "file_path", "reason", "regions"),
     )
+
+
+def _balance_files(
+    spark: SparkSession, data_dir: str, folder: str | None, entities: Entities = None, region: str | None = None
+) -> DataFrame:
+    files = read_csv_files(spark, data_dir, balances.KIND, balances.layout(), folder, entities)
+    return files if region is None else files.withColumn("area_name", F.lit(region))
+
+
+def _publish_scope(files: DataFrame, out_dir: str | None, scope: str) -> DataFrame:
+    store = Store(files.sparkSession, out_dir, f"{scope}_generation")
+    cells = store.publish(balances.by_fuel(balances.balance_cells(files), scope), quarantine=rejected_documents(files))
+    if scope == balances.IN_STATE:
+        store.write("without_figures", balances.files_without(files, cells, scope))
+    return cells

@@ -9,7 +9,7 @@ from gridtally.functions.text import strip_text
 from gridtally.operators.filters import filter_entity, filter_members
 from gridtally.operators.ordering import order_categories
 from gridtally.operators.reshape import pivot_sum
-from gridtally.sources.csv_documents import CsvLayout, melt_measures, rejected_documents, scan_csv_documents, stripped
+from gridtally.sources.csv_documents import CsvLayout, document_headers, melt_measures, scan_csv_documents, stripped
 from gridtally.taxonomy import BALANCE_FUELS, COMBINED_REGION, IMPORT_REGIONS
 
 KIND = "regional_balance"
@@ -59,27 +59,58 @@ def agreement(cells: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    return rejected_documents(files, layout())
+def files_without(files: DataFrame, cells: DataFrame, scope: str) -> DataFrame:
+    """The files that gave none of a scope's ``cells``, with the ``reason``."""
+    unusable = document_headers(files).drop("header").join(cells.select("file_id").distinct(), "file_id", "left_anti")
+    return unusable.fillna({"reason": f"no_{scope}_figures"})
 
 
-def files_without(files: DataFrame, scope: str) -> DataFrame:
-    """The files that give no cell of one scope, with the ``reason``."""
-    lines = filter_entity(_scoped_lines(files, layout()), "scope", scope)
-    with_cells = melt_measures(lines).select("file_id").distinct()
-    reasons = rejected_files(files).select("file_id", "reason")
-    unusable = files.drop("content").join(with_cells, "file_id", "left_anti").join(reasons, "file_id", "left")
-    return unusable.fillna({"reason": f"no_{scope}_figures"})
+def home_cells(files: DataFrame) -> DataFrame:
+    """``gwh`` per file, year and fuel for each ``region`` that may be its own: any but the imports and the total."""
+    lines = _fuel_lines(files, layout()).filter(~F.col("region").isin("", *IMPORT_REGIONS, COMBINED_REGION))
+    cells = melt_measures(lines).withColumn("year", F.col("measure").cast("int"))
+    return cells.groupBy("file_id", "region", "year", "fuel").agg(F.sum(clean_number("cell")).alias("gwh"))
+
+
+def intake_outcomes(files: DataFrame, cells: DataFrame, region: str | None = None) -> DataFrame:
+    """What became of each file, given its ``home_cells``, with the ``regions`` that it holds.
+
+    Its home is the named ``region``, or else its only one. A file that is not ``loaded`` has a ``reason``.
+    """
+    sums = cells.groupBy("file_id", "region").agg(F.count("*").alias("row_count"), F.sum("gwh").alias("gwh"))
+    held = sums.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct(*sums.columns[1:]))).alias("held"))
+    candidates = F.col("held") if region is None else F.filter("held", lambda found: found["region"] == region)
+    reason = F.coalesce(
+        "reason",
+        F.when(F.array_size(F.filter("header", layout().measures)) == 0, "no_year_columns"),
+        F.when(F.zeroifnull(F.array_size(candidates)) == 0, "no_region"),
+        F.when(F.array_size(candidates) > 1, "ambiguous"),
+    )
+    outcome = F.when(reason.isNull(), "loaded").when(reason.isin("no_region", "ambiguous"), reason)
+    home = F.when(reason.isNull(), F.get(candidates, 0))
+    return document_headers(files).join(held, "file_id", "left").select(
+        "file_id",
+        outcome.otherwise("unusable").alias("outcome"),
+        home["region"].alias("region"),
+        *[F.zeroifnull(home[figure]).alias(figure) for figure in ("row_count", "gwh")],
+        "file_path",
+        reason.alias("reason"),
+        F.col("held.region").alias("regions"),
+    )
+
+
+def _fuel_lines(files: DataFrame, file_layout: CsvLayout) -> DataFrame:
+    lines = scan_csv_documents(files, file_layout).withColumns({name: strip_text(name) for name in ("region", "fuel")})
+    return filter_members(lines, "fuel", BALANCE_FUELS)
 
 
 def _scoped_lines(files: DataFrame, file_layout: CsvLayout) -> DataFrame:
     """The lines of listed fuels, once for each ``scope`` that their region belongs to."""
-    lines = scan_csv_documents(files, file_layout).withColumns({name: strip_text(name) for name in ("region", "fuel")})
     region = F.col("region")
     scopes = F.array(
         F.when(region == F.col("area_name"), IN_STATE),
         F.when(region.isin(*IMPORT_REGIONS), IMPORTED),
         F.when(region == COMBINED_REGION, COMBINED),
     )
-    scoped = filter_members(lines, "fuel", BALANCE_FUELS).withColumn("scope", F.explode(scopes))
+    scoped = _fuel_lines(files, file_layout).withColumn("scope", F.explode(scopes))
     return scoped.filter(F.isnotnull("scope"))

@@ -9,7 +9,7 @@ from gridtally.operators.filters import drop_null_keys, exclude_labels
 from gridtally.operators.ordering import rank_cells
 from gridtally.operators.shares import mix_segments, percent_of_total
 from gridtally.operators.versions import latest_period_rows
-from gridtally.sources.csv_documents import CsvLayout, folded, rejected_documents, scan_csv_documents
+from gridtally.sources.csv_documents import CsvLayout, folded, scan_csv_documents
 
 KIND = "source_mix"
 
@@ -51,7 +51,3 @@ def bar_segments(files: DataFrame) -> DataFrame:
     """Where each source's segment lies on its file's bar. A file whose total is 0 has no bar."""
     shares = drop_null_keys(latest_mix(files, ignore_case=True), ["pct"]).select("file_id", "source", "pct")
     return mix_segments(shares, ["file_id"], "source", LABEL_ABOVE)
-
-
-def rejected_files(files: DataFrame) -> DataFrame:
-    return rejected_documents(files, LAYOUT)

@@ -1,8 +1,8 @@
 """CSV documents that Spark's own reader cannot take: with a preamble, in mixed encodings, each with its own header.
 
-Every input row holds one document. Its header is resolved once, its lines are exploded into rows, and cells
-are picked by the places found in that header. All of it runs in the JVM. Only the lines of large
-documents are shuffled, so that no single task has to parse them all.
+Every input row holds one document. ``open_documents`` decodes it once and cuts it into blocks of lines, which are
+dealt out to all tasks, so that none has to parse a large document alone. Lines and rejects are both derived from
+these blocks, with cells picked by their places in each document's own header. All of it runs in the JVM.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,9 +17,10 @@ from gridtally.functions.text import decode_text, non_empty, strip_text
 from gridtally.operators.columns import evaluate_once, union_batches
 from gridtally.operators.quality import rejected_rows
 
-_LARGE_DOCUMENT_BYTES = 2**20
 _LINES_PER_BLOCK = 500
 
+_BLOCK_COLUMNS = ("content", "reason", "_header", "_block", "_lines")
+
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"\G((?:{_QUOTED})?[^,]*+),"
 
@@ -55,32 +56,51 @@ class CsvLayout:
     measures: Callable[[Column], Column] | None = None
 
 
-def scan_csv_documents(documents: DataFrame, layout: CsvLayout) -> DataFrame:
-    """A row per data line of every usable document in the binary column ``content``.
+def open_documents(documents: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The documents in the binary column ``content`` as blocks of lines, for the other functions of this module.
+
+    Every document has at least one block, and only a rejected one keeps its content. Store the blocks if several
+    tables are to be made of them.
+    """
+    size, is_usable = _LINES_PER_BLOCK, F.isnull("reason")
+    starts = F.sequence(F.lit(2), F.greatest(F.when(is_usable, F.array_size("_lines")), F.lit(2)), F.lit(size))
+
+    def block(start: Column) -> Column:
+        # Within a lambda, ``slice`` would copy all of the document's lines for every block.
+        places = F.sequence(start, F.greatest(start, F.least(start + size - 1, F.array_size("_lines"))))
+        return F.array_compact(F.transform(places, lambda place: F.try_element_at("_lines", place)))
+
+    blocks = F.transform(starts, lambda start: F.when(is_usable, block(start)))
+    carried, content = _carried(documents), F.when(~is_usable, F.col("content")).alias("content")
+    cut = _open(documents, layout).select(*carried, content, "reason", "_header", blocks.alias("_blocks"))
+    opened = cut.select("*", F.posexplode("_blocks").alias("_block", "_lines")).drop("_blocks")
+    return opened.repartition(parallelism(documents.sparkSession), *carried, "_block")
+
+
+def document_headers(opened: DataFrame) -> DataFrame:
+    """A row per document with the names in its ``header``, and the ``reason`` if it is rejected."""
+    return opened.filter("_block = 0").select(*_carried(opened), F.col("_header").alias("header"), "reason")
+
+
+def scan_csv_documents(opened: DataFrame, layout: CsvLayout) -> DataFrame:
+    """A row per data line of every usable document of ``open_documents``.
 
     Rows keep the document's other columns and gain ``line_number`` (from 1, skipping blank lines), the raw
     ``line`` and the layout's columns as text. Empty and absent cells are null. Of equally named columns the
     first counts.
     """
-    carried = [name for name in documents.columns if name != "content"]
+    carried = _carried(opened)
     places = {f"_at_{column}": _place_of(name) for column, name in layout.columns.items()}
     if layout.measures:
         names = F.filter(F.array_distinct("_header"), layout.measures)
         places["_measures"] = F.transform(
             names, lambda name: F.struct(name.alias("measure"), _place_of(name).alias("_at"))
         )
-    data_lines = F.when(F.isnull("reason"), F.slice("_lines", 2, F.array_size("_lines")))
-    opened = _open(documents, layout).withColumns(places)
-    is_large = F.octet_length("content") > _LARGE_DOCUMENT_BYTES
-    small, large = (
-        opened.filter(size).select(*carried, *places, F.posexplode(data_lines).alias("_index", "line"))
-        for size in (~is_large, is_large)
-    )
-    block = F.expr(f"_index div {_LINES_PER_BLOCK}")
-    lines = small.union(large.repartition(parallelism(documents.sparkSession), *carried, block))
+    placed = opened.withColumns(places)
+    lines = placed.select(*carried, *places, "_block", F.posexplode("_lines").alias("_index", "line"))
     return evaluate_once(lines, "_cells", split_cells(F.col("line"))).select(
         *carried,
-        (F.col("_index") + 1).alias("line_number"),
+        (F.col("_block") * _LINES_PER_BLOCK + F.col("_index") + 1).alias("line_number"),
         "line",
         *[non_empty(F.get("_cells", f"_at_{column}")).alias(column) for column in layout.columns],
         *(["_cells", "_measures"] if layout.measures else []),
@@ -93,18 +113,15 @@ def melt_measures(lines: DataFrame) -> DataFrame:
     return cells.withColumn("cell", non_empty(F.get("_cells", "_at"))).drop("_cells", "_measures", "_at")
 
 
-def rejected_documents(documents: DataFrame, layout: CsvLayout) -> DataFrame:
+def rejected_documents(opened: DataFrame) -> DataFrame:
     """The documents that give no lines because they are unreadable or lack a header name, with the ``reason``."""
-    return _open(documents, layout).filter(F.isnotnull("reason")).select(*documents.columns, "reason")
+    return opened.filter(F.isnotnull("reason")).select(*_carried(opened), "content", "reason")
 
 
-def rejected_documents_and_lines(documents: DataFrame, layout: CsvLayout, **line_faults: Column) -> DataFrame:
+def rejected_documents_and_lines(opened: DataFrame, layout: CsvLayout, **line_faults: Column) -> DataFrame:
     """``rejected_documents`` together with the faulty lines of the others, which have a ``line_number``."""
-    carried = [name for name in documents.columns if name != "content"]
-    lines = rejected_rows(scan_csv_documents(documents, layout), **line_faults)
-    return union_batches(
-        lines.select(*carried, "reason", "line_number", "line"), rejected_documents(documents, layout)
-    )
+    lines = rejected_rows(scan_csv_documents(opened, layout), **line_faults)
+    return union_batches(lines.select(*_carried(opened), "reason", "line_number", "line"), rejected_documents(opened))
 
 
 def split_cells(line: Column) -> Column:
@@ -118,6 +135,10 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
 
 
+def _carried(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name not in _BLOCK_COLUMNS]
+
+
 def _open(documents: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add each document's ``_lines`` from the header on, its ``_header`` names, and a ``reason`` if it is unusable."""
     lines = F.filter(

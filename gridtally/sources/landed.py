@@ -3,30 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.execution import spread
-from gridtally.operators.filters import filter_entity
-from gridtally.sources.feeds import API_RESPONSES, CSV_FILES, PRICE_WORKBOOKS, read_feed
-
-
-def read_csv_files(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """The landed CSV files of one kind, or else every ``.csv`` file in ``folder``."""
+from gridtally.execution import cut_lineage, spread
+from gridtally.operators.filters import choose_entities, filter_entity
+from gridtally.sources.csv_documents import CsvLayout, open_documents
+from gridtally.sources.feeds import API_RESPONSES, CSV_FILES, PRICE_WORKBOOKS, Entities, Feed, read_feed
+
+
+def read_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str,
+    layout: CsvLayout,
+    folder: str | None = None,
+    entities: Entities = None,
+) -> DataFrame:
+    """The landed CSV files of one kind, or else every ``.csv`` file in ``folder``, opened once into a scratch table."""
     if folder is None:
-        return spread(filter_entity(read_feed(spark, data_dir, CSV_FILES), "kind", kind))
-    files = scan_folder(spark, folder, "csv").withColumnsRenamed({"id": "file_id", "modified_at": "landed_at"})
-    return files.withColumns({"kind": F.lit(kind), "area_name": F.col("area")}).select(*CSV_FILES.columns)
+        files = filter_entity(read_feed(spark, data_dir, CSV_FILES), "kind", kind)
+    else:
+        found = scan_folder(spark, folder, "csv").withColumnsRenamed({"id": "file_id", "modified_at": "landed_at"})
+        files = found.withColumns({"kind": F.lit(kind), "area_name": F.col("area")}).select(*CSV_FILES.columns)
+    return cut_lineage(open_documents(choose_entities(files, CSV_FILES.entity, entities), layout))
 
 
-def read_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, data_dir: str, folder: str | None = None, entities: Entities = None
+) -> DataFrame:
     """The landed price workbooks, or else every ``.xlsx`` file in ``folder``."""
     if folder is None:
-        return spread(read_feed(spark, data_dir, PRICE_WORKBOOKS))
-    names = {"id": "workbook_id", "modified_at": "published_at"}
-    return scan_folder(spark, folder, "xlsx").withColumnsRenamed(names).select(*PRICE_WORKBOOKS.columns)
+        return spread(read_feed(spark, data_dir, PRICE_WORKBOOKS, entities))
+    found = scan_folder(spark, folder, "xlsx").withColumnsRenamed({"id": "workbook_id", "modified_at": "published_at"})
+    return choose_entities(found.select(*PRICE_WORKBOOKS.columns), PRICE_WORKBOOKS.entity, entities)
 
 
-def read_responses(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
+def read_responses(spark: SparkSession, data_dir: str, route: str, feed: Feed = API_RESPONSES) -> DataFrame:
     """The recorded HTTP responses of one route."""
-    return filter_entity(read_feed(spark, data_dir, API_RESPONSES), "route", route)
+    return filter_entity(read_feed(spark, data_dir, feed), "route", route)
 
 
 def scan_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
