@@ -20,6 +20,10 @@ class Location:
         """Whether this is a file, or a folder with something in it."""
         return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
 
+    def names(self) -> list[str]:
+        """The names of the entries in a folder that holds only a few."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def fingerprint(self) -> list[int]:
         """File count, total size and modification time: a cheap way to notice that an input changed."""
         summary = self._fs.getContentSummary(self._path)

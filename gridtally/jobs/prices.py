@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import cut_lineage, run_together
 from gridtally.plans import prices
-from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
-from gridtally.sources.feeds import NATIONAL_CONSUMPTION, read_feed
+from gridtally.sinks.journal import Journal
+from gridtally.sinks.store import QUARANTINE, RESULT, Store
+from gridtally.sources.feeds import NATIONAL_CONSUMPTION, Entities, read_feed
 from gridtally.sources.landed import read_workbooks
 from gridtally.sources.workbooks import unreadable_workbooks
 
 
 def energy_price_parity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Turn every workbook into monthly gas and oil prices, with oil also in dollars per MMBtu like gas.
 
     Unreadable workbooks go to ``quarantine``. Those that lack the named price sheet, so that their first sheet
     was read, or that have no months are listed in ``irregular``.
     """
-    sheets = cut_lineage(prices.fuel_sheets(read_workbooks(spark, data_dir, folder)))
+    sheets = cut_lineage(prices.fuel_sheets(read_workbooks(spark, data_dir, folder, entities)))
     return Store(spark, out_dir, "energy_price_parity").publish(
         prices.fuel_prices(sheets).select("workbook_id", "area", "month", *prices.FUEL_COLUMNS, "oil_mmbtu"),
         quarantine=unreadable_workbooks(sheets),
@@ -27,22 +33,19 @@ def energy_price_parity(
 
 
 def workbook_price_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
     """Upsert all editions of the workbooks into one table with every commodity's current monthly price.
 
-    The latest edition that has a price decides it, so editions may be applied in any order or twice. An edition
-    restates an area's whole history, so the table is split into ``buckets`` of areas and not into years.
-    Unreadable workbooks go to ``quarantine``.
+    The latest edition that has a price decides it, so editions may be applied in any order or twice. The table is a
+    journal, to which a run only adds its own prices. Unreadable workbooks go to ``quarantine``.
     """
     sheets = cut_lineage(prices.price_sheets(read_workbooks(spark, data_dir, folder)))
     store = Store(spark, out_dir, "workbook_price_table")
-    updates = store.with_bucket(prices.commodity_prices(sheets), ["area"], buckets)
-    current, _ = run_together(
-        lambda: store.upsert(RESULT, updates, prices.PRICE_KEY, "bucket", resolve=prices.current_prices),
-        lambda: store.write(QUARANTINE, unreadable_workbooks(sheets)),
-    )
-    return current.select(*prices.PRICE_KEY, "price", "unit", "workbook_id")
+    updates = prices.current_prices(prices.commodity_prices(sheets))
+    table = Journal(store, RESULT, prices.current_prices)
+    run_together(lambda: table.append(updates), lambda: store.write(QUARANTINE, unreadable_workbooks(sheets)))
+    return table.read(updates.schema).select(*prices.PRICE_KEY, "price", "unit", "workbook_id")
 
 
 def oil_gas_price_ratio(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -4,11 +4,11 @@ Generation is a flow, so its months add up. Every row counts, repeats and negati
 is not a number adds 0.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
-from gridtally.functions.numbers import to_number
+from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import month_index, starts_with_year
 from gridtally.operators.aggregate import subtotals, sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
@@ -53,6 +53,20 @@ def annual_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     return share_of_period(grid, ["location", "year"], "value")
 
 
+def running_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
+    """``value``, ``records`` and ``share`` of the cells that have rows, by one aggregation that a stream can keep up."""
+
+    def cell(category: str) -> Column:
+        belongs = F.col("category") == category
+        return F.struct(F.lit(category), or_zero(F.sum(F.when(belongs, F.col("value")))), F.count_if(belongs))
+
+    cells = F.array(*map(cell, fuels.categories)).cast("array<struct<category: string, value: double, records: long>>")
+    years = counted_rows(monthly, fuels).groupBy("location", "year").agg(cells.alias("cells"))
+    total = F.aggregate("cells.value", F.lit(0.0), lambda running, value: running + value)
+    long = years.select("location", "year", F.inline("cells"), total.alias("total")).filter("records > 0")
+    return long.withColumn("share", F.try_divide("value", "total")).drop("total")
+
+
 def annual_totals(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """Every category's ``value`` in each year of each location, with the ``unit`` that most of its rows name."""
     by_unit = counted_rows(monthly, fuels).groupBy(*CELL, F.col("generation_units").alias("unit"))

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import to_number
 from gridtally.functions.periods import parse_month_code
 from gridtally.functions.text import non_empty, strip_text
 from gridtally.functions.units import convert_units
+from gridtally.operators.columns import evaluate_once
 from gridtally.operators.filters import drop_null_keys, filter_members
 from gridtally.operators.reshape import melt
 from gridtally.operators.timeseries import as_of_join
@@ -68,24 +69,23 @@ def irregular_workbooks(sheets: DataFrame) -> DataFrame:
 
 def commodity_prices(sheets: DataFrame) -> DataFrame:
     """Every price in every named column, with its series and unit and the cell that it came from."""
-    headings = (
-        sheet_rows(sheets)
-        .filter(F.col("row").isin(HEADER_ROW, UNIT_ROW))
-        .select("workbook_id", "row", F.explode("cells").alias("letter", "text"))
-        .groupBy("workbook_id", "letter")
-        .agg(
-            *[
-                F.max(F.when(F.col("row") == row, non_empty(strip_text("text")))).alias(name)
-                for name, row in (("series", HEADER_ROW), ("unit", UNIT_ROW))
-            ]
-        )
-        .filter(F.isnotnull("series") & (F.col("letter") != MONTH_COLUMN))
+
+    def headings(number: int) -> Column:
+        cells = F.get(F.filter("rows", lambda row: row["row"] == number), 0)["cells"]
+        return F.transform_values(cells, lambda _, text: non_empty(strip_text(text)))
+
+    headed = evaluate_once(evaluate_once(sheets, "names", headings(HEADER_ROW)), "units", headings(UNIT_ROW))
+    cells = _month_rows(headed).select("*", F.explode("cells").alias("letter", "text"))
+    prices = cells.filter(F.col("letter") != MONTH_COLUMN).withColumns(
+        {
+            "series": F.try_element_at("names", "letter"),
+            "unit": F.try_element_at("units", "letter"),
+            "price": to_number("text"),
+            # Right-aligned, column letters sort in sheet order: Z before AA.
+            "column": F.lpad("letter", 3, " "),
+        }
     )
-    cells = _month_rows(sheets).select("area", "month", *_EDITION_ORDER, F.explode("cells").alias("letter", "text"))
-    prices = drop_null_keys(cells.withColumn("price", to_number("text")), ["price"])
-    # Right-aligned, column letters sort in sheet order: Z before AA.
-    column = F.lpad("letter", 3, " ").alias("column")
-    return prices.join(headings, ["workbook_id", "letter"]).select(*PRICE_KEY, "price", "unit", *_EDITION_ORDER, column)
+    return drop_null_keys(prices, ["series", "price"]).select(*PRICE_KEY, "price", "unit", *_EDITION_ORDER, "column")
 
 
 def current_prices(prices: DataFrame) -> DataFrame:

@@ -21,9 +21,6 @@ logger = logging.getLogger(__name__)
 RESULT = "result"
 QUARANTINE = "quarantine"
 
-# The partitions of a table that is split by hash. With more of them, a small update rewrites less of it.
-BUCKETS = 16
-
 # A table to write. One that runs Spark jobs while it is planned is given as a function, so that others need not wait.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -62,19 +59,26 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
-    def write(self, table: str, rows: Rows, partition: str | None = None) -> DataFrame:
-        """Replace a table and return it as read back."""
+    def write(self, table: str, rows: Rows, partition: str | None = None, *, rebalance: bool = True) -> DataFrame:
+        """Replace a table and return it as read back. Rows of a single partition need no ``rebalance``."""
         df = rows if isinstance(rows, DataFrame) else rows()
         if partition:
             self._pending_swap(table).withdraw()
-        _writer(_rebalanced(df, partition), partition, "static").parquet(self.path(table))
+        _writer(_rebalanced(df, partition) if rebalance else df, partition, "static").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
         return self.read(table, df.schema)
 
-    def seed(self, table: str, df: DataFrame, partition: str) -> None:
-        """Write the first version of a table that later runs build upon, unless an earlier run did."""
-        if not self.is_complete(table):
-            self.write(table, df, partition)
+    @contextmanager
+    def absorbing(self, table: str, fingerprint: list | None) -> Iterator[bool]:
+        """Whether a table has yet to take in the input with this fingerprint. It has once the block ends well.
+
+        An input that is no longer there, and so has no fingerprint, is not missed once the table exists.
+        """
+        note = self.note(f"_absorbed_by_{table}")
+        is_due = not self.is_complete(table) or (fingerprint is not None and note.read() != {"input": fingerprint})
+        yield is_due
+        if is_due:
+            note.post({"input": fingerprint})
 
     def publish(
         self, result: DataFrame, *, partition: str | None = None, strict: bool = False, **tables: Rows
@@ -133,17 +137,12 @@ class Store:
         The updates replace the stored rows of their ``keys``, or, given ``resolve``, are reduced together with
         them. ``touched`` lists the keys and partitions concerned, if some of them are to be left without rows.
         Only the partitions concerned are rewritten. As long as ``resolve`` is indifferent to repeated rows, an
-        upsert that was stopped can simply be run again.
+        upsert that was stopped can simply be run again. For many small updates, use a ``Journal``.
         """
-        is_new = not self.is_complete(table)
-        if is_new and resolve:
-            updates = resolve(updates)
-        if is_new and _can_rebalance(updates):
-            return self.write(table, updates, partition)
+        if not self.is_complete(table):
+            return self.write(table, resolve(updates) if resolve else updates, partition)
         with self._staged(updates) as staged:
             updates = self.spark.read.schema(updates.schema).parquet(staged)
-            if is_new:
-                return self.write(table, updates, partition)
             self.recover(table)
             if touched is None:
                 touched = updates.select(*dict.fromkeys([*keys, partition])).distinct()
@@ -151,28 +150,32 @@ class Store:
             merged = merge_by_key(stored.filter(F.col(partition).isin(values)), updates, touched.select(*keys), resolve)
             return self.replace_partitions(table, merged, partition, values) if values else stored
 
-    def with_bucket(self, df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-        """Add a hash ``bucket`` to partition by. The number of buckets that the store first used stays in force."""
-        layout = self.note("_layout")
-        if layout.read() is None:
-            layout.post({"buckets": buckets})
-        return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(layout.read()["buckets"])).cast("int"))
-
     def append(self, table: str, df: DataFrame, batch: int | None = None, partition: str | None = None) -> None:
         """Add rows to a table in a folder of their own. Writing a numbered ``batch`` again adds nothing."""
         folder = f"load-{uuid.uuid4().hex}" if batch is None else batch
-        _writer(df, partition, "static").parquet(self.path(f"{table}/batch={folder}"))
+        _writer(_rebalanced(df, partition), partition, "static").parquet(self.path(f"{table}/batch={folder}"))
 
     def append_new(
-        self, table: str, df: DataFrame, keys: Sequence[str], batch: int | None = None, partition: str | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        keys: Sequence[str],
+        batch: int | None = None,
+        partition: str | None = None,
+        ranged: Sequence[str] = (),
     ) -> None:
-        """``append`` those rows whose key no other batch holds. Only their own partitions are searched."""
+        """``append`` those rows whose key no other batch holds.
+
+        Only their own partitions are searched, and there only within their range of each ``ranged`` key. For a key that
+        rises from batch to batch, Parquet's statistics then rule out the earlier batches unread.
+        """
         if Location(self.spark, self.path(table)).exists():
             known = self.read(table, StructType([*df.schema]).add("batch", "string"))
             if batch is not None:
                 known = known.filter(F.col("batch") != str(batch))
             if partition:
                 known = known.filter(F.col(partition).isin(partition_values(df, partition)))
+            known = _within_ranges(known, df, ranged) if ranged else known
             df = df.join(known, all_of(df[key].eqNullSafe(known[key]) for key in keys), "left_anti")
         self.append(table, df, batch, partition)
 
@@ -193,9 +196,10 @@ def partition_values(df: DataFrame, partition: str) -> list[int]:
     return sorted(value for (value,) in df.select(partition).distinct().collect())
 
 
-def _can_rebalance(df: DataFrame) -> bool:
-    """Rebalancing needs adaptive execution, which Spark turns off for the batches of a stateful stream."""
-    return df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+def _within_ranges(stored: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that are null, or between the least and the greatest value of ``df``, in each column."""
+    extents = df.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).toArrow().to_pylist()[0]
+    return stored.filter(all_of(F.col(name).between(*extents[name]) | F.isnull(name) for name in columns))
 
 
 def _rebalanced(df: DataFrame, partition: str | None) -> DataFrame:

@@ -6,5 +6,6 @@ applied in a way that can be repeated, so a stop loses and doubles nothing. ``fi
 
 Statistics are restated years later, so there are no watermarks and no row is ever too late. Sums and counts
 are kept in Spark's state store, which holds one entry per result row. Where only the newest version of a row
-matters, the stored table is the state.
+matters, the stored table is the state. Tables are journals (``sinks.journal``): a batch appends the rows that it
+changed and leaves the stored ones unread and untouched.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.units import convert_units
 from gridtally.operators.filters import drop_null_keys, filter_members
 from gridtally.plans import consumption
+from gridtally.sinks.journal import Journal, latest_batch
 from gridtally.sinks.store import RESULT, Store
 from gridtally.sources.feeds import NATIONAL_CONSUMPTION, stream_feed
 from gridtally.streaming.runner import run_stream
@@ -28,10 +29,11 @@ def stream_consumption_year_close(
     fetched, and restatements do not move it.
     """
     fossil = filter_members(stream_feed(spark, data_dir, NATIONAL_CONSUMPTION, files_per_batch), "msn", FOSSIL_SERIES)
-    closed = complete_years(fossil).selectExpr("*", "year - year % 10 AS decade")
+    closed = complete_years(fossil)
     store = Store(spark, out_dir, "stream_consumption_year_close")
-    run_stream(closed, store, lambda changed, _: store.upsert(RESULT, changed, _SERIES_YEAR, "decade"), interval)
-    return store.read(RESULT, closed.schema).drop("decade")
+    result = Journal(store, RESULT, latest_batch(_SERIES_YEAR))
+    run_stream(closed, store, lambda changed, _: result.append(changed), interval)
+    return result.read(closed.schema)
 
 
 def complete_years(national: DataFrame) -> DataFrame:

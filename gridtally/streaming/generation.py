@@ -1,18 +1,13 @@
 """Streams of monthly generation and of its revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import or_zero
-from gridtally.operators.shares import share_of_period
-from gridtally.operators.versions import latest_rows
 from gridtally.plans import generation, revisions
+from gridtally.sinks.journal import Journal, latest_batch
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
 from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, read_labels, stream_feed
 from gridtally.streaming.runner import run_stream
 
-_LOCATION_YEAR = ["location", "year"]
-
 
 def stream_generation_shares(
     spark: SparkSession,
@@ -24,25 +19,15 @@ def stream_generation_shares(
 ) -> DataFrame:
     """Keep each location's annual generation totals and shares current as monthly rows arrive.
 
-    The running sums are Spark's state. Those that a batch changes replace the stored ones, and the shares of
-    their years are worked out again.
+    The running sums of each location's year are one entry of Spark's state, so a batch yields whole years with their
+    new shares, and these replace the stored ones.
     """
     monthly = stream_feed(spark, data_dir, MONTHLY_GENERATION, files_per_batch)
-    rows = generation.counted_rows(monthly, read_labels(spark, data_dir, "generation"))
-    sums = rows.groupBy(*generation.CELL).agg(
-        or_zero(F.sum("value")).alias("value"), F.count("*").alias("records"), F.lit(None).cast("double").alias("share")
-    )
+    shares = generation.running_shares(monthly, read_labels(spark, data_dir, "generation"))
     store = Store(spark, out_dir, "stream_generation_shares")
-
-    def with_shares(versions: DataFrame) -> DataFrame:
-        # A sum only ever gains records, so of two versions the one with more is the newer.
-        return share_of_period(latest_rows(versions, generation.CELL, ["records"]), _LOCATION_YEAR, "value")
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        store.upsert(RESULT, changed, _LOCATION_YEAR, "year", resolve=with_shares)
-
-    run_stream(sums, store, apply_batch, interval)
-    return store.read(RESULT, sums.schema)
+    result = Journal(store, RESULT, latest_batch(generation.CELL))
+    run_stream(shares, store, lambda changed, _: result.append(changed), interval)
+    return result.read(shares.schema)
 
 
 def stream_revision_upsert(
@@ -59,11 +44,12 @@ def stream_revision_upsert(
     """
     arriving = stream_feed(spark, data_dir, GENERATION_REVISIONS, files_per_batch)
     store = Store(spark, out_dir, "stream_revision_upsert")
+    result = Journal(store, RESULT, revisions.current_figures)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         store.append(QUARANTINE, revisions.unkeyed_rows(batch), number)
-        store.upsert(RESULT, revisions.versions(batch), revisions.KEY, "year", resolve=revisions.current_figures)
+        result.append(revisions.current_figures(revisions.versions(batch)))
 
     run_stream(arriving, store, apply_batch, interval)
-    current = store.read(RESULT, revisions.versions(arriving).schema)
+    current = result.read(revisions.versions(arriving).schema)
     return current.select(*revisions.KEY, "generation", "revision_id", "fetched_at")

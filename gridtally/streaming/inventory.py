@@ -11,7 +11,8 @@ from gridtally.operators.filters import drop_null_keys, valid_months
 from gridtally.operators.quality import rejected_rows
 from gridtally.plans.capacity import with_capacity
 from gridtally.plans.fleet import UNIT
-from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
+from gridtally.sinks.journal import Journal
+from gridtally.sinks.store import QUARANTINE, RESULT, Store
 from gridtally.sources.feeds import PLANT_INVENTORY, stream_feed
 from gridtally.streaming.runner import run_stream
 
@@ -28,7 +29,6 @@ def stream_current_fleet(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Track every unit's latest state and its last known capacity as snapshots arrive in any order.
 
@@ -36,19 +36,15 @@ def stream_current_fleet(
     """
     rows = with_capacity(valid_months(stream_feed(spark, data_dir, PLANT_INVENTORY, files_per_batch)))
     store = Store(spark, out_dir, "stream_current_fleet")
-    sightings = store.with_bucket(rows, ["plantid"], buckets).select(
+    fleet = Journal(store, RESULT, _merge_sightings)
+    sightings = rows.select(
         *UNIT,
-        "bucket",
         F.col("period").alias("first_period"),
         F.struct("period", "fetched_at", "stateid", "technology").alias("latest"),
         F.when(F.isnotnull("capacity_mw"), F.struct("period", "fetched_at", "capacity_mw")).alias("rating"),
     )
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        store.upsert(RESULT, batch, UNIT, "bucket", resolve=_merge_sightings)
-
-    run_stream(sightings, store, apply_batch, interval)
-    return store.read(RESULT, sightings.schema).selectExpr(
+    run_stream(sightings, store, lambda batch, _: fleet.append(_merge_sightings(batch)), interval)
+    return fleet.read(sightings.schema).selectExpr(
         *UNIT,
         "first_period",
         "latest.period AS last_period",
@@ -60,7 +56,7 @@ def stream_current_fleet(
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*UNIT, "bucket").agg(
+    return sightings.groupBy(*UNIT).agg(
         F.min("first_period").alias("first_period"), F.max("latest").alias("latest"), F.max("rating").alias("rating")
     )
 
@@ -78,13 +74,14 @@ def stream_inventory_intake(
 
     Records fetched within ``grace_days`` of their period's start go to ``on_time``, the others to ``late``, and
     those without a state or a valid period to ``quarantine``. A copy is recognised however long after the
-    original it arrives, since each batch is checked against the stored records of its own years.
+    original it arrives, since each batch is checked against the stored records of its own periods and fetch times.
     """
     store = Store(spark, out_dir, "stream_inventory_intake")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         def land(table: str, rows: DataFrame, partition: str | None) -> None:
-            store.append_new(table, rows.dropDuplicates(RECORD_KEY), RECORD_KEY, number, partition)
+            records = rows.dropDuplicates(RECORD_KEY)
+            store.append_new(table, records, RECORD_KEY, number, partition, ranged=["period", "fetched_at"])
 
         placed = drop_null_keys(valid_months(batch), ["stateid"])
         is_late = F.unix_micros("fetched_at") > (F.unix_date("month") + grace_days) * F.lit(_MICROS_PER_DAY)

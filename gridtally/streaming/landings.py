@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.execution import spread
-from gridtally.functions.periods import utc_date
+from gridtally.execution import cached
 from gridtally.operators.filters import filter_entity
 from gridtally.operators.versions import newest_edition
 from gridtally.plans import balances
-from gridtally.sinks.store import BUCKETS, QUARANTINE, RESULT, Store
+from gridtally.sinks.journal import Journal, latest_batch
+from gridtally.sinks.store import QUARANTINE, RESULT, Store
+from gridtally.sources.csv_documents import open_documents
 from gridtally.sources.envelopes import HTTP_OK
 from gridtally.sources.feeds import API_RESPONSES, CSV_FILES, stream_feed
 from gridtally.streaming.runner import run_stream
@@ -36,11 +37,11 @@ def stream_fetch_health(
         F.count_if(F.isnull("http_status")).alias("timeouts"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
     )
-    hours = counts.drop("window").withColumn("year", F.year(utc_date("window_start")))
+    hours = counts.drop("window")
     store = Store(spark, out_dir, "stream_fetch_health")
-    key = ["route", "window_start"]
-    run_stream(hours, store, lambda changed, _: store.upsert(RESULT, changed, key, "year"), interval)
-    return store.read(RESULT, hours.schema).drop("year")
+    result = Journal(store, RESULT, latest_batch(["route", "window_start"]))
+    run_stream(hours, store, lambda changed, _: result.append(changed), interval)
+    return result.read(hours.schema)
 
 
 def stream_balance_editions(
@@ -50,7 +51,6 @@ def stream_balance_editions(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Let each area's newest usable balance file replace all of its stored combined generation.
 
@@ -60,12 +60,14 @@ def stream_balance_editions(
     landed = filter_entity(stream_feed(spark, data_dir, CSV_FILES, files_per_batch), "kind", balances.KIND)
     store = Store(spark, out_dir, "stream_balance_editions")
     newest = partial(newest_edition, entity="area", cell=["year", "fuel"], edition=["landed_at", "file_id"])
+    editions = Journal(store, RESULT, newest)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        files = spread(batch)
-        store.append(QUARANTINE, balances.files_without(files, balances.COMBINED), number)
-        cells = filter_entity(balances.balance_cells(files), "scope", balances.COMBINED).drop("scope")
-        store.upsert(RESULT, store.with_bucket(cells, ["area"], buckets), ["area"], "bucket", resolve=newest)
+        with cached(open_documents(batch, balances.layout())) as files:
+            cells = filter_entity(balances.balance_cells(files), "scope", balances.COMBINED)
+            store.append(QUARANTINE, balances.files_without(files, cells, balances.COMBINED), number)
+            editions.append(newest(cells.drop("scope")))
 
     run_stream(landed, store, apply_batch, interval)
-    return store.read(RESULT, "area string, year int, fuel string, gwh double, file_id bigint")
+    stored = "area string, year int, fuel string, gwh double, file_id bigint, landed_at timestamp"
+    return editions.read(stored).drop("landed_at")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridtally.catalog import JOBS
+from gridtally.sinks.journal import Journal
 from gridtally.sinks.store import Store
 from gridtally.streaming import generation, inventory, landings
 from tests.support import by_hand
@@ -29,14 +30,14 @@ STREAMED_FEEDS = {
 def stop_after_first_write(patch: pytest.MonkeyPatch) -> None:
     """Fail a batch once it has changed a table, but before Spark has recorded it as done."""
     writes = itertools.count()
-    for name in ("upsert", "append_new"):
+    for owner, name in ((Journal, "append"), (Store, "append_new")):
 
-        def write_then_stop(*arguments, write=getattr(Store, name), **options):
+        def write_then_stop(*arguments, write=getattr(owner, name), **options):
             write(*arguments, **options)
             if next(writes) == 0:
                 raise InterruptedError("stopped for the test")
 
-        patch.setattr(Store, name, write_then_stop)
+        patch.setattr(owner, name, write_then_stop)
 
 
 @pytest.mark.parametrize("stream", STREAMED_FEEDS)
