@@ -6,11 +6,14 @@ from gridtally.execution import run_together
 from gridtally.operators.ordering import rank_categories
 from gridtally.plans import capacity, capacity_exports
 from gridtally.plans.capacity import FIRST_PUBLISHED, FIRST_SNAPSHOT, LAST_SNAPSHOT
+from gridtally.plans.capacity_exports import BREAKDOWN_LAYOUT, MONTHLY_LAYOUT
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
 from gridtally.sources.feeds import (
     CAPACITY_BREAKDOWN,
     MONTHLY_CAPACITY,
     PLANT_INVENTORY,
+    Entities,
+    feed_fingerprint,
     read_feed,
     read_generation,
     read_inventory,
@@ -29,6 +32,7 @@ def capacity_shares(
     first_year: int = FIRST_SNAPSHOT,
     last_year: int = LAST_SNAPSHOT,
     national_area: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Each state's annual capacity mix, from the December snapshots of its generating units.
 
@@ -37,7 +41,7 @@ def capacity_shares(
     ``SchemaError``. ``latest_ranking`` ranks the categories of each state's latest year. Given a
     ``national_area`` such as ``US``, all states are added up under that name.
     """
-    inventory, technologies = read_inventory(spark, data_dir)
+    inventory, technologies = read_inventory(spark, data_dir, entities)
     inventory = capacity.as_one_area(warn_if_empty(inventory, PLANT_INVENTORY.name), national_area)
     store = Store(spark, out_dir, "capacity_shares")
     shares = store.publish(capacity.december_shares(inventory, technologies, first_year, last_year))
@@ -53,13 +57,14 @@ def capacity_totals(
     first_year: int = FIRST_SNAPSHOT,
     last_year: int = LAST_SNAPSHOT,
     national_area: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Each state's December capacity in GW by category; ``active`` marks the categories it ever had.
 
     Unlike in ``capacity_shares``, years that total 0 stay. Input checks, ``latest_ranking`` and
     ``national_area`` are the same.
     """
-    inventory, technologies = read_inventory(spark, data_dir)
+    inventory, technologies = read_inventory(spark, data_dir, entities)
     inventory = capacity.as_one_area(warn_if_empty(inventory, PLANT_INVENTORY.name), national_area)
     store = Store(spark, out_dir, "capacity_totals")
     totals = store.publish(capacity.december_totals(inventory, technologies, first_year, last_year))
@@ -79,6 +84,7 @@ def capacity_shares_last_observed(
     *,
     first_year: int = FIRST_PUBLISHED,
     folder: str | None = None,
+    entities: Entities = None,
 ) -> DataFrame:
     """Each area's annual capacity mix, from the last figure that each series published in the year.
 
@@ -87,9 +93,10 @@ def capacity_shares_last_observed(
     exports, with a subfolder per area, replaces the published table as input.
     """
     if folder is None:
-        published, descriptions = read_published_capacity(spark, data_dir)
+        published, descriptions = read_published_capacity(spark, data_dir, entities)
     else:
-        published = capacity_exports.monthly_rows(read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, folder))
+        files = read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, MONTHLY_LAYOUT, folder, entities)
+        published = capacity_exports.monthly_rows(files)
         descriptions = read_labels(spark, data_dir, "description")
     warn_if_empty(published, MONTHLY_CAPACITY.name)
     store = Store(spark, out_dir, "capacity_shares_last_observed")
@@ -118,13 +125,14 @@ def world_capacity_shares(
     *,
     first_year: int = FIRST_PUBLISHED,
     strict: bool = False,
+    entities: Entities = None,
 ) -> DataFrame:
     """The published capacity shares of the world and every entity, as fractions and not renormalised.
 
     Gaps stay null. A cell with several rows is null and ``duplicate``, and its rows go to ``quarantine``; in
     ``strict`` mode it stops the job.
     """
-    breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN)
+    breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN, entities)
     return Store(spark, out_dir, "world_capacity_shares").publish(
         capacity.breakdown_shares(breakdown, first_year),
         quarantine=lambda: capacity.repeated_breakdown_rows(breakdown, first_year),
@@ -139,12 +147,13 @@ def world_capacity_totals(
     *,
     first_year: int = FIRST_PUBLISHED,
     strict: bool = False,
+    entities: Entities = None,
 ) -> DataFrame:
     """The published capacity in GW of the world and every entity.
 
     Gaps, repeated cells and ``strict`` mode are as for ``world_capacity_shares``.
     """
-    breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN)
+    breakdown = read_feed(spark, data_dir, CAPACITY_BREAKDOWN, entities)
     return Store(spark, out_dir, "world_capacity_totals").publish(
         capacity.breakdown_totals(breakdown, first_year),
         quarantine=lambda: capacity.repeated_breakdown_rows(breakdown, first_year),
@@ -175,7 +184,7 @@ def capacity_breakdown_csv_load(
     Lines are appended unless the table already has them, so loading a file again adds nothing. Files that lack
     a key column and lines without a year go to ``quarantine``. ``folder`` replaces the landed files as input.
     """
-    files = read_csv_files(spark, data_dir, CAPACITY_BREAKDOWN.name, folder)
+    files = read_csv_files(spark, data_dir, CAPACITY_BREAKDOWN.name, BREAKDOWN_LAYOUT, folder)
     rows = capacity_exports.breakdown_rows(files)
     store = Store(spark, out_dir, "capacity_breakdown_csv_load")
     run_together(
@@ -190,17 +199,20 @@ def monthly_capacity_csv_merge(
 ) -> DataFrame:
     """Upsert newly landed monthly capacity exports into a stored copy of the published table.
 
-    The first run seeds the copy. The newest file decides each figure, so files may be applied in any order or
-    twice. Rejected files and lines go to ``quarantine``. ``folder`` replaces the landed files as input.
+    The published table is merged into the copy whenever its files have changed. The newest export decides each
+    figure, so exports may be applied in any order or twice. Rejected files and lines go to ``quarantine``. ``folder``
+    replaces the landed files as input.
     """
-    files = read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, folder)
+    files = read_csv_files(spark, data_dir, MONTHLY_CAPACITY.name, MONTHLY_LAYOUT, folder)
     store = Store(spark, out_dir, "monthly_capacity_csv_merge")
     updates = capacity_exports.figure_versions(capacity_exports.monthly_rows(files))
-    if not store.is_complete(RESULT):
-        updates = updates.unionByName(capacity_exports.figure_versions(read_feed(spark, data_dir, MONTHLY_CAPACITY)))
     key, resolve = capacity_exports.FIGURE_KEY, capacity_exports.current_figures
-    merged, _ = run_together(
-        lambda: store.upsert(RESULT, updates, key, "year", resolve=resolve),
-        lambda: store.write(QUARANTINE, capacity_exports.rejected_monthly(files)),
-    )
+    with store.absorbing(RESULT, feed_fingerprint(spark, data_dir, MONTHLY_CAPACITY)) as base_is_new:
+        if base_is_new:
+            published = read_feed(spark, data_dir, MONTHLY_CAPACITY)
+            updates = updates.unionByName(capacity_exports.figure_versions(published))
+        merged, _ = run_together(
+            lambda: store.upsert(RESULT, updates, key, "year", resolve=resolve),
+            lambda: store.write(QUARANTINE, capacity_exports.rejected_monthly(files)),
+        )
     return merged.drop("landed_at", "year")

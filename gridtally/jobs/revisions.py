@@ -6,40 +6,50 @@ from gridtally.execution import run_together
 from gridtally.operators.columns import union_batches
 from gridtally.plans import revisions
 from gridtally.plans.generation import CELL
+from gridtally.sinks.journal import Journal
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
-from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, read_feeds, read_labels
+from gridtally.sources.feeds import GENERATION_REVISIONS, MONTHLY_GENERATION, feed_fingerprint, read_feeds, read_labels
 
 
 def generation_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert restatements and new months into the stored monthly table, keeping the newest figure per key.
 
-    The first run stores the base feed, partitioned by year. Every run then rewrites only the years that have
-    revisions, and may be repeated after a stop. Rows without a valid period or a fuel code go to
-    ``quarantine``. ``change`` tells whether a figure was ``kept``, ``updated`` or ``inserted``.
+    The table is partitioned by year, and the base feed is merged into it whenever its files have changed. Otherwise
+    a run rewrites only the years that have revisions, and may be repeated after a stop. Rows without a valid period
+    or a fuel code go to ``quarantine``. ``change`` tells whether a figure was ``kept``, ``updated`` or ``inserted``.
     """
     base, revised = read_feeds(spark, data_dir, MONTHLY_GENERATION, GENERATION_REVISIONS)
     store = Store(spark, out_dir, "generation_revision_merge")
-    run_together(
-        lambda: store.seed(RESULT, revisions.current_figures(revisions.versions(base)), "year"),
-        lambda: store.write(QUARANTINE, revisions.unkeyed_rows(union_batches(revised, base))),
-    )
     updates = revisions.versions(revised)
-    current = store.upsert(RESULT, updates, revisions.KEY, "year", resolve=revisions.current_figures)
+    with store.absorbing(RESULT, feed_fingerprint(spark, data_dir, MONTHLY_GENERATION)) as base_is_new:
+        updates = updates.unionByName(revisions.versions(base)) if base_is_new else updates
+        current, _ = run_together(
+            lambda: store.upsert(RESULT, updates, revisions.KEY, "year", resolve=revisions.current_figures),
+            lambda: store.write(QUARANTINE, revisions.unkeyed_rows(union_batches(revised, base))),
+        )
     return revisions.describe_changes(current)
 
 
 def generation_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh only those stored annual totals that revisions touch, and return each of them before and after.
 
-    The first run stores the base feed's ``totals``. A touched total is recomputed from its months and not
-    adjusted by a difference, so repeating a refresh changes nothing.
+    The winning revisions of all deliveries are kept in ``revisions``, and ``totals`` is computed in full whenever the
+    base feed's files have changed. A touched total is recomputed from its months and not adjusted by a difference,
+    so deliveries may be repeated and come in any order. ``value_before`` is the total without any revision.
     """
     base, revised = read_feeds(spark, data_dir, MONTHLY_GENERATION, GENERATION_REVISIONS)
     fuels = read_labels(spark, data_dir, "generation")
     store = Store(spark, out_dir, "generation_totals_refresh")
-    touched, _ = run_together(
-        lambda: store.write(RESULT, revisions.touched_totals(base, revised, fuels)),
-        lambda: store.seed("totals", revisions.base_totals(base, fuels), "year"),
-    )
-    store.upsert("totals", touched.selectExpr(*CELL, "value_after AS value"), CELL, "year")
+    delivered = revisions.counted_versions(revised, fuels)
+    journal = Journal(store, "revisions", revisions.current_figures)
+    journal.append(revisions.current_figures(delivered))
+    winners = journal.read(delivered.schema)
+
+    touched = store.write(RESULT, revisions.touched_totals(base, winners, delivered, fuels))
+    with store.absorbing("totals", feed_fingerprint(spark, data_dir, MONTHLY_GENERATION)) as base_is_new:
+        if base_is_new:
+            everything = revisions.counted_versions(base, fuels).unionByName(winners)
+            store.write("totals", revisions.annual_totals(everything, fuels), "year")
+        else:
+            store.upsert("totals", touched.selectExpr(*CELL, "value_after AS value"), CELL, "year")
     return touched

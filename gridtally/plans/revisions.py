@@ -7,11 +7,12 @@ then the larger number. This is a total order, so versions may be applied in any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import is_period
 from gridtally.operators.aggregate import sum_by_key
 from gridtally.operators.classify import Lookup, classify_strict
-from gridtally.operators.filters import drop_null_keys, valid_months
+from gridtally.operators.filters import drop_null_keys, months_of_years, valid_months
 from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.quality import rejected_rows
 from gridtally.operators.versions import latest_rows
@@ -50,27 +51,33 @@ def describe_changes(current: DataFrame) -> DataFrame:
     return current.select(*KEY, "generation", "fetched_at", "revision_id", change.alias("change"))
 
 
-def base_totals(base: DataFrame, fuels: Lookup) -> DataFrame:
-    """Annual totals per location and category, with each figure counted once."""
-    figures = current_figures(_classified_versions(base, fuels))
+def counted_versions(rows: DataFrame, fuels: Lookup) -> DataFrame:
+    """The ``versions`` that annual totals are made of: those of all sectors with a listed fuel code."""
+    return _with_category(versions(all_sectors(rows)), fuels).drop("category")
+
+
+def annual_totals(candidates: DataFrame, fuels: Lookup) -> DataFrame:
+    """Annual totals per location and category of ``counted_versions``, with each figure counted once."""
+    figures = _with_category(current_figures(candidates), fuels)
     return sum_by_key(figures, CELL, "generation").withColumnRenamed("generation", "value")
 
 
-def touched_totals(base: DataFrame, revisions: DataFrame, fuels: Lookup) -> DataFrame:
-    """The annual totals that revisions touch, from the base alone and from both. Other years are not summed."""
-    revised = _classified_versions(revisions, fuels)
-    four_digit_years = F.broadcast(revised.select("year").distinct())
-    candidates = rows_of_keys(_classified_versions(base, fuels), four_digit_years).unionByName(revised)
+def touched_totals(base: DataFrame, revised: DataFrame, delivered: DataFrame, fuels: Lookup) -> DataFrame:
+    """The annual totals that the ``delivered`` versions touch, from the base feed alone and with all ``revised`` ones.
+
+    The base is read only within the touched years, and only the rows of touched totals are aggregated.
+    """
+    touched = cut_lineage(_with_category(delivered, fuels).select(*CELL).distinct())
+    in_years = months_of_years(base, *touched.agg(F.min("year"), F.max("year")).first())
+    candidates = rows_of_keys(_with_category(counted_versions(in_years, fuels).unionByName(revised), fuels), touched)
     base_winner = F.max(F.when(F.col("in_base"), F.struct(*_PRECEDENCE)))
-    figures = latest_rows(candidates, KEY, _PRECEDENCE, before=base_winner, touched=F.count("revision_id") > 0)
-    totals = figures.groupBy(*CELL).agg(
+    figures = latest_rows(candidates, KEY, _PRECEDENCE, before=base_winner)
+    return figures.groupBy(*CELL).agg(
         F.sum(F.when(F.isnotnull("before"), or_zero("before.generation"))).alias("value_before"),
         or_zero(F.sum("generation")).alias("value_after"),
         F.count("revision_id").alias("revised_keys"),
-        F.bool_or("touched").alias("touched"),
     )
-    return totals.filter("touched").drop("touched")
 
 
-def _classified_versions(rows: DataFrame, fuels: Lookup) -> DataFrame:
-    return classify_strict(versions(all_sectors(rows)), fuels, "fueltypeid")
+def _with_category(figures: DataFrame, fuels: Lookup) -> DataFrame:
+    return classify_strict(figures, fuels, "fueltypeid")

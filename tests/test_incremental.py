@@ -1,6 +1,7 @@
 """Jobs that build on their earlier runs end with the same tables as one run over all the input."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,39 @@ def test_refreshed_totals_equal_a_full_recomputation_however_often_it_runs(spark
         assert_same_rows(totals, run_sql(recomputed, odd_dir))
 
 
+def test_refreshed_totals_build_on_earlier_deliveries_and_follow_a_changed_base(spark, tmp_path, out_dir):
+    def deliver(*figures: tuple) -> list[tuple]:
+        shutil.rmtree(tmp_path / "generation_revisions.parquet", ignore_errors=True)
+        rows = records("revision_id period generation", *figures, **coal, fetched_at=day(1))
+        revisions.generation_totals_refresh(spark, write_feeds(tmp_path, generation_revisions=rows), out_dir)
+        return sorted(rows_of(spark.read.parquet(totals).select("year", "value")))
+
+    coal, totals = {"location": "A", "sectorid": "99", "fueltypeid": "COW"}, f"{out_dir}/generation_totals_refresh/totals"
+    months = records("period", ("2019-01",), ("2020-01",), ("2020-02",), ("2019-02",), **coal, generation="10")
+    write_feed(tmp_path, "monthly_generation", [month | {"fetched_at": day(0)} for month in months[:3]])
+    assert deliver((1, "2020-01", "100")) == [(2019, 10.0), (2020, 110.0)]
+    untouched = data_files(totals, "year=2019")
+    assert deliver((2, "2020-02", "200")) == [(2019, 10.0), (2020, 300.0)]
+    assert data_files(totals, "year=2019") == untouched
+    write_feed(tmp_path, "monthly_generation", months[3:])
+    assert deliver() == [(2019, 20.0), (2020, 300.0)]
+
+
+@pytest.mark.parametrize(
+    "name, arriving, base",
+    [
+        ("generation_revision_merge", "generation_revisions", "monthly_generation"),
+        ("monthly_capacity_csv_merge", "csv_files", "monthly_capacity"),
+    ],
+)
+def test_a_base_that_has_grown_is_merged_again(spark, odd_dir, tmp_path, out_dir, name, arriving, base):
+    rows = read_rows(odd_dir, base)
+    data = write_feeds(tmp_path, **{arriving: read_rows(odd_dir, arriving), base: rows[::2]})
+    JOBS[name](spark, data, out_dir)
+    write_feed(tmp_path, base, rows[1::2])
+    assert_same_rows(JOBS[name](spark, data, out_dir), expected_rows(name, odd_dir))
+
+
 def test_reloading_one_year_of_the_inventory_replaces_only_that_year(spark, tmp_path, out_dir):
     def inventory(mw: str) -> str:
         unit = {"plantid": 1, "unitid": "1", "fetched_at": day(0), "net_summer_capacity_mw": mw}
