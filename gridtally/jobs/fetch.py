@@ -1,74 +1,155 @@
 """Jobs that lead from the statistics API to a data folder on which every analysis can run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.execution import run_together
+from gridtally.execution import cut_lineage, run_together
 from gridtally.operators.columns import union_batches
-from gridtally.operators.filters import filter_entity
+from gridtally.operators.filters import choose_entities, drop_null_keys, filter_entity
+from gridtally.plans.fossil import REGION, regional_products
+from gridtally.plans.harvest_plan import HarvestScope
 from gridtally.plans.harvested_feeds import PAGED_FEEDS, PagedFeed, country_table
-from gridtally.plans.responses import downloaded_files
-from gridtally.sinks.store import Store
-from gridtally.sources import api_requests
-from gridtally.sources.feeds import API_RESPONSES, COUNTRY_ENERGY, Feed, read_feed
-from gridtally.sources.harvest import harvest, unfetched_pages
+from gridtally.plans.responses import COUNTRY_LAYOUT, downloaded_files, failed_downloads
+from gridtally.sinks.store import QUARANTINE, Store
+from gridtally.sources.api_requests import (
+    CONSUMPTION,
+    CSV_ROUTE,
+    GENERATION,
+    INTERNATIONAL,
+    INVENTORY,
+    PLACEHOLDER_URL,
+    PLAN_COLUMNS,
+    PRODUCT_CATALOG,
+    download_requests,
+)
+from gridtally.sources.csv_documents import open_documents, rejected_documents
+from gridtally.sources.feeds import (
+    API_RESPONSES,
+    COUNTRY_ENERGY,
+    INTERNATIONAL_RESPONSES,
+    Feed,
+    locate_feed,
+    read_feed,
+    read_labels,
+)
+from gridtally.sources.harvest import fetch_pages, harvest
 from gridtally.sources.http_client import Client
 from gridtally.sources.pages import assemble_scans
 from gridtally.taxonomy import WORLD_REGION
 
 
+def harvest_request_plan(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    api_url: str = PLACEHOLDER_URL,
+    routes: Sequence[str] | None = None,
+    targets: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Plan the next full harvest: a request for every area and file that was fetched before, with facets and bounds.
+
+    A region is asked only for the fossil products in its latest catalogue; ``unresolved_products`` lists where the
+    fallback ids applied or nothing matched. ``routes`` and ``targets`` (areas or URLs) narrow the plan, and ``start``
+    and ``end`` are ``YYYY-MM`` bounds. The stored result holds no key, and ``api_harvest`` takes it as its ``plan``.
+    """
+    of_route, scope = _responses_by_route(spark, data_dir), HarvestScope(api_url, start, end)
+
+    def asked(route: str, column: str = "area") -> DataFrame:
+        return choose_entities(drop_null_keys(of_route(route), [column]), [column], targets).select(column).distinct()
+
+    technologies = [row.label for row in read_labels(spark, data_dir, "technology").table.collect()]
+    products = cut_lineage(regional_products(asked(INTERNATIONAL.name).toDF(REGION), of_route(PRODUCT_CATALOG.name)))
+    planned = {
+        GENERATION.name: scope.monthly(asked(GENERATION.name), GENERATION),
+        INVENTORY.name: scope.decembers(asked(INVENTORY.name), INVENTORY, technologies),
+        CONSUMPTION.name: scope.monthly(asked(CONSUMPTION.name), CONSUMPTION),
+        PRODUCT_CATALOG.name: scope.catalogs(asked(PRODUCT_CATALOG.name)),
+        INTERNATIONAL.name: scope.annual(products),
+        CSV_ROUTE: download_requests(asked(CSV_ROUTE, "url")),
+    }
+    if unknown := sorted(set(routes or ()) - set(planned)):
+        raise ValueError(f"unknown routes {unknown}; choose from {list(planned)}")
+    plan = union_batches(*[requests for route, requests in planned.items() if not routes or route in routes])
+    store = Store(spark, out_dir, "harvest_request_plan")
+    return store.publish(plan, unresolved_products=products.filter("resolved_by != 'catalog'")).select(*PLAN_COLUMNS)
+
+
 def api_harvest(
     spark: SparkSession,
     out_dir: str,
     *,
     api_url: str,
+    plan: str | None = None,
     locations: Sequence[str] = ("US",),
     states: Sequence[str] = (),
     regions: Sequence[str] = (WORLD_REGION,),
     national_area: str = "US",
     csv_urls: Sequence[str] = (),
+    start: str | None = None,
+    end: str | None = None,
     edition: str = "",
     connections: int = 8,
+    timeout: float = Client.timeout,
+    attempts: int = Client.attempts,
+    strict: bool = False,
     client: Client | None = None,
 ) -> DataFrame:
     """Fetch the feeds from the statistics API across the cluster, and land the raw responses.
 
-    It asks for the generation of ``locations``, the annual figures and catalogues of ``regions``, the monthly
-    consumption, which is filed under ``national_area``, ``csv_urls``, and the December inventories of ``states``
-    or, if none is named, of the whole country. The executors need the key in ``GRIDTALLY_API_KEY``. See
-    ``harvest_requests`` for what is written.
+    ``plan`` is the path of a result of ``harvest_request_plan``. Without one, the job asks for the generation of
+    ``locations``, the catalogues of ``regions`` and then the annual figures of the products found there, the monthly
+    consumption, which is filed under ``national_area``, ``csv_urls``, and the December inventories of ``states`` or,
+    if none is named, of the whole country, all within the ``YYYY-MM`` bounds ``start`` and ``end``.
+
+    The executors need the key in ``GRIDTALLY_API_KEY``. See ``harvest_requests`` for what is written.
     """
 
     def listed(values: Sequence[str], column: str = "area") -> DataFrame:
         return spark.createDataFrame([(value,) for value in values], f"{column} string")
 
-    inventory = api_requests.INVENTORY if states else replace(api_requests.INVENTORY, area_facet=None)
-    requests = union_batches(
-        api_requests.faceted_requests(listed(locations), api_url, api_requests.GENERATION),
-        api_requests.snapshot_requests(listed(states or [national_area]), api_url, inventory),
-        api_requests.faceted_requests(listed([national_area]), api_url, api_requests.CONSUMPTION),
-        api_requests.faceted_requests(listed(regions), api_url, api_requests.INTERNATIONAL),
-        api_requests.faceted_requests(listed(regions), api_url, api_requests.PRODUCT_CATALOG),
-        api_requests.download_requests(listed(csv_urls, "url")),
+    client = client or Client(api_url, timeout=timeout, attempts=attempts)
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        return harvest_requests(requests, out_dir, client, connections, edition, strict)
+
+    if plan is not None:
+        return fetch(spark.read.parquet(plan))
+    scope = HarvestScope(api_url, start, end)
+    catalogs = filter_entity(fetch(scope.catalogs(listed(regions))), "route", PRODUCT_CATALOG.name)
+    inventory = INVENTORY if states else replace(INVENTORY, area_facet=None)
+    return fetch(
+        union_batches(
+            scope.monthly(listed(locations), GENERATION),
+            scope.decembers(listed(states or [national_area]), inventory),
+            scope.monthly(listed([national_area]), replace(CONSUMPTION, area_facet=None)),
+            scope.annual(regional_products(listed(regions, REGION), catalogs)),
+            download_requests(listed(csv_urls, "url")),
+        )
     )
-    return harvest_requests(requests, out_dir, client or Client(api_url), connections, edition)
 
 
 def harvest_requests(
-    requests: DataFrame, out_dir: str | None, client: Client, connections: int = 8, edition: str = ""
+    requests: DataFrame,
+    out_dir: str | None,
+    client: Client,
+    connections: int = 8,
+    edition: str = "",
+    strict: bool = False,
 ) -> DataFrame:
     """Harvest any table of requests into ``<out_dir>/api_harvest``, which the loading jobs take as data folder.
 
-    Pages that could not be had are listed in ``unfetched``; running the same ``edition`` again asks only for them.
+    Pages that could not be had are listed in ``unfetched`` and in ``strict`` mode stop the job. Running the same
+    ``edition`` again asks only for what is missing.
     """
     store = Store(requests.sparkSession, out_dir, "api_harvest")
-    landed = harvest(requests, store, client, connections, edition)
-    store.write("unfetched", unfetched_pages(store))
-    return landed
+    return harvest(requests, store, lambda pages: fetch_pages(pages, lambda _: client, connections), edition, strict)
 
 
 def feeds_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,9 +157,10 @@ def feeds_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``<out_dir>/feeds_from_responses`` is then a data folder with generation, the inventory, both consumption
     feeds, the country table and the product catalogues. Only the latest complete scan of each request counts,
-    so no feed holds part of a scan. Each route's failed scans are listed below ``failed``.
+    so no feed holds part of a scan, and a download counts on whichever attempt it succeeded. Each route's failed
+    scans are listed below ``failed``, and downloads that are no country table go to ``quarantine``.
     """
-    of_route = partial(filter_entity, read_feed(spark, data_dir, API_RESPONSES), "route")
+    of_route = _responses_by_route(spark, data_dir)
     store = Store(spark, out_dir, "feeds_from_responses")
 
     def land(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -90,9 +172,23 @@ def feeds_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None
         store.write(f"failed/{paged.route.name}", scans.failures())
         return land(paged.feed, paged.rows(scans))
 
+    def land_downloads() -> DataFrame:
+        files = cut_lineage(open_documents(downloaded_files(of_route(CSV_ROUTE)), COUNTRY_LAYOUT))
+        store.write(f"failed/{CSV_ROUTE}", failed_downloads(of_route(CSV_ROUTE)))
+        store.write(QUARANTINE, rejected_documents(files))
+        return land(COUNTRY_ENERGY, country_table(files))
+
     row_counts = run_together(
         *[partial(land_paged, paged) for paged in PAGED_FEEDS],
-        lambda: land(COUNTRY_ENERGY, country_table(downloaded_files(of_route(api_requests.CSV_ROUTE)))),
-        lambda: land(API_RESPONSES, of_route(api_requests.PRODUCT_CATALOG.name)),
+        land_downloads,
+        lambda: land(API_RESPONSES, of_route(PRODUCT_CATALOG.name)),
     )
     return store.publish(union_batches(*row_counts))
+
+
+def _responses_by_route(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    """A function from a route to its responses. Those of the annual feed come from their own table, if there is one."""
+    recorded = annual = read_feed(spark, data_dir, API_RESPONSES)
+    if locate_feed(spark, data_dir, INTERNATIONAL_RESPONSES):
+        annual = read_feed(spark, data_dir, INTERNATIONAL_RESPONSES)
+    return lambda route: filter_entity(annual if route == INTERNATIONAL.name else recorded, "route", route)

@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import cut_lineage
+from gridtally.operators.filters import filter_members
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import rank_categories
-from gridtally.plans import capacity, generation, responses
+from gridtally.plans import capacity, generation, refetches, responses
 from gridtally.sinks.store import QUARANTINE, RESULT, Store
-from gridtally.sources.api_requests import CONSUMPTION, CSV_ROUTE, GENERATION, INVENTORY
+from gridtally.sources.api_requests import CONSUMPTION, CSV_ROUTE, GENERATION, INTERNATIONAL, INVENTORY
+from gridtally.sources.csv_documents import open_documents, rejected_documents
 from gridtally.sources.envelopes import rejected_responses
-from gridtally.sources.feeds import read_labels, warn_if_empty
+from gridtally.sources.feeds import INTERNATIONAL_RESPONSES, read_labels, warn_if_empty
 from gridtally.sources.landed import read_responses
 from gridtally.sources.pages import Scans, assemble_scans, paged_responses
 
@@ -107,14 +109,26 @@ def country_csv_download(spark: SparkSession, data_dir: str, out_dir: str | None
     The second attempt counts where the first failed. URLs that failed both are listed in ``failed_urls``, and
     files without ``country`` and ``year`` columns go to ``quarantine``.
     """
-    recorded = read_responses(spark, data_dir, CSV_ROUTE)
-    files = responses.downloaded_files(recorded)
+    recorded = filter_members(read_responses(spark, data_dir, CSV_ROUTE), "attempt", [1, 2])
+    files = cut_lineage(open_documents(responses.downloaded_files(recorded), responses.COUNTRY_LAYOUT))
     return Store(spark, out_dir, "country_csv_download").publish(
         responses.electricity_measures(files),
         failed_urls=responses.failed_downloads(recorded),
-        quarantine=responses.rejected_downloads(files),
+        quarantine=rejected_documents(files),
     )
 
 
+def annual_refetch_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The annual fuel figures that each region's latest complete fetch added, withdrew or restated.
+
+    It is compared with the complete fetch before it, by value, so paging, order and spelling do not matter. Regions
+    whose newest fetch failed, or that have no two to compare, are listed in ``doubtful_areas``.
+    """
+    recorded = read_responses(spark, data_dir, INTERNATIONAL.name, INTERNATIONAL_RESPONSES)
+    scans = assemble_scans(recorded, refetches.FIELDS)
+    store = Store(spark, out_dir, "annual_refetch_changes")
+    return store.publish(refetches.changed_figures(scans), doubtful_areas=refetches.doubtful_areas(scans))
+
+
 def _generation_scans(spark: SparkSession, data_dir: str) -> Scans:
     return assemble_scans(read_responses(spark, data_dir, GENERATION.name), responses.GENERATION_FIELDS)

@@ -1,24 +1,29 @@
 """Rebuilding the stored feeds from harvested responses, so that every analysis can run on what was fetched."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.errors import DataError
 from gridtally.functions.numbers import to_number
 from gridtally.functions.periods import parse_year
+from gridtally.operators.columns import column_name
 from gridtally.operators.filters import drop_null_keys
 from gridtally.operators.versions import latest_rows
+from gridtally.plans.responses import COUNTRY_LAYOUT
 from gridtally.sources import api_requests, feeds
-from gridtally.sources.csv_documents import CsvLayout, scan_csv_documents
+from gridtally.sources.csv_documents import document_headers, scan_csv_documents
 from gridtally.sources.pages import Scans
 
 # Feed columns that describe the response and not the record.
 _PAGE_COLUMNS = ("area", "fetched_at")
 
 _COUNTRY_KEY = ("country", "year")
-_COUNTRY_LAYOUT = CsvLayout(columns={name: name for name in feeds.COUNTRY_ENERGY.columns}, required=_COUNTRY_KEY)
+
+# The most columns that downloaded country files may have between them.
+_MAX_COLUMNS = 2_000
 
 
 @dataclass(frozen=True)
@@ -85,9 +90,20 @@ PAGED_FEEDS = (
 
 
 def country_table(files: DataFrame) -> DataFrame:
-    """One row per country and year from downloaded files: the last line of the latest download that has it."""
-    columns = feeds.COUNTRY_ENERGY.columns
+    """One row per country and year from opened downloads: the last line of the latest download that has it.
+
+    Columns that the feed does not declare are kept too, as numbers.
+    """
+    usable = document_headers(files).filter(F.isnull("reason"))
+    names = sorted(name for (name,) in usable.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1))
+    if len(names) > _MAX_COLUMNS:
+        raise DataError(f"the country files have more than {_MAX_COLUMNS} different columns")
+    declared = feeds.COUNTRY_ENERGY.columns
+    taken = {*declared, *files.columns, "line", "line_number", ""}
+    further = {column_name(name): name for name in names if column_name(name) not in taken}
+    columns = {**declared, **dict.fromkeys(further, "double")}
+    layout = replace(COUNTRY_LAYOUT, columns={name: name for name in declared} | further, measures=None)
     numbers = {name: to_number(name).try_cast(kind) for name, kind in columns.items() if kind in ("double", "bigint")}
-    lines = scan_csv_documents(files, _COUNTRY_LAYOUT).withColumns({"year": parse_year("year"), **numbers})
+    lines = scan_csv_documents(files, layout).withColumns({"year": parse_year("year"), **numbers})
     keyed = drop_null_keys(lines, _COUNTRY_KEY).select("scan_id", "line_number", *columns)
     return latest_rows(keyed, _COUNTRY_KEY, ["scan_id", "line_number"]).select(*columns)

@@ -9,7 +9,7 @@ from gridtally.operators.columns import column_name, rename_series
 from gridtally.operators.filters import drop_null_keys
 from gridtally.operators.ordering import preview_rows
 from gridtally.plans.capacity import with_capacity
-from gridtally.sources.csv_documents import CsvLayout, melt_measures, rejected_documents, scan_csv_documents
+from gridtally.sources.csv_documents import CsvLayout, melt_measures, scan_csv_documents
 from gridtally.sources.envelopes import HTTP_OK, scan_json_envelope
 from gridtally.sources.pages import Scans
 
@@ -32,8 +32,7 @@ COUNTRY_LAYOUT = CsvLayout(
     measures=lambda name: name.contains("elec"),
 )
 
-# A download is tried once more if it fails, and then given up.
-_DOWNLOADED = f"attempt IN (1, 2) AND http_status <=> {HTTP_OK} AND body IS NOT NULL"
+_DOWNLOADED = f"http_status <=> {HTTP_OK} AND body IS NOT NULL"
 
 
 def generation_records(scans: Scans) -> DataFrame:
@@ -93,7 +92,7 @@ def downloaded_files(responses: DataFrame) -> DataFrame:
 
 
 def failed_downloads(responses: DataFrame) -> DataFrame:
-    """The downloads for which both attempts failed, with their URL and last status."""
+    """The downloads for which every attempt failed, with their URL and last status."""
     downloads = responses.groupBy("scan_id").agg(
         F.max_by("url", "response_id").alias("url"),
         F.max_by("http_status", "response_id").alias("last_status"),
@@ -108,7 +107,3 @@ def electricity_measures(files: DataFrame) -> DataFrame:
     return melt_measures(lines).select(
         "scan_id", "line_number", "measure", "country", "year", to_number("cell").alias("value")
     )
-
-
-def rejected_downloads(files: DataFrame) -> DataFrame:
-    return rejected_documents(files, COUNTRY_LAYOUT)

@@ -1,19 +1,29 @@
-"""Tables of requests to the statistics API and to CSV URLs, with one row for each scan to be harvested."""
+"""Tables of requests to the statistics API and to CSV URLs, with one row for each scan to be harvested.
+
+A request says what it asks for in the ``PLAN_COLUMNS``, whose ``url`` is that of its first page, and under which
+``area`` and ``snapshot_period`` its responses are landed. It keeps any other columns of its input, and holds no key.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import quote_plus, urlencode
+from urllib.parse import urlencode
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally import taxonomy
+from gridtally.functions.base import text_array
 
 # The most records that the API returns for one request.
 PAGE_LENGTH = 5000
 
 CSV_ROUTE = "country_csv"
 
+# An address that leads nowhere, for plans that are only to be looked at.
+PLACEHOLDER_URL = "https://api.example.invalid/v2"
+
+PLAN_COLUMNS = ["route", "target", "start_period", "end_period", "frequency", "measure", "facets", "page_length", "url"]
+
 
 @dataclass(frozen=True)
 class Route:
@@ -23,23 +33,25 @@ class Route:
         name: The ``route`` under which its responses are landed.
         path: Its path below the API's base URL.
         area_facet: The facet that narrows it to one area; ``None`` if it covers only one.
-        facets: Further facets and their values.
+        facets: Further facets and their values, as a list or as an array column.
         frequency: ``monthly`` or ``annual``; ``None`` for a catalogue, which has no measure and no pages.
         measure: The measure to fetch.
         order: Columns that put its records in a total order, without which pages may overlap or skip rows.
+        first_period: Where a harvest starts unless it is told otherwise.
     """
 
     name: str
     path: str
     area_facet: str | None
-    facets: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    facets: Mapping[str, Sequence[str] | Column] = field(default_factory=dict)
     frequency: str | None = None
     measure: str | None = None
     order: Sequence[str] = ()
+    first_period: str | None = None
 
     def query(self) -> str:
+        """The parameters that all requests of the route share, apart from the facets."""
         parameters = [("frequency", self.frequency), ("data[0]", self.measure)] if self.frequency else []
-        parameters += [(f"facets[{facet}][]", value) for facet, values in self.facets.items() for value in values]
         for place, column in enumerate(self.order):
             parameters += [(f"sort[{place}][column]", column), (f"sort[{place}][direction]", "asc")]
         return urlencode(parameters)
@@ -67,11 +79,12 @@ INVENTORY = Route(
 CONSUMPTION = Route(
     "consumption",
     "total-energy/data/",
-    area_facet=None,
+    area_facet="area",
     facets={"msn": list(taxonomy.FOSSIL_SERIES)},
     frequency="monthly",
     measure="value",
     order=["period", "msn"],
+    first_period="1973-01",
 )
 INTERNATIONAL = Route(
     "international",
@@ -94,48 +107,70 @@ def faceted_requests(
     areas: DataFrame,
     base_url: str,
     route: Route,
-    start: str | None = None,
-    end: str | None = None,
-    page_length: int = PAGE_LENGTH,
+    start: str | Column | None = None,
+    end: str | Column | None = None,
+    page_length: int | Column = PAGE_LENGTH,
 ) -> DataFrame:
     """One scan of ``route`` for each ``area``, between optional period bounds. Records are always paged."""
-    bounds = urlencode({name: bound for name, bound in (("start", start), ("end", end)) if bound})
-    url = F.concat(_area_url(base_url, route), F.lit(f"&{bounds}" if bounds else ""))
-    return _requests(areas, route.name, url, F.lit(None), page_length if route.frequency else None)
+    facets = {**route.facets, route.area_facet: F.array("area")} if route.area_facet else route.facets
+    described = _describe(
+        areas,
+        route.name,
+        target=F.col("area"),
+        start_period=start,
+        end_period=end,
+        frequency=route.frequency,
+        measure=route.measure,
+        facets=F.sort_array(F.array_distinct(F.concat(text_array([]), *[_facet(*item) for item in facets.items()]))),
+        page_length=page_length if route.frequency else None,
+        area=F.col("area"),
+    )
+
+    def spelt(facet: Column) -> Column:
+        name, value = (F.url_encode(F.split(facet, "=", 2)[part]) for part in (0, 1))
+        return F.concat(F.lit("facets%5B"), name, F.lit("%5D%5B%5D="), value)
+
+    options = {"start=": "start_period", "end=": "end_period", "offset=0&length=": "page_length"}
+    parameters = [F.concat(F.lit(prefix), column) for prefix, column in options.items()]
+    query = F.concat_ws("&", F.lit(route.query() or None), F.transform("facets", spelt), *parameters)
+    return described.withColumn("url", F.concat(F.lit(f"{base_url.rstrip('/')}/{route.path}?"), query))
 
 
 def snapshot_requests(
     areas: DataFrame,
     base_url: str,
     route: Route = INVENTORY,
-    first_year: int = 2008,
-    last_year: int = 2025,
-    page_length: int = PAGE_LENGTH,
+    first_year: int | Column = 2008,
+    last_year: int | Column = 2025,
+    page_length: int | Column = PAGE_LENGTH,
 ) -> DataFrame:
     """One paged scan for each ``area`` and December, so that a failure costs a single snapshot."""
-    years = areas.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year), F.lit(1))))
-    december = F.format_string("%d-12", "year")
-    url = F.concat(_area_url(base_url, route), F.lit("&start="), december, F.lit("&end="), december)
-    return _requests(years, route.name, url, december, page_length)
+    first, last = F.lit(first_year), F.lit(last_year)
+    years = areas.withColumn("_year", F.explode(F.when(first <= last, F.sequence(first, last))))
+    december = F.format_string("%d-12", "_year")
+    requests = faceted_requests(years, base_url, route, december, december, page_length)
+    return requests.withColumn("snapshot_period", december).drop("_year")
 
 
 def download_requests(urls: DataFrame) -> DataFrame:
     """One download for each ``url`` of a CSV file."""
-    return _requests(urls.withColumn("area", F.lit(None)), CSV_ROUTE, F.col("url"), F.lit(None), None)
+    return _describe(urls, CSV_ROUTE, target=F.col("url"), facets=F.array())
 
 
-def _area_url(base_url: str, route: Route) -> Column:
-    url = f"{base_url.rstrip('/')}/{route.path}?{route.query()}"
-    if not route.area_facet:
-        return F.lit(url)
-    return F.concat(F.lit(f"{url}&{quote_plus(f'facets[{route.area_facet}][]')}="), F.url_encode("area"))
+def without_paging() -> Column:
+    """A request's ``url`` without the parameters that select its first page."""
+    stripped = F.regexp_replace("url", r"&offset=0&length=\d+\z", "")
+    return F.when(F.isnull("page_length"), F.col("url")).otherwise(stripped)
 
 
-def _requests(rows: DataFrame, route: str, url: Column, snapshot: Column, page_length: int | None) -> DataFrame:
-    return rows.select(
-        F.lit(route).alias("route"),
-        url.alias("url"),
-        F.col("area").cast("string"),
-        snapshot.cast("string").alias("snapshot_period"),
-        F.lit(page_length).cast("int").alias("page_length"),
-    )
+def _facet(name: str, values: Sequence[str] | Column) -> Column:
+    values = values if isinstance(values, Column) else text_array(values)
+    return F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value))
+
+
+def _describe(rows: DataFrame, route: str, **values: object) -> DataFrame:
+    """Set the columns of a request other than its ``url``; those that are not given are null."""
+    kinds = dict.fromkeys([*PLAN_COLUMNS[:-1], "area", "snapshot_period"], "string")
+    kinds |= {"facets": "array<string>", "page_length": "int"}
+    values["route"] = route
+    return rows.withColumns({name: F.lit(values.get(name)).cast(kind) for name, kind in kinds.items()})

@@ -8,7 +8,7 @@ that is started again asks only for the pages that are missing or failed.
 
 import datetime as dt
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.execution import cut_lineage
 from gridtally.sinks.store import Store
-from gridtally.sources.api_requests import CSV_ROUTE
+from gridtally.sources.api_requests import CSV_ROUTE, without_paging
 from gridtally.sources.envelopes import HTTP_OK, open_envelopes
 from gridtally.sources.feeds import API_RESPONSES
 from gridtally.sources.http_client import Client
@@ -31,44 +31,83 @@ LANDED = f"{API_RESPONSES.name}.parquet"
 # A wave reaches at most this many times as far as a scan's full pages do, in case the claimed total is wrong.
 _LOOK_AHEAD = 64
 
-# Further pages wait for the next wave, so that a stop costs no more than this many requests.
-_PAGES_PER_WAVE = 50_000
+# A wave is landed in portions of about this many pages, which is the most that a stop can cost.
+_PAGES_PER_PORTION = 50_000
 
 _REQUEST_COLUMNS = ["scan_id", "route", "url", "area", "snapshot_period", "page_length"]
 _PAGE = ["scan_id", "page_offset"]
 
 
-def harvest(requests: DataFrame, store: Store, client: Client, connections: int = 8, edition: str = "") -> DataFrame:
+def harvest(
+    requests: DataFrame, store: Store, fetch: Callable[[DataFrame], DataFrame], edition: str = "", strict: bool = False
+) -> DataFrame:
     """Fetch every page of every request and return all landed responses, failed attempts included.
 
-    ``requests`` is built by ``api_requests``; a null ``page_length`` means a single request. At most
-    ``connections`` requests are under way at a time, to stay within rate limits. Runs of the same ``edition``
-    continue one another, while a new edition, such as today's date, fetches everything afresh.
+    ``requests`` is built by ``api_requests``; a null ``page_length`` means a single request. ``fetch`` turns pages into
+    responses, as ``fetch_pages`` does. Runs of the same ``edition`` continue one another, while a new edition, such as
+    today's date, fetches everything afresh. Pages that could not be had are listed in ``unfetched`` with the reason;
+    in ``strict`` mode the first wave that leaves one stops the harvest with a ``DataError``.
     """
-    requests = _register(requests, store, edition)
+    requests = _register(requests.withColumn("url", without_paging()), store, edition)
+
+    def unfetched() -> DataFrame:
+        pages = needed_pages(store).filter("NOT delivered").join(requests, "scan_id", "left_semi")
+        tries = "size(statuses) AS attempts", "element_at(statuses, -1) AS last_status"
+        return pages.selectExpr(*_REQUEST_COLUMNS, "page_offset", *tries, "reason")
+
     first_id = next_id = _next_id(_landed(store), "response_id")
-    while not (wanted := cut_lineage(_wanted_pages(requests, _landed(store), first_id))).isEmpty():
-        responses = _fetch(wanted.repartition(connections, *_PAGE), client)
-        numbered = responses.withColumn("response_id", F.monotonically_increasing_id() + next_id)
-        store.append(LANDED, _with_progress(numbered))
-        next_id = _next_id(_landed(store), "response_id")
-        logger.info("landed a wave of responses in %s", store.path(LANDED))
+    while pages := (wanted := cut_lineage(_wanted_pages(requests, _landed(store), first_id))).count():
+        portions = -(-pages // _PAGES_PER_PORTION)
+        for portion in range(portions):
+            responses = fetch(wanted.filter(F.pmod(F.xxhash64(*_PAGE), F.lit(portions)) == portion))
+            numbered = responses.withColumn("response_id", F.monotonically_increasing_id() + next_id)
+            store.append(LANDED, _with_progress(numbered))
+            next_id = _next_id(_landed(store), "response_id")
+        logger.info("landed a wave of %d pages in %s", pages, store.path(LANDED))
+        if strict:
+            store.require_empty("unfetched", unfetched)
+    store.write("unfetched", unfetched)
     return _landed(store).select(*API_RESPONSES.columns)
 
 
-def unfetched_pages(store: Store) -> DataFrame:
-    """The pages that no attempt has delivered so far, with the last status seen."""
-    pages = _landed(store).groupBy(*_REQUEST_COLUMNS, "page_offset")
-    tried = pages.agg(
+def needed_pages(store: Store) -> DataFrame:
+    """Each scan's pages up to its first short or undelivered one, leaving out any that were asked for beyond it.
+
+    A page has the ``statuses`` of its attempts, and its ``size`` if it was ``delivered``, else the last ``reason``.
+    """
+    pages = _landed(store).groupBy(*_REQUEST_COLUMNS, "page_offset").agg(
         F.bool_or("delivered").alias("delivered"),
-        F.count("*").alias("attempts"),
-        F.max_by("http_status", "response_id").alias("last_status"),
+        F.max("size").alias("size"),
+        F.max_by("problem", "response_id").alias("reason"),
+        F.sort_array(F.collect_list(F.struct("response_id", "http_status")))["http_status"].alias("statuses"),
     )
-    return tried.filter("NOT delivered").drop("delivered")
+    ends = pages.filter("NOT delivered OR size < page_length").groupBy("scan_id").agg(F.min("page_offset").alias("end"))
+    return pages.join(ends, "scan_id", "left").filter("(page_offset > `end`) IS NOT TRUE").drop("end")
+
+
+def fetch_pages(pages: DataFrame, client_for: Callable[[dict], Client], connections: int = 8) -> DataFrame:
+    """A row per attempt at each page, made with the client that ``client_for`` gives for the page's row.
+
+    At most ``connections`` requests are under way at a time, to stay within rate limits. Requests only read, so a
+    task that is run twice does no harm.
+    """
+    schema = StructType([field for field in StructType.fromDDL(API_RESPONSES.schema) if field.name != "response_id"])
+    batch_schema = to_arrow_schema(schema)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            paging = {"offset": page["page_offset"], "length": page["page_length"]} if page["page_length"] else {}
+            replies = client_for(page).fetch(page["url"], paging, wants_json=page["route"] != CSV_ROUTE)
+            for attempt, reply in enumerate(replies, start=1):
+                now = dt.datetime.now(dt.timezone.utc)
+                outcome = {"attempt": attempt, "http_status": reply.status, "fetched_at": now, "body": reply.body}
+                yield pa.RecordBatch.from_pylist([page | outcome], batch_schema)
+
+    return pages.repartition(connections, *_PAGE).mapInArrow(fetch, schema)
 
 
 def _landed(store: Store) -> DataFrame:
-    return store.read(LANDED, f"{API_RESPONSES.schema}, delivered boolean, size int, total double")
+    return store.read(LANDED, f"{API_RESPONSES.schema}, delivered boolean, problem string, size int, total double")
 
 
 def _next_id(df: DataFrame, column: str) -> int:
@@ -103,31 +142,16 @@ def _wanted_pages(requests: DataFrame, landed: DataFrame, first_id: int) -> Data
     )
     settled = landed.filter(F.col("delivered") | (F.col("response_id") >= first_id))
     same_page = F.expr("page.scan_id = settled.scan_id AND page.page_offset <=> settled.page_offset")
-    return pages.alias("page").join(settled.alias("settled"), same_page, "left_anti").limit(_PAGES_PER_WAVE)
-
-
-def _fetch(pages: DataFrame, client: Client) -> DataFrame:
-    """A row per attempt at each page. Requests only read, so a task that is run twice does no harm."""
-    schema = StructType([field for field in StructType.fromDDL(API_RESPONSES.schema) if field.name != "response_id"])
-    batch_schema = to_arrow_schema(schema)
-
-    def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (page for batch in batches for page in batch.to_pylist()):
-            paging = {"offset": page["page_offset"], "length": page["page_length"]} if page["page_length"] else {}
-            for attempt, reply in enumerate(client.fetch(page["url"], paging), start=1):
-                now = dt.datetime.now(dt.timezone.utc)
-                outcome = {"attempt": attempt, "http_status": reply.status, "fetched_at": now, "body": reply.body}
-                yield pa.RecordBatch.from_pylist([page | outcome], batch_schema)
-
-    return pages.mapInArrow(fetch_pages, schema)
+    return pages.alias("page").join(settled.alias("settled"), same_page, "left_anti")
 
 
 def _with_progress(responses: DataFrame) -> DataFrame:
     """Add what later waves need to know of a response, so that they never read its body."""
-    is_file = (F.col("route") == CSV_ROUTE) & F.col("http_status").eqNullSafe(HTTP_OK)
+    is_file = (F.col("route") == CSV_ROUTE) & F.col("http_status").eqNullSafe(HTTP_OK) & F.isnotnull("body")
     return open_envelopes(responses, ["period"]).select(
         *API_RESPONSES.columns,
         (is_file | F.isnull("problem")).alias("delivered"),
+        F.when(~is_file, F.col("problem")).alias("problem"),
         F.array_size("records").alias("size"),
         "total",
     )

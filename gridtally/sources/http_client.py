@@ -1,6 +1,7 @@
 """One HTTP request with its retries, as made inside a task."""
 
 import http.client
+import json
 import os
 import time
 import urllib.error
@@ -16,8 +17,8 @@ ship_with_tasks(__name__)
 
 KEY_VARIABLE = "GRIDTALLY_API_KEY"
 
-# Statuses below 500 that may pass with time: request time-out and too many requests.
-_PASSING_STATUSES = (408, 429)
+# The only client error that may pass with time.
+_TOO_MANY_REQUESTS = 429
 
 
 class Reply(NamedTuple):
@@ -49,6 +50,18 @@ def urllib_transport(url: str, timeout: float) -> Reply:
         return Reply(None)
 
 
+def _is_delivered(reply: Reply, wants_json: bool) -> bool:
+    if reply.status != http.HTTPStatus.OK or reply.body is None:
+        return False
+    try:
+        # Python accepts NaN and Infinity, which JSON does not have; ``int`` refuses them.
+        if wants_json:
+            json.loads(reply.body, parse_constant=int, parse_int=str)
+    except (ValueError, RecursionError):
+        return False
+    return True
+
+
 def _decoded(content: bytes) -> str:
     try:
         return content.decode("utf-8-sig")
@@ -65,7 +78,7 @@ class Client:
         key_variable: The executors' environment variable that holds the key. The key is read inside each
             task, so it is in no plan or log, and it is blanked out of bodies that echo the request.
         timeout: Seconds to wait for the server.
-        attempts: Tries per request. Only time-outs, throttling and server errors are tried again.
+        attempts: Tries per request. Every failure is tried again but a client error other than throttling.
         backoff: Seconds before the second try, doubled for each further one.
         longest_wait: The most seconds between two tries, whatever the server asks for.
         transport: What makes the request.
@@ -79,20 +92,25 @@ class Client:
     longest_wait: float = 120.0
     transport: Transport = urllib_transport
 
-    def fetch(self, url: str, parameters: Mapping[str, object]) -> Iterator[Reply]:
-        """Yield the reply to each attempt, until one succeeds, fails for good, or none is left."""
+    def fetch(self, url: str, parameters: Mapping[str, object], wants_json: bool = False) -> Iterator[Reply]:
+        """Yield the reply to each attempt, until one succeeds, fails for good, or none is left.
+
+        Success takes a body, and with ``wants_json`` one that is valid JSON, which a cut-off one is not.
+        """
         key = self._key_for(url)
         query = urlencode({**parameters, "api_key": key} if key else parameters)
         target = f"{url}{'&' if '?' in url else '?'}{query}" if query else url
+        wait = self.backoff
         for attempt in range(1, self.attempts + 1):
             reply = self.transport(target, self.timeout)
             if key and reply.body:
                 reply = reply._replace(body=reply.body.replace(key, "").replace(quote_plus(key), ""))
             yield reply
-            may_pass = reply.status is None or reply.status >= 500 or reply.status in _PASSING_STATUSES
-            if not may_pass or attempt == self.attempts:
+            is_refused = reply.status in range(400, 500) and reply.status != _TOO_MANY_REQUESTS
+            if is_refused or attempt == self.attempts or _is_delivered(reply, wants_json):
                 return
-            time.sleep(min(max(self.backoff * 2 ** (attempt - 1), reply.retry_after), self.longest_wait))
+            time.sleep(min(max(wait, reply.retry_after), self.longest_wait))
+            wait = min(2 * wait, self.longest_wait)
 
     def _key_for(self, url: str) -> str | None:
         if self.api_url is None or not url.startswith(f"{self.api_url.rstrip('/')}/"):

@@ -74,21 +74,23 @@ class Scans:
         complete = drop_null_keys(self.verdicts.filter("outcome != 'failed'"), keys)
         return Scans(self.pages, latest_rows(complete, keys, ["scan_id"]))
 
-    def records(self, *page_columns: str) -> DataFrame:
+    def records(self, *page_columns: str, scan_columns: Sequence[str] = ()) -> DataFrame:
         """A row per record of the loaded scans: ``scan_id``, its ``position`` from 0, and its fields.
 
-        ``page_columns`` adds columns of the record's page, such as ``area`` or ``fetched_at``.
+        ``page_columns`` adds columns of the record's page, such as ``area`` or ``fetched_at``, and ``scan_columns``
+        columns of its scan's verdict.
         """
         counted = _last_attempts(self.pages.select(*_PAGE, "response_id"))
         on_the_way = (
             self.verdicts.filter("outcome = 'loaded'")
-            .selectExpr("scan_id", "inline(legs)")
+            .selectExpr("scan_id", *scan_columns, "inline(legs)")
             .selectExpr("*", "posexplode(sequence(first, last, length)) AS (nth, page_offset)")
             .join(counted, _PAGE)
-            .selectExpr("response_id", "before + nth * size AS before")
+            .selectExpr("response_id", *scan_columns, "before + nth * size AS before")
         )
         records = self.pages.join(on_the_way, "response_id").select("*", F.posexplode("records"))
-        return records.selectExpr("scan_id", "cast(before + pos AS int) AS position", *page_columns, "col.*")
+        position = "cast(before + pos AS int) AS position"
+        return records.selectExpr("scan_id", position, *page_columns, *scan_columns, "col.*")
 
 
 def assemble_scans(responses: DataFrame, fields: Sequence[str], pages_per_run: int = PAGES_PER_RUN) -> Scans:

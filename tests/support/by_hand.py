@@ -146,6 +146,21 @@ def regional_balance_report(data_dir: str) -> Iterator[tuple]:
             yield file["file_id"], year, own, imported, both, both - own - imported, ratio(imported, both)
 
 
+def balance_folder_intake(data_dir: str) -> Iterator[tuple]:
+    for file in read_rows(data_dir, "csv_files", kind="regional_balance"):
+        # A line is added, so that even a file without any shows its header.
+        lines = csv_lines(file["content"] + b"\n,", ["Region", "Fuel Type"], skip=1, tidy=str.strip)
+        listed = (line for line in lines if (line["Fuel Type"] or "").strip() in BALANCE_FUELS)
+        regions = {(line["Region"] or "").strip() for line in listed} - {"", "Northwest", "Southwest", "Total"}
+        if not any(str(year) in line for line in lines for year in range(2012, 2025)):
+            yield file["file_id"], "unusable", None, 0, 0.0
+        elif len(regions) != 1:
+            yield file["file_id"], "ambiguous" if regions else "no_region", None, 0, 0.0
+        else:
+            cells = _balance(file, *regions)
+            yield file["file_id"], "loaded", *regions, len(cells), sum(cells.values())
+
+
 def stream_balance_editions(data_dir: str) -> list[tuple]:
     editions = {}
     for file, scopes in sorted(_balances(data_dir), key=lambda item: (item[0]["landed_at"], item[0]["file_id"])):
@@ -182,17 +197,17 @@ def monthly_capacity_csv_merge(data_dir: str) -> list[tuple]:
     return list(table.values())
 
 
-def _downloads(data_dir: str) -> list[tuple[int, list[dict]]]:
+def _downloads(data_dir: str, attempts: tuple[int, ...] = ()) -> list[tuple[int, list[dict]]]:
     bodies = {}
     responses = read_rows(data_dir, "api_responses", route="country_csv", http_status=200)
     for response in sorted(responses, key=lambda response: (response["attempt"], response["response_id"])):
-        if response["attempt"] in (1, 2) and response["body"] is not None:
+        if (not attempts or response["attempt"] in attempts) and response["body"] is not None:
             bodies.setdefault(response["scan_id"], response["body"].encode())
     return [(scan_id, csv_lines(body, ["country", "year"])) for scan_id, body in bodies.items()]
 
 
 def country_csv_download(data_dir: str) -> Iterator[tuple]:
-    for scan_id, lines in _downloads(data_dir):
+    for scan_id, lines in _downloads(data_dir, attempts=(1, 2)):
         for at, line in enumerate(lines, start=1):
             for name, cell in line.items():
                 if "elec" in name and digits(line["year"]) is not None:
@@ -292,7 +307,8 @@ def _envelope(response: dict) -> tuple[list, float | None] | None:
 def scans(data_dir: str, route: str) -> Iterator[tuple[int, dict[int, dict], list | None]]:
     """Each scan in order, with its pages by offset and its records, which are ``None`` if it failed."""
     pages = defaultdict(dict)
-    for response in sorted(read_rows(data_dir, "api_responses", route=route), key=lambda row: row["response_id"]):
+    feed = "international_responses" if route == "international" else "api_responses"
+    for response in sorted(read_rows(data_dir, feed, route=route), key=lambda row: row["response_id"]):
         if response["page_offset"] is not None and (response["page_length"] or 0) > 0:
             pages[response["scan_id"]][response["page_offset"]] = response
     for scan_id in sorted(pages):
@@ -347,6 +363,23 @@ def feeds_from_responses(data_dir: str) -> Iterator[tuple]:
     yield "api_responses", len(read_rows(data_dir, "api_responses", route="facets"))
 
 
+def annual_refetch_changes(data_dir: str) -> Iterator[tuple]:
+    editions = defaultdict(list)
+    for _, pages, found in scans(data_dir, "international"):
+        if found is not None and pages[0]["area"] is not None:
+            values = defaultdict(set)
+            for record in found:
+                period, *rest = (field_text(record, name) for name in ("period", "productId", "activityId", "unit"))
+                values[(digits(period), *rest)].add(number(_member(record, "value")))
+            figures = {key: max(numbers - {None}, default=None) for key, numbers in values.items() if None not in key}
+            editions[pages[0]["area"]].append(figures)
+    for area, (*_, before, after) in ((area, fetched) for area, fetched in editions.items() if len(fetched) > 1):
+        for key in before | after:
+            if before.get(key, "absent") != after.get(key, "absent"):
+                change = "added" if key not in before else "withdrawn" if key not in after else "restated"
+                yield area, *key, change, before.get(key), after.get(key)
+
+
 def consumption_response_load(data_dir: str) -> Iterator[tuple]:
     for response in read_rows(data_dir, "api_responses", route="consumption"):
         found, total = _envelope(response) or ([], None)

@@ -1,6 +1,7 @@
 """Fetching: request tables, retries, the key, paging in waves and resumption."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 from email.message import Message
@@ -8,11 +9,13 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from gridtally.errors import DataError
 from gridtally.jobs import capacity, countries, fetch, fossil, generation, responses
 from gridtally.sources import api_requests, http_client
 from gridtally.sources.http_client import Client, Reply
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fake_api import FakeApi
+from tests.support.feeds import records, write_feeds
 
 API_URL = "https://api.example.invalid/v2"
 
@@ -93,8 +96,8 @@ def test_every_record_is_fetched_once_whatever_total_is_claimed(spark, table, ou
     assert_same_rows(landed.select("attempt", "http_status").distinct(), [(1, None), (2, 200)])
 
 
-def test_pages_beyond_a_full_wave_follow_in_the_next(spark, table, out_dir, monkeypatch):
-    monkeypatch.setattr("gridtally.sources.harvest._PAGES_PER_WAVE", 2)
+def test_a_large_wave_is_landed_in_portions(spark, table, out_dir, monkeypatch):
+    monkeypatch.setattr("gridtally.sources.harvest._PAGES_PER_PORTION", 2)
     sizes = {"A": 3, "B": 1, "C": 1}
     assert harvest(table, out_dir, FakeApi(sizes)).count() == 4
     assert_same_rows(loaded(spark, out_dir), all_records(sizes))
@@ -129,6 +132,8 @@ def test_the_analyses_run_on_the_feeds_built_from_a_standard_harvest(spark, out_
     once = [(route, 1) for route in ("generation", "consumption", "international", "facets", "country_csv")]
     assert_same_rows(landed.groupBy("route").count(), [*once, ("inventory", 18)])
     assert landed.filter("url LIKE '%stateid%'").isEmpty()
+    annual_url = landed.filter("route = 'international'").first().url
+    assert parse_qs(urlsplit(annual_url).query)["facets[productId][]"] == ["26", "5", "7"]
 
     fetch.feeds_from_responses(spark, f"{out_dir}/api_harvest", out_dir)
     data = f"{out_dir}/feeds_from_responses"
@@ -138,3 +143,57 @@ def test_the_analyses_run_on_the_feeds_built_from_a_standard_harvest(spark, out_
     assert rows_of(fossil.world_fossil_consumption(spark, data)) == [("WORL", 2020, "Coal", 150.0, False)]
     assert rows_of(fossil.world_vs_national_consumption(spark, data)) == [("US", "Coal", 2020, 150.0, 2.0, False)]
     assert countries.world_generation_totals(spark, data).filter("active").first().twh == 7
+
+
+def test_a_body_that_is_cut_off_is_asked_for_again():
+    queue = iter([Reply(200, '{"response": {"da'), Reply(200, "NaN"), Reply(200), Reply(200, "{}"), Reply(500)])
+    client = Client(transport=lambda *_: next(queue), attempts=9, backoff=0)
+    assert [reply.body for reply in client.fetch(API_URL, {}, wants_json=True)][3:] == ["{}"]
+
+
+def test_strict_mode_stops_at_an_undelivered_page(table, out_dir):
+    requests = api_requests.faceted_requests(table("area string", ("A",)), API_URL, api_requests.GENERATION)
+    client = Client(transport=FakeApi({"A": 1}, down=(("A", 0),)), backoff=0)
+    with pytest.raises(DataError, match="http_503"):
+        fetch.harvest_requests(requests, out_dir, client, strict=True)
+
+
+def test_a_download_counts_on_any_attempt_with_all_its_columns(spark, tmp_path, out_dir):
+    text = "country,year,coal_electricity,GDP (2011 $)\nWorld,2020,7,9\n"
+    tries = (1, 1, 1, 503, "busy"), (2, 1, 2, None, None), (3, 1, 3, 200, text), (4, 2, 1, 404, "gone")
+    rows = records("response_id scan_id attempt http_status body", *tries, route="country_csv")
+    fetch.feeds_from_responses(spark, write_feeds(tmp_path, api_responses=rows), out_dir)
+    stored = spark.read.parquet(f"{out_dir}/feeds_from_responses/country_energy.parquet")
+    assert rows_of(stored.select("country", "coal_electricity", "gdp_2011_")) == [("World", 7.0, 9.0)]
+    failed = spark.read.parquet(f"{out_dir}/feeds_from_responses/failed/country_csv")
+    assert rows_of(failed.select("scan_id", "last_status")) == [(2, 404)]
+
+
+def test_a_plan_asks_for_catalogued_products_within_bounds_and_can_be_harvested(spark, tmp_path, out_dir):
+    def catalog(*names: str) -> str:
+        return json.dumps({"response": {"facets": [{"id": len(name), "name": name} for name in names]}})
+
+    seen = [(route, "A", None) for route in ("generation", "generation", "inventory", "consumption", "country_csv")]
+    seen += [("facets", "A", catalog("Peat", "Hard coal")), ("facets", "B", catalog("Peat")), ("generation", None, None)]
+    data = write_feeds(
+        tmp_path,
+        api_responses=records("route area body", *seen, http_status=200, url="https://files.example.invalid/a.csv"),
+        international_responses=records("area", ("A",), ("B",), ("C",), route="international"),
+    )
+    plan = {(row.route, row.target, row.start_period): row for row in fetch.harvest_request_plan(spark, data).collect()}
+    assert len(plan) == 1 + 18 + 1 + 1 + 2 + 2
+    assert plan["generation", "A", None][3:8] == (None, "monthly", "generation", ["location=A", "sectorid=99"], 5000)
+    assert plan["consumption", "A", "1973-01"].facets == ["area=A", "msn=CLTCBUS", "msn=NNTCBUS", "msn=PMTCBUS"]
+    assert plan["facets", "B", None][3:8] == (None, None, None, ["activityId=2", "countryRegionId=B"], None)
+    assert plan["international", "A", None].facets == ["activityId=2", "countryRegionId=A", "productId=9", "unit=QBTU"]
+    assert plan["international", "C", None].facets[2:5] == ["productId=26", "productId=5", "productId=7"]
+
+    routes = ["generation", "inventory", "international"]
+    fetch.harvest_request_plan(spark, data, out_dir, routes=routes, targets=["A", "B"], start="2019-03", end="2020-06")
+    unresolved = spark.read.parquet(f"{out_dir}/harvest_request_plan/unresolved_products")
+    assert_same_rows(unresolved.groupBy("country_region_id").count(), [("A", 2), ("B", 3)])
+    stored_plan, client = f"{out_dir}/harvest_request_plan/result", Client(transport=FakeApi({"A": 3}))
+    landed = fetch.api_harvest(spark, out_dir, api_url=API_URL, plan=stored_plan, client=client).collect()
+    bounds = {row.route: [parse_qs(urlsplit(row.url).query)[end][0] for end in ("start", "end")] for row in landed}
+    assert bounds == dict(zip(routes, [["2019-03", "2020-06"], ["2019-12", "2019-12"], ["2019", "2020"]]))
+    assert_same_rows(loaded(spark, out_dir), all_records({"A": 3}))
