@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.execution import cut_lineage
 from gridtally.models import forecast, gap_filling
-from gridtally.operators.filters import filter_members
+from gridtally.operators.filters import filter_entity, filter_members
 from gridtally.operators.quality import unit_audit
 from gridtally.plans import consumption
 from gridtally.sinks.store import Store
-from gridtally.sources.feeds import NATIONAL_CONSUMPTION, read_feed
+from gridtally.sources.feeds import NATIONAL_CONSUMPTION, Entities, read_feed
 from gridtally.taxonomy import FOSSIL_COLUMNS
 
 
@@ -23,6 +23,7 @@ def monthly_fossil_consumption(
     start: str = consumption.FIRST_MONTH,
     end: str | None = None,
     strict: bool = False,
+    entities: Entities = None,
 ) -> DataFrame:
     """Monthly coal, gas and petroleum consumption in trillion Btu, side by side for every area.
 
@@ -30,12 +31,14 @@ def monthly_fossil_consumption(
     several rows is null and marks its row ``duplicate``. Such rows go to ``quarantine``, and in ``strict`` mode
     stop the job. Rows with an invalid period are set aside as ``undated``; ``units`` lists each series' units.
     """
-    national = filter_members(read_feed(spark, data_dir, NATIONAL_CONSUMPTION), "msn", series)
+    national = filter_members(read_feed(spark, data_dir, NATIONAL_CONSUMPTION, entities), "msn", series)
+    sums = cut_lineage(consumption.period_sums(national, "unit"))
+    faulty = cut_lineage(consumption.faulty_rows(national, sums, start, end))
     return Store(spark, out_dir, "monthly_fossil_consumption").publish(
-        consumption.side_by_side(national, series, start, end),
-        quarantine=lambda: consumption.repeated_months(national, start, end),
-        undated=consumption.undated_rows(national),
-        units=unit_audit(national, ["msn"]),
+        consumption.side_by_side(sums, series, start, end),
+        quarantine=filter_entity(faulty, "reason", "repeated_key"),
+        undated=filter_entity(faulty, "reason", "invalid_period"),
+        units=unit_audit(sums, ["msn"], "records"),
         strict=strict,
     )
 
@@ -83,11 +86,11 @@ def consumption_gap_filling(spark: SparkSession, data_dir: str, out_dir: str | N
 def consumption_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = 2024
 ) -> DataFrame:
-    """Forecast the twelve months of ``year`` for every series from the five years before it.
+    """Forecast the twelve months of ``year`` for every series from the years before it.
 
     Each forecast stands beside what happened and beside last year's figure; ``errors`` compares the two.
     """
-    months = cut_lineage(forecast.recent_months(read_feed(spark, data_dir, NATIONAL_CONSUMPTION), year))
+    months = cut_lineage(forecast.months_until(read_feed(spark, data_dir, NATIONAL_CONSUMPTION), year))
     store = Store(spark, out_dir, "consumption_forecast")
     scored = store.publish(forecast.beside_actuals(forecast.fit_forecasts(months, year), months, year))
     store.write("errors", forecast.forecast_errors(scored))

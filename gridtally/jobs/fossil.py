@@ -5,18 +5,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import cut_lineage, run_together
 from gridtally.functions.text import slugify
 from gridtally.plans import fossil
 from gridtally.plans.fossil import FIRST_YEAR, LAST_YEAR
 from gridtally.sinks.exports import sink_folders
 from gridtally.sinks.store import Store
 from gridtally.sources.api_requests import PRODUCT_CATALOG
-from gridtally.sources.feeds import NATIONAL_CONSUMPTION, WORLD_CONSUMPTION, read_feed, read_feeds, warn_if_empty
+from gridtally.sources.feeds import (
+    NATIONAL_CONSUMPTION,
+    WORLD_CONSUMPTION,
+    Entities,
+    read_feed,
+    read_feeds,
+    warn_if_empty,
+)
 from gridtally.sources.landed import read_responses
 
 logger = logging.getLogger(__name__)
 
+_WORLD_SIDE, _NATIONAL_SIDE = "the world's fossil consumption", "the areas' fossil consumption"
+
 
 def product_catalog_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the three fuel names to product ids in every fetched catalogue, with fixed ids as the fallback."""
@@ -24,7 +33,7 @@ def product_catalog_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def world_fossil_consumption(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, entities: Entities = None
 ) -> DataFrame:
     """Find each region's fossil products in its latest catalogue, and return their annual consumption.
 
@@ -32,15 +41,16 @@ def world_fossil_consumption(
     activities of those products. A cell with several rows is null and ``duplicate``, and its rows go to
     ``quarantine``; in ``strict`` mode it stops the job.
     """
-    annual = read_feed(spark, data_dir, WORLD_CONSUMPTION)
+    annual = read_feed(spark, data_dir, WORLD_CONSUMPTION, entities)
+    cells = cut_lineage(fossil.product_cells(annual))
     catalogs = read_responses(spark, data_dir, PRODUCT_CATALOG.name)
     store = Store(spark, out_dir, "world_fossil_consumption")
-    products = store.write("products", fossil.regional_products(annual, catalogs))
-    figures = cut_lineage(fossil.product_figures(annual, products))
+    products = store.write("products", fossil.regional_products(cells, catalogs))
+    figures = cut_lineage(fossil.product_figures(cells, products))
     return store.publish(
         fossil.product_consumption(figures),
         quarantine=lambda: fossil.repeated_product_rows(annual, figures),
-        variables=fossil.product_variables(annual, products),
+        variables=fossil.product_variables(cells, products),
         strict=strict,
     )
 
@@ -53,6 +63,7 @@ def world_vs_national_consumption(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
     strict: bool = False,
+    entities: Entities = None,
 ) -> DataFrame:
     """Each area's annual fossil consumption beside the world's, stored in one folder per fuel.
 
@@ -60,18 +71,21 @@ def world_vs_national_consumption(
     ``quarantine``, and in ``strict`` mode stop the job. Every annual sum is checked against its months in
     ``verification``, and the verdict is logged, as is a side without rows.
     """
-    annual, national = read_feeds(spark, data_dir, WORLD_CONSUMPTION, NATIONAL_CONSUMPTION)
-    warn_if_empty(fossil.world_rows(annual, first_year, last_year), "the world's fossil consumption")
-    warn_if_empty(fossil.national_rows(national, first_year), "the areas' fossil consumption")
+    annual = read_feed(spark, data_dir, WORLD_CONSUMPTION)
+    national = read_feed(spark, data_dir, NATIONAL_CONSUMPTION, entities)
+    world, months = run_together(
+        lambda: warn_if_empty(cut_lineage(fossil.world_rows(annual, first_year, last_year)), _WORLD_SIDE),
+        lambda: warn_if_empty(cut_lineage(fossil.fossil_months(national, first_year)), _NATIONAL_SIDE),
+    )
     store = Store(spark, out_dir, "world_vs_national_consumption")
     comparison = store.publish(
-        fossil.world_beside_national(annual, national, first_year, last_year).withColumn("folder", slugify("fuel")),
+        fossil.world_beside_national(world, months, first_year, last_year).withColumn("folder", slugify("fuel")),
         partition="folder",
-        quarantine=lambda: fossil.repeated_fossil_rows(annual, national, first_year, last_year),
+        quarantine=lambda: fossil.repeated_fossil_rows(world, national, months, first_year, last_year),
         strict=strict,
     ).drop("folder")
 
-    verification = store.write("verification", fossil.verify_annual_sums(comparison, national))
+    verification = store.write("verification", fossil.verify_annual_sums(comparison, months))
     if verification.filter("NOT ok").isEmpty():
         logger.info("every annual figure agrees with the sum of its months")
     else:

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridtally.execution import run_together, scratch_folder
-from gridtally.filesystem import Location
 from gridtally.jobs import capacity, consumption, countries, fossil, generation, prices, reports
 from gridtally.sinks.store import RESULT, Store
 from gridtally.sources import feeds
-from gridtally.sources.feeds import Feed, locate_feed, read_feeds
+from gridtally.sources.feeds import Entities, Feed, feed_fingerprint, read_feeds
 
 logger = logging.getLogger(__name__)
 
-Analysis = Callable[[SparkSession, str, str], DataFrame]
+Analysis = Callable[..., DataFrame]
 
 # The core analyses and the feeds that each of them reads.
 ANALYSES: dict[Analysis, tuple[Feed, ...]] = {
@@ -49,17 +48,19 @@ def publish_all_analyses(
     *,
     analyses: Sequence[str] | None = None,
     at_once: int = 6,
+    entities: Entities = None,
 ) -> DataFrame:
     """Run the core analyses, or those named in ``analyses``, each into its own folder; return their row counts.
 
     All inputs are checked for their columns before anything is written. An analysis enters the ``manifest``
-    only once its output is complete and has been read back. A later run skips it unless its inputs or its
-    stored rows have changed, and does the others again. Up to ``at_once`` analyses run side by side.
+    only once its output is complete and has been read back. A later run skips it unless its inputs, the choice of
+    ``entities`` or its stored rows have changed. Up to ``at_once`` analyses run side by side.
     """
     chosen = _chosen(analyses)
     inputs = {feed.name: feed for analysis in chosen for feed in ANALYSES[analysis]}
     read_feeds(spark, data_dir, *inputs.values())
-    fingerprints = {feed.name: _fingerprint(spark, data_dir, feed) for feed in (*inputs.values(), feeds.FUEL_LABELS)}
+    inputs[feeds.FUEL_LABELS.name] = feeds.FUEL_LABELS
+    fingerprints = {name: feed_fingerprint(spark, data_dir, feed) for name, feed in inputs.items()}
 
     out_dir = out_dir or scratch_folder(spark)
     store = Store(spark, out_dir, "publish_all_analyses")
@@ -67,13 +68,14 @@ def publish_all_analyses(
     def publish(analysis: Analysis) -> int:
         name = analysis.__name__
         read = {feed.name: fingerprints[feed.name] for feed in (*ANALYSES[analysis], feeds.FUEL_LABELS)}
+        read["entities"] = None if entities is None else sorted(entities)
         entry = store.note(f"manifest/{name}")
         finished = entry.read()
         if finished and finished["inputs"] == read and finished["row_count"] == _stored_rows(spark, out_dir, name):
             logger.info("%s is up to date", name)
             return finished["row_count"]
         entry.withdraw()
-        row_count = analysis(spark, data_dir, out_dir).count()
+        row_count = analysis(spark, data_dir, out_dir, entities=entities).count()
         entry.post({"inputs": read, "row_count": row_count})
         return row_count
 
@@ -92,8 +94,3 @@ def _chosen(names: Sequence[str] | None) -> list[Analysis]:
 def _stored_rows(spark: SparkSession, out_dir: str, analysis: str) -> int | None:
     store = Store(spark, out_dir, analysis)
     return store.read(RESULT, StructType()).count() if store.is_complete(RESULT) else None
-
-
-def _fingerprint(spark: SparkSession, data_dir: str, feed: Feed) -> list | None:
-    path = locate_feed(spark, data_dir, feed)
-    return None if path is None else [path, *Location(spark, path).fingerprint()]

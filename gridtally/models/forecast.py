@@ -1,45 +1,59 @@
 """Forecasts of monthly consumption: a level for each calendar month and one trend for the whole series.
 
-Repeating last year's figure also repeats its noise. Averaging a calendar month over several years removes most
-of that, and the trend brings the average up to date. Spikes are set aside first, so that none bends the fit.
+Repeating last year's figure also repeats its noise. Averaging a calendar month over the years removes most of that,
+and the trend brings the average up to date. All earlier years count, each less than the one after it. Spikes are set
+aside first, so that none bends the fit.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import finite, or_zero
 from gridtally.functions.periods import first_day
 from gridtally.plans.consumption import SERIES, usable_months
 
-TRAINING_YEARS = 5
-MIN_TRAINING_MONTHS = 24
+# A series is forecast if it has so many usable months within so many years before.
+RECENT_YEARS = 5
+MIN_RECENT_MONTHS = 24
 
-# A spike lies this many times further from its calendar month's median than the series' months usually do.
+# The weight of a year against the next one.
+_DECAY = 0.7
+
+# A spike lies this many times further from its calendar month's median than the series' months usually do. Both are
+# taken over runs of five years, so that a long trend does not hide it.
 _SPIKE_DISTANCE = 8.0
 
 
-def recent_months(national: DataFrame, year: int) -> DataFrame:
-    """The usable months of the forecast year and of the training years before it."""
-    months = usable_months(national, f"{year - TRAINING_YEARS}-01", f"{year}-12")
+def months_until(national: DataFrame, year: int) -> DataFrame:
+    """The usable months of the forecast year and of all years before it."""
+    months = usable_months(national, end=f"{year}-12")
     return months.select(*SERIES, F.year("month").alias("year"), F.month("month").alias("season"), "value")
 
 
 def fit_forecasts(months: DataFrame, year: int) -> DataFrame:
     """The ``forecast`` of each series for each ``season`` (calendar month) of ``year``, from earlier years only."""
-    series, season = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "season")
-    distance = F.abs(F.col("value") - F.col("typical"))
+    era, season = Window.partitionBy(*SERIES, "era"), Window.partitionBy(*SERIES, "era", "season")
+    distance, age = F.abs(F.col("value") - F.col("typical")), year - F.col("year")
+    recent = F.count_if(age <= RECENT_YEARS).over(Window.partitionBy(*SERIES))
     regular = (
-        months.filter(F.col("year") < year)
+        months.filter(age > 0)
+        .withColumn("era", F.ceil(age / RECENT_YEARS))
         .repartition(*SERIES)
         .withColumn("typical", F.median("value").over(season))
-        .withColumns({"usual": F.median(distance).over(series), "months": F.count("*").over(series)})
-        .filter((F.col("months") >= MIN_TRAINING_MONTHS) & (distance <= _SPIKE_DISTANCE * F.col("usual")))
+        .withColumns({"usual": F.median(distance).over(era), "recent": recent})
+        .filter((F.col("recent") >= MIN_RECENT_MONTHS) & (distance <= _SPIKE_DISTANCE * F.col("usual")))
+        .withColumn("weight", F.pow(_DECAY, age))
     )
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * term), F.sum("weight"))
+
+    value = F.col("value")
     seasons = regular.groupBy(*SERIES, "season").agg(
-        F.avg("value").alias("level"),
-        (year - F.avg("year")).alias("age"),
-        F.regr_sxy("value", "year").alias("sxy"),
-        F.regr_sxx("value", "year").alias("sxx"),
+        mean(value).alias("level"),
+        mean(age).alias("age"),
+        (F.sum("weight") * (mean(value) * mean(age) - mean(value * age))).alias("sxy"),
+        (F.sum("weight") * F.round(mean(age * age) - mean(age) ** 2, 9)).alias("sxx"),
     )
     models = seasons.groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("season", F.struct("level", "age")))).alias("seasons"),

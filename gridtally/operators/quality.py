@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.base import named
 from gridtally.functions.numbers import agree
-from gridtally.operators.aggregate import distinct_values
 from gridtally.operators.joins import rows_of_counted_keys
 from gridtally.operators.reshape import melt
 
@@ -36,11 +35,15 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return summary.filter("records > 1")
 
 
-def unit_audit(df: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Count the rows of each series and ``unit``; ``mixed_units`` marks series that come in more than one."""
+def unit_audit(df: DataFrame, series: Sequence[str], records: str | None = None) -> DataFrame:
+    """Count the rows of each series and ``unit``; ``mixed_units`` marks series that come in more than one.
+
+    Rows that are already aggregated say in the column ``records`` how many they stand for.
+    """
     units = Window.partitionBy(*series)
     mixed = ~F.min("unit").over(units).eqNullSafe(F.max("unit").over(units))
-    return distinct_values(df, [*series, "unit"]).withColumn("mixed_units", mixed)
+    counted = df.groupBy(*series, "unit").agg((F.sum(records) if records else F.count("*")).alias("records"))
+    return counted.withColumn("mixed_units", mixed)
 
 
 def profile_table(df: DataFrame) -> DataFrame:

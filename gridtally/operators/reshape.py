@@ -47,16 +47,22 @@ def pivot_sum(
 
 
 def pivot_unique(
-    df: DataFrame, keys: Sequence[str], category: str, value: str, columns: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    category: str,
+    value: str,
+    columns: Mapping[str, str],
+    records: str | None = None,
 ) -> DataFrame:
     """Spread ``value`` over one column per category without adding anything up.
 
-    A cell with several rows is null, and its wide row is marked ``duplicate``.
+    A cell with several rows is null, and its wide row is marked ``duplicate``. Rows that are already aggregated say in
+    the column ``records`` how many they stand for.
     """
     cells, repeats = [], []
     for wanted, name in columns.items():
         belongs = F.col(category) == wanted
-        repeated = F.count_if(belongs) > 1
+        repeated = F.sum(F.when(belongs, F.col(records) if records else 1).otherwise(0)) > 1
         cells.append(F.when(~repeated, F.max(F.when(belongs, F.col(value)))).alias(name))
         repeats.append(repeated)
     return df.groupBy(*keys).agg(*cells, any_of(repeats).alias("duplicate"))

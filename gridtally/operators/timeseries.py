@@ -25,12 +25,13 @@ def month_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return months.select(*keys, first_day("year", F.col("index") + 1).alias("month"), "records")
 
 
-def resample_sum(df: DataFrame, entity: str, series: str, value: str) -> DataFrame:
+def resample_sum(df: DataFrame, entity: str, series: str, value: str, records: str | None = None) -> DataFrame:
     """Sum rows dated by ``month`` per ``year``. Each series covers its entity's whole span; empty years are 0.
 
-    ``repeats`` counts the rows that a year has beyond one per month.
+    ``repeats`` counts the rows that a year has beyond one per month. Rows that are sums already say in the column
+    ``records`` how many they stand for.
     """
-    measures = {value: F.sum(value), "repeats": F.count("*") - count_months("month")}
+    measures = {value: F.sum(value), "repeats": (F.sum(records) if records else F.count("*")) - count_months("month")}
     years = df.groupBy(entity, series, F.year("month").alias("year"))
     annual = years.agg(*[measure.alias(name) for name, measure in measures.items()])
     span = Window.partitionBy(entity)

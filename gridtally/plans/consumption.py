@@ -9,13 +9,13 @@ from gridtally.execution import cut_lineage
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import is_period, period_parts, year_spine
 from gridtally.functions.units import convert_units
-from gridtally.operators.aggregate import unique_cells
+from gridtally.operators.aggregate import sum_by_key, unique_cells
 from gridtally.operators.filters import drop_null_keys, filter_members, lookup_period, valid_months
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import preview_rows
-from gridtally.operators.quality import rejected_rows, repeated_rows
+from gridtally.operators.quality import rejected_rows
 from gridtally.operators.reshape import pivot_unique
-from gridtally.operators.timeseries import month_counts, month_gaps, resample_sum, robust_scores
+from gridtally.operators.timeseries import month_gaps, resample_sum, robust_scores
 from gridtally.taxonomy import FOSSIL_COLUMNS
 
 SERIES = ["area", "msn"]
@@ -35,12 +35,18 @@ def usable_months(national: DataFrame, start: str | None = None, end: str | None
     return drop_null_keys(months, ["value"]).drop("duplicate")
 
 
+def period_sums(national: DataFrame, *labels: str) -> DataFrame:
+    """The feed with one row per series, ``period`` and further ``labels``: the sum of so many ``records``."""
+    rows = national.groupBy(*SERIES, "period", *labels)
+    return rows.agg(F.sum(to_number("value")).alias("value"), F.count("*").alias("records"))
+
+
 def side_by_side(
-    national: DataFrame, series: Mapping[str, str] = FOSSIL_COLUMNS, start: str = FIRST_MONTH, end: str | None = None
+    sums: DataFrame, series: Mapping[str, str] = FOSSIL_COLUMNS, start: str = FIRST_MONTH, end: str | None = None
 ) -> DataFrame:
-    """A row per area and month with a column per series; ``series`` maps each code to its column name."""
-    rows = figures(filter_members(national, "msn", series), start, end)
-    return pivot_unique(rows, ["area", "month"], "msn", "value", series)
+    """``period_sums`` as a row per area and month with a column per series; ``series`` maps codes to column names."""
+    months = valid_months(filter_members(sums, "msn", series), start, end)
+    return pivot_unique(months, ["area", "month"], "msn", "value", series, "records")
 
 
 def annual_sums(national: DataFrame) -> DataFrame:
@@ -49,14 +55,13 @@ def annual_sums(national: DataFrame) -> DataFrame:
     return years.select(*SERIES, "year", convert_units("value", "TBTU", "QBTU").alias("qbtu"), "repeats")
 
 
-def undated_rows(national: DataFrame) -> DataFrame:
-    return rejected_rows(national, invalid_period=~is_period("period"))
-
-
-def repeated_months(national: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The raw rows of every series and month that has more than one."""
-    dated = valid_months(national, start, end)
-    return repeated_rows(dated, month_counts(dated, SERIES)).drop("month", "year")
+def faulty_rows(national: DataFrame, sums: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The raw rows with an invalid period, or of a month within the bounds that ``period_sums`` has several rows for."""
+    key = [*SERIES, "period"]
+    repeated = cut_lineage(sum_by_key(valid_months(sums, start, end), key, "records").filter("records > 1"))
+    counted = salted_join(national, repeated, key, "left", sizes=repeated)
+    faulty = rejected_rows(counted, invalid_period=~is_period("period"), repeated_key=F.isnotnull("records"))
+    return faulty.select(*national.columns, "reason")
 
 
 def first_rows(national: DataFrame, rows: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.base import mapped
@@ -13,7 +13,14 @@ from gridtally.functions.units import convert_units
 from gridtally.operators.aggregate import distinct_values, unique_cells
 from gridtally.operators.classify import resolve_names
 from gridtally.operators.columns import union_batches
-from gridtally.operators.filters import drop_null_keys, filter_entity, filter_members, filter_years, months_of_years
+from gridtally.operators.filters import (
+    drop_null_keys,
+    filter_entity,
+    filter_members,
+    filter_years,
+    months_of_years,
+    valid_months,
+)
 from gridtally.operators.joins import rows_of_keys
 from gridtally.operators.ordering import rank_entities
 from gridtally.operators.quality import reconcile_rollup, repeated_rows
@@ -40,12 +47,18 @@ FIRST_YEAR, LAST_YEAR = 1980, 2024
 REGION = "country_region_id"
 
 _FUEL_YEAR = ["area", "fuel", "year"]
+_VARIABLE = [REGION, "country_region_name", "product_id", "product_name", "unit", "activity_name"]
 
 
 def annual_rows(annual: DataFrame) -> DataFrame:
     """The rows that state consumption in quadrillion Btu for a readable ``year``."""
-    consumed = filter_entity(filter_entity(annual, "activity_id", CONSUMPTION_ACTIVITY), "unit", QUADRILLION_BTU)
-    return drop_null_keys(consumed.withColumn("year", parse_year("period")), ["year"])
+    return drop_null_keys(annual.filter(_is_consumption()).withColumn("year", parse_year("period")), ["year"])
+
+
+def product_cells(annual: DataFrame) -> DataFrame:
+    """The feed reduced to its variables with their ``records``, and ``annual_rows`` also by ``year`` with ``qbtu``."""
+    year = F.when(_is_consumption(), parse_year("period")).alias("year")
+    return annual.groupBy(*_VARIABLE, year).agg(F.count("*").alias("records"), F.max(to_number("value")).alias("qbtu"))
 
 
 def resolved_products(responses: DataFrame) -> DataFrame:
@@ -54,20 +67,20 @@ def resolved_products(responses: DataFrame) -> DataFrame:
     return resolved.select("response_id", "target", "area", "resolved_by", "product_id", "product_name", "position")
 
 
-def regional_products(annual: DataFrame, responses: DataFrame) -> DataFrame:
+def regional_products(regions: DataFrame, responses: DataFrame) -> DataFrame:
     """Each fossil fuel's product in each region's latest catalogue. A region without one gets the fallback ids."""
     catalogs = latest_rows(scan_facet_catalog(responses), ["area"], ["response_id"]).withColumnRenamed("area", REGION)
-    return resolve_names(annual.select(REGION).distinct().join(catalogs, REGION, "left"), CATALOG_TARGETS)
+    return resolve_names(regions.select(REGION).distinct().join(catalogs, REGION, "left"), CATALOG_TARGETS)
 
 
-def product_figures(annual: DataFrame, products: DataFrame) -> DataFrame:
-    """The annual rows of the chosen ``products``, reduced to a value per id, name and year.
+def product_figures(cells: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``product_cells`` of the chosen ``products``, reduced to a value per id, name and year.
 
     ``records`` counts the rows of that name and year under any chosen id, since they all compete for one cell.
     """
-    rows = drop_null_keys(annual_rows(annual), ["product_name"])
+    rows = drop_null_keys(cells, ["year", "product_name"])
     figures = rows.groupBy(REGION, "year", "product_id", "product_name").agg(
-        F.count("*").alias("records"), F.max(to_number("value")).alias("qbtu")
+        F.sum("records").alias("records"), F.max("qbtu").alias("qbtu")
     )
     chosen = rows_of_keys(figures, products.select(REGION, "product_id"))
     same_name = Window.partitionBy(REGION, "year", "product_name")
@@ -88,10 +101,10 @@ def repeated_product_rows(annual: DataFrame, figures: DataFrame) -> DataFrame:
     return repeated_rows(annual_rows(annual), figures.drop("qbtu")).drop("year")
 
 
-def product_variables(annual: DataFrame, products: DataFrame) -> DataFrame:
+def product_variables(cells: DataFrame, products: DataFrame) -> DataFrame:
     """The names, units and activities under which the chosen products occur, to confirm what was read."""
-    described = [REGION, "country_region_name", "product_id", "product_name", "unit", "activity_name"]
-    return rows_of_keys(distinct_values(annual, described), products.select(REGION, "product_id"))
+    variables = cells.groupBy(*_VARIABLE).agg(F.sum("records").alias("records"))
+    return rows_of_keys(variables, products.select(REGION, "product_id"))
 
 
 def product_families(annual: DataFrame) -> DataFrame:
@@ -113,18 +126,23 @@ def national_rows(national: DataFrame, first_year: int | None = None, last_year:
     return rows.withColumn("value", to_number("value"))
 
 
+def fossil_months(national: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The sum and the number of ``records`` of every month of the three fossil series, from a year on."""
+    return consumption.period_sums(months_of_years(filter_members(national, "msn", FOSSIL_SERIES), first_year))
+
+
 def world_beside_national(
-    annual: DataFrame, national: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    published: DataFrame, months: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Each area's annual sums beside the world's figures. A repeated month or year blanks its side of the row.
+    """Annual sums of ``fossil_months`` beside the ``world_rows``. A repeated month or year blanks its side.
 
     Years after ``last_year`` are cut only after resampling, since they still extend an area's span.
     """
-    world_figures = world_rows(annual, first_year, last_year).withColumn("world_qbtu", to_number("value"))
+    world_figures = published.withColumn("world_qbtu", to_number("value"))
     world = unique_cells(world_figures, ["fuel", "year"], "world_qbtu")
 
-    rows = national_rows(national, first_year)
-    years = resample_sum(rows, "area", "fuel", "value")
+    rows = valid_months(_with_fuel(months, "msn", FOSSIL_SERIES))
+    years = resample_sum(rows, "area", "fuel", "value", "records")
     axes = {"fuel": FOSSIL_SERIES.values(), "year": range(first_year, last_year + 1)}
     return align_series(years, world, rows.select("area").distinct(), axes).select(
         *_FUEL_YEAR,
@@ -135,29 +153,25 @@ def world_beside_national(
 
 
 def repeated_fossil_rows(
-    annual: DataFrame, national: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    published: DataFrame, national: DataFrame, months: DataFrame, first_year: int, last_year: int
 ) -> DataFrame:
     """The raw rows of both feeds behind the ``duplicate`` rows of ``world_beside_national``."""
-    published = world_rows(annual, first_year, last_year)
     world = repeated_rows(published, distinct_values(published, ["fuel", "year"])).drop("fuel", "year")
-    fossil = filter_members(national, "msn", FOSSIL_SERIES)
-    monthly = consumption.repeated_months(fossil, f"{first_year}-01", f"{last_year}-12")
+    fossil = months_of_years(filter_members(national, "msn", FOSSIL_SERIES), first_year, last_year)
+    monthly = repeated_rows(fossil.drop("month", "year"), months.drop("value"))
     return union_batches(monthly.withColumn("side", F.lit("national")), world.withColumn("side", F.lit("world")))
 
 
 def summed_months(national: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """The plain annual sum of the fossil rows, their number of ``records``, and how many ``months`` hold a number."""
-    return national_rows(national, first_year, last_year).groupBy(*_FUEL_YEAR).agg(
-        convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("monthly_qbtu"),
-        count_months(F.when(F.isnotnull("value"), F.col("month"))).alias("months"),
-        F.count("*").alias("records"),
-    )
+    return _by_year(national_rows(national, first_year, last_year), F.count("*"))
 
 
-def verify_annual_sums(comparison: DataFrame, national: DataFrame) -> DataFrame:
-    """Check each ``national_qbtu`` against its months summed afresh. A year without months must be 0."""
+def verify_annual_sums(comparison: DataFrame, months: DataFrame) -> DataFrame:
+    """Check each ``national_qbtu`` against its ``fossil_months`` summed afresh. A year without months must be 0."""
     reported = drop_null_keys(comparison, ["national_qbtu"]).select(*_FUEL_YEAR, "national_qbtu")
-    checked = reconcile_rollup(summed_months(national), reported, _FUEL_YEAR, ("monthly_qbtu", "national_qbtu"))
+    summed = _by_year(valid_months(_with_fuel(months, "msn", FOSSIL_SERIES)), F.sum("records"))
+    checked = reconcile_rollup(summed, reported, _FUEL_YEAR, ("monthly_qbtu", "national_qbtu"))
     empty_year = F.isnull("monthly_qbtu") & (F.col("national_qbtu") == 0)
     return drop_null_keys(checked, ["national_qbtu"]).withColumn("ok", F.col("ok") | empty_year)
 
@@ -183,6 +197,18 @@ def shares_of_world(
     )
 
 
+def _is_consumption() -> Column:
+    return (F.col("activity_id") == CONSUMPTION_ACTIVITY) & (F.col("unit") == QUADRILLION_BTU)
+
+
+def _by_year(rows: DataFrame, records: Column) -> DataFrame:
+    return rows.groupBy(*_FUEL_YEAR).agg(
+        convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("monthly_qbtu"),
+        count_months(F.when(F.isnotnull("value"), F.col("month"))).alias("months"),
+        records.alias("records"),
+    )
+
+
 def _published_figures(annual: DataFrame) -> DataFrame:
     rows = _with_fuel(annual_rows(annual), "product_id", FOSSIL_PRODUCT_IDS)
     figures = rows.withColumns({"area": F.col(REGION), "published_qbtu": to_number("value")})

@@ -1,13 +1,16 @@
 """The physical plans keep the shapes that let them scale."""
 
 import re
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
+from gridtally.execution import cut_lineage
 from gridtally.plans import balances, capacity, consumption, countries, fleet, fossil, generation, history, responses
 from gridtally.sources import feeds
+from gridtally.sources.csv_documents import open_documents
 from gridtally.sources.landed import read_responses
 from tests.support.settings import spark_settings
 
@@ -58,7 +61,8 @@ def test_shares_of_the_wide_table_need_no_shuffle(spark, sample, plan_of):
 
 
 def test_a_pivot_is_a_single_aggregation(spark, sample, plan_of):
-    assert shuffles(plan_of(consumption.side_by_side(feeds.read_feed(spark, sample, feeds.NATIONAL_CONSUMPTION)))) == 1
+    sums = cut_lineage(consumption.period_sums(feeds.read_feed(spark, sample, feeds.NATIONAL_CONSUMPTION)))
+    assert shuffles(plan_of(consumption.side_by_side(sums))) == 1
 
 
 def test_copies_of_a_unit_are_merged_before_the_first_shuffle(spark, sample, plan_of):
@@ -67,13 +71,41 @@ def test_copies_of_a_unit_are_merged_before_the_first_shuffle(spark, sample, pla
 
 
 def test_documents_are_decoded_and_split_once_in_the_jvm(spark, sample, plan_of):
-    files = feeds.read_feed(spark, sample, feeds.CSV_FILES)
+    files = open_documents(feeds.read_feed(spark, sample, feeds.CSV_FILES), history.LAYOUT)
     for df, aggregations in ((history.published_shares(files), 0), (balances.balance_cells(files), 1)):
-        parsing, branches = plan_of(df).split("Union")
-        small_documents, large_documents = branches.split("Exchange ")
-        assert small_documents.count("isValid") == large_documents.count("isValid") == 1
-        assert parsing.count("regexp_extract_all(concat(line") == 1
-        assert shuffles(parsing) == aggregations and "Python" not in parsing + branches
+        plan = plan_of(df)
+        assert plan.count("isValid") == plan.count("regexp_extract_all(concat(line") == 1
+        assert shuffles(plan) == 1 + aggregations and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, most_scans",
+    [
+        ("world_vs_national_consumption", {"national_consumption": 2, "world_consumption": 1}),
+        ("monthly_fossil_consumption", {"national_consumption": 2}),
+        ("world_fossil_consumption", {"world_consumption": 2}),
+        ("historical_shares", {"csv_files": 1}),
+        ("in_state_generation", {"csv_files": 1}),
+        ("capacity_breakdown_csv_load", {"csv_files": 1}),
+        ("monthly_capacity_csv_merge", {"csv_files": 1}),
+        ("country_csv_download", {"api_responses": 2}),
+    ],
+)
+def test_all_tables_of_a_job_together_take_few_scans_of_a_feed(spark, sample, monkeypatch, name, most_scans):
+    frame, plans = type(spark.range(0)), []
+
+    def noting(action: Callable) -> Callable:
+        def note_and_act(df: DataFrame, *arguments):
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(df, *arguments)
+
+        return note_and_act
+
+    for action in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, action, noting(getattr(frame, action)))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    JOBS[name](spark, sample)
+    assert {feed: "".join(plans).count(f"/{feed}.parquet") for feed in most_scans} == most_scans
 
 
 def test_a_json_body_that_fits_the_schema_is_parsed_once(spark, sample, plan_of):
@@ -83,7 +115,8 @@ def test_a_json_body_that_fits_the_schema_is_parsed_once(spark, sample, plan_of)
 
 def test_the_world_is_set_beside_every_area_without_a_cross_join(spark, sample, plan_of):
     annual, national = feeds.read_feeds(spark, sample, feeds.WORLD_CONSUMPTION, feeds.NATIONAL_CONSUMPTION)
-    assert not re.search("Cartesian|NestedLoop", plan_of(fossil.world_beside_national(annual, national)))
+    comparison = fossil.world_beside_national(fossil.world_rows(annual), fossil.fossil_months(national))
+    assert not re.search("Cartesian|NestedLoop", plan_of(comparison))
 
 
 @pytest.mark.parametrize(
