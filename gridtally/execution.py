@@ -73,14 +73,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
-def compile_separately(df: DataFrame) -> DataFrame:
-    """End the generated code here, without a shuffle and without changing the partitions.
-
-    Spark fuses a chain of joins into one method, and the JVM only interprets a method of over 8,000 bytes.
-    """
-    return df.coalesce(2**31 - 1)
-
-
 def run_together(*actions: Callable[[], T], at_once: int = 6) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -7,19 +7,17 @@ that brings back only the cluster means.
 """
 
 import json
-import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.errors import DataError
 from gridtally.execution import cached
 from gridtally.functions.base import sum_of
 from gridtally.functions.numbers import or_zero
 
-logger = logging.getLogger(__name__)
-
 Point = Sequence[float]
 
 # A squared distance below this is floating-point noise: the point is the centre.
@@ -31,7 +29,8 @@ def cluster_points(
 ) -> DataFrame:
     """Add each row's ``cluster`` and its ``distance`` from that cluster's mean.
 
-    Passes go on until at most a ``tolerance`` fraction of the rows lies nearer to another cluster's mean.
+    Passes go on until at most a ``tolerance`` fraction of the rows lies nearer to another cluster's mean. If that
+    takes more than ``max_passes``, a ``DataError`` is raised.
     """
     # Without null checks the distance code is small enough for the JVM to compile it.
     df = df.withColumns({axis: or_zero(axis) for axis in axes})
@@ -46,8 +45,7 @@ def cluster_points(
                 break
             centres, means = candidates, new_means
         else:
-            logger.warning("k-means had not settled after %d passes", max_passes)
-            centres = means
+            raise DataError(f"k-means has not settled after {max_passes} passes; allow more or a greater tolerance")
 
     own_mean = f"from_json('{json.dumps(means)}', 'array<array<double>>')[cluster]"
     distance = F.sqrt(F.expr(" + ".join(f"pow(`{axis}` - {own_mean}[{at}], 2)" for at, axis in enumerate(axes))))

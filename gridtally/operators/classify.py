@@ -28,11 +28,13 @@ class Lookup:
 
     @classmethod
     def from_table(cls, labels: DataFrame, inline_labels: int = INLINE_LABELS) -> "Lookup":
-        """Measure a table of unique ``label`` values and their ``category``."""
+        """Measure a table of ``label`` values and their ``category``. A repeated label raises a ``DataError``."""
         table = labels.select("label", "category")
         rows = table.take(inline_labels + 1)
         entries = dict(rows) if len(rows) <= inline_labels else None
-        if entries is None:
+        if entries is None or len(entries) < len(rows):
+            if repeated := table.groupBy("label").count().filter("count > 1").head():
+                raise DataError(f"the lookup lists the label {repeated.label!r} more than once")
             rows = table.select("category").distinct().take(MAX_CATEGORIES + 1)
         categories = sorted({row.category for row in rows})
         if len(categories) > MAX_CATEGORIES:

@@ -1,129 +1,79 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing every point with every other.
+"""Approximate nearest neighbours by Euclidean distance, at a fixed number of comparisons per point.
 
-The points are split level by level into balanced cells, each along its widest axis. A point's own leaf cell
-gives a radius within which its neighbours must lie. The point then walks down the levels by joins, entering
-only the cells whose bounding box that radius reaches, and is compared with the members of those leaves.
-
-Arithmetic on coordinates is written as SQL templates in which ``#`` stands for each axis in turn. Spelt out over
-plain columns it is compiled, whereas Spark interprets functions over arrays.
+The points are put in order along several Z-order curves, each through a randomly rotated and shifted space, and
+every order is cut into blocks of equal size. Points are compared only within their blocks. Neighbours that one curve
+separates mostly meet on another, and the blocks stay even however the points cluster or coincide.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.execution import compile_separately, cut_lineage, parallelism, run_together, spread
-from gridtally.operators.joins import salted_join
-from gridtally.operators.ordering import preview_rows
+from gridtally.execution import cut_lineage, ship_with_tasks
+from gridtally.operators.ordering import sort_rows
 
-_FANOUT = 4
+ship_with_tasks(__name__)
 
-# A level with at most this many cells is broadcast; a larger one is joined by shuffle.
-_BROADCAST_CELLS = 20_000
+_BITS_PER_AXIS = 24
 
 
-def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], neighbours: int) -> DataFrame:
-    """The nearest other rows of each row, as ``key, rank, peer, distance``; ties go to the smaller key.
+def nearest_neighbours(
+    df: DataFrame, key: str, coordinates: Sequence[str], neighbours: int, curves: int = 10, block_size: int = 400
+) -> DataFrame:
+    """The nearest other rows found for each row, as ``key, rank, peer, distance``; ties go to the smaller key.
 
-    ``key`` is unique and the ``coordinates`` are finite.
+    ``key`` is unique and the ``coordinates`` are finite. Distances are exact, and so is the choice if there are no
+    more rows than ``block_size``. A row is compared with at most ``curves * block_size`` others.
     """
-    items = cut_lineage(df.select(F.col(key).alias("key"), F.array(*coordinates).alias("point")))
-    axes, wanted = range(len(coordinates)), neighbours + 1
-
-    # Of rows at the same point only the first few can be anybody's neighbours, and one search serves them all.
-    candidates = preview_rows(items, ["point"], ["key"], wanted, "copy")
-    members, depth = _split_into_cells(candidates, axes, leaf_size=6 * _FANOUT * wanted)
-    probes, boxes = run_together(
-        lambda: cut_lineage(_with_radius(members, axes, wanted)),
-        lambda: cut_lineage(_bounding_boxes(members, axes, depth)),
-    )
-    reached = (
-        _leaves_within_radius(spread(probes), boxes, axes, depth)
-        .join(_unpacked(members, axes, "point"), "cell")
-        .withColumn("distance", F.expr(_length("probe# - point#", axes)))
-        .filter("distance <= radius")
-    )
-    nearest = (
-        preview_rows(reached, ["origin"], ["distance", "key"], wanted)
-        .groupBy("origin")
-        .agg(F.first("probe").alias("point"), F.sort_array(F.collect_list(F.struct("distance", "key"))).alias("found"))
+    points = cut_lineage(df.select(F.col(key).alias("key"), F.array(*coordinates).cast("array<double>").alias("point")))
+    count, low, high = points.agg(F.count("*"), F.min(F.array_min("point")), F.max(F.array_max("point"))).first()
+    blocks = -(-count // max(block_size, 2 * neighbours + 2))
+
+    trace = partial(_trace_curves, low=low, high=high, curves=curves)
+    traced = points.mapInArrow(trace, f"{points.schema.toDDL()}, curve bigint, place binary")
+    ordered = sort_rows(traced, ["curve", "place", "key"], "number")
+    block = F.expr(f"cast(number - 1 AS decimal(19)) * {blocks} div {max(count, 1)}")
+    kind = points.schema["key"].dataType.simpleString()
+    found = (
+        ordered.select("key", "point", block.alias("block"))
+        .groupBy("block")
+        .applyInArrow(lambda rows: _nearest_in_block(rows, neighbours), f"key {kind}, peer {kind}, distance double")
     )
-    others = F.slice(F.filter("found", lambda other: other["key"] != F.col("key")), 1, neighbours)
-    ranked = salted_join(items, nearest, ["point"]).select("key", F.posexplode(others))
-    return ranked.selectExpr(f"key AS `{key}`", "pos + 1 AS rank", "col.key AS peer", "col.distance")
-
-
-def _split_into_cells(points: DataFrame, axes: range, leaf_size: int) -> tuple[DataFrame, int]:
-    """Give each point a leaf ``cell`` and return the depth. Cell ``c`` has the children ``4c`` to ``4c + 3``."""
-    points = cut_lineage(points.withColumn("cell", F.lit(0).cast("bigint")))
-    depth = math.ceil(math.log(max(points.count() / leaf_size, 1), _FANOUT))
-    quantiles = ", ".join(str(part / _FANOUT) for part in range(1, _FANOUT))
-    cuts = f"approx_percentile(shaken[#], array({quantiles}), 200)"
-    widest = F.array_max(F.expr(_array(f"struct(var_pop(shaken[#]) AS spread, # AS axis, {cuts} AS cuts)", axes)))
-    child = F.expr(f"cell * {_FANOUT} + size(filter(split.cuts, cut -> shaken[split.axis] > cut))")
-    for level in range(depth):
-        # A nudge by the key's hash lets points that share a coordinate fall on both sides of a cut.
-        nudge = f"(abs(x) + 1) * 1e-10 * xxhash64(key, {level}) / pow(2, 63)"
-        shaken = points.withColumn("shaken", F.expr(f"transform(point, x -> x + {nudge})"))
-        splits = _hinted(shaken.groupBy("cell").agg(widest.alias("split")), level)
-        points = cut_lineage(shaken.join(splits, "cell").withColumn("cell", child).drop("shaken", "split"))
-    return points, depth
-
-
-def _bounding_boxes(members: DataFrame, axes: range, depth: int) -> DataFrame:
-    """The least and greatest coordinates within every ``child`` of every ``cell``, by the child's ``level``."""
-
-    def corners(low: str, high: str) -> tuple[Column, Column]:
-        least, greatest = _array(f"min({low}[#])", axes), _array(f"max({high}[#])", axes)
-        return F.expr(least).alias("low"), F.expr(greatest).alias("high")
-
-    return (
-        members.groupBy("cell")
-        .agg(*corners("point", "point"))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-        .groupBy("level", F.expr(f"cell div bigint(pow({_FANOUT}, {depth} - level)) AS child"))
-        .agg(*corners("low", "high"))
-        .withColumn("cell", F.expr(f"child div {_FANOUT}"))
-    )
-
-
-def _with_radius(members: DataFrame, axes: range, wanted: int) -> DataFrame:
-    """Each distinct point as a ``probe`` at the root ``cell``, with a ``radius`` sure to hold ``wanted`` points."""
-    leaf = F.collect_list("point").over(Window.partitionBy("cell"))
-    distances = F.expr(f"transform(leaf, other -> {_length('point[#] - other[#]', axes)})")
-    radius = F.coalesce(F.get(F.sort_array(distances), wanted - 1), F.lit(math.inf))
-    probes = members.repartition(parallelism(members.sparkSession), "cell").withColumn("leaf", leaf).filter("copy = 1")
-    return probes.withColumn("radius", radius).selectExpr("key AS origin", "point AS probe", "radius", "0 AS cell")
-
-
-def _leaves_within_radius(probes: DataFrame, boxes: DataFrame, axes: range, depth: int) -> DataFrame:
-    """A row for each probe and each leaf ``cell`` that its radius reaches."""
-    walking, boxes = _unpacked(probes, axes, "probe"), _unpacked(boxes, axes, "low", "high")
-    gap = _length("greatest(low# - probe#, probe# - high#, 0)", axes)
-    for level in range(1, depth + 1):
-        entered = walking.join(_hinted(boxes.filter(f"level = {level}"), level), "cell").filter(f"{gap} <= radius")
-        walking = compile_separately(entered.withColumn("cell", F.col("child")).select(*walking.columns))
-    return walking
-
-
-def _hinted(cells: DataFrame, level: int) -> DataFrame:
-    return F.broadcast(cells) if _FANOUT**level <= _BROADCAST_CELLS else cells
-
-
-def _unpacked(df: DataFrame, axes: range, *arrays: str) -> DataFrame:
-    """Add a column that cannot be null for each element of the arrays, such as ``point0``."""
-    return df.selectExpr("*", *[sql for name in arrays for sql in _each(f"coalesce({name}[#], 0D) AS {name}#", axes)])
-
-
-def _length(component: str, axes: range) -> str:
-    return f"sqrt({' + '.join(_each(f'pow({component}, 2)', axes))})"
-
-
-def _array(element: str, axes: range) -> str:
-    return f"array({', '.join(_each(element, axes))})"
-
-
-def _each(template: str, axes: range) -> list[str]:
-    return [template.replace("#", str(axis)) for axis in axes]
+    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, neighbours)
+    ranked = found.groupBy("key").agg(nearest.alias("nearest")).select("key", F.posexplode("nearest"))
+    return ranked.selectExpr(f"key AS `{key}`", "pos + 1 AS rank", "col.peer", "col.distance")
+
+
+def _trace_curves(batches: Iterator[pa.RecordBatch], low: float, high: float, curves: int) -> Iterator[pa.RecordBatch]:
+    """Each point's ``place`` on every curve: the bits of its coordinates, interleaved from the highest down."""
+    for batch in batches:
+        points = _matrix(batch["point"])
+        axes = points.shape[1]
+        # Within a quarter of the origin, so that no rotation and no shift takes a point out of the unit cube.
+        centred = (points - (low + high) / 2) / (2 * np.sqrt(axes) * ((high - low) or 1))
+        for curve in range(curves):
+            chance = np.random.default_rng(curve)
+            rotation, _ = np.linalg.qr(chance.normal(size=(axes, axes)))
+            cells = ((centred @ rotation + chance.uniform(0.26, 0.74, axes)) * 2**_BITS_PER_AXIS).astype(np.int32)
+            bits = cells[:, None, :] >> np.arange(_BITS_PER_AXIS, dtype=np.int32)[::-1, None] & 1
+            places = pa.array(map(bytes, np.packbits(bits.reshape(len(points), -1), axis=1)), pa.binary())
+            yield batch.append_column("curve", pa.repeat(curve, len(batch))).append_column("place", places)
+
+
+def _nearest_in_block(block: pa.Table, neighbours: int) -> pa.Table:
+    block = block.sort_by("key")
+    distances = np.sqrt(sum(np.subtract.outer(axis, axis) ** 2 for axis in _matrix(block["point"]).T))
+    np.fill_diagonal(distances, np.inf)
+    peers = np.argsort(distances, axis=1, kind="stable")[:, : min(neighbours, len(block) - 1)]
+    rows, peers = np.repeat(np.arange(len(block)), peers.shape[1]), peers.ravel()
+    keys = block["key"]
+    return pa.table({"key": keys.take(rows), "peer": keys.take(peers), "distance": distances[rows, peers]})
+
+
+def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)

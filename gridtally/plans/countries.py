@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.base import named, sum_of
-from gridtally.functions.numbers import finite, snap_to_zero
+from gridtally.functions.numbers import finite, snap_to_zero, to_number
 from gridtally.functions.text import format_measure
 from gridtally.functions.units import convert_units
 from gridtally.operators.aggregate import first_positive_period
@@ -96,7 +96,7 @@ def measure_coverage(countries: DataFrame, pattern: str = "elec") -> DataFrame:
     wide = select_by_pattern(countries, pattern, keep=["year"])
     measures = wide.columns[1:]
     counts = wide.groupBy("year").agg(
-        F.count("*").alias("countries"), *[F.count(finite(name)).alias(name) for name in measures]
+        F.count("*").alias("countries"), *[F.count(to_number(named(name).cast("string"))).alias(name) for name in measures]
     )
     long = melt(counts, ["year", "countries"], measures, "measure", reported=named)
     return long.select("year", "measure", "countries", "reported", F.expr("reported / countries AS fraction"))

@@ -10,7 +10,7 @@ from gridtally.operators.aggregate import distinct_values, subtotals
 from gridtally.operators.classify import Lookup, classify_with_default
 from gridtally.operators.columns import require_columns
 from gridtally.operators.filters import drop_null_keys, filter_members, snapshot_month, valid_months
-from gridtally.operators.joins import salted_join
+from gridtally.operators.joins import rows_of_keys, salted_join
 from gridtally.operators.ordering import preview_rows, sort_rows
 from gridtally.operators.quality import rejected_rows
 from gridtally.operators.versions import compress_history, latest_period_rows, latest_rows
@@ -84,21 +84,26 @@ def current_units(inventory: DataFrame) -> DataFrame:
     """The units in each state's latest snapshot. Only the periods that can be one are deduplicated.
 
     A later fetch can move a unit to another state, so the latest period among a state's raw rows may turn out
-    to be empty. Only if that happens is the whole history deduplicated.
+    to be empty. Only for such states is the history of their units deduplicated.
     """
 
-    def deduplicated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        snapshots = unit_snapshots(rows, *_SNAPSHOT, "technology", "capacity_mw").drop("month")
-        units = cut_lineage(drop_null_keys(snapshots, ["stateid"]))
+    def deduplicated(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        attributes = ["technology", "capacity_mw"]
+        snapshots = unit_snapshots(rows, *_SNAPSHOT, *attributes).select(*_SNAPSHOT, *UNIT, *attributes)
+        units = cut_lineage(rows_of_keys(snapshots, wanted))
         return units, cut_lineage(latest_period_rows(distinct_values(units, _SNAPSHOT), ["stateid"], "period"))
 
     placed = drop_null_keys(valid_months(inventory), ["stateid"])
     expected = cut_lineage(placed.groupBy("stateid").agg(F.max("period").alias("period")))
     calendar_months = [row.period for row in expected.select("period").distinct().collect()]
-    units, latest = deduplicated(filter_members(inventory, "period", calendar_months))
-    if not expected.join(latest, _SNAPSHOT, "left_anti").isEmpty():
-        units, latest = deduplicated(inventory)
-    return salted_join(units, latest, _SNAPSHOT, "left_semi", sizes=latest)
+    units, found = deduplicated(filter_members(inventory, "period", calendar_months), expected)
+    emptied = expected.join(found, _SNAPSHOT, "left_anti").select("stateid")
+    if emptied.isEmpty():
+        return units
+    emptied = cut_lineage(emptied)
+    ever_there = cut_lineage(rows_of_keys(inventory, emptied).select(*UNIT).distinct())
+    history, latest = deduplicated(rows_of_keys(inventory, ever_there), emptied)
+    return units.unionByName(salted_join(history, latest, _SNAPSHOT, "left_semi", sizes=latest))
 
 
 def top_plants(inventory: DataFrame, plants: int = 10) -> DataFrame:

@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.errors import DataError
 from gridtally.jobs import consumption, countries, fleet
 from gridtally.jobs.sql_fragments import INVENTORY_ROWS
 from gridtally.models import clusters, gap_filling
 from gridtally.operators.classify import Lookup
+from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.plans.fleet import distinct_plants, size_quantiles
 from gridtally.taxonomy import COUNTRY_SOURCES, GENERATION_CODES
 from tests.support import by_hand
@@ -282,3 +284,31 @@ def test_a_saved_model_classifies_other_units(spark, tmp_path):
     predicted = fleet.technology_classifier(spark, write_feeds(tmp_path / "b", plant_inventory=unknown), model=model)
     in_order = predicted.orderBy("plantid").select(F.col("predicted_category"))
     assert [category for (category,) in in_order.collect()] == ["Pumped Storage", "Hydro", "Pumped Storage", "Hydro"]
+
+
+def test_nine_in_ten_peers_are_the_nearest_among_many_evenly_spread_mixes(spark):
+    points = np.random.default_rng(0).dirichlet(np.ones(9), 20_000)
+    axes = [f"axis{at}" for at in range(9)]
+    df = spark.createDataFrame([(key, *point) for key, point in enumerate(points.tolist())], ["key", *axes])
+    found = nearest_neighbours(df, "key", axes, 5).toPandas()
+    assert len(found) == 5 * len(points)
+    fifth = np.sort(np.linalg.norm(points[:200, None] - points, axis=2), axis=1)[:, 5]
+    checked = found[found.key < 200]
+    assert np.mean(checked.distance <= fifth[checked.key] + 1e-9) >= 0.9
+
+
+def test_an_unsettled_clustering_is_never_returned(table):
+    points = table("a double, b double", *np.random.default_rng(0).random((60, 2)).tolist())
+    with pytest.raises(DataError, match="not settled"):
+        clusters.cluster_points(points, ["a", "b"], 4, max_passes=1)
+
+
+def test_months_of_long_ago_still_move_a_forecast(spark, tmp_path):
+    def months(area: str, years: range, value: str) -> list[dict]:
+        periods = [(f"{year}-{month:02d}",) for year in years for month in range(1, 13)]
+        return records("period", *periods, area=area, msn="M", value=value)
+
+    rows = months("A", range(2019, 2024), "10") + months("B", range(2019, 2024), "10")
+    data = write_feeds(tmp_path, national_consumption=rows + months("B", range(2010, 2019), "5"))
+    forecasts = dict(rows_of(consumption.consumption_forecast(spark, data).select("area", "forecast")))
+    assert forecasts["A"] == pytest.approx(10) and abs(forecasts["B"] - 10) > 0.1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridtally.errors import SchemaError
+from gridtally.errors import DataError, SchemaError
 from gridtally.operators import aggregate, classify, columns, filters, ordering, reshape, shares, timeseries, versions
 from gridtally.operators.joins import salted_join
 from gridtally.operators.neighbours import nearest_neighbours
@@ -121,6 +121,8 @@ def test_long_and_short_lookups_classify_alike(table, inline_labels):
     listed = [("NG", "Gas"), ("OOG", "Gas")]
     assert_same_rows(classify.classify_strict(codes, lookup, "code"), listed)
     assert_same_rows(classify.classify_with_default(codes, lookup, "code"), [*listed, ("ng", "Other"), (None, "Other")])
+    with pytest.raises(DataError, match="more than once"):
+        classify.Lookup.from_table(labels.union(labels), inline_labels)
 
 
 def test_resampling_pads_every_series_to_its_entitys_span(table):
