@@ -1,8 +1,9 @@
 """Exports for people and tools that do not read the stored tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.errors import DataError
 from gridtally.sinks.store import Store
 
 # Quotes are doubled and padding is kept, so that any text survives the way there and back.
@@ -15,8 +16,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Even if Spark escapes every character, a name of this length fits the 255 bytes that file systems allow.
-_LONGEST_FOLDER_NAME = 80
+# File systems allow names of this many bytes, and Spark spells each of these characters with three.
+_LONGEST_NAME = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def sink_csv(df: DataFrame, store: Store, table: str) -> DataFrame:
@@ -31,12 +33,11 @@ def sink_csv(df: DataFrame, store: Store, table: str) -> DataFrame:
 
 
 def sink_folders(df: DataFrame, store: Store, table: str, column: str) -> DataFrame:
-    """Replace a table that has one ``folder`` for each value of a text column, and return it as read back."""
-    return store.write(table, df.withColumn("folder", _folder_name(F.col(column))), "folder").drop("folder")
+    """Replace a table that has a ``folder=<value>`` for each value of a text column, and return it as read back.
 
-
-def _folder_name(text: Column) -> Column:
-    """The text itself if every file system can take it; else its start, in ASCII, and a hash of the whole."""
-    start = F.substring(F.regexp_replace(text, "[^!-~]", "_"), 1, _LONGEST_FOLDER_NAME - 17)
-    is_portable = text.rlike(rf"\A[!-~]{{1,{_LONGEST_FOLDER_NAME}}}\z")
-    return F.when(is_portable, text).otherwise(F.concat_ws("-", start, F.hex(F.xxhash64(text))))
+    A value that no file system can take as a name raises a ``DataError`` before the earlier export is touched.
+    """
+    name_bytes = len("folder=") + F.octet_length(column) + 2 * F.regexp_count(column, F.lit(_ESCAPED))
+    if unfit := df.select(column).filter((name_bytes > _LONGEST_NAME) | F.col(column).contains("\0")).head():
+        raise DataError(f"no folder can be named {unfit[0]!r}: it is too long or holds a null character")
+    return store.write(table, df.withColumn("folder", F.col(column)), "folder").drop("folder")

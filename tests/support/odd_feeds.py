@@ -27,7 +27,7 @@ PRODUCTS = [
     ("90", "Metallurgical coal"),
     ("91", "Liquefied NATURAL GAS"),
 ]
-ODD_PRODUCT_NAMES = [None, "", " ", "COAL", "Coal gas", "Kérosène", "a/b=c%d:e", "_oil", "Heavy oil " * 40, "007", ".."]
+ODD_PRODUCT_NAMES = [None, "", " ", "COAL", "Coal gas", "Kérosène", "a/b=c%d:e", "_oil", "Heavy oil " * 24, "007", ".."]
 # Bodies that are JSON but hold no records, and bodies that are not JSON.
 HOLLOW_BODIES = ["{}", "[]", "7", "null", '{"response": "none"}', '{"response": {"data": {"period": "2020-01"}}}']
 BROKEN_BODIES = [None, "", "<html>", '{"response": {"data": [{"per', "{} tail", "{}}", "{'response': 1}", '{"a": NaN}']
@@ -37,7 +37,7 @@ def write_odd_feeds(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
     for name in (
         "plant_inventory monthly_generation generation_revisions monthly_capacity country_energy capacity_breakdown "
-        "national_consumption world_consumption api_responses csv_files price_workbooks"
+        "national_consumption world_consumption api_responses csv_files price_workbooks international_responses"
     ).split():
         rows = getattr(maker, name)()
         maker.shuffle(rows)
@@ -206,6 +206,9 @@ class _Maker(random.Random):
         elif route == "inventory":
             fields = {"period": self.mostly(period, ["2020-11"]), "stateid": area, "technology": self.technology()}
             fields |= {name: self.json_measure() for name in ("net-summer-capacity-mw", "net-summer-capacity")}
+        elif route == "international":
+            fields = {"period": self.choice([2020, "2020", "20p"]), "productId": self.choice([7, "7", "26", "5"])}
+            fields |= {"activityId": 2, "unit": "QBTU", "value": self.choice([1, "1.0", " 1e0", 2.5, None, "--"])}
         else:
             fields = {"period": self.period([2020], [1, 2]), "msn": "COAL", "value": self.json_measure(), "unit": "T"}
         return self.mostly({name: value for name, value in fields.items() if self.random() < 0.95}, [None, 5, []], 0.03)
@@ -248,8 +251,13 @@ class _Maker(random.Random):
         return [{"area": area, "attempt": 1} | self.reply(body, 0.3)]
 
     def api_responses(self) -> list[dict]:
-        routes = ["generation", "inventory"] * 70 + ["consumption", "facets", "country_csv"] * 25
-        scans = [self.paged_scan(route) if at < 140 else self.single_scan(route) for at, route in enumerate(routes)]
+        return self.responses(["generation", "inventory"] * 70, ["consumption", "facets", "country_csv"] * 25)
+
+    def international_responses(self) -> list[dict]:
+        return self.responses(["international"] * 60, [])
+
+    def responses(self, paged: list[str], single: list[str]) -> list[dict]:
+        routes, scans = paged + single, [*map(self.paged_scan, paged), *map(self.single_scan, single)]
         ids = itertools.count(1)
         return [
             {"response_id": next(ids), "scan_id": scan_id, "route": route, "url": f"https://host.invalid/{scan_id}"}

@@ -244,3 +244,22 @@ def test_periods_from_the_year_1000_can_be_stored(spark, tmp_path):
     rows = records("period", ("1000-01",), ("9999-12",), plantid=1, unitid="1", fetched_at=day(0))
     months = fleet.inventory_store_build(spark, write_feeds(tmp_path, plant_inventory=rows)).select("month")
     assert_same_rows(months, [(dt.date(1000, 1, 1),), (dt.date(9999, 12, 1),)])
+
+
+def test_a_folder_is_named_by_its_slug_or_refused(spark, tmp_path, out_dir):
+    def export(name: str) -> None:
+        rows = records("product_name", (name,), country_region_id="A")
+        fossil.product_folder_export(spark, write_feeds(tmp_path, world_consumption=rows), out_dir)
+
+    export("Kérosène")
+    export("Long " * 40)
+    with pytest.raises(DataError, match="too long"):
+        export("/" * 90)
+    folders = {folder.name for folder in Path(out_dir, "product_folder_export", "products").glob("folder=*")}
+    assert folders == {"folder=kérosène", "folder=" + "long_" * 40}
+
+
+def test_coverage_counts_columns_that_no_analysis_knows(spark, tmp_path):
+    (tmp_path / "country_energy.csv").write_text("country,year,electricity_demand,gdp\nA,2020,5,1\nB,2020,--,1\n")
+    found = countries.electricity_measure_coverage(spark, str(tmp_path))
+    assert_same_rows(found, [(2020, "electricity_demand", 2, 1, 0.5)])
