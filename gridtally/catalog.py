@@ -10,6 +10,7 @@ from gridtally.jobs import (
     capacity,
     consumption,
     countries,
+    fact_sheets,
     fetch,
     fleet,
     fossil,
@@ -29,6 +30,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     publish,
+    fact_sheets,
     generation,
     revisions,
     capacity,
