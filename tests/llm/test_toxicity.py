@@ -72,7 +72,9 @@ def test_without_labels_nothing_is_toxic(documents, table):
 
 def test_the_job_is_accurate_on_held_out_labels(spark, sample_dir):
     folder = Path(sample_dir).with_name("sf0.1")
-    found, labels = by_id(jobs.toxicity_scores(spark, str(folder))), pq.read_table(folder / "labels.parquet").to_pylist()
-    pairs = [(label["toxic"], found[label["doc_id"]].predicted) for label in labels if found[label["doc_id"]].held_out]
-    caught, missed, false_alarms = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert caught > 50 and missed <= 0.05 * caught and false_alarms <= 0.05 * caught
+    found = by_id(jobs.toxicity_scores(spark, str(folder)))
+    labels = [label for label in pq.read_table(folder / "labels.parquet").to_pylist() if found[label["doc_id"]].held_out]
+    wrong = [label for label in labels if label["toxic"] != found[label["doc_id"]].predicted]
+    toxic = sum(label["toxic"] for label in labels)
+    # Junk keeps the label of the text that it was made from even if no toxic word is left, so only junk may be missed.
+    assert toxic > 50 and len(wrong) <= 0.1 * toxic and not any(label["quality"] for label in wrong)
