@@ -203,7 +203,10 @@ def _repeated_extents(fragments: np.ndarray, window: int) -> tuple[np.ndarray, n
     """
     starts, stops = fragments["length"].copy(), np.zeros(len(fragments), np.int64)
     by_anchor = np.argsort(fragments["anchor"])
-    anchor_bounds = np.append(np.flatnonzero(changes(fragments["anchor"][by_anchor])), len(fragments))
+    # With its copies combined, a fragment may be the only one of its anchor, and then has nothing to match.
+    opens = changes(fragments["anchor"][by_anchor])
+    by_anchor = by_anchor[~(opens & np.roll(opens, -1))]
+    anchor_bounds = np.append(np.flatnonzero(changes(fragments["anchor"][by_anchor])), len(by_anchor))
     for anchors in slices_within(bounds_of(fragments["length"][by_anchor])[anchor_bounds], _MERGE_BYTES):
         members = by_anchor[anchor_bounds[anchors.start] : anchor_bounds[anchors.stop]]
         members = members[np.argsort(fragments["doc_id"][members])]
