@@ -1,12 +1,13 @@
-"""Shuffling many small fixed-size records as a few binary rows, one per task buffer and bucket."""
+"""Shuffling many small fixed-size records as a few compressed binary rows, one per task buffer and bucket."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
-from gridtally.llm.arrays import Ragged, changes
+from gridtally.llm.arrays import Ragged, as_list, changes
 
 PARCEL = "bucket bigint, kind string, records binary"
 
@@ -15,18 +16,20 @@ def pack(kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that gets any of the records."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(changes(buckets[order]))
+    contents = Ragged(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
     return pa.record_batch(
         {
             "bucket": buckets[order[starts]].astype(np.int64),
             "kind": pa.repeat(kind, len(starts)),
-            "records": Ragged(records.take(order), np.append(starts, len(order))).to_binary(),
+            "records": pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary()),
         }
     )
 
 
 def unpack(parcels: pa.Table, kind: str, dtype: np.dtype) -> np.ndarray:
     """All records of one kind."""
-    return Ragged.from_binary(parcels["records"].filter(pc.equal(parcels["kind"], kind)), dtype).values
+    contents = as_list(parcels["records"].filter(pc.equal(parcels["kind"], kind)))
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, contents)), dtype)
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
