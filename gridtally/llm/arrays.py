@@ -45,6 +45,9 @@ class Ragged:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.bounds.tolist()))
 

@@ -3,7 +3,8 @@
 Documents with the same shingles are combined first. In each band's bucket every member is then verified against
 the smallest id, which links a group of copies of any size with one comparison per member. Members that this leaves
 outside their bucket's largest class are compared, in tiles, with the rest of the bucket, so that no link between
-two classes is lost to the shortcut. Only links whose exact similarity reaches the threshold count.
+two classes is lost to the shortcut; those pairs never leave their task. Only links whose exact similarity reaches the
+threshold count.
 """
 
 from collections.abc import Iterator
@@ -13,14 +14,15 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.execution import parallelism
 from gridtally.llm.arrays import Ragged, hash_rows, lists_of, map_texts, mix, struct_of
-from gridtally.llm.components import connected_components
-from gridtally.llm.probminhash import probability_jaccard, shingle, signatures
+from gridtally.llm.components import Forest, connected_components
+from gridtally.llm.probminhash import SimilarityCeilings, probability_jaccard, shingle, signatures
 from gridtally.llm.tables import Keep, materialize, one_row_per_id, scratch_tables, with_fields
 from gridtally.llm.tiles import TILE, deal_into_tiles, tile_sides
 from gridtally.operators.joins import salted_join
@@ -49,8 +51,12 @@ class Similarity:
         """Four standard deviations below the number of registers in which a pair at the threshold agrees."""
         return self.registers * self.threshold - 4 * sqrt(self.registers * self.threshold * (1 - self.threshold))
 
+    def is_reached_by(self, values: np.ndarray | float) -> np.ndarray | bool:
+        """A similarity of exactly the threshold counts, also if rounding has left it just below."""
+        return values >= self.threshold - 1e-12
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 2048) -> DataFrame:
+
+def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 512) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id linked to it, also indirectly) and ``kept``.
 
     Whole texts are compared, ignoring case and spacing. A text with fewer words than a shingle matches only its copies,
@@ -100,15 +106,20 @@ def _link_distinct_texts(
     packed = map_texts("text", lambda: lambda chunk: shingle(chunk, similarity.shingle_words).to_binary(), "binary")
     shingles = keep(texts.join(keep(involved), "doc_id", "left_semi").select("doc_id", packed.alias("shingles")))
 
-    links = _verify(members.select("anchor", "doc_id"), shingles, similarity.threshold, keep)
+    links = _verify(members.select("anchor", "doc_id"), shingles, similarity, keep)
     components = connected_components(links, keep)
     divided = _divided_buckets(members, components, keep)
     if divided is None:
         return components
-    divided = keep(divided.join(sketches.select("doc_id", "sketch"), "doc_id"))
-    tiles = deal_into_tiles(divided, ["bucket"], "doc_id", tile_side, keep).groupBy("bucket", *TILE)
-    candidates = tiles.applyInArrow(lambda tile: _likely_pairs(tile, similarity), _PAIR)
-    more_links = _verify(candidates, shingles, similarity.threshold, keep)
+    divided = keep(divided.join(sketches.drop("digest"), "doc_id"))
+    tiles = deal_into_tiles(divided, ["bucket"], "doc_id", tile_side, keep)
+    more_links = keep(
+        tiles.groupBy("bucket", *TILE)
+        .applyInArrow(lambda tile: _members_with_partners(tile, similarity), tiles.schema.toNullable())
+        .join(shingles, "doc_id")
+        .groupBy("bucket", *TILE)
+        .applyInArrow(lambda tile: _link_classes(tile, similarity), _PAIR)
+    )
     return components if more_links.isEmpty() else connected_components(components.union(more_links), keep)
 
 
@@ -130,28 +141,58 @@ def _divided_buckets(members: DataFrame, components: DataFrame, keep: Keep) -> D
     return joined.select(*classed.columns, F.expr("class_id != largest.class_id AS active"))
 
 
-def _likely_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The pairs from different classes whose sketches agree well enough that they may reach the threshold."""
+def _likely_partners(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """For each active member, those of other classes whose sketches agree well enough to reach the threshold.
+
+    A pair that shares several buckets is left to the first of them.
+    """
     rows, others, among_rows = tile_sides(tile)
-    ids, classes = tile["doc_id"].to_numpy(), tile["class_id"].to_numpy()
-    sketches = Ragged.from_binary(tile["sketch"]).values.reshape(len(ids), -1)
-    found = []
+    classes = tile["class_id"].to_numpy()
+    sketches = Ragged.from_binary(tile["sketch"]).values.reshape(len(tile), -1)
+    buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1)
+    earlier = buckets[:, : np.argmax(buckets[0] == tile["bucket"][0].as_py())]
     for place, row in enumerate(rows):
         partners = np.append(others, rows[:place]) if among_rows else others
         partners = partners[classes[partners] != classes[row]]
-        found.append(ids[partners[(sketches[partners] == sketches[row]).sum(axis=1) >= similarity.least_agreement]])
-    left, right = np.repeat(ids[rows], list(map(len, found))), np.concatenate([ids[:0], *found])
-    return pa.table({"anchor": np.minimum(left, right), "doc_id": np.maximum(left, right)})
-
-
-def _verify(pairs: DataFrame, shingles: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """The distinct pairs whose exact similarity reaches the threshold, up to rounding."""
+        partners = partners[(earlier[partners] != earlier[row]).all(axis=1)]
+        partners = partners[(sketches[partners] == sketches[row]).sum(axis=1) >= similarity.least_agreement]
+        if len(partners):
+            yield row, partners
+
+
+def _members_with_partners(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The part of a tile for which shingles have to be fetched."""
+    is_needed = np.zeros(len(tile), bool)
+    for row, partners in _likely_partners(tile, similarity):
+        is_needed[row] = is_needed[partners] = True
+    return tile.filter(is_needed)
+
+
+def _link_classes(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Link each class of a tile to the smallest that it reaches there. Classes once linked are not compared again."""
+    shingles = Ragged.from_binary(tile["shingles"], np.uint64)
+    numbered = Ragged(pa.array(shingles.values).dictionary_encode().indices.to_numpy(), shingles.bounds)
+    ceilings = SimilarityCeilings(numbered)
+    class_ids, classes = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
+    forest = Forest(len(class_ids))
+    for row, partners in _likely_partners(tile, similarity):
+        partners = partners[forest.roots[classes[partners]] != forest.roots[classes[row]]]
+        for partner in partners[similarity.is_reached_by(ceilings.between(row, partners))]:
+            is_apart = forest.roots[classes[partner]] != forest.roots[classes[row]]
+            if is_apart and similarity.is_reached_by(probability_jaccard(shingles[row], shingles[partner])):
+                forest.link(classes[[row]], classes[[partner]])
+    roots = class_ids[forest.roots]
+    return pa.table({"anchor": roots, "doc_id": class_ids}).filter(roots != class_ids)
+
+
+def _verify(pairs: DataFrame, shingles: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The distinct pairs whose exact similarity reaches the threshold."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (Ragged.from_binary(batch[side], np.uint64) for side in ("anchor_shingles", "shingles"))
-            reached = [similarity >= threshold - 1e-12 for similarity in map(probability_jaccard, left, right)]
-            yield batch.select(["anchor", "doc_id"]).filter(pa.array(reached, pa.bool_()))
+            exact = np.fromiter(map(probability_jaccard, left, right), float)
+            yield batch.select(["anchor", "doc_id"]).filter(similarity.is_reached_by(exact))
 
     pairs = keep(pairs.distinct())
     anchors = shingles.toDF("anchor", "anchor_shingles")

@@ -82,3 +82,26 @@ def probability_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     x, y = x[by_ratio], y[by_ratio]
     x_from, y_before, shared = len(left) - np.cumsum(x) + x, np.cumsum(y) - y, x * y > 0
     return float(np.sum((x * y)[shared] / (x_from * y + y_before * x)[shared]))
+
+
+class SimilarityCeilings:
+    """Upper bounds on the similarity of one text to many, which are exact where no shingle is repeated.
+
+    In the term of shingle i, x contributes at least its whole weight, and y at least the weight of what x lacks.
+    The ``shingles`` are small numbers, with equal ones of a text side by side.
+    """
+
+    def __init__(self, shingles: Ragged):
+        self._shingles = shingles
+        self._weights = np.zeros(shingles.values.max(initial=0) + 1, np.int32)
+        self._heaviest = np.array([np.diff(np.flatnonzero(changes(row)), append=len(row)).max() for row in shingles])
+
+    def between(self, row: int, partners: np.ndarray) -> np.ndarray:
+        own, theirs = self._shingles[row], self._shingles.take(partners)
+        np.add.at(self._weights, own, 1)
+        weights = self._weights[theirs.values]
+        self._weights[own] = 0
+        is_first = changes(theirs.values)
+        is_first[theirs.bounds[:-1]] = True
+        shared, lacking = (np.diff(bounds_of(part)[theirs.bounds]) for part in (weights * is_first, weights == 0))
+        return shared / (len(own) + lacking / self._heaviest[partners])

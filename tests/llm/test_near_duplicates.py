@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from gridtally.llm import jobs
 from gridtally.llm.arrays import Ragged
 from gridtally.llm.components import connected_components
 from gridtally.llm.near_duplicates import Similarity, near_duplicate_classes
-from gridtally.llm.probminhash import probability_jaccard, shingle, signatures
+from gridtally.llm.probminhash import SimilarityCeilings, probability_jaccard, shingle, signatures
 from gridtally.llm.tables import scratch_tables
 from tests.llm.conftest import ODD_TEXTS, by_id, prose, smallest_reachable
 from tests.support.settings import spark_settings
@@ -53,9 +54,12 @@ def shingles_of(*texts: str, size: int = 5) -> Ragged:
 
 @given(few_words, few_words)
 @settings(deadline=None)
-def test_the_exact_similarity_follows_its_definition(left, right):
+def test_the_exact_similarity_follows_its_definition_and_stays_under_its_ceiling(left, right):
     expected = by_definition(weights(left, 2), weights(right, 2))
-    assert probability_jaccard(*shingles_of(left, right, size=2)) == pytest.approx(expected)
+    shingles = shingles_of(left, right, size=2)
+    assert probability_jaccard(*shingles) == pytest.approx(expected)
+    numbered = Ragged(np.unique(shingles.values, return_inverse=True)[1], shingles.bounds)
+    assert SimilarityCeilings(numbered).between(0, np.array([1, 1])).min() >= expected - 1e-12
 
 
 @pytest.mark.parametrize("left, right", [("a " * 9 + "b", "a " + "b " * 9), (prose(1, 400), prose(1, 300)), ("a", "a b")])
