@@ -11,8 +11,8 @@ from gridtally.llm.parcels import buffered
 from gridtally.llm.tables import Keep
 from gridtally.operators.joins import salted_join
 
-# The links that a task contracts at once.
-_BUFFER_BYTES = 8 << 20
+# The links that a task is given, and contracts at once.
+_LINKS_PER_TASK = 500_000
 
 
 class Forest:
@@ -30,31 +30,32 @@ class Forest:
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
-    """Every ``node`` of a table of two id columns, with the smallest id that it can reach as its ``component``.
+    """Every ``node`` of a stored table of two id columns, with the smallest id that it can reach as its ``component``.
 
     Each pass contracts the links within every task to stars, and then moves each link from a star's centre on to
-    that centre's own smallest neighbour, which halves long paths. It ends when the stars are disjoint. Links are
-    dealt by their larger end and the join on the smaller one is salted, so a component may be of any size.
+    that centre's own smallest neighbour, which halves long paths. It ends when the stars are disjoint. Links are then
+    dealt by their larger end, of which contraction has left one per task, and the join on the smaller end is salted,
+    so a component may be of any size.
     """
-    ends = links.columns
+    ends, tasks = links.columns, links.count() // _LINKS_PER_TASK + 1
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    # A node may have any number of links at first, but afterwards has one per task.
-    links = links.mapInArrow(_contract, "node bigint, root bigint")
     while True:
-        stars = keep(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, links.schema))
+        stars = keep(links.coalesce(tasks).mapInArrow(_contract, "node bigint, root bigint"))
         as_centres = stars.select(F.col("root").alias("node"), F.lit(None).cast("long").alias("root"))
         roots = F.min("root").alias("lowest"), F.max("root").alias("highest")
-        nodes = keep(stars.union(as_centres).groupBy("node").agg(*roots, F.count_if(F.isnull("root")).alias("records")))
+        nodes = stars.union(as_centres).groupBy("node").agg(*roots, F.count_if(F.isnull("root")).alias("records"))
+        nodes = keep(nodes.coalesce(tasks))
         if nodes.filter("lowest != highest OR lowest IS NOT NULL AND records > 0").isEmpty():
             return nodes.select("node", F.coalesce("lowest", "node").alias("component"))
         centres = nodes.filter("records > 0").withColumnRenamed("node", "root")
         moved = salted_join(stars, centres.select("root", "lowest"), ["root"], sizes=centres, spread_by="node")
         links = moved.select("node", F.coalesce("lowest", "root").alias("root"))
+        links = links.repartition("node").sortWithinPartitions("node")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = (np.column_stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches)
-    for buffer in buffered(pairs, _BUFFER_BYTES):
+    for buffer in buffered(pairs, 16 * _LINKS_PER_TASK):
         nodes, ends = np.unique(buffer.ravel(), return_inverse=True)
         forest = Forest(len(nodes))
         forest.link(ends[::2], ends[1::2])

@@ -23,7 +23,7 @@ from gridtally.execution import parallelism
 from gridtally.llm.arrays import Ragged, hash_rows, lists_of, map_texts, mix, struct_of
 from gridtally.llm.components import Forest, connected_components
 from gridtally.llm.probminhash import SimilarityCeilings, probability_jaccard, shingle, signatures
-from gridtally.llm.tables import Keep, materialize, one_row_per_id, scratch_tables, with_fields
+from gridtally.llm.tables import Keep, in_fewer_files, materialize, one_row_per_id, scratch_tables, with_fields
 from gridtally.llm.tiles import TILE, deal_into_tiles, tile_sides
 from gridtally.operators.joins import salted_join
 
@@ -32,6 +32,9 @@ _PAIR = "anchor bigint, doc_id bigint"
 # The most pairs to which one task attaches the shingles of a single document.
 _PAIRS_PER_TASK = 2_000
 
+# The tables that follow the sketches are much smaller than the texts, so one file serves this many documents.
+_DOCUMENTS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,6 +71,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketch = map_texts("text", lambda: partial(_sketch, similarity=similarity), sketch_type)
     with scratch_tables(docs.sparkSession) as keep:
         sketches = keep(with_fields(texts, sketch).drop("text"))
+        keep = in_fewer_files(keep, sketches.count() // _DOCUMENTS_PER_FILE)
         worded = sketches.filter(F.isnotnull("digest"))
         forms = keep(worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("records")))
         distinct = worded.join(forms.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")

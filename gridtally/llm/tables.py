@@ -67,6 +67,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         folder.remove()
 
 
+def in_fewer_files(keep: Keep, files: int) -> Keep:
+    """``keep`` for narrow tables, for which the session's number of shuffle partitions would mean many tiny files."""
+    return lambda df: keep(df.coalesce(max(files, df.sparkSession.sparkContext.defaultParallelism)))
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     """Write a table and free the shuffle files that led to it, which would otherwise wait for a garbage collection."""
     spark = df.sparkSession

@@ -103,9 +103,11 @@ def test_the_job_equals_the_classes_of_all_pairs(spark, sample_dir, sample_texts
     assert classes(jobs.duplicate_classes(spark, sample_dir)) == classes_by_all_pairs(sample_texts)
 
 
-def test_components_are_found_across_partitions(spark, table):
+def test_components_are_found_across_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("gridtally.llm.components._LINKS_PER_TASK", 100)
     nodes = random.Random(1).sample(range(10_000), 700)
-    links = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], node) for node in nodes[201:600]), *zip(nodes[600:], nodes[650:])]
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), scratch_tables(spark) as keep:
+    path, star = zip(nodes[:200], nodes[1:200]), ((nodes[200], node) for node in nodes[201:600])
+    links = [*path, *star, *zip(nodes[600:], nodes[650:])]
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}), scratch_tables(spark) as keep:
         found = connected_components(table("a long, b long", *links).repartition(4), keep).collect()
     assert dict(found) == smallest_reachable(nodes, links)
