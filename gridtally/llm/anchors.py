@@ -129,7 +129,7 @@ def ranges_by_document(spans: np.ndarray, column: str) -> pa.Table:
 
 
 def shared_windows(texts: DataFrame, sharding: Sharding, crowd: int, keep: Keep) -> tuple[DataFrame, np.ndarray]:
-    """Each document's ``windows`` whose anchor another document has too, and the anchors of over ``crowd`` documents."""
+    """Each document's ``windows`` whose anchor another one has too, and the anchors of over ``crowd`` documents."""
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (sharding.runs(stretches)[0] for batch in batches for stretches in sharding.stretches(batch))
@@ -140,12 +140,9 @@ def shared_windows(texts: DataFrame, sharding: Sharding, crowd: int, keep: Keep)
     judged_type = f"{PARCEL}, anchor bigint, documents bigint"
     judged = keep(parcels.applyInArrow(lambda bucket: _judge_anchors(bucket, sharding, crowd), judged_type))
     crowded = judged.filter(F.isnotnull("anchor")).orderBy(F.desc("documents"), "anchor").limit(_MAX_CROWDED)
-    windows = (
-        judged.filter(F.isnull("anchor"))
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda bucket: ranges_by_document(unpack(bucket, "shared", SPAN), "windows"), "doc_id bigint, windows binary"
-        )
+    shared = judged.filter(F.isnull("anchor")).groupBy("bucket")
+    windows = shared.applyInArrow(
+        lambda bucket: ranges_by_document(unpack(bucket, "shared", SPAN), "windows"), "doc_id bigint, windows binary"
     )
     return keep(windows), crowded.select("anchor").toArrow()["anchor"].to_numpy()
 

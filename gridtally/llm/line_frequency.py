@@ -85,10 +85,10 @@ def _hashed_lines(text: Column) -> Column:
     """The ``number``, the hash and the count of ``words`` of every line that has a word."""
 
     def describe(line: Column, number: Column) -> Column:
-        return bind(
-            words_of(line),
-            lambda words: F.struct(number.alias("number"), F.xxhash64(words).alias("line"), F.size(words).alias("words")),
-        )
+        def summary(words: Column) -> Column:
+            return F.struct(number.alias("number"), F.xxhash64(words).alias("line"), F.size(words).alias("words"))
+
+        return bind(words_of(line), summary)
 
     lines = F.split(F.regexp_replace(F.lower(text), "[1-9]", "0"), "\n")
     return F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)

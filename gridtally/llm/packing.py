@@ -63,8 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     step = -(-capacity // _PLANNED_LENGTHS)
-    size = F.when(F.col("length").between(1, capacity), F.least(F.ceil(F.col("length") / step), F.lit(capacity // step)))
-    sized = pieces.select(*PIECE, "length", size.alias("size"))
+    steps = F.least(F.ceil(F.col("length") / step), F.lit(capacity // step))
+    sized = pieces.select(*PIECE, "length", F.when(F.col("length").between(1, capacity), steps).alias("size"))
 
     counts = dict(sized.groupBy("size").count().collect())
     if None in counts:

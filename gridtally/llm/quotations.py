@@ -141,7 +141,8 @@ def _quoted_messages(numbered: DataFrame) -> DataFrame:
     key = F.xxhash64("conv_id", "hash").alias("key")
     written = numbered.select("conv_id", "message", F.explode("own").alias("hash"))
     originals = written.groupBy(key).agg(F.min("message").alias("original"))
-    units = numbered.select("conv_id", "message", F.inline("quoted")).select(key, "message", "passage", "level", "weight")
+    quoted = numbered.select("conv_id", "message", F.inline("quoted"))
+    units = quoted.select(key, "message", "passage", "level", "weight")
     return (
         salted_join(units, originals, ["key"], spread_by="message")
         .filter("original < message")

@@ -81,8 +81,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        gains = F.transform(repeats, lambda start, place: F.least(start - F.get(repeats, place - 1), F.lit(REPEAT_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(repeats, lambda start, place: start - F.get(repeats, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WORDS)))
 
     has_repeats = bind(F.transform(starts, lambda start: F.xxhash64(*window(start))), _surplus) > 0
     repeats = bind(F.sort_array(F.transform(starts, spelt)), starts_of_repeats)

@@ -96,7 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
 class _Scorer:
     def __init__(self, model: ToxicityModel, max_e_value: float):
         self._model, self._max_e_value, self._classes_of = model, max_e_value, CodePointTable()
-        passage = pa.struct({"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
+        extent = {"start": pa.int64(), "stop": pa.int64()}
+        passage = pa.struct({**extent, "log_odds": pa.float64(), "e_value": pa.float64()})
         self._type = pa.struct({"score": pa.float64(), "n_words": pa.int64(), "passages": pa.list_(passage)})
 
     def score(self, texts: Ragged) -> pa.Array:

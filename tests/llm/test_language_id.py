@@ -35,8 +35,8 @@ def test_the_spans_score_as_well_as_any_path(penalty, silent_share):
     starts, labels = best_spans(scores, bounds, penalty)
     path = np.repeat(labels, np.diff(starts, append=bounds[-1]))
     for start, stop in zip(bounds, bounds[1:]):
-        total = scores[path[start:stop], np.arange(start, stop)].sum() - penalty * np.count_nonzero(np.diff(path[start:stop]))
-        assert total == best_total(scores[:, start:stop], penalty)
+        gained, switches = scores[path[start:stop], np.arange(start, stop)], np.count_nonzero(np.diff(path[start:stop]))
+        assert gained.sum() - penalty * switches == best_total(scores[:, start:stop], penalty)
 
 
 def test_mixed_text_is_cut_into_spans_but_a_stray_word_is_not(documents, model):

@@ -28,7 +28,8 @@ def statistics_by_hand(text: str | None) -> tuple:
 def test_statistics_equal_those_counted_by_hand(documents):
     chance = random.Random(1)
     atoms = ["a ", "a ", "a\n", "b\t", "\n", "\r\n", "#<é😀 ", "\xa0", "c d e f g h i j "]
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, *("".join(chance.choices(atoms, k=chance.randrange(40))) for _ in range(300))]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9]
+    texts += ["".join(chance.choices(atoms, k=chance.randrange(40))) for _ in range(300)]
     found = by_id(documents(texts).select("doc_id", text_statistics(F.col("text")).alias("counts")))
     assert [tuple(found[doc_id].counts) for doc_id in range(len(texts))] == list(map(statistics_by_hand, texts))
 
@@ -70,6 +71,7 @@ def test_the_job_has_the_statistics_of_the_sql_and_keeps_ordinary_documents(spar
     found, connection = by_id(jobs.quality_verdicts(spark, sample_dir)), duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     assert sorted(row[:6] for row in found.values()) == sorted(connection.sql(TEXT_STATISTICS_SQL).fetchall())
-    assert all(row.base_failed == (row.n_words < 20 or row.n_repeat_words > 0.3 * row.n_words) for row in found.values())
+    for row in found.values():
+        assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
     assert sum(row.kept for row in found.values()) >= 0.99 * sum(not row.base_failed for row in found.values())
     assert any(row.removed_lines for row in found.values())

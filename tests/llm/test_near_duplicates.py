@@ -62,7 +62,9 @@ def test_the_exact_similarity_follows_its_definition_and_stays_under_its_ceiling
     assert SimilarityCeilings(numbered).between(0, np.array([1, 1])).min() >= expected - 1e-12
 
 
-@pytest.mark.parametrize("left, right", [("a " * 9 + "b", "a " + "b " * 9), (prose(1, 400), prose(1, 300)), ("a", "a b")])
+@pytest.mark.parametrize(
+    "left, right", [("a " * 9 + "b", "a " + "b " * 9), (prose(1, 400), prose(1, 300)), ("a", "a b")]
+)
 def test_registers_agree_as_often_as_the_weighted_similarity_says(left, right):
     shingles = shingles_of(left, right, size=1)
     first, second = signatures(shingles, 4000)
@@ -70,8 +72,8 @@ def test_registers_agree_as_often_as_the_weighted_similarity_says(left, right):
 
 
 def test_a_signature_does_not_depend_on_the_texts_beside_it():
-    alone, among = signatures(shingles_of(prose(1, 9)), 120), signatures(shingles_of("", prose(1, 9), prose(2, 900)), 120)
-    assert (alone[0] == among[1]).all()
+    alone, among = shingles_of(prose(1, 9)), shingles_of("", prose(1, 9), prose(2, 900))
+    assert (signatures(alone, 120)[0] == signatures(among, 120)[1]).all()
 
 
 @pytest.mark.parametrize("similarity, tile_side", [(Similarity(), 2048), (Similarity(bands=16, band_rows=1), 7)])

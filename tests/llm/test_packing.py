@@ -92,7 +92,8 @@ def test_no_documents_give_no_sequences_and_bad_lengths_are_refused(documents, t
 
 
 def test_the_job_packs_the_sample_within_one_sequence_of_the_least_possible(spark, sample_dir, sample_texts):
-    library, rows = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), jobs.packed_pieces(spark, sample_dir).collect()
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    rows = jobs.packed_pieces(spark, sample_dir).collect()
     encoded = library.encode_batch(list(sample_texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array(encoding.ids + [0], "<u4") for doc_id, encoding in zip(sample_texts, encoded)}
     tokens = sum(map(len, ids.values()))

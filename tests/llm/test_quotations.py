@@ -44,7 +44,8 @@ def test_a_thread_is_linked_by_rewrapped_and_partial_quotes(table):
     found = by_id(format_conversations(link_replies(table(SCHEMA, *rows)), "%s: %s\n"), "conv_id")
     assert (found[1].turns, found[1].reply_to) == ([0, 1, 3, 4, 2], [None, 0, 1, 3, 0])
     assert found[1].text == (
-        f"user: {question}\nassistant: The small one. It is quiet.\nuser: Agreed.\nassistant: Noted.\nuser: Since when?\n"
+        f"user: {question}\nassistant: The small one. It is quiet.\n"
+        "user: Agreed.\nassistant: Noted.\nuser: Since when?\n"
     )
     assert [(row.n_quotes, row.n_linked) for row in (found[1], found[2])] == [(5, 4), (1, 0)]
 
@@ -73,8 +74,10 @@ def test_odd_rows_and_empty_tables(table):
     rows = [(1, 0, None, long), (1, 0, None, long), (1, None, "user", None), (1, 1, "user", quote(long))]
     rows += [(None, 5, "user", "tied"), (None, 5, "user", "also tied")]
     found = link_replies(with_clashing_columns(table(SCHEMA, *rows))).orderBy("conv_id", "position").collect()
-    assert [(row.conv_id, row.position, row.turn) for row in found] == [(None, 0, 5), (None, 1, 5), (1, 0, 0), (1, 1, 1), (1, 2, None)]
-    assert [(row.role, row.text, row.n_linked) for row in found[2:]] == [("unknown", long, 0), ("user", "", 1), ("user", "", 0)]
+    places = [(row.conv_id, row.position, row.turn) for row in found]
+    assert places == [(None, 0, 5), (None, 1, 5), (1, 0, 0), (1, 1, 1), (1, 2, None)]
+    contents = [(row.role, row.text, row.n_linked) for row in found[2:]]
+    assert contents == [("unknown", long, 0), ("user", "", 1), ("user", "", 0)]
     assert format_conversations(link_replies(table(SCHEMA))).collect() == []
 
 

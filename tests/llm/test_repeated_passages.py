@@ -60,7 +60,7 @@ def test_removal_equals_the_search_of_all_windows(documents, length, crowd):
     passages = [prose(seed, 40) for seed in range(6)] + ["ab" * 200, "-" * 300, "é中" * 60, (prose(9, 6) + " ") * 9]
 
     def patchwork() -> str:
-        shared = [passage[chance.randrange(40) : chance.randrange(60, 400)] for passage in chance.choices(passages, k=3)]
+        shared = [text[chance.randrange(40) : chance.randrange(60, 400)] for text in chance.choices(passages, k=3)]
         return "".join(part + prose(chance.random(), chance.randrange(12)) for part in shared)
 
     edge, long = prose(7, 60), prose(8, 25_000)

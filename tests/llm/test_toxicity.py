@@ -31,7 +31,8 @@ def model(spark):
     chance = random.Random(1)
     insults = [" ".join(chance.choices(INSULTS, [20, 20] + [1] * 20, k=3)) * (seed % 5 == 0) for seed in range(400)]
     texts = [(seed, f"{prose(seed, 60)} {insult} {prose(-seed, 30)}") for seed, insult in enumerate(insults)]
-    labels = [(seed, int(bool(insult))) for seed, insult in enumerate(insults)] + [(400, 1), (None, 1), (1, None), (0, 1)]
+    labels = [(seed, int(bool(insult))) for seed, insult in enumerate(insults)]
+    labels += [(400, 1), (None, 1), (1, None), (0, 1)]
     docs = spark.createDataFrame([*texts, (400, None), (None, "x"), texts[0]], "doc_id long, text string")
     return train_toxicity_model(with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id long, toxic int"))
 
@@ -73,7 +74,8 @@ def test_without_labels_nothing_is_toxic(documents, table):
 def test_the_job_is_accurate_on_held_out_labels(spark, sample_dir):
     folder = Path(sample_dir).with_name("sf0.1")
     found = by_id(jobs.toxicity_scores(spark, str(folder)))
-    labels = [label for label in pq.read_table(folder / "labels.parquet").to_pylist() if found[label["doc_id"]].held_out]
+    all_labels = pq.read_table(folder / "labels.parquet").to_pylist()
+    labels = [label for label in all_labels if found[label["doc_id"]].held_out]
     wrong = [label for label in labels if label["toxic"] != found[label["doc_id"]].predicted]
     toxic = sum(label["toxic"] for label in labels)
     # Junk keeps the label of the text that it was made from even if no toxic word is left, so only junk may be missed.
