@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage
 from gridtally.operators.columns import union_batches

@@ -56,7 +56,7 @@ def annual_sums(national: DataFrame) -> DataFrame:
 
 
 def faulty_rows(national: DataFrame, sums: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The raw rows with an invalid period, or of a month within the bounds that ``period_sums`` has several rows for."""
+    """The raw rows with an invalid period, or of a month within the bounds that ``sums`` shows to be repeated."""
     key = [*SERIES, "period"]
     repeated = cut_lineage(sum_by_key(valid_months(sums, start, end), key, "records").filter("records > 1"))
     counted = salted_join(national, repeated, key, "left", sizes=repeated)

@@ -95,9 +95,8 @@ def measure_coverage(countries: DataFrame, pattern: str = "elec") -> DataFrame:
     """For each year and each column whose name matches ``pattern``: how many countries have a figure."""
     wide = select_by_pattern(countries, pattern, keep=["year"])
     measures = wide.columns[1:]
-    counts = wide.groupBy("year").agg(
-        F.count("*").alias("countries"), *[F.count(to_number(named(name).cast("string"))).alias(name) for name in measures]
-    )
+    numbers = [F.count(to_number(named(name).cast("string"))).alias(name) for name in measures]
+    counts = wide.groupBy("year").agg(F.count("*").alias("countries"), *numbers)
     long = melt(counts, ["year", "countries"], measures, "measure", reported=named)
     return long.select("year", "measure", "countries", "reported", F.expr("reported / countries AS fraction"))
 

@@ -54,7 +54,7 @@ def annual_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 
 
 def running_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
-    """``value``, ``records`` and ``share`` of the cells that have rows, by one aggregation that a stream can keep up."""
+    """``value``, ``records`` and ``share`` of the cells that have rows, in one aggregation, as a stream needs."""
 
     def cell(category: str) -> Column:
         belongs = F.col("category") == category

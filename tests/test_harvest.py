@@ -174,7 +174,8 @@ def test_a_plan_asks_for_catalogued_products_within_bounds_and_can_be_harvested(
         return json.dumps({"response": {"facets": [{"id": len(name), "name": name} for name in names]}})
 
     seen = [(route, "A", None) for route in ("generation", "generation", "inventory", "consumption", "country_csv")]
-    seen += [("facets", "A", catalog("Peat", "Hard coal")), ("facets", "B", catalog("Peat")), ("generation", None, None)]
+    seen += [("facets", "A", catalog("Peat", "Hard coal")), ("facets", "B", catalog("Peat"))]
+    seen += [("generation", None, None)]
     data = write_feeds(
         tmp_path,
         api_responses=records("route area body", *seen, http_status=200, url="https://files.example.invalid/a.csv"),

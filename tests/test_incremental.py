@@ -62,7 +62,8 @@ def test_refreshed_totals_build_on_earlier_deliveries_and_follow_a_changed_base(
         revisions.generation_totals_refresh(spark, write_feeds(tmp_path, generation_revisions=rows), out_dir)
         return sorted(rows_of(spark.read.parquet(totals).select("year", "value")))
 
-    coal, totals = {"location": "A", "sectorid": "99", "fueltypeid": "COW"}, f"{out_dir}/generation_totals_refresh/totals"
+    coal = {"location": "A", "sectorid": "99", "fueltypeid": "COW"}
+    totals = f"{out_dir}/generation_totals_refresh/totals"
     months = records("period", ("2019-01",), ("2020-01",), ("2020-02",), ("2019-02",), **coal, generation="10")
     write_feed(tmp_path, "monthly_generation", [month | {"fetched_at": day(0)} for month in months[:3]])
     assert deliver((1, "2020-01", "100")) == [(2019, 10.0), (2020, 110.0)]

@@ -24,8 +24,8 @@ def data_files(folder: str) -> dict[Path, int]:
 
 def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, out_dir):
     def arrive(units: int, period: str):
-        plants = [(plant,) for plant in range(units)]
-        write_feed(tmp_path, "plant_inventory", records("plantid", *plants, unitid="1", period=period, fetched_at=day(0)))
+        rows = records("plantid", *zip(range(units)), unitid="1", period=period, fetched_at=day(0))
+        write_feed(tmp_path, "plant_inventory", rows)
         return inventory.stream_current_fleet(spark, str(tmp_path), out_dir)
 
     arrive(20_000, "2020-01")

@@ -130,13 +130,14 @@ def test_only_complete_years_get_a_share_of_the_world_and_ties_share_a_rank(run)
     areas = ("A", "500", 12), ("B", "500", 12), ("C", "250", 12), ("D", "900", 11)
     months = coal_use(*[(area, f"2020-{at + 1:02d}", value) for area, value, count in areas for at in range(count)])
     world = published_coal(("WORL", "2020", "24"))
-    expected = [("A", "Coal", 2020, 6.0, 0.25, 1), ("B", "Coal", 2020, 6.0, 0.25, 1), ("C", "Coal", 2020, 3.0, 0.125, 3)]
+    expected = [(area, "Coal", 2020, 6.0, 0.25, 1) for area in "AB"] + [("C", "Coal", 2020, 3.0, 0.125, 3)]
     assert_same_rows(run("national_share_of_world", national_consumption=months, world_consumption=world), expected)
 
 
 def test_sectors_are_reconciled_by_their_latest_fetch(run):
     figures = [("2020-01", "99", "10", 0), ("2020-01", "1", "9", 0), ("2020-01", "1", "4", 1), ("2020-01", "2", "6", 0)]
-    figures += [("2020-02", "99", "10", 0), ("2020-02", "1", "4", 0), ("2020-02", "2", "5", 0), ("2020-03", "99", "1", 0)]
+    figures += [("2020-02", "99", "10", 0), ("2020-02", "1", "4", 0), ("2020-02", "2", "5", 0)]
+    figures += [("2020-03", "99", "1", 0)]
     dated = [(*figure[:3], day(figure[3])) for figure in figures]
     rows = records("period sectorid generation fetched_at", *dated, location="A", fueltypeid="NG")
     assert_same_rows(run("sector_reconciliation", monthly_generation=rows), [("A", "2020-02", "NG", 10.0, 9.0, 2)])
