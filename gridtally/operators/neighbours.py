@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.execution import cut_lineage, ship_with_tasks
-from gridtally.operators.ordering import sort_rows
+from gridtally.operators.joins import salted_join
+from gridtally.operators.ordering import preview_rows, sort_rows
 
 ship_with_tasks(__name__)
 
@@ -30,9 +31,12 @@ def nearest_neighbours(
     ``key`` is unique and the ``coordinates`` are finite. Distances are exact, and so is the choice if there are no
     more rows than ``block_size``. A row is compared with at most ``curves * block_size`` others.
     """
-    points = cut_lineage(df.select(F.col(key).alias("key"), F.array(*coordinates).cast("array<double>").alias("point")))
+    items = cut_lineage(df.select(F.col(key).alias("key"), F.array(*coordinates).cast("array<double>").alias("point")))
+    # Of rows at the same point only the first few can be anybody's neighbours, and one search serves them all.
+    wanted = neighbours + 1
+    points = cut_lineage(preview_rows(items, ["point"], ["key"], wanted, "copy"))
     count, low, high = points.agg(F.count("*"), F.min(F.array_min("point")), F.max(F.array_max("point"))).first()
-    blocks = -(-count // max(block_size, 2 * neighbours + 2))
+    blocks = -(-count // max(block_size, 2 * wanted))
 
     trace = partial(_trace_curves, low=low, high=high, curves=curves)
     traced = points.mapInArrow(trace, f"{points.schema.toDDL()}, curve bigint, place binary")
@@ -42,10 +46,12 @@ def nearest_neighbours(
     found = (
         ordered.select("key", "point", block.alias("block"))
         .groupBy("block")
-        .applyInArrow(lambda rows: _nearest_in_block(rows, neighbours), f"key {kind}, peer {kind}, distance double")
+        .applyInArrow(lambda rows: _nearest_in_block(rows, wanted), f"key {kind}, peer {kind}, distance double")
     )
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, neighbours)
-    ranked = found.groupBy("key").agg(nearest.alias("nearest")).select("key", F.posexplode("nearest"))
+    closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer"))), 1, wanted).alias("closest")
+    by_point = found.groupBy("key").agg(closest).join(points.filter("copy = 1"), "key").select("point", "closest")
+    others = F.slice(F.filter("closest", lambda other: other["peer"] != F.col("key")), 1, neighbours)
+    ranked = salted_join(items, by_point, ["point"]).select("key", F.posexplode(others))
     return ranked.selectExpr(f"key AS `{key}`", "pos + 1 AS rank", "col.peer", "col.distance")
 
 
@@ -65,11 +71,11 @@ def _trace_curves(batches: Iterator[pa.RecordBatch], low: float, high: float, cu
             yield batch.append_column("curve", pa.repeat(curve, len(batch))).append_column("place", places)
 
 
-def _nearest_in_block(block: pa.Table, neighbours: int) -> pa.Table:
+def _nearest_in_block(block: pa.Table, wanted: int) -> pa.Table:
+    """The closest rows of the block to each of its rows, which counts among them itself."""
     block = block.sort_by("key")
     distances = np.sqrt(sum(np.subtract.outer(axis, axis) ** 2 for axis in _matrix(block["point"]).T))
-    np.fill_diagonal(distances, np.inf)
-    peers = np.argsort(distances, axis=1, kind="stable")[:, : min(neighbours, len(block) - 1)]
+    peers = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
     rows, peers = np.repeat(np.arange(len(block)), peers.shape[1]), peers.ravel()
     keys = block["key"]
     return pa.table({"key": keys.take(rows), "peer": keys.take(peers), "distance": distances[rows, peers]})
