@@ -66,7 +66,8 @@ _UNITS_PER_NAT = 16
 _WORD_CAP = 6 * _UNITS_PER_NAT
 _RULED_OUT = -10_000
 
-_RESULT_TYPE = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, start: long, stop: long>>>"
+_SPAN_TYPE = "struct<lang: string, start: long, stop: long>"
+_RESULT_TYPE = f"struct<lang_pred: string, score: double, coverage: double, spans: array<{_SPAN_TYPE}>>"
 
 
 @dataclass(frozen=True)
@@ -113,14 +114,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """Add the language ``spans`` of each whole text, in code points, its main language ``lang_pred`` and a ``score``.
 
     The main language has the most letters, with ties going to the first in sorted order. The score is the share of
-    all letters that are in its spans and scripts, weighted by how sure each span is. ``switch_penalty`` is in nats.
-    A text that is null or has no letter is ``und`` with a score of 0, as is any text if the model knows no language.
-    Every row is judged by its ``text`` alone, repeated ones too, and columns of the three names are replaced.
+    all letters that are in its spans and scripts, weighted by how sure each span is, and ``coverage`` is the same for
+    all languages together. ``switch_penalty`` is in nats. A text that is null or has no letter is ``und`` with a score
+    of 0, as is any text if the model knows no language. Every row is judged by its ``text`` alone, repeated ones too,
+    and columns of the four names are replaced.
     """
     if not 0 <= switch_penalty <= 200:
         raise ValueError("switch_penalty must be between 0 and 200")
     if not model.languages:
-        return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT_TYPE))
+        return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0), F.array()).cast(_RESULT_TYPE))
     penalty = round(switch_penalty * _UNITS_PER_NAT)
     return with_fields(docs, map_texts("text", lambda: _Labeller(model, penalty).label, _RESULT_TYPE))
 
@@ -197,6 +199,7 @@ class _Labeller:
         return struct_of(
             lang_pred=names.take(np.where(all_letters > 0, main, len(candidates))),
             score=sure[np.arange(len(texts)), main] / np.maximum(all_letters, 1),
+            coverage=sure.sum(axis=1) / np.maximum(all_letters, 1),
             spans=lists_of(spans, span_bounds),
         )
 

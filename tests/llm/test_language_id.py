@@ -44,7 +44,7 @@ def test_mixed_text_is_cut_into_spans_but_a_stray_word_is_not(documents, model):
     mixed, stray = ". ".join(text for _, text in parts), f"{parts[0][1]} zwyqua {parts[0][1]}"
     found = by_id(identify_languages(documents([mixed, stray]), model))
     assert [(span.lang, mixed[span.start : span.stop]) for span in found[0].spans] == parts
-    assert found[0].lang_pred == "aa" and 0.6 < found[0].score < 0.9
+    assert found[0].lang_pred == "aa" and 0.6 < found[0].score < 0.9 and found[0].coverage == pytest.approx(1)
     assert (found[1].spans, found[1].score) == ([("aa", 0, len(stray))], 1.0)
 
 
@@ -58,7 +58,7 @@ def test_odd_rows_get_defined_labels(documents, model):
             assert row.lang_pred in model.languages
         else:
             assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
-    assert [row.score for row in rows if row.text == "Ελληνικά μόνο"] == [0]
+    assert [(row.score, row.coverage) for row in rows if row.text == "Ελληνικά μόνο"] == [(0, 0)]
     assert identify_languages(documents([None]), model).first().lang_pred == "und"
     assert identify_languages(documents([]), model).collect() == []
 
