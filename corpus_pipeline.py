@@ -20,8 +20,8 @@ from gridtally.llm.vocabulary import load_vocabulary
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# A document stays if this much of it is surely in one known language.
-MIN_LANGUAGE_SCORE = 0.5
+# A document stays if this much of it is surely in known languages.
+MIN_LANGUAGE_COVERAGE = 0.5
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +32,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not mainly in one of the languages that ``lang`` names, and fill in a missing ``lang``.
+    """Drop documents that are not mainly in the languages that ``lang`` names, and fill in a missing ``lang``.
 
-    If no document names a language there is nothing to learn from, and only texts without a letter are dropped.
+    A document that mixes known languages stays. If no document names a language there is nothing to learn from, and
+    only texts without a letter are dropped.
     """
     docs = _documents(docs)
     model = train_language_model(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    known = identify_languages(docs, model).filter(F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = identify_languages(docs, model).filter(F.col("coverage") >= MIN_LANGUAGE_COVERAGE)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
