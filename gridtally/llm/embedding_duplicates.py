@@ -1,30 +1,35 @@
 """Near-duplicate embeddings by an exact subspace pigeonhole join; ``subspaces`` has the geometry.
 
 Equal vectors are combined first. Every block is range-joined on a grid whose number of cells grows with the table,
-and a crowded cell is cut into tiles. A task verifies its candidates at once and hands on only a count and one link
-per vector, so a cluster of n vectors never becomes n squared rows.
+and a crowded cell is cut into tiles. Only codes of a byte per coordinate travel to the cells. The vectors themselves
+are fetched for the members of a tile that have a candidate there. A task verifies its candidates at once and hands on
+only a count and one link per vector, so a cluster of n vectors never becomes n squared rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtally.errors import DataError
 from gridtally.execution import parallelism
+from gridtally.llm.arrays import Ragged
 from gridtally.llm.components import Forest, connected_components
-from gridtally.llm.subspaces import BLOCK, BlockJoin, Grid, block_budget, encode
-from gridtally.llm.tables import materialize, one_row_per_id, scratch_tables
+from gridtally.llm.subspaces import BLOCK, BlockJoin, Grid, Pairs, code_budget, cosines, encode
+from gridtally.llm.tables import Keep, in_fewer_files, materialize, one_row_per_id, scratch_tables
 from gridtally.llm.tiles import TILE, deal_into_tiles, tile_sides
 from gridtally.operators.joins import salted_join
 
 _CELL = ["dimensions", "block", "cell"]
+_LINKS = "node long, root long, links long"
 _VECTORS_AT_ONCE = 2048
+_VECTORS_PER_FILE = 100_000
 
 # The most coordinates, summed over the different lengths of vectors, whose mean and spread are collected.
 _MAX_COORDINATES = 100_000
@@ -40,45 +45,64 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.95, cell_si
     for long ones; it does not change the result.
     """
     vectors = one_row_per_id(embeddings, "vec_id", "embedding")
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
-    usable = vectors.filter(is_usable)
     with scratch_tables(embeddings.sparkSession) as keep:
-        grouped = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        coded_type = f"{grouped.schema.toNullable().toDDL()}, dimensions int, code array<smallint>"
-        distinct = keep(grouped.mapInArrow(_with_codes, coded_type))
-
-        place = partial(_place_in_cells, grids=_fit_grids(distinct, cell_size), threshold=threshold)
-        placed = distinct.mapInArrow(place, f"{coded_type}, block int, cell bigint, active boolean")
-        tiles = deal_into_tiles(placed, _CELL, "node", 2 * cell_size, keep)
-        tiles = tiles.repartition(parallelism(embeddings.sparkSession), *_CELL, *TILE).groupBy(*_CELL, *TILE)
-        found = keep(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, root long, links long"))
-
-        components = connected_components(found.select("node", "root"), keep)
+        coded = keep(vectors.mapInArrow(_encode_rows, "vec_id long, digest binary, dimensions int, code binary"))
+        keep_narrow = in_fewer_files(keep, coded.count() // _VECTORS_PER_FILE)
+        usable, unusable = coded.filter(F.isnotnull("digest")), coded.filter(F.isnull("digest"))
+        equals = usable.groupBy("digest", "dimensions", "code")
+        distinct = keep_narrow(equals.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        found = _link_distinct_vectors(distinct.drop("digest"), vectors, threshold, cell_size, keep)
+
+        components = connected_components(found.select("node", "root"), keep_narrow)
         outcomes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
-            .selectExpr("embedding", "nvl(links, 0) + copies - 1 AS n_links", "nvl(component, node) AS component_id")
+            .selectExpr("digest", "nvl(links, 0) + copies - 1 AS n_links", "nvl(component, node) AS component_id")
         )
-        sizes = distinct.select("embedding", F.col("copies").alias("records"))
-        linked = salted_join(usable, outcomes, ["embedding"], sizes=sizes, spread_by="vec_id").drop("embedding")
-        unusable = vectors.filter(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        return materialize(linked.unionByName(unusable)).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        sizes = distinct.select("digest", F.col("copies").alias("records"))
+        linked = salted_join(usable.select("vec_id", "digest"), outcomes, ["digest"], sizes=sizes, spread_by="vec_id")
+        alone = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        result = materialize(linked.drop("digest").unionByName(alone))
+        return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for dimensions, rows in _by_length(batches):
-        codes = encode(_matrix(rows["embedding"]))
-        lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int16()))
-        yield rows.append_column("dimensions", _constant(dimensions, len(rows))).append_column("code", lists)
+def _encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's code and a digest of its exact components. Both are null for a vector that cannot link."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).fill_null(0).cast(pa.int32())
+        for dimensions, rows in _by_length([batch.append_column("dimensions", lengths)]):
+            vectors = _vectors(rows["embedding"])
+            is_usable = np.isfinite(vectors).all(axis=1) & (vectors != 0).any(axis=1)
+            vectors, places = vectors[is_usable], pa.array(np.cumsum(is_usable) - 1, mask=~is_usable)
+            digests = pa.array(map(xxhash.xxh3_128_digest, vectors), pa.binary())
+            codes = pa.array(map(bytes, encode(vectors)) if len(vectors) else [], pa.binary())
+            columns = [rows["vec_id"], digests.take(places), _constant(dimensions, len(rows)), codes.take(places)]
+            yield pa.record_batch(columns, ["vec_id", "digest", "dimensions", "code"])
+
+
+def _link_distinct_vectors(
+    distinct: DataFrame, vectors: DataFrame, threshold: float, cell_size: int, keep: Keep
+) -> DataFrame:
+    """A row for every tile in which a ``node`` has ``links``, with a ``root`` that they connect it with."""
+
+    def by_tile(members: DataFrame) -> GroupedData:
+        return members.repartition(parallelism(members.sparkSession), *_CELL, *TILE).groupBy(*_CELL, *TILE)
+
+    place = partial(_place_in_cells, grids=_fit_grids(distinct, cell_size), threshold=threshold)
+    placed = distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, block int, cell bigint, active boolean")
+    tiles = deal_into_tiles(placed, _CELL, "node", 2 * cell_size, keep)
+    needed = by_tile(tiles).applyInArrow(lambda tile: _with_candidates(tile, threshold), tiles.schema.toNullable())
+    whole = keep(needed).join(vectors.withColumnRenamed("vec_id", "node"), "node")
+    return keep(by_tile(whole).applyInArrow(lambda tile: _link_tile(tile, threshold), _LINKS))
 
 
 def _fit_grids(distinct: DataFrame, cell_size: int) -> dict[int, list[Grid]]:
     """For each length of vectors, a grid per block, placed by the mean and spread of all their codes."""
     moments = (
-        distinct.select("dimensions", F.posexplode("code").alias("coordinate", "value"))
+        distinct.select("dimensions", "code")
+        .mapInArrow(_moments, "dimensions long, coordinate long, codes long, sums long, squares long")
         .groupBy("dimensions", "coordinate")
-        .agg(F.count("*"), F.sum("value"), F.sum(F.col("value").cast("long") * F.col("value")))
+        .sum("codes", "sums", "squares")
         .take(_MAX_COORDINATES + 1)
     )
     if len(moments) > _MAX_COORDINATES:
@@ -91,42 +115,69 @@ def _fit_grids(distinct: DataFrame, cell_size: int) -> dict[int, list[Grid]]:
     return grids
 
 
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for dimensions, rows in _by_length(batches):
+        codes = _codes(rows["code"]).astype(np.int64)
+        keys = {"dimensions": np.full(codes.shape[1], dimensions), "coordinate": np.arange(codes.shape[1])}
+        totals = {name: (codes**power).sum(axis=0) for power, name in enumerate(["codes", "sums", "squares"])}
+        yield pa.record_batch(keys | totals)
+
+
 def _place_in_cells(
     batches: Iterator[pa.RecordBatch], grids: dict[int, list[Grid]], threshold: float
 ) -> Iterator[pa.RecordBatch]:
     for dimensions, rows in _by_length(batches):
-        codes = _matrix(rows["code"])
-        budget = block_budget(threshold, codes.shape[1])
+        codes, budget = _codes(rows["code"]), code_budget(threshold)
         for block, grid in enumerate(grids[dimensions]):
             visitors, cells, at_home = grid.visits(codes[:, block * BLOCK : (block + 1) * BLOCK], budget)
             placed = rows.take(visitors).append_column("block", _constant(block, len(cells)))
             yield placed.append_column("cell", pa.array(cells)).append_column("active", pa.array(at_home))
 
 
+def _candidates(tile: pa.Table, threshold: float) -> Iterator[Pairs]:
+    rows, others, among_rows = tile_sides(tile)
+    join = BlockJoin(_codes(tile["code"]), tile["block"][0].as_py(), threshold)
+    return chain(join.candidates(rows, others), join.candidates(rows) if among_rows else ())
+
+
+def _with_candidates(tile: pa.Table, threshold: float) -> pa.Table:
+    """The part of a tile for which the vectors have to be fetched."""
+    is_needed = np.zeros(len(tile), bool)
+    for rows, columns, _ in _candidates(tile, threshold):
+        is_needed[rows] = is_needed[columns] = True
+    return tile.filter(is_needed)
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For every linked vector, the number of its links in this tile and one vector that they connect it with."""
-    rows, others, among_rows = tile_sides(tile)
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    join = BlockJoin(_matrix(tile["embedding"]), _matrix(tile["code"]), tile["block"][0].as_py(), threshold)
+    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _vectors(tile["embedding"])
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-    for left, right in chain(join.links(rows, others), join.links(rows) if among_rows else ()):
+    for rows, columns, near in _candidates(tile, threshold):
+        linked_rows, linked_columns = np.nonzero(near & (cosines(vectors[rows], vectors[columns]) >= threshold))
+        left, right = rows[linked_rows], columns[linked_columns]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest.link(left, right)
     return pa.table({"node": nodes, "root": nodes[forest.roots], "links": links}).filter(links > 0)
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        lengths = batch["dimensions"].to_numpy()
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
             for first in range(0, len(rows), _VECTORS_AT_ONCE):
                 yield length, rows.slice(first, _VECTORS_AT_ONCE)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix, with NaN for a null component."""
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // len(lists))
+
+
+def _codes(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return Ragged.from_binary(packed, np.int8).values.reshape(len(packed), -1)
 
 
 def _constant(value: int, count: int) -> pa.Array:

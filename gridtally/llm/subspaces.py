@@ -4,7 +4,7 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 into blocks, some block uses no more than its proportional share of that budget. A random rotation first spreads
 every difference over all blocks, so that few distant pairs are close in any one of them.
 
-Rotated coordinates are rounded to small integers, and the budget is widened by the most that rounding can add. All
+Rotated coordinates are rounded to one byte each, and the budget is widened by the most that rounding can add. All
 block distances are then exact in single precision, and every task agrees on which block is a pair's first.
 """
 
@@ -18,10 +18,15 @@ import numpy as np
 from gridtally.llm.arrays import mix, ranges
 
 BLOCK = 8
-SCALE = 2000
+
+# Steps of a code per root mean square of a rotated coordinate, so that a byte reaches four of those.
+_STEPS = 32
 
 _ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 256, 2048
 
+# Some rows, some columns, and a matrix that says which of their pairs are meant.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def rescale(vectors: np.ndarray) -> np.ndarray:
     """Vectors as doubles, scaled by a power of two so that their squares neither overflow nor vanish."""
@@ -29,19 +34,31 @@ def rescale(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def encode(vectors: np.ndarray) -> np.ndarray:
-    """Normalise, pad to whole blocks, rotate and round. The rotation alternates sign flips and Hartley transforms."""
+def rotate(vectors: np.ndarray) -> np.ndarray:
+    """Normalise, pad to whole blocks and rotate. The rotation alternates sign flips and Hartley transforms."""
     vectors = rescale(vectors)
     rotated = np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), ((0, 0), (0, -vectors.shape[1] % BLOCK)))
     for flips in mix(np.arange(3 * rotated.shape[1], dtype=np.uint64)).reshape(3, -1) % 2:
         spectrum = np.fft.fft(np.where(flips, -rotated, rotated), norm="ortho")
         rotated = spectrum.real - spectrum.imag
-    return np.rint(rotated * SCALE).astype(np.int16)
+    return rotated
+
+
+def encode(vectors: np.ndarray) -> np.ndarray:
+    """Rotated vectors as a byte per coordinate. Clipping only brings two codes closer, so it loses no pair."""
+    rotated = rotate(vectors)
+    return np.clip(np.rint(rotated * _STEPS * sqrt(rotated.shape[1])), -127, 127).astype(np.int8)
+
+
+def code_budget(threshold: float, coordinates: int = BLOCK) -> int:
+    """The share of a similar pair's squared distance that falls to so many coordinates of its codes."""
+    return int(coordinates * (_STEPS * sqrt(2 - 2 * threshold) + 1) ** 2) + 1
 
 
-def block_budget(threshold: float, width: int) -> int:
-    """The squared distance that a similar pair stays within in at least one block of codes of this width."""
-    return int((SCALE * sqrt((2 - 2 * threshold) * BLOCK / width) + sqrt(BLOCK)) ** 2) + 1
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine, in double precision, of every vector on the left with every one on the right."""
+    left, right = rescale(left), rescale(right)
+    return left @ right.T / np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
 
 
 @dataclass(frozen=True)
@@ -80,16 +97,15 @@ class Grid:
 
 
 class BlockJoin:
-    """Finds the similar pairs among some vectors for which ``block`` is the first block within its budget."""
+    """Finds the pairs of codes that may be similar and for which ``block`` is the first block within its budget."""
 
-    def __init__(self, vectors: np.ndarray, codes: np.ndarray, block: int, threshold: float):
-        self._vectors, self._block, self._threshold = vectors, block, threshold
-        self._budget = block_budget(threshold, codes.shape[1])
-        self._blocks = codes.reshape(len(codes), -1, BLOCK)
+    def __init__(self, codes: np.ndarray, block: int, threshold: float):
+        self._codes, self._blocks, self._block = codes, codes.reshape(len(codes), -1, BLOCK), block
+        self._budget, self._whole_budget = code_budget(threshold), code_budget(threshold, codes.shape[1])
 
-    def links(self, rows: np.ndarray, columns: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Links between two sets of vectors, or within one. A sweep along one coordinate narrows the range join."""
-        sweep, radius = self._blocks[:, self._block, -1], sqrt(self._budget)
+    def candidates(self, rows: np.ndarray, columns: np.ndarray | None = None) -> Iterator[Pairs]:
+        """Pairs between two sets of codes, or within one. A sweep along one coordinate narrows the range join."""
+        sweep, radius = self._blocks[:, self._block, -1].astype(np.float64), sqrt(self._budget)
         rows = rows[np.argsort(sweep[rows])]
         within = columns is None
         columns = rows if within else columns[np.argsort(sweep[columns])]
@@ -103,22 +119,28 @@ class BlockJoin:
                 band = slice(low, min(low + _COLUMNS_AT_ONCE, stop))
                 near = probes @ targets[band].T <= self._budget
                 near = np.triu(near, 1) if within and low == first else near
-                left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                if len(left):
-                    yield self._verify(some[left], columns[band][right], near[left][:, right])
-
-    def _verify(self, rows: np.ndarray, columns: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = rescale(self._vectors[rows]), rescale(self._vectors[columns])
-        norms = np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
-        linked = candidates & (left @ right.T / norms >= self._threshold)
+                if near.any():
+                    yield from self._sift(*_occupied(some, columns[band], near))
+
+    def _sift(self, rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> Iterator[Pairs]:
+        """Leave out the pairs whose whole codes are too far apart, and those that belong to an earlier block."""
+        left, right = self._codes[rows].astype(np.float64), self._codes[columns].astype(np.float64)
+        squares = np.add.outer((left * left).sum(axis=1), (right * right).sum(axis=1))
+        near = near & (squares - 2 * left @ right.T <= self._whole_budget)
         for earlier in range(self._block):
-            if linked.any():
-                linked &= self._lift(rows, earlier)[0] @ self._lift(columns, earlier)[1].T > self._budget
-        found_rows, found_columns = np.nonzero(linked)
-        return rows[found_rows], columns[found_columns]
+            if near.any():
+                near &= self._lift(rows, earlier)[0] @ self._lift(columns, earlier)[1].T > self._budget
+        if near.any():
+            yield _occupied(rows, columns, near)
 
     def _lift(self, members: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
         """Two forms of the points, such that one's product with the other's is their squared distance."""
         points = self._blocks[members, block].astype(np.float32)
         squares, ones = (points * points).sum(axis=1), np.ones(len(points), np.float32)
         return np.column_stack([-2 * points, squares, ones]), np.column_stack([points, ones, squares])
+
+
+def _occupied(rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> Pairs:
+    """The same pairs, without the rows and columns that have none."""
+    left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    return rows[left], columns[right], near[left][:, right]

@@ -6,7 +6,7 @@ import pytest
 
 from gridtally.llm import jobs
 from gridtally.llm.embedding_duplicates import embedding_duplicates
-from gridtally.llm.subspaces import BLOCK, SCALE, Grid, encode
+from gridtally.llm.subspaces import BLOCK, Grid, code_budget, encode, rotate
 from tests.llm.conftest import by_id, smallest_reachable, with_clashing_columns
 
 
@@ -19,8 +19,26 @@ def by_all_pairs(ids: list[int], vectors: np.ndarray, threshold: float = 0.95) -
 
 def test_the_rotation_keeps_distances():
     vectors = np.random.default_rng(0).normal(size=(20, 13))
-    units, codes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), encode(vectors) / SCALE
-    assert codes @ codes.T == pytest.approx(units @ units.T, abs=0.003)
+    units, codes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rotate(vectors)
+    assert codes @ codes.T == pytest.approx(units @ units.T, abs=1e-12)
+
+
+@pytest.mark.parametrize("dimensions", [3, 64, 300])
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.9999])
+def test_rounding_and_clipping_keep_pairs_at_the_threshold_within_the_budgets(dimensions, threshold):
+    first, aside = np.linalg.qr(np.random.default_rng(0).normal(size=(3000, dimensions, 2))).Q.transpose(2, 0, 1)
+    second = threshold * first + np.sqrt(1 - threshold**2) * aside
+    squares = (encode(first).astype(int) - encode(second)) ** 2
+    assert squares.sum(axis=1).max() <= code_budget(threshold, squares.shape[1])
+    assert squares.reshape(len(first), -1, BLOCK).sum(axis=2).min(axis=1).max() <= code_budget(threshold)
+
+
+def test_vectors_with_equal_codes_are_told_apart_by_their_exact_cosine(table):
+    angles = np.array([0, np.arccos(0.95) - 1e-9, np.arccos(0.95) + 1e-9])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    assert (encode(vectors)[1] == encode(vectors)[2]).all()
+    found = embedding_duplicates(table("vec_id long, embedding array<double>", *enumerate(vectors.tolist())))
+    assert dict(found.select("vec_id", "n_links").collect()) == {0: 1, 1: 2, 2: 1}
 
 
 def test_close_points_meet_in_exactly_one_cell():
