@@ -2,7 +2,8 @@
 
 Quoted passages and each message's own words are hashed, as a whole and sentence by sentence, so that a quote is
 recognised when it is rewrapped or cut short. A hash belongs to the first message of the conversation that wrote it.
-No step gathers a whole conversation, so one may be of any length.
+No step gathers a whole conversation, so one may be of any length. Quotes are stripped before anything is shuffled, and
+the threads are built from numbers and hashes alone; the remaining texts join them at the end.
 """
 
 import re
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.arrays import Ragged, map_texts
 from gridtally.llm.reply_order import depth_first_order
-from gridtally.llm.tables import materialize, scratch_tables, with_fields
+from gridtally.llm.tables import in_fewer_files, materialize, scratch_tables, with_fields
 from gridtally.operators.joins import salted_join
 from gridtally.operators.ordering import sort_rows
 
@@ -25,11 +26,13 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKERS = re.compile(r" {0,3}(?:>[ \t]*)+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
 _CODE_FENCE = re.compile(r" {0,3}(?:```|~~~)")
-_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 
 _UNIT_TYPE = "struct<passage: int, level: int, hash: long, weight: int>"
 _PARSED_TYPE = f"struct<text: string, own: array<long>, quoted: array<{_UNIT_TYPE}>, n_quotes: int>"
 
+# The tables of numbers and links are much smaller than the texts, so one file serves this many messages.
+_MESSAGES_PER_FILE = 200_000
+
 
 def split_levels(text: str) -> list[tuple[int, str]]:
     """The passages of a message in order, each with its quote level; 0 is the author's own text.
@@ -66,26 +69,34 @@ def link_replies(messages: DataFrame, block_messages: int = 8192) -> DataFrame:
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     rows = messages.select("conv_id", "turn", role, text).withColumn("digest", F.xxhash64("role", "text"))
-    parsed = with_fields(rows.distinct(), map_texts("text", lambda: _parse_all, _PARSED_TYPE))
+    parsed = with_fields(rows, map_texts("text", lambda: _parse_all, _PARSED_TYPE))
+    # Once it is stored, this number names a row for good. It decides nothing but which of some equal rows stays.
+    parsed = materialize(parsed.withColumn("serial", F.monotonically_increasing_id()))
     with scratch_tables(messages.sparkSession) as keep:
-        numbered = sort_rows(keep(parsed), ["conv_id", F.asc_nulls_last("turn"), "digest"], "message")
+        keep = in_fewer_files(keep, parsed.count() // _MESSAGES_PER_FILE)
+        distinct = keep(parsed.groupBy("conv_id", "turn", "digest").agg(F.min("serial").alias("serial")))
+        numbered = sort_rows(distinct, ["conv_id", F.asc_nulls_last("turn"), "digest"], "message")
+        hashes = parsed.join(numbered.select("serial", "message"), "serial")
         openers = numbered.groupBy("conv_id").agg(F.min("message").alias("message"), F.lit(True).alias("opens"))
         parent = F.when(F.isnull("opens"), F.coalesce("quoted", F.col("message") - 1))
         tree = keep(
             numbered.select("message")
-            .join(_quoted_messages(numbered), "message", "left")
+            .join(_quoted_messages(hashes), "message", "left")
             .join(openers.drop("conv_id"), "message", "left")
             .select("message", parent.alias("parent"), F.coalesce("n_linked", F.lit(0)).cast("int").alias("n_linked"))
         )
         replies = tree.select("message", "parent").filter(F.isnotnull("parent"))
         turns = numbered.select(F.col("message").alias("parent"), F.col("turn").alias("reply_to"))
         reply_to = salted_join(replies, turns, ["parent"], spread_by="message")
-        return materialize(
+        places = materialize(
             numbered.join(tree, "message")
             .join(depth_first_order(tree, block_messages, keep), "message")
             .join(reply_to, "message", "left")
-            .select("conv_id", "position", "depth", "turn", "reply_to", "role", "text", "n_quotes", "n_linked")
+            .select("serial", "position", "depth", "reply_to", "n_linked")
         )
+    return parsed.join(places, "serial").select(
+        "conv_id", "position", "depth", "turn", "reply_to", "role", "text", "n_quotes", "n_linked"
+    )
 
 
 def format_conversations(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 256) -> DataFrame:
@@ -132,8 +143,8 @@ def _hashed_units(passage: str) -> dict[int, int]:
     """The hash and length of a passage, of its lines and of its sentences, with any case and spacing alike."""
     lines = [" ".join(words) for line in passage.casefold().split("\n") if (words := line.split())]
     whole = " ".join(lines)
-    units = {whole, *lines, *_SENTENCE_END.split(whole)}
-    return {xxhash.xxh3_64_intdigest(unit.encode()) >> 1: len(unit) for unit in sorted(units)}
+    sentences = whole.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+    return {xxhash.xxh3_64_intdigest(unit.encode()) >> 1: len(unit) for unit in (whole, *lines, *sentences)}
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
