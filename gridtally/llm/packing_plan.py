@@ -16,10 +16,21 @@ _FIT_STEPS = 200
 
 
 def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[n]`` pieces of each length ``n``; the last index is the capacity."""
-    capacity = len(histogram) - 1
+    """Patterns that hold exactly ``histogram[n]`` pieces of each length ``n``; the last index is the capacity.
+
+    Carrying the fitted fractions over pays on a dense histogram. On a sparse one it spends short pieces that the long
+    ones need, and rounding down does better. The plan with fewer sequences is taken.
+    """
     patterns = full_patterns(histogram)
-    repeats = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+    fitted = fit_repeats(patterns, histogram)
+    plans = (_complete_plan(patterns, repeats, histogram) for repeats in (fitted, np.floor(fitted)))
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
+
+
+def _complete_plan(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """The patterns with whole repeat counts, followed by the best fit of the pieces that they leave."""
+    capacity = len(histogram) - 1
+    repeats = round_repeats(patterns, repeats, histogram)
     patterns, repeats = patterns[:, repeats > 0], repeats[repeats > 0]
     residual = histogram - _pieces_used(patterns, repeats, capacity).astype(np.int64)
     fitted = [(tuple(filter(None, lengths)), count) for lengths, count in zip(patterns.T.tolist(), repeats.tolist())]

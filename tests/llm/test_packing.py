@@ -56,6 +56,11 @@ def test_the_fit_finds_the_counts_that_reproduce_a_histogram():
     assert fitted == pytest.approx({(7, 3, 0): 30, (4, 3, 3): 20}, abs=1e-3)
 
 
+def test_a_sparse_histogram_needs_no_more_sequences_than_best_fit_alone():
+    histogram = np.bincount(np.random.default_rng(0).integers(1, 513, 800), minlength=513)
+    assert sum(count for _, count in plan_sequences(histogram)) <= sum(count for _, count in best_fit(histogram))
+
+
 def test_patterns_reach_the_optimum_where_best_fit_alone_does_not():
     histogram = histogram_of({51: 600, 27: 600, 26: 600, 22: 600, 48: 300}, 100)
     assert sum(repeats for _, repeats in best_fit(histogram)) > 920
