@@ -82,19 +82,20 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageModel:
     """Count n-grams and scripts in the ``text`` of each non-null ``lang``.
 
-    A language with more than ``documents_per_language`` rows is sampled down to about that many by a hash of the text.
-    Labels whose texts have no letter are not learned.
+    Copies of a text count once, so that a mass of them cannot pass for its whole language. A language with more than
+    ``documents_per_language`` different texts is sampled down to about that many by a hash of the text. Labels whose
+    texts have no letter are not learned.
     """
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text").filter(F.isnotnull("lang"))
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise DataError(f"there are more than {MAX_LANGUAGES} languages")
-    languages = sorted(sizes)
+    languages = sorted(language for language, size in sizes.items() if size)
     counts = np.zeros((len(languages), (1 << _GRAM_BITS) + len(SCRIPTS)), np.float32)
     if languages:
         number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
         rate = F.get(F.lit([documents_per_language / sizes[language] for language in languages]), number)
-        sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
+        sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)).distinct()
         counted = sample.select(number.alias("language"), valid_text("text").alias("text")).mapInArrow(
             partial(_count_features, features=counts.shape[1]), "language int, feature int, count double"
         )

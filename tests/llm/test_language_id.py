@@ -63,6 +63,16 @@ def test_odd_rows_get_defined_labels(documents, model):
     assert identify_languages(documents([]), model).collect() == []
 
 
+def test_a_mass_of_copies_does_not_turn_the_model_against_their_language(documents, table):
+    related = {"aa": "ba ko mi tu re sal fen", "ab": "ba ko mi tu re sal dor"}
+    rows = [(lang, prose(seed, 100, parts)) for lang, parts in related.items() for seed in range(40)]
+    rows += [("aa", "baba koko " * 50)] * 3000
+    model = train_language_model(table("lang string, text string", *rows), documents_per_language=50)
+    unseen = documents([prose(seed, 100, parts) for parts in related.values() for seed in range(100, 105)])
+    found = identify_languages(unseen, model).sort("doc_id").collect()
+    assert [row.lang_pred for row in found] == sorted([*related] * 5)
+
+
 def test_without_labels_everything_is_undetermined(documents, table):
     model = train_language_model(table("lang string, text string"))
     assert identify_languages(documents(["words"]), model).select("lang_pred", "score").collect() == [("und", 0)]
