@@ -5,10 +5,12 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.filesystem import WorkFolder
 
@@ -19,14 +21,28 @@ ROWS_PER_TASK = 250_000
 
 T = TypeVar("T")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
-    folder = WorkFolder(spark, shared_folder(spark))
+    """A new folder that every executor can reach. It lasts as long as the ``scratch_scope``, else the application."""
+    folder = WorkFolder(spark, _scope_folder.get() or shared_folder(spark))
     folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends. Whatever is needed afterwards must be written elsewhere."""
+    folder = WorkFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a local session may do without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -67,10 +83,12 @@ def parallelism(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a small scan to all cores, for rows that are costly to process, like whole documents.
 
-    A small input has few row groups, so most of its splits are empty. A large one is not shuffled.
+    A small input has few row groups, so most of its splits are empty. A large one is not shuffled: it is known by a
+    row beyond the first two splits per core, and the search ends there.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    is_small = scan.select().filter(F.spark_partition_id() + 1 >= 2 * cores).isEmpty()
+    return scan.repartition(cores) if is_small else scan
 
 
 def run_together(*actions: Callable[[], T], at_once: int = 6) -> list[T]:
@@ -80,7 +98,7 @@ def run_together(*actions: Callable[[], T], at_once: int = 6) -> list[T]:
     """
     with ThreadPoolExecutor(at_once) as pool:
         inherit = inheritable_thread_target(SparkSession.active())
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridtally.execution import run_together, scratch_folder
+from gridtally.execution import run_together, scratch_folder, scratch_scope
 from gridtally.jobs import capacity, consumption, countries, fossil, generation, prices, reports
 from gridtally.sinks.store import RESULT, Store
 from gridtally.sources import feeds
@@ -54,7 +54,8 @@ def publish_all_analyses(
 
     All inputs are checked for their columns before anything is written. An analysis enters the ``manifest``
     only once its output is complete and has been read back. A later run skips it unless its inputs, the choice of
-    ``entities`` or its stored rows have changed. Up to ``at_once`` analyses run side by side.
+    ``entities`` or its stored rows have changed. Up to ``at_once`` analyses run side by side, and each frees its
+    scratch tables when it is done.
     """
     chosen = _chosen(analyses)
     inputs = {feed.name: feed for analysis in chosen for feed in ANALYSES[analysis]}
@@ -75,7 +76,8 @@ def publish_all_analyses(
             logger.info("%s is up to date", name)
             return finished["row_count"]
         entry.withdraw()
-        row_count = analysis(spark, data_dir, out_dir, entities=entities).count()
+        with scratch_scope(spark):
+            row_count = analysis(spark, data_dir, out_dir, entities=entities).count()
         entry.post({"inputs": read, "row_count": row_count})
         return row_count
 
