@@ -5,7 +5,7 @@ the window's bytes alone, and neighbouring windows mostly share it, so a run of
 window can only recur in another document if its anchor does. Hash collisions let more through and lose nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.arrays import Ragged, bounds_of, changes, mix, ranges, slices_within
-from gridtally.llm.parcels import PARCEL, buffered, pack, records_of, unpack
+from gridtally.llm.parcels import PARCEL, Batches, buffered, pack, records_of, unpack
 from gridtally.llm.tables import Keep
 
 # A range of one document, and the form in which a document's ranges are stored beside its id.
@@ -128,15 +128,25 @@ def ranges_by_document(spans: np.ndarray, column: str) -> pa.Table:
     return pa.table({"doc_id": doc_ids, column: Ragged(merged, bounds).to_binary()})
 
 
+def send_from_documents(documents: DataFrame, send: Callable[[Batches], Batches]) -> DataFrame:
+    """The parcels that ``send`` makes of each task's documents, which it is given in the order of their ids.
+
+    Where a record goes depends on what else is in its buffer. A lost task that is run again must therefore fill the
+    same buffers, or a record could be missed both by buckets that read the first attempt and by those that read the
+    second. Rows that come out of a shuffle have no such order by themselves.
+    """
+    return documents.sortWithinPartitions("doc_id").mapInArrow(send, PARCEL)
+
+
 def shared_windows(texts: DataFrame, sharding: Sharding, crowd: int, keep: Keep) -> tuple[DataFrame, np.ndarray]:
     """Each document's ``windows`` whose anchor another one has too, and the anchors of over ``crowd`` documents."""
 
-    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sight(batches: Batches) -> Batches:
         runs = (sharding.runs(stretches)[0] for batch in batches for stretches in sharding.stretches(batch))
         for buffer in buffered(runs, BUFFER_BYTES):
             yield from _report_sightings(buffer, sharding)
 
-    parcels = texts.mapInArrow(sight, PARCEL).groupBy("bucket")
+    parcels = send_from_documents(texts, sight).groupBy("bucket")
     judged_type = f"{PARCEL}, anchor bigint, documents bigint"
     judged = keep(parcels.applyInArrow(lambda bucket: _judge_anchors(bucket, sharding, crowd), judged_type))
     crowded = judged.filter(F.isnotnull("anchor")).orderBy(F.desc("documents"), "anchor").limit(_MAX_CROWDED)

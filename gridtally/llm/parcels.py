@@ -11,6 +11,8 @@ from gridtally.llm.arrays import Ragged, as_list, changes
 
 PARCEL = "bucket bigint, kind string, records binary"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def pack(kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that gets any of the records."""

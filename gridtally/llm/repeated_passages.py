@@ -28,12 +28,13 @@ from gridtally.llm.anchors import (
     Sharding,
     Stretches,
     ranges_by_document,
+    send_from_documents,
     shared_windows,
     split_ranges,
 )
 from gridtally.llm.arrays import CHUNK_BYTES, Ragged, bounds_of, changes, hash_rows, lists_of, slices_within, struct_of
 from gridtally.llm.bwt import repeated_intervals
-from gridtally.llm.parcels import PARCEL, buffered, pack, records_of, unpack
+from gridtally.llm.parcels import PARCEL, Batches, buffered, pack, records_of, unpack
 from gridtally.llm.tables import materialize, one_row_per_id, scratch_tables, with_fields
 
 # Bytes to remove, with the ``origin`` of the fragment in which they were found.
@@ -76,9 +77,9 @@ def remove_repeated_passages(
 
     with scratch_tables(docs.sparkSession) as keep:
         windows, crowded = shared_windows(texts, sharding, crowd, keep)
+        send = partial(_send_fragments, sharding=sharding, crowded=crowded)
         repeats = materialize(
-            texts.join(windows, "doc_id")
-            .mapInArrow(partial(_send_fragments, sharding=sharding, crowded=crowded), PARCEL)
+            send_from_documents(texts.join(windows, "doc_id"), send)
             .repartition(tasks, "bucket")
             .groupBy("bucket")
             .applyInArrow(lambda bucket: _search_bucket(bucket, sharding), PARCEL)
@@ -103,9 +104,7 @@ def _fragment_type(sharding: Sharding) -> np.dtype:
     return np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), *places, ("text", "<u8", words)])
 
 
-def _send_fragments(
-    batches: Iterator[pa.RecordBatch], sharding: Sharding, crowded: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _send_fragments(batches: Batches, sharding: Sharding, crowded: np.ndarray) -> Batches:
     found = (_fragments(stretches, sharding) for batch in batches for stretches in sharding.stretches(batch))
     for buffer in buffered(found, BUFFER_BYTES):
         firsts, opens, copies = _combine_copies(buffer)

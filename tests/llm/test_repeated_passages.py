@@ -71,6 +71,22 @@ def test_removal_equals_the_search_of_all_windows(documents, length, crowd):
     assert outcomes(found) == by_all_windows(dict(zip(ids, texts)), length)
 
 
+def test_a_task_sends_the_same_parcels_in_whatever_order_its_rows_arrive(spark, documents, monkeypatch):
+    frame, sent = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def note_parcels(df, *arguments):
+        parcels = map_in_arrow(df, *arguments)
+        sent.append(sorted(parcels.collect()))
+        return parcels
+
+    monkeypatch.setattr(frame, "mapInArrow", note_parcels)
+    for ids in (list(range(20)), list(reversed(range(20)))):
+        texts = [prose(doc_id % 3, 30) + prose(doc_id + 3, 30) for doc_id in ids]
+        remove_repeated_passages(documents(texts, ids).coalesce(1))
+    assert len(sent) == 4 and all(sent) and sent[:2] == sent[2:]
+
+
 def test_spans_can_be_widened_to_whole_characters(documents):
     # The two accented letters share their first byte, and the two after the passage their last.
     passage = prose(1, 20)
