@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.arrays import Ragged, bounds_of, changes, mix, ranges, slices_within
-from gridtally.llm.parcels import PARCEL, Batches, buffered, pack, records_of, unpack
+from gridtally.llm.parcels import BUFFER_BYTES, PARCEL, Batches, Routing, buffered, records_of, unpack
 from gridtally.llm.tables import Keep
 
 # A range of one document, and the form in which a document's ranges are stored beside its id.
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 RANGE = np.dtype([("start", "<i4"), ("stop", "<i4")])
 
-BUFFER_BYTES = 12 << 20
-
 _RUN = np.dtype([("anchor", "<i8"), *SPAN.descr])
 # The upper half of an anchor is its bucket, so only the lower half has to travel.
 _SIGHTING = np.dtype([("anchor", "<u4"), *SPAN.descr])
@@ -47,10 +45,10 @@ class Stretches:
 
 @dataclass(frozen=True)
 class Sharding:
-    """How windows of ``window`` bytes, and documents, are dealt to so many ``buckets``."""
+    """How windows of ``window`` bytes, and documents, are dealt to the buckets of a ``routing``."""
 
     window: int
-    buckets: int
+    routing: Routing
 
     @property
     def reach(self) -> int:
@@ -59,11 +57,16 @@ class Sharding:
 
     def anchor_of(self, hashes: np.ndarray) -> np.ndarray:
         mixed = (mix(hashes) >> np.uint64(1)).astype(np.int64)
-        return (mixed >> 32) % self.buckets << 32 | mixed & 0xFFFFFFFF
+        return (mixed >> 32) % self.routing.buckets << 32 | mixed & 0xFFFFFFFF
+
+    def to_anchors(self, kind: str, records: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
+        """Parcels that bring all records of an anchor together."""
+        return self.routing.pack(kind, records, anchors >> 32)
 
     def to_documents(self, kind: str, records: np.ndarray) -> pa.RecordBatch:
         """Parcels that bring all records of a document together."""
-        return pack(kind, records, mix(records["doc_id"].astype(np.uint64)) % np.uint64(self.buckets))
+        hashes = mix(records["doc_id"].astype(np.uint64))
+        return self.routing.pack(kind, records, hashes % np.uint64(self.routing.buckets))
 
     def stretches(self, batch: pa.RecordBatch) -> Iterator[Stretches]:
         """The bytes of the documents' ``windows``, or of all their windows if there is no such column."""
@@ -146,11 +149,11 @@ def shared_windows(texts: DataFrame, sharding: Sharding, crowd: int, keep: Keep)
         for buffer in buffered(runs, BUFFER_BYTES):
             yield from _report_sightings(buffer, sharding)
 
-    parcels = send_from_documents(texts, sight).groupBy("bucket")
+    parcels = sharding.routing.relay(send_from_documents(texts, sight)).groupBy("bucket")
     judged_type = f"{PARCEL}, anchor bigint, documents bigint"
     judged = keep(parcels.applyInArrow(lambda bucket: _judge_anchors(bucket, sharding, crowd), judged_type))
     crowded = judged.filter(F.isnotnull("anchor")).orderBy(F.desc("documents"), "anchor").limit(_MAX_CROWDED)
-    shared = judged.filter(F.isnull("anchor")).groupBy("bucket")
+    shared = sharding.routing.relay(judged.filter(F.isnull("anchor"))).groupBy("bucket")
     windows = shared.applyInArrow(
         lambda bucket: ranges_by_document(unpack(bucket, "shared", SPAN), "windows"), "doc_id bigint, windows binary"
     )
@@ -166,8 +169,8 @@ def _report_sightings(runs: np.ndarray, sharding: Sharding) -> list[pa.RecordBat
     is_shared = (documents > 1)[groups]
     lone, known = runs.compress(~is_shared), runs["anchor"][opens][documents > 1]
     return [
-        pack("sighting", lone.astype(_SIGHTING), lone["anchor"] >> 32),
-        pack("tally", records_of(_TALLY, anchor=known, documents=documents[documents > 1]), known >> 32),
+        sharding.to_anchors("sighting", lone.astype(_SIGHTING), lone["anchor"]),
+        sharding.to_anchors("tally", records_of(_TALLY, anchor=known, documents=documents[documents > 1]), known),
         sharding.to_documents("shared", _spans(runs.compress(is_shared))),
     ]
 

@@ -1,33 +1,97 @@
-"""Shuffling many small fixed-size records as a few compressed binary rows, one per task buffer and bucket."""
+"""Shuffling many small fixed-size records as a few compressed binary rows, one per task buffer and address."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby, pairwise
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridtally.execution import parallelism
 from gridtally.llm.arrays import Ragged, as_list, changes
 
-PARCEL = "bucket bigint, kind string, records binary"
+PARCEL = "bucket bigint, kind string, record_bytes int, records binary"
+
+BUFFER_BYTES = 12 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def pack(kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the records."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(changes(buckets[order]))
+@dataclass(frozen=True)
+class Routing:
+    """Brings records to so many ``buckets`` without cutting a buffer into more than ``fan_out`` parcels.
+
+    The buckets grow with the corpus and a buffer does not, so parcels sent straight to them would dwindle to a record
+    each. Beyond ``fan_out`` buckets a parcel goes to the hub for a range of them, which packs the records of many
+    senders anew. Every such hop costs a shuffle and multiplies the buckets within reach by ``fan_out``.
+    """
+
+    buckets: int
+    fan_out: int
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, the number of buckets that share an address. On the last it is 1."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
+        radix = min(ceil(self.buckets ** (1 / hops)), self.fan_out)
+        return [radix**hop for hop in reversed(range(hops))]
+
+    def pack(self, kind: str, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """The parcels in which the records set out for their buckets."""
+        return _pack(kind, records, buckets, self.spans[0])
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Take parcels through their hubs, after which each is addressed to its own ``bucket``.
+
+        Several tasks share a hub by sender. Sharing by content would not give the same result if a sender ran again.
+        """
+        tasks = parallelism(parcels.sparkSession)
+        for span, next_span in pairwise(self.spans):
+            lane = F.spark_partition_id() % ceil(tasks * span / self.buckets)
+            at_hubs = parcels.repartition(tasks, "bucket", lane).sortWithinPartitions("kind", "bucket")
+            parcels = at_hubs.mapInArrow(partial(_forward, span=next_span), PARCEL)
+        return parcels
+
+
+def _pack(kind: str, records: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """One parcel for each ``span`` of buckets that gets any record. On the way to a hub, a record names its bucket."""
+    record_bytes, addresses = records.itemsize, buckets // span
+    if span > 1:
+        records = records_of(_labelled(record_bytes), bucket=buckets, record=records.view(f"V{record_bytes}"))
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(changes(addresses[order]))
     contents = Ragged(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": addresses[order[starts]].astype(np.int64),
             "kind": pa.repeat(kind, len(starts)),
+            "record_bytes": np.full(len(starts), record_bytes, np.int32),
             "records": pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary()),
         }
     )
 
 
+def _forward(batches: Batches, span: int) -> Batches:
+    decompress, names = zstandard.ZstdDecompressor().decompress, ("bucket", "kind", "record_bytes", "records")
+    parcels = (parcel for batch in batches for parcel in zip(*(as_list(batch[name]) for name in names)))
+    for (_, kind, record_bytes), alike in groupby(parcels, itemgetter(0, 1, 2)):
+        contents = (np.frombuffer(decompress(records), np.uint8) for *_, records in alike)
+        for buffer in buffered(contents, BUFFER_BYTES):
+            labelled = buffer.view(_labelled(record_bytes))
+            yield _pack(kind, labelled["record"], labelled["bucket"], span)
+
+
+def _labelled(record_bytes: int) -> np.dtype:
+    return np.dtype([("bucket", "<u4"), ("record", f"V{record_bytes}")])
+
+
 def unpack(parcels: pa.Table, kind: str, dtype: np.dtype) -> np.ndarray:
     """All records of one kind."""
     contents = as_list(parcels["records"].filter(pc.equal(parcels["kind"], kind)))

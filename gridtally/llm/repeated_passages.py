@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gridtally.execution import parallelism
 from gridtally.llm.anchors import (
-    BUFFER_BYTES,
     RANGE,
     SPAN,
     Sharding,
@@ -34,7 +33,7 @@ from gridtally.llm.anchors import (
 )
 from gridtally.llm.arrays import CHUNK_BYTES, Ragged, bounds_of, changes, hash_rows, lists_of, slices_within, struct_of
 from gridtally.llm.bwt import repeated_intervals
-from gridtally.llm.parcels import PARCEL, Batches, buffered, pack, records_of, unpack
+from gridtally.llm.parcels import BUFFER_BYTES, PARCEL, Batches, Routing, buffered, records_of, unpack
 from gridtally.llm.tables import materialize, one_row_per_id, scratch_tables, with_fields
 
 # Bytes to remove, with the ``origin`` of the fragment in which they were found.
@@ -54,6 +53,7 @@ def remove_repeated_passages(
     carry: Sequence[str] = (),
     bucket_bytes: int = 4 << 20,
     crowd: int = 10_000,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -63,34 +63,33 @@ def remove_repeated_passages(
     texts lose nothing, and long ones are searched whole. Rows without a ``doc_id`` are left out, rows that share one
     count once, and other columns are ignored unless they are listed in ``carry``, to be returned as they are.
 
-    ``bucket_bytes`` is the text behind one bucket, and ``crowd`` the number of documents beyond which an anchor is
-    split up. Both only size the tasks and do not change the result.
+    ``bucket_bytes`` is the text behind one bucket, ``crowd`` the number of documents beyond which an anchor is split
+    up, and ``fan_out`` the most addresses that a task sends to. They only size the tasks and do not change the result.
     """
     if not 16 <= min_bytes <= 4096:
         raise ValueError("min_bytes must be between 16 and 4096")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     as_bytes = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     documents = one_row_per_id(docs, "doc_id", "text", *carry).withColumn("text", as_bytes)
     texts = documents.select("doc_id", "text")
     tasks = parallelism(docs.sparkSession)
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    sharding = Sharding(min_bytes, max(tasks, total_bytes // bucket_bytes))
+    routing = Routing(max(tasks, total_bytes // bucket_bytes), fan_out)
+    sharding = Sharding(min_bytes, routing)
 
     with scratch_tables(docs.sparkSession) as keep:
         windows, crowded = shared_windows(texts, sharding, crowd, keep)
         send = partial(_send_fragments, sharding=sharding, crowded=crowded)
-        repeats = materialize(
-            send_from_documents(texts.join(windows, "doc_id"), send)
-            .repartition(tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(lambda bucket: _search_bucket(bucket, sharding), PARCEL)
-            .groupBy("bucket")
-            .applyInArrow(_gather_repeats, "doc_id bigint, repeats binary")
-        )
+        fragments = routing.relay(send_from_documents(texts.join(windows, "doc_id"), send))
+        by_anchor = fragments.repartition(tasks, "bucket").groupBy("bucket")
+        found = routing.relay(by_anchor.applyInArrow(lambda bucket: _search_bucket(bucket, sharding), PARCEL))
+        repeats = materialize(found.groupBy("bucket").applyInArrow(_gather_repeats, "doc_id bigint, repeats binary"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch, found in batches:
+        for batch, ranges in batches:
             for rows, chunk in Ragged.from_binary(batch).chunks(CHUNK_BYTES):
-                yield _cut_out(chunk, Ragged.from_binary(found[rows], RANGE), whole_characters)
+                yield _cut_out(chunk, Ragged.from_binary(ranges[rows], RANGE), whole_characters)
 
     cut_type = "struct<n_bytes: bigint, spans: array<struct<start: bigint, stop: bigint>>, kept: binary>"
     outcome = F.arrow_udf(cut, cut_type).asNondeterministic()("text", "repeats")
@@ -116,12 +115,12 @@ def _send_fragments(batches: Batches, sharding: Sharding, crowded: np.ndarray) -
 
         is_crowded = np.isin(fragments["anchor"], crowded)
         ordinary, hot = fragments.compress(~is_crowded), fragments.compress(is_crowded)
-        yield pack("fragment", ordinary, ordinary["anchor"] >> 32)
+        yield sharding.to_anchors("fragment", ordinary, ordinary["anchor"])
         at_once = BUFFER_BYTES // hot.itemsize // sharding.reach + 1
         for first in range(0, len(hot), at_once):
             windows, _, copies = _combine_copies(_single_windows(hot[first : first + at_once], sharding))
             yield sharding.to_documents("repeat", copies)
-            yield pack("fragment", windows, windows["anchor"] >> 32)
+            yield sharding.to_anchors("fragment", windows, windows["anchor"])
 
 
 def _fragments(stretches: Stretches, sharding: Sharding) -> np.ndarray:

@@ -54,8 +54,10 @@ def test_merging_orders_all_suffixes_and_finds_their_common_prefixes(strings_by_
     assert common.tolist() == [0] + [len(commonprefix(pair)) for pair in pairwise(sorted(suffixes))]
 
 
-@pytest.mark.parametrize("length, crowd", [(50, 10_000), (50, 2), (17, 3), (120, 10_000)])
-def test_removal_equals_the_search_of_all_windows(documents, length, crowd):
+@pytest.mark.parametrize(
+    "length, crowd, fan_out", [(50, 10_000, 8192), (50, 2, 8192), (17, 3, 8192), (120, 10_000, 8192), (50, 3, 3)]
+)
+def test_removal_equals_the_search_of_all_windows(documents, length, crowd, fan_out):
     chance = random.Random(length)
     passages = [prose(seed, 40) for seed in range(6)] + ["ab" * 200, "-" * 300, "é中" * 60, (prose(9, 6) + " ") * 9]
 
@@ -67,7 +69,7 @@ def test_removal_equals_the_search_of_all_windows(documents, length, crowd):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(patchwork() for _ in range(120)), long, long[60_000:140_000]]
     texts += [edge[:length], edge[:length], edge[: length - 1], edge[: length // 2], edge[length // 2 : length]]
     ids = chance.sample(range(-500, 500), len(texts) - 1) + [2**62]
-    found = remove_repeated_passages(documents(texts, ids), length, bucket_bytes=30_000, crowd=crowd)
+    found = remove_repeated_passages(documents(texts, ids), length, bucket_bytes=30_000, crowd=crowd, fan_out=fan_out)
     assert outcomes(found) == by_all_windows(dict(zip(ids, texts)), length)
 
 
