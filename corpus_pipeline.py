@@ -3,20 +3,32 @@
 Every stage takes the documents that the one before it kept. All but the last return them with the columns that they
 came with, and with ``n_chars`` brought up to date where the text has changed. Rows without a ``doc_id`` are left
 out and rows that share one count once.
+
+``python corpus_pipeline.py publish_corpus --data-dir <folder> --out-dir <folder>`` keeps every stage's table, and can
+be stopped and started again.
 """
 
+import logging
+import sys
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.execution import spread
+from gridtally.cli import main
+from gridtally.execution import scratch_scope, spread
+from gridtally.filesystem import Location
 from gridtally.llm.jobs import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from gridtally.llm.language_id import identify_languages, train_language_model
 from gridtally.llm.line_frequency import judge_documents, without_lines
 from gridtally.llm.near_duplicates import near_duplicate_classes
 from gridtally.llm.packing import cut_pieces, pack_pieces
 from gridtally.llm.repeated_passages import remove_repeated_passages
-from gridtally.llm.tables import one_row_per_id, read_table, scratch_tables
+from gridtally.llm.tables import one_row_per_id, read_table, successive_tables, table_path
 from gridtally.llm.vocabulary import load_vocabulary
+from gridtally.sinks.store import Store
+
+logger = logging.getLogger("gridtally.corpus_pipeline")
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -53,8 +65,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document holds, and drop documents that this empties."""
-    docs = _documents(docs)
-    cut = remove_repeated_passages(docs, whole_characters=True, carry=["lang", "source"])
+    cut = remove_repeated_passages(spread(docs), whole_characters=True, carry=["lang", "source"])
     text = F.col("kept").cast("string")
     return _with_text(cut.filter((F.size("spans") == 0) | text.rlike(r"\S")), text)
 
@@ -76,19 +87,53 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each one reads the Parquet table that the one before wrote."""
+    """Apply the stages to the folder's ``documents``. Each one reads the Parquet table that the one before wrote.
+
+    A stage's input and working tables are freed once its output is written, so the shared folder never holds more
+    than two copies of the corpus.
+    """
     *cleaning, (_, pack) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with scratch_tables(spark) as keep:
+    with successive_tables(spark) as replace:
         for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                docs = replace(stage(spark, docs, sf_dir))
         # Packing stores the pieces in a table of its own, which outlasts these.
         return pack(spark, docs, sf_dir)
 
 
+def publish_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run the stages into tables that last, and return each ``stage`` with its ``row_count`` and its ``path``.
+
+    A stage enters the ``manifest`` once its table is complete. A later run starts at the first stage whose table is
+    missing or whose input has changed. Every attempt writes to a new folder, and earlier ones are left as they are.
+    """
+    store = Store(spark, out_dir, "publish_corpus")
+    path, summary = table_path(data_dir, "documents"), []
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no table at {path}")
+    for name, stage in STAGES:
+        entry, source = store.note(f"manifest/{name}"), [path, *Location(spark, path).fingerprint()]
+        finished = entry.read()
+        if finished and finished["input"] == source and store.is_complete(finished["table"]):
+            logger.info("%s is up to date", name)
+        else:
+            finished = {"input": source, "table": f"{name}/{uuid.uuid4().hex}"}
+            with scratch_scope(spark):
+                store.write(finished["table"], stage(spark, spark.read.parquet(path), data_dir), rebalance=False)
+            entry.post(finished)
+        path = store.path(finished["table"])
+        summary.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(summary, "stage string, row_count bigint, path string")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(one_row_per_id(docs, *COLUMNS))
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"publish_corpus": publish_corpus}))

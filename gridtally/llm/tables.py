@@ -16,9 +16,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into a table in the shared folder that lasts as long as the application, and scan it."""
+    """Compute ``df`` into a table in a new ``scratch_folder``, and scan it."""
     return _write(df, f"{scratch_folder(df.sparkSession)}/table")
 
 
@@ -67,6 +71,25 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         folder.remove()
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Like ``scratch_tables``, for tables that each take the place of the one before, so that two exist at most."""
+    folders: list[WorkFolder] = []
+
+    def replace(df: DataFrame) -> DataFrame:
+        folders.append(WorkFolder(spark, shared_folder(spark)))
+        table = _write(df, f"{folders[-1].path}/table")
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return table
+
+    try:
+        yield replace
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
 def in_fewer_files(keep: Keep, files: int) -> Keep:
     """``keep`` for narrow tables, for which the session's number of shuffle partitions would mean many tiny files."""
     return lambda df: keep(df.coalesce(max(files, df.sparkSession.sparkContext.defaultParallelism)))

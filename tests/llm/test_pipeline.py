@@ -1,9 +1,11 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gridtally.llm.tables import materialize
 from tests.llm.conftest import by_id, prose, tokenizer_file, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,6 +42,49 @@ def test_an_empty_corpus_passes_through(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stage_finds_no_tables_but_its_input_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    shared, tables_found = tmp_path / "shared", []
+    for module in ("gridtally.execution", "gridtally.llm.tables"):
+        monkeypatch.setattr(f"{module}.shared_folder", lambda spark: str(shared))
+
+    def stage(spark, docs, sf_dir):
+        tables_found.append(len(list(shared.rglob("_SUCCESS"))))
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name, _ in corpus_pipeline.STAGES])
+    spark.range(3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3
+    assert tables_found == [0, 1, 1, 1, 1]
+
+
+def test_publishing_resumes_at_the_stage_that_failed_and_starts_over_on_new_input(spark, tmp_path, monkeypatch):
+    started, failing, source = [], {2}, str(tmp_path / "documents.parquet")
+
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            started.append(number)
+            if number in failing:
+                raise RuntimeError
+            return docs.filter(f"id != {number}")
+
+        return f"without_{number}", stage
+
+    def publish() -> tuple[list, list]:
+        started.clear()
+        summary = corpus_pipeline.publish_corpus(spark, str(tmp_path), str(tmp_path / "out"))
+        return started, [row.row_count for row in summary.collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in (1, 2, 3)])
+    spark.range(5).write.parquet(source)
+    with pytest.raises(RuntimeError):
+        publish()
+    failing.clear()
+    assert publish() == ([2, 3], [4, 3, 2])
+    assert publish() == ([], [4, 3, 2])
+    spark.range(5, 7).write.parquet(source, mode="append")
+    assert publish() == ([1, 2, 3], [6, 5, 4])
+
+
 def test_most_of_the_sample_arrives_and_no_two_copies_do(spark, sample_dir, sample_texts):
     arrived = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).select("doc_id").collect()}
     assert 0.75 * len(sample_texts) < len(arrived) == len({sample_texts[doc_id] for doc_id in arrived})
