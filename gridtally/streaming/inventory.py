@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.execution import run_together
 from gridtally.functions.periods import is_period
 from gridtally.operators.filters import drop_null_keys, valid_months
+from gridtally.operators.partitioning import reduce_by_key
 from gridtally.operators.quality import rejected_rows
 from gridtally.plans.capacity import with_capacity
 from gridtally.plans.fleet import UNIT
@@ -34,17 +35,16 @@ def stream_current_fleet(
 
     A row whose capacity is not a number still updates the unit, but leaves its earlier capacity standing.
     """
-    rows = with_capacity(valid_months(stream_feed(spark, data_dir, PLANT_INVENTORY, files_per_batch)))
+    arriving = with_capacity(valid_months(stream_feed(spark, data_dir, PLANT_INVENTORY, files_per_batch)))
+    rows = arriving.select(*RECORD_KEY, "stateid", "technology", "capacity_mw")
     store = Store(spark, out_dir, "stream_current_fleet")
-    fleet = Journal(store, RESULT, _merge_sightings)
-    sightings = rows.select(
-        *UNIT,
-        F.col("period").alias("first_period"),
-        F.struct("period", "fetched_at", "stateid", "technology").alias("latest"),
-        F.when(F.isnotnull("capacity_mw"), F.struct("period", "fetched_at", "capacity_mw")).alias("rating"),
-    )
-    run_stream(sightings, store, lambda batch, _: fleet.append(_merge_sightings(batch)), interval)
-    return fleet.read(sightings.schema).selectExpr(
+    fleet = Journal(store, RESULT, lambda versions: reduce_by_key(versions, UNIT, _merge_sightings))
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        fleet.append(reduce_by_key(batch, UNIT, lambda part: _merge_sightings(_sightings(part))))
+
+    run_stream(rows, store, apply_batch, interval)
+    return fleet.read(_sightings(rows).schema).selectExpr(
         *UNIT,
         "first_period",
         "latest.period AS last_period",
@@ -55,6 +55,15 @@ def stream_current_fleet(
     )
 
 
+def _sightings(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *UNIT,
+        F.col("period").alias("first_period"),
+        F.struct("period", "fetched_at", "stateid", "technology").alias("latest"),
+        F.when(F.isnotnull("capacity_mw"), F.struct("period", "fetched_at", "capacity_mw")).alias("rating"),
+    )
+
+
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*UNIT).agg(
         F.min("first_period").alias("first_period"), F.max("latest").alias("latest"), F.max("rating").alias("rating")
