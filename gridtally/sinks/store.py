@@ -14,6 +14,7 @@ from gridtally.errors import DataError
 from gridtally.execution import run_together, scratch_folder
 from gridtally.filesystem import Location, Note, WorkFolder
 from gridtally.functions.base import all_of
+from gridtally.operators.partitioning import measure_workload
 from gridtally.operators.versions import merge_by_key
 
 logger = logging.getLogger(__name__)
@@ -150,10 +151,19 @@ class Store:
             merged = merge_by_key(stored.filter(F.col(partition).isin(values)), updates, touched.select(*keys), resolve)
             return self.replace_partitions(table, merged, partition, values) if values else stored
 
-    def append(self, table: str, df: DataFrame, batch: int | None = None, partition: str | None = None) -> None:
+    def append(
+        self,
+        table: str,
+        df: DataFrame,
+        batch: int | None = None,
+        partition: str | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> None:
         """Add rows to a table in a folder of their own. Writing a numbered ``batch`` again adds nothing."""
         folder = f"load-{uuid.uuid4().hex}" if batch is None else batch
-        _writer(_rebalanced(df, partition), partition, "static").parquet(self.path(f"{table}/batch={folder}"))
+        rows = _rebalanced(df, partition) if rebalance else df
+        _writer(rows, partition, "static").parquet(self.path(f"{table}/batch={folder}"))
 
     def append_new(
         self,
@@ -163,21 +173,38 @@ class Store:
         batch: int | None = None,
         partition: str | None = None,
         ranged: Sequence[str] = (),
+        *,
+        drop_copies: bool = False,
     ) -> None:
-        """``append`` those rows whose key no other batch holds.
+        """``append`` those rows whose key no other batch holds; with ``drop_copies``, only one row of each key.
 
         Only their own partitions are searched, and there only within their range of each ``ranged`` key. For a key that
         rises from batch to batch, Parquet's statistics then rule out the earlier batches unread.
         """
-        if Location(self.spark, self.path(table)).exists():
-            known = self.read(table, StructType([*df.schema]).add("batch", "string"))
-            if batch is not None:
-                known = known.filter(F.col("batch") != str(batch))
-            if partition:
-                known = known.filter(F.col(partition).isin(partition_values(df, partition)))
-            known = _within_ranges(known, df, ranged) if ranged else known
-            df = df.join(known, all_of(df[key].eqNullSafe(known[key]) for key in keys), "left_anti")
-        self.append(table, df, batch, partition)
+        known = self._candidates(table, df, batch, partition, ranged)
+        if not (drop_copies and partition):
+            rows = df.dropDuplicates(list(keys)) if drop_copies else df
+            self.append(table, _without_keys(rows, known, keys), batch, partition)
+            return
+        tasks, crowded = measure_workload(df, keys)
+        rows = df.filter(~crowded).unionByName(df.filter(crowded).dropDuplicates(list(keys)))
+        # One shuffle and one sort both bring the copies together and gather each partition into few files.
+        order = list(dict.fromkeys([partition, *ranged, *keys]))
+        records = _without_keys(rows, known, keys).repartitionByRange(tasks, *order).dropDuplicates(order)
+        self.append(table, records, batch, partition, rebalance=False)
+
+    def _candidates(
+        self, table: str, df: DataFrame, batch: int | None, partition: str | None, ranged: Sequence[str]
+    ) -> DataFrame | None:
+        """The rows of other batches that ``df`` may repeat; ``None`` if the table was never written."""
+        if not Location(self.spark, self.path(table)).exists():
+            return None
+        known = self.read(table, StructType([*df.schema]).add("batch", "string"))
+        if batch is not None:
+            known = known.filter(F.col("batch") != str(batch))
+        if partition:
+            known = known.filter(F.col(partition).isin(partition_values(df, partition)))
+        return _within_ranges(known, df, ranged) if ranged else known
 
     @contextmanager
     def _staged(self, df: DataFrame) -> Iterator[str]:
@@ -196,6 +223,12 @@ def partition_values(df: DataFrame, partition: str) -> list[int]:
     return sorted(value for (value,) in df.select(partition).distinct().collect())
 
 
+def _without_keys(df: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if known is None:
+        return df
+    return df.join(known, all_of(df[key].eqNullSafe(known[key]) for key in keys), "left_anti")
+
+
 def _within_ranges(stored: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows that are null, or between the least and the greatest value of ``df``, in each column."""
     extents = df.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).toArrow().to_pylist()[0]

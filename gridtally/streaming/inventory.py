@@ -89,8 +89,8 @@ def stream_inventory_intake(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         def land(table: str, rows: DataFrame, partition: str | None) -> None:
-            records = rows.dropDuplicates(RECORD_KEY)
-            store.append_new(table, records, RECORD_KEY, number, partition, ranged=["period", "fetched_at"])
+            ranged = ["period", "fetched_at"]
+            store.append_new(table, rows, RECORD_KEY, number, partition, ranged, drop_copies=True)
 
         placed = drop_null_keys(valid_months(batch), ["stateid"])
         is_late = F.unix_micros("fetched_at") > (F.unix_date("month") + grace_days) * F.lit(_MICROS_PER_DAY)

@@ -21,8 +21,12 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     yield stages
     last = _mark(spark)
     context.listenerBus().waitUntilEmpty()
-    for ran in map(context.statusStore().lastStageAttempt, range(first + 1, last)):
-        stages.append(Stage(ran.numCompleteTasks(), ran.shuffleWriteRecords()))
+    for number in range(first + 1, last):
+        # In a long session, Spark forgets skipped stages at once.
+        info = spark.sparkContext.statusTracker().getStageInfo(number)
+        if info and info.numCompletedTasks:
+            rows_shuffled = context.statusStore().lastStageAttempt(number).shuffleWriteRecords()
+            stages.append(Stage(info.numCompletedTasks, rows_shuffled))
 
 
 def _mark(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """What one task sorts, and how often a row is shuffled, does not grow with a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,25 @@ def test_a_mass_of_rows_of_one_unit_shrinks_where_it_is_read(spark, tmp_path, ou
         current = inventory.stream_current_fleet(spark, data, out_dir)
     assert max(stage.rows_shuffled for stage in stages) <= len(rows)
     assert_same_rows(current, fleet(200))
+
+
+@pytest.mark.parametrize("table_name, fetched_at", [("on_time", day(0)), ("late", day(1000))])
+def test_intake_shuffles_a_row_once_and_writes_few_files(spark, tmp_path, out_dir, table_name, fetched_at):
+    originals = [{**row, "fetched_at": fetched_at} for row in snapshots(3000)]
+    rows = originals + originals[::12]
+    with recorded_stages(spark) as stages:
+        counts = inventory.stream_inventory_intake(spark, write_feeds(tmp_path, plant_inventory=rows), out_dir)
+    assert [stage.rows_shuffled for stage in stages if stage.rows_shuffled >= len(originals)] == [len(rows)]
+    assert_same_rows(counts.select("period", table_name), [(period, 3000) for period in PERIODS])
+    tasks = len(rows) // ROWS_PER_SORT
+    assert len(list(Path(out_dir, "stream_inventory_intake", table_name).rglob("*.parquet"))) in (tasks, tasks + 1)
+
+
+def test_a_mass_of_copies_shrinks_where_it_is_read_and_is_stored_once(spark, tmp_path, out_dir):
+    for units in (100, 200):
+        rows = snapshots(units)
+        data = write_feeds(tmp_path, plant_inventory=rows + [rows[0], rows[-1]] * 5000)
+        with recorded_stages(spark) as stages:
+            counts = inventory.stream_inventory_intake(spark, data, out_dir)
+        assert max(stage.rows_shuffled for stage in stages) <= len(rows)
+        assert_same_rows(counts, [("S", period, units, 0) for period in PERIODS])
