@@ -22,6 +22,7 @@ ROWS_PER_TASK = 250_000
 T = TypeVar("T")
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope_tables: ContextVar[list[tuple[DataFrame, DataFrame]] | None] = ContextVar("scope_tables", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -65,6 +66,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def sharing_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` whose jobs, run one after the other, reuse each other's intermediate tables.
+
+    Tables are recognised by their plan, so the block must not change the files that they are made from.
+    """
+    with scratch_scope(spark):
+        outer = _scope_tables.set([])
+        try:
+            yield
+        finally:
+            _scope_tables.reset(outer)
+
+
+def is_sharing() -> bool:
+    return _scope_tables.get() is not None
+
+
+def compute_once(df: DataFrame) -> DataFrame:
+    """``cut_lineage``, unless the ``sharing_scope`` already has a table of the same plan."""
+    tables = _scope_tables.get()
+    if tables is None:
+        return cut_lineage(df)
+    for plan, table in tables:
+        if plan.columns == df.columns and plan.sameSemantics(df):
+            return table
+    table = cut_lineage(df)
+    tables.append((df, table))
+    return table
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """``compute_once`` for rows that each job reads only once, so that a job by itself need not store them."""
+    return compute_once(df) if is_sharing() else df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a block. Blocks lost with an executor are recomputed."""

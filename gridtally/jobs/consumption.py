@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import compute_once, cut_lineage
 from gridtally.models import forecast, gap_filling
 from gridtally.operators.filters import filter_entity, filter_members
 from gridtally.operators.quality import unit_audit
@@ -32,7 +32,7 @@ def monthly_fossil_consumption(
     stop the job. Rows with an invalid period are set aside as ``undated``; ``units`` lists each series' units.
     """
     national = filter_members(read_feed(spark, data_dir, NATIONAL_CONSUMPTION, entities), "msn", series)
-    sums = cut_lineage(consumption.period_sums(national, "unit"))
+    sums = compute_once(consumption.period_sums(national, "unit"))
     faulty = cut_lineage(consumption.faulty_rows(national, sums, start, end))
     return Store(spark, out_dir, "monthly_fossil_consumption").publish(
         consumption.side_by_side(sums, series, start, end),

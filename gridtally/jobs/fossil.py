@@ -75,7 +75,7 @@ def world_vs_national_consumption(
     national = read_feed(spark, data_dir, NATIONAL_CONSUMPTION, entities)
     world, months = run_together(
         lambda: warn_if_empty(cut_lineage(fossil.world_rows(annual, first_year, last_year)), _WORLD_SIDE),
-        lambda: warn_if_empty(cut_lineage(fossil.fossil_months(national, first_year)), _NATIONAL_SIDE),
+        lambda: warn_if_empty(fossil.fossil_months(national, first_year), _NATIONAL_SIDE),
     )
     store = Store(spark, out_dir, "world_vs_national_consumption")
     comparison = store.publish(

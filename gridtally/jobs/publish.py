@@ -1,6 +1,7 @@
 """One run for all the core analyses, which can be stopped and started again."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridtally.execution import run_together, scratch_folder, scratch_scope
+from gridtally.execution import run_together, scratch_folder, scratch_scope, sharing_scope
 from gridtally.jobs import capacity, consumption, countries, fossil, generation, prices, reports
 from gridtally.sinks.store import RESULT, Store
 from gridtally.sources import feeds
@@ -40,6 +41,14 @@ ANALYSES: dict[Analysis, tuple[Feed, ...]] = {
     reports.combined_generation: (feeds.CSV_FILES,),
 }
 
+# Analyses that reduce a feed in the same way, so that the second can use the intermediate tables of the first.
+_PAIRS = (
+    (consumption.monthly_fossil_consumption, fossil.world_vs_national_consumption),
+    (generation.generation_shares, generation.generation_totals),
+    (capacity.capacity_shares, capacity.capacity_totals),
+    (capacity.world_capacity_shares, capacity.world_capacity_totals),
+)
+
 
 def publish_all_analyses(
     spark: SparkSession,
@@ -54,8 +63,8 @@ def publish_all_analyses(
 
     All inputs are checked for their columns before anything is written. An analysis enters the ``manifest``
     only once its output is complete and has been read back. A later run skips it unless its inputs, the choice of
-    ``entities`` or its stored rows have changed. Up to ``at_once`` analyses run side by side, and each frees its
-    scratch tables when it is done.
+    ``entities`` or its stored rows have changed. Up to ``at_once`` analyses run side by side. Two that reduce a
+    feed in the same way take turns and do that work once. Each analysis or pair frees its scratch tables when done.
     """
     chosen = _chosen(analyses)
     inputs = {feed.name: feed for analysis in chosen for feed in ANALYSES[analysis]}
@@ -76,12 +85,17 @@ def publish_all_analyses(
             logger.info("%s is up to date", name)
             return finished["row_count"]
         entry.withdraw()
-        with scratch_scope(spark):
-            row_count = analysis(spark, data_dir, out_dir, entities=entities).count()
+        row_count = analysis(spark, data_dir, out_dir, entities=entities).count()
         entry.post({"inputs": read, "row_count": row_count})
         return row_count
 
-    row_counts = run_together(*[partial(publish, analysis) for analysis in chosen], at_once=at_once)
+    def publish_in_turn(group: Sequence[Analysis]) -> dict[Analysis, int]:
+        with sharing_scope(spark) if len(group) > 1 else scratch_scope(spark):
+            return dict(zip(group, run_together(*[partial(publish, analysis) for analysis in group], at_once=1)))
+
+    runs = [partial(publish_in_turn, group) for group in _groups(chosen)]
+    published = ChainMap(*run_together(*runs, at_once=at_once))
+    row_counts = [published[analysis] for analysis in chosen]
     summary = pa.table({"analysis": [analysis.__name__ for analysis in chosen], "row_count": row_counts})
     return store.publish(spark.createDataFrame(summary, "analysis string, row_count bigint").coalesce(1))
 
@@ -93,6 +107,12 @@ def _chosen(names: Sequence[str] | None) -> list[Analysis]:
     return [analysis for name, analysis in by_name.items() if names is None or name in names]
 
 
+def _groups(chosen: Sequence[Analysis]) -> list[Sequence[Analysis]]:
+    """The pairs of which both analyses are chosen, and each other analysis by itself."""
+    pairs = [pair for pair in _PAIRS if set(pair) <= set(chosen)]
+    return pairs + [(analysis,) for analysis in chosen if not any(analysis in pair for pair in pairs)]
+
+
 def _stored_rows(spark: SparkSession, out_dir: str, analysis: str) -> int | None:
     store = Store(spark, out_dir, analysis)
     return store.read(RESULT, StructType()).count() if store.is_complete(RESULT) else None

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.execution import ROWS_PER_TASK, cut_lineage
+from gridtally.execution import ROWS_PER_TASK, compute_once, cut_lineage
 from gridtally.operators.aggregate import distinct_values
 
 # The most keys that are salted, which bounds their broadcast. Any other key has under 1/10,000 of the rows.
@@ -55,6 +55,6 @@ def rows_of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 def rows_of_counted_keys(df: DataFrame, counted: DataFrame) -> DataFrame:
     """``rows_of_keys`` for raw rows, where each key comes with its number of ``records`` and may be hot."""
-    counted = cut_lineage(counted)
+    counted = compute_once(counted)
     keys = counted.drop("records")
     return salted_join(df, keys, keys.columns, "left_semi", sizes=counted).select(*df.columns)

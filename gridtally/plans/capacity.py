@@ -6,6 +6,7 @@ Capacity is a stock, so a year is represented by one snapshot and never by the s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.execution import shared
 from gridtally.functions.numbers import finite, or_zero, to_number
 from gridtally.functions.periods import count_months, hours_in_year, year_of_code
 from gridtally.functions.text import strip_text
@@ -55,7 +56,7 @@ def december_cells(
 ) -> DataFrame:
     """``capacity_mw`` per state, December and category. Unlisted technologies are left out."""
     units = with_capacity(snapshot_month(inventory, 12, first_year, last_year))
-    return merge_categories(units, technologies, "technology", ["stateid", "year"], "capacity_mw")
+    return shared(merge_categories(units, technologies, "technology", ["stateid", "year"], "capacity_mw"))
 
 
 def december_shares(
@@ -140,7 +141,7 @@ def repeated_breakdown_rows(breakdown: DataFrame, first_year: int = FIRST_PUBLIS
     """The rows behind the cells that are marked ``duplicate``."""
     listed = filter_members(filter_leaf_series(breakdown), "series", BREAKDOWN_SERIES)
     reported = listed.filter(F.col("date") >= first_year)
-    return repeated_rows(reported, distinct_values(reported, ["entity", "date", "series"]))
+    return shared(repeated_rows(reported, distinct_values(reported, ["entity", "date", "series"])))
 
 
 def _breakdown_grid(breakdown: DataFrame, value: str, first_year: int) -> DataFrame:

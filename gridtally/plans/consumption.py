@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import cut_lineage, shared
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import is_period, period_parts, year_spine
 from gridtally.functions.units import convert_units
@@ -55,10 +55,15 @@ def annual_sums(national: DataFrame) -> DataFrame:
     return years.select(*SERIES, "year", convert_units("value", "TBTU", "QBTU").alias("qbtu"), "repeats")
 
 
+def repeated_periods(sums: DataFrame) -> DataFrame:
+    """The series and periods of ``period_sums`` that have several ``records``, whatever their further labels."""
+    return shared(sum_by_key(sums, [*SERIES, "period"], "records").filter("records > 1"))
+
+
 def faulty_rows(national: DataFrame, sums: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """The raw rows with an invalid period, or of a month within the bounds that ``sums`` shows to be repeated."""
     key = [*SERIES, "period"]
-    repeated = cut_lineage(sum_by_key(valid_months(sums, start, end), key, "records").filter("records > 1"))
+    repeated = cut_lineage(valid_months(repeated_periods(sums), start, end).select(*key, "records"))
     counted = salted_join(national, repeated, key, "left", sizes=repeated)
     faulty = rejected_rows(counted, invalid_period=~is_period("period"), repeated_key=F.isnotnull("records"))
     return faulty.select(*national.columns, "reason")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.execution import compute_once, cut_lineage, is_sharing
 from gridtally.functions.base import mapped
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import count_months, parse_year
@@ -127,8 +128,14 @@ def national_rows(national: DataFrame, first_year: int | None = None, last_year:
 
 
 def fossil_months(national: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
-    """The sum and the number of ``records`` of every month of the three fossil series, from a year on."""
-    return consumption.period_sums(months_of_years(filter_members(national, "msn", FOSSIL_SERIES), first_year))
+    """The stored sums and numbers of ``records`` of the months of the three fossil series, from a year on.
+
+    In a ``sharing_scope``, a month that comes in several units has a row for each, to be added up.
+    """
+    if is_sharing():
+        return months_of_years(_unit_sums(national), first_year).drop("unit", "month", "year")
+    fossil = months_of_years(filter_members(national, "msn", FOSSIL_SERIES), first_year)
+    return cut_lineage(consumption.period_sums(fossil))
 
 
 def world_beside_national(
@@ -158,7 +165,8 @@ def repeated_fossil_rows(
     """The raw rows of both feeds behind the ``duplicate`` rows of ``world_beside_national``."""
     world = repeated_rows(published, distinct_values(published, ["fuel", "year"])).drop("fuel", "year")
     fossil = months_of_years(filter_members(national, "msn", FOSSIL_SERIES), first_year, last_year)
-    monthly = repeated_rows(fossil.drop("month", "year"), months.drop("value"))
+    counted = consumption.repeated_periods(_unit_sums(national)) if is_sharing() else months.drop("value")
+    monthly = repeated_rows(fossil.drop("month", "year"), counted)
     return union_batches(monthly.withColumn("side", F.lit("national")), world.withColumn("side", F.lit("world")))
 
 
@@ -201,6 +209,11 @@ def _is_consumption() -> Column:
     return (F.col("activity_id") == CONSUMPTION_ACTIVITY) & (F.col("unit") == QUADRILLION_BTU)
 
 
+def _unit_sums(national: DataFrame) -> DataFrame:
+    """The sums by unit from which the monthly table of the fossil series is made as well."""
+    return compute_once(consumption.period_sums(filter_members(national, "msn", FOSSIL_SERIES), "unit"))
+
+
 def _by_year(rows: DataFrame, records: Column) -> DataFrame:
     return rows.groupBy(*_FUEL_YEAR).agg(
         convert_units(or_zero(F.sum("value")), "TBTU", "QBTU").alias("monthly_qbtu"),

@@ -7,7 +7,7 @@ is not a number adds 0.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.execution import cut_lineage
+from gridtally.execution import compute_once, is_sharing, shared
 from gridtally.functions.numbers import or_zero, to_number
 from gridtally.functions.periods import month_index, starts_with_year
 from gridtally.operators.aggregate import subtotals, sum_by_key
@@ -39,12 +39,19 @@ def counted_rows(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 
 
 def undated_rows(monthly: DataFrame) -> DataFrame:
-    return rejected_rows(monthly, unreadable_year=~starts_with_year("period"))
+    return shared(rejected_rows(monthly, unreadable_year=~starts_with_year("period")))
 
 
 def annual_cells(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """Generation per location, year and category, for the cells that have rows."""
-    return sum_by_key(counted_rows(monthly, fuels), CELL, "value")
+    rows = _unit_sums(monthly, fuels) if is_sharing() else counted_rows(monthly, fuels)
+    return sum_by_key(rows, CELL, "value")
+
+
+def _unit_sums(monthly: DataFrame, fuels: Lookup) -> DataFrame:
+    """The cells kept apart by ``unit``, with their ``records``. The totals need these, and the shares can use them."""
+    by_unit = counted_rows(monthly, fuels).groupBy(*CELL, F.col("generation_units").alias("unit"))
+    return compute_once(by_unit.agg(F.sum("value").alias("value"), F.count("*").alias("records")))
 
 
 def annual_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
@@ -69,8 +76,7 @@ def running_shares(monthly: DataFrame, fuels: Lookup) -> DataFrame:
 
 def annual_totals(monthly: DataFrame, fuels: Lookup) -> DataFrame:
     """Every category's ``value`` in each year of each location, with the ``unit`` that most of its rows name."""
-    by_unit = counted_rows(monthly, fuels).groupBy(*CELL, F.col("generation_units").alias("unit"))
-    sums = cut_lineage(by_unit.agg(F.sum("value").alias("value"), F.count("*").alias("records")))
+    sums = _unit_sums(monthly, fuels)
     spellings = sum_by_key(sums, ["location", "unit"], "records")
     units = preview_rows(spellings, ["location"], [F.desc("records"), "unit"], 1).select("location", "unit")
     cells = sum_by_key(sums, CELL, "value")

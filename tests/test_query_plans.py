@@ -89,6 +89,11 @@ def test_documents_are_decoded_and_split_once_in_the_jvm(spark, sample, plan_of)
         ("capacity_breakdown_csv_load", {"csv_files": 1}),
         ("monthly_capacity_csv_merge", {"csv_files": 1}),
         ("country_csv_download", {"api_responses": 2}),
+        # Of the first two feeds, two scans each only look for a first row.
+        (
+            "publish_all_analyses",
+            {"monthly_generation": 4, "plant_inventory": 3, "capacity_breakdown": 4, "national_consumption": 3},
+        ),
     ],
 )
 def test_all_tables_of_a_job_together_take_few_scans_of_a_feed(spark, sample, monkeypatch, name, most_scans):
