@@ -5,6 +5,7 @@ many millions. Counting the rows first allows them to be sorted after the shuffl
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ _FEW_ROWS = 100_000
 # Rows are counted by a hash of their key with so many values, which bounds the counts that are collected.
 _SLOTS = 4096
 
+# The number of rows in each slot that has any.
+SlotSizes = dict[int, int]
+
 
 class Workload(NamedTuple):
     """Which rows are ``crowded`` by a key too large to send to one task, and how many ``tasks`` the others need."""
@@ -28,13 +32,29 @@ class Workload(NamedTuple):
     crowded: Column
 
 
-def measure_workload(df: DataFrame, keys: Sequence[str]) -> Workload:
-    """Size a shuffle by ``keys`` with one pass over the rows. Of each key, all rows are crowded or none."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    sizes = dict(df.groupBy(slot).count().collect())
+def count_slots(df: DataFrame, keys: Sequence[str], part: Column) -> defaultdict[str, SlotSizes]:
+    """The ``sizes`` for ``measure_workload`` of a few named parts of a table, with one pass over all of them."""
+    sizes = defaultdict(dict)
+    for name, number, size in df.groupBy(part, _slot(keys)).count().collect():
+        sizes[name][number] = size
+    return sizes
+
+
+def crowded_slots(sizes: SlotSizes) -> list[int]:
     limit = sum(sizes.values()) / _SLOTS + ROWS_PER_TASK
-    crowded = [number for number, size in sizes.items() if size > limit]
-    rows = sum(size for size in sizes.values() if size <= limit)
+    return [number for number, size in sizes.items() if size > limit]
+
+
+def measure_workload(df: DataFrame, keys: Sequence[str], sizes: SlotSizes | None = None) -> Workload:
+    """Size a shuffle by ``keys``. Of each key, all rows are crowded or none.
+
+    This takes one pass over the rows, unless their ``sizes`` are already counted.
+    """
+    slot = _slot(keys)
+    if sizes is None:
+        sizes = dict(df.groupBy(slot).count().collect())
+    crowded = crowded_slots(sizes)
+    rows = sum(sizes.values()) - sum(sizes[number] for number in crowded)
     cores = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _FEW_ROWS))
     return Workload(max(1, cores, math.ceil(rows / ROWS_PER_SORT)), slot.isin(crowded) if crowded else F.lit(False))
 
@@ -43,3 +63,7 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFram
     """Apply an aggregation by ``keys`` in tasks of bounded size. Crowded rows shrink where they are read."""
     tasks, crowded = measure_workload(df, keys)
     return reduce(df.filter(~crowded).repartition(tasks, *keys)).unionByName(reduce(df.filter(crowded)))
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))

@@ -14,7 +14,7 @@ from gridtally.errors import DataError
 from gridtally.execution import run_together, scratch_folder
 from gridtally.filesystem import Location, Note, WorkFolder
 from gridtally.functions.base import all_of
-from gridtally.operators.partitioning import measure_workload
+from gridtally.operators.partitioning import SlotSizes, measure_workload
 from gridtally.operators.versions import merge_by_key
 
 logger = logging.getLogger(__name__)
@@ -175,24 +175,31 @@ class Store:
         ranged: Sequence[str] = (),
         *,
         drop_copies: bool = False,
+        sizes: SlotSizes | None = None,
     ) -> None:
         """``append`` those rows whose key no other batch holds; with ``drop_copies``, only one row of each key.
 
         Only their own partitions are searched, and there only within their range of each ``ranged`` key. For a key that
-        rises from batch to batch, Parquet's statistics then rule out the earlier batches unread.
+        rises from batch to batch, Parquet's statistics then rule out the earlier batches unread. To drop copies, the
+        rows are counted first, unless their ``sizes`` are given.
         """
         known = self._candidates(table, df, batch, partition, ranged)
-        if not (drop_copies and partition):
-            rows = df.dropDuplicates(list(keys)) if drop_copies else df
-            self.append(table, _without_keys(rows, known, keys), batch, partition)
+        if not drop_copies:
+            self.append(table, _without_keys(df, known, keys), batch, partition)
             return
-        tasks, crowded = measure_workload(df, keys)
+        tasks, crowded = measure_workload(df, keys, sizes)
         rows = df.filter(~crowded).unionByName(df.filter(crowded).dropDuplicates(list(keys)))
         # One shuffle and one sort both bring the copies together and gather each partition into few files.
-        order = list(dict.fromkeys([partition, *ranged, *keys]))
+        order = [name for name in dict.fromkeys([partition, *ranged, *keys]) if name]
         records = _without_keys(rows, known, keys).repartitionByRange(tasks, *order).dropDuplicates(order)
         self.append(table, records, batch, partition, rebalance=False)
 
+    @contextmanager
+    def working_copy(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` computed once into the job's folder, for the length of a block."""
+        with self._staged(df) as path:
+            yield self.spark.read.schema(df.schema).parquet(path)
+
     def _candidates(
         self, table: str, df: DataFrame, batch: int | None, partition: str | None, ranged: Sequence[str]
     ) -> DataFrame | None:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.execution import run_together
+from gridtally.functions.base import any_of
 from gridtally.functions.periods import is_period
 from gridtally.operators.filters import drop_null_keys, valid_months
-from gridtally.operators.partitioning import reduce_by_key
+from gridtally.operators.partitioning import count_slots, crowded_slots, reduce_by_key
 from gridtally.operators.quality import rejected_rows
 from gridtally.plans.capacity import with_capacity
 from gridtally.plans.fleet import UNIT
@@ -20,6 +21,9 @@ from gridtally.streaming.runner import run_stream
 # Rows that are equal in these columns are copies of one record.
 RECORD_KEY = [*UNIT, "period", "fetched_at"]
 
+# The tables that the intake appends to, and the column by which each is partitioned.
+_INTAKE_TABLES = {"on_time": "year", "late": "year", QUARANTINE: None}
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -86,20 +90,30 @@ def stream_inventory_intake(
     original it arrives, since each batch is checked against the stored records of its own periods and fetch times.
     """
     store = Store(spark, out_dir, "stream_inventory_intake")
+    faults = {"invalid_period": ~is_period("period"), "no_state": F.isnull("stateid")}
+    last_day = F.unix_date(F.col("period").try_cast("date")) + grace_days
+    is_late = F.unix_micros("fetched_at") > last_day * F.lit(_MICROS_PER_DAY)
+    destination = F.when(any_of(faults.values()), QUARANTINE).when(~is_late, "on_time").when(is_late, "late")
+
+    def rows_for(table: str, source: DataFrame) -> DataFrame:
+        if table == QUARANTINE:
+            return rejected_rows(source, **faults)
+        return drop_null_keys(valid_months(source), ["stateid"]).filter(is_late if table == "late" else ~is_late)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        def land(table: str, rows: DataFrame, partition: str | None) -> None:
-            ranged = ["period", "fetched_at"]
-            store.append_new(table, rows, RECORD_KEY, number, partition, ranged, drop_copies=True)
-
-        placed = drop_null_keys(valid_months(batch), ["stateid"])
-        is_late = F.unix_micros("fetched_at") > (F.unix_date("month") + grace_days) * F.lit(_MICROS_PER_DAY)
-        unplaced = rejected_rows(batch, invalid_period=~is_period("period"), no_state=F.isnull("stateid"))
-        run_together(
-            partial(land, "on_time", placed.filter(~is_late), "year"),
-            partial(land, "late", placed.filter(is_late), "year"),
-            partial(land, QUARANTINE, unplaced, None),
-        )
+        sizes = count_slots(batch, RECORD_KEY, destination)
+
+        def land(table: str, source: DataFrame) -> None:
+            rows, partition, ranged = rows_for(table, source), _INTAKE_TABLES[table], ["period", "fetched_at"]
+            store.append_new(table, rows, RECORD_KEY, number, partition, ranged, drop_copies=True, sizes=sizes[table])
+
+        # No filter reaches the scan of a batch, so the smaller tables share one pass, or take none if they are empty.
+        # A mass of copies is left where it is: it compresses so well that few tasks would read all of it back.
+        smaller = sorted(_INTAKE_TABLES, key=lambda table: sum(sizes[table].values()))[:-1]
+        set_aside = [table for table in smaller if not crowded_slots(sizes[table])]
+        with_rows = [table for table in set_aside if sizes[table]]
+        with store.working_copy(batch.filter(destination.isin(with_rows))) as aside:
+            run_together(*[partial(land, table, aside if table in set_aside else batch) for table in _INTAKE_TABLES])
 
     run_stream(stream_feed(spark, data_dir, PLANT_INVENTORY, files_per_batch), store, apply_batch, interval)
     on_time, late = (store.read(table, "stateid string, period string") for table in ("on_time", "late"))

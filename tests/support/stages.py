@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Stage(NamedTuple):
     tasks: int
     rows_shuffled: int
+    rows_read: int
 
 
 @contextmanager
@@ -25,8 +26,8 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         # In a long session, Spark forgets skipped stages at once.
         info = spark.sparkContext.statusTracker().getStageInfo(number)
         if info and info.numCompletedTasks:
-            rows_shuffled = context.statusStore().lastStageAttempt(number).shuffleWriteRecords()
-            stages.append(Stage(info.numCompletedTasks, rows_shuffled))
+            attempt = context.statusStore().lastStageAttempt(number)
+            stages.append(Stage(info.numCompletedTasks, attempt.shuffleWriteRecords(), attempt.inputRecords()))
 
 
 def _mark(spark: SparkSession) -> int:

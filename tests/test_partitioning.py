@@ -76,3 +76,26 @@ def test_a_mass_of_copies_shrinks_where_it_is_read_and_is_stored_once(spark, tmp
             counts = inventory.stream_inventory_intake(spark, data, out_dir)
         assert max(stage.rows_shuffled for stage in stages) <= len(rows)
         assert_same_rows(counts, [("S", period, units, 0) for period in PERIODS])
+
+
+@pytest.mark.parametrize("usual, other", [(day(0), day(1000)), (day(1000), day(0))], ids=["on_time", "late"])
+@pytest.mark.parametrize("strays, passes", [(0, 3), (10, 4)])
+def test_the_smaller_tables_of_the_intake_share_one_pass(spark, tmp_path, out_dir, usual, other, strays, passes):
+    rows = [row | {"fetched_at": usual} for row in snapshots(500)]
+    rows += [row | change for row in rows[:strays] for change in ({"fetched_at": other}, {"period": "n/a"})]
+    with recorded_stages(spark) as stages:
+        counts = inventory.stream_inventory_intake(spark, write_feeds(tmp_path, plant_inventory=rows), out_dir)
+    assert sum(stage.rows_read for stage in stages) // len(rows) == passes
+    assert sum(row.on_time + row.late for row in counts.collect()) == len(rows) - strays
+    assert not list(Path(out_dir, "stream_inventory_intake").glob("work/*"))
+
+
+@pytest.mark.parametrize("change", [{"fetched_at": day(1000)}, {"stateid": None}], ids=["late", "quarantine"])
+def test_a_mass_of_copies_for_a_smaller_table_shrinks_where_it_is_read(spark, tmp_path, out_dir, change):
+    rows = snapshots(500)
+    data = write_feeds(tmp_path, plant_inventory=rows + [rows[0] | change] * 1000)
+    with recorded_stages(spark) as stages:
+        inventory.stream_inventory_intake(spark, data, out_dir)
+    assert 1000 not in [stage.rows_shuffled for stage in stages] + [stage.rows_read for stage in stages]
+    tables = [f"{out_dir}/stream_inventory_intake/{name}" for name in ("late", "quarantine")]
+    assert sum(spark.read.schema("plantid bigint").parquet(path).count() for path in tables) == 1

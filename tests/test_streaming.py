@@ -77,6 +77,24 @@ def test_intake_sorts_each_record_into_one_table(spark, tmp_path, out_dir):
     assert_same_rows(spark.read.parquet(f"{folder}/quarantine").select("reason"), [("no_state",), ("invalid_period",)])
 
 
+@pytest.mark.parametrize("most", [{}, {"fetched_at": day(500)}, {"stateid": None}], ids=["on_time", "late", "unplaced"])
+def test_intake_treats_null_keys_alike_whichever_table_gets_most_rows(spark, tmp_path, out_dir, most):
+    odd = [("2020-01", "S", day(0)), ("2020-01", "S", day(500)), ("2020-01", "S", None), ("2020-01", None, None)]
+    odd += [(None, None, None), ("999999", "S", day(0))]
+    rows = records("period stateid fetched_at", *odd) * 2
+    rows += [rows[0] | most | {"plantid": plant} for plant in range(20)]
+    for _ in range(2):
+        inventory.stream_inventory_intake(spark, write_feeds(tmp_path, plant_inventory=rows), out_dir)
+
+    def stored(table: str, *columns: str):
+        return spark.read.parquet(f"{out_dir}/stream_inventory_intake/{table}").where("plantid IS NULL")[list(columns)]
+
+    assert rows_of(stored("on_time", "fetched_at")) == [(day(0),)]
+    assert rows_of(stored("late", "fetched_at")) == [(day(500),)]
+    reasons = [("2020-01", "no_state"), (None, "invalid_period"), ("999999", "invalid_period")]
+    assert_same_rows(stored("quarantine", "period", "reason"), reasons)
+
+
 def test_revisions_without_a_key_are_set_aside(spark, tmp_path, out_dir):
     unkeyed = [(1, "2020-13", "NG"), (2, "2020-01", None)]
     rows = records("revision_id period fueltypeid", *unkeyed, location="A", sectorid="99")
