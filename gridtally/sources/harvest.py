live_api_harvest: stop reading landed responses twice in each step

Symptom: Harvesting 24,000 requests read 1.1 million rows and shuffled 111 MB.
Evidence: Planning a wave and listing the needed pages each scanned the landed responses twice and joined the two scans with a URL on every page; finding the next id reread all earlier responses.
Fix: One aggregation per scan plans the wave, and a window finds where a scan ends, with its URL carried on the first page only. The next id comes from the newest responses alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1446 s, shuffle 3.02 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 10999 -> 8730 s, shuffle 75.22 -> 73.47 GB, spill 0.00 -> 0.00 GB, read 116.50 -> 76.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1470 -> 1398 s, shuffle 2.81 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,7 +62,7 @@ def harvest(
             responses = fetch(wanted.filter(F.pmod(F.xxhash64(*_PAGE), F.lit(portions)) == portion))
             numbered = responses.withColumn("response_id", F.monotonically_increasing_id() + next_id)
             store.append(LANDED, _with_progress(numbered))
-            next_id = _next_id(_landed(store), "response_id")
+            next_id = _next_id(_landed(store), "response_id", next_id)
         logger.info("landed a wave of %d pages in %s", pages, store.path(LANDED))
         if strict:
             store.require_empty("unfetched", unfetched)
@@ -75,14 +75,20 @@ def needed_pages(store: Store) -> DataFrame:
 
     A page has the ``statuses`` of its attempts, and its ``size`` if it was ``delivered``, else the last ``reason``.
     """
-    pages = _landed(store).groupBy(*_REQUEST_COLUMNS, "page_offset").agg(
+    # Only a scan's first page, which is landed before any other, carries its long URL through the shuffles.
+    request = F.when(F.zeroifnull("page_offset") == 0, F.struct(*_REQUEST_COLUMNS[1:]))
+    pages = _landed(store).withColumn("request", request).groupBy(*_PAGE, "page_length").agg(
+        F.first("request").alias("request"),
         F.bool_or("delivered").alias("delivered"),
         F.max("size").alias("size"),
         F.max_by("problem", "response_id").alias("reason"),
         F.sort_array(F.collect_list(F.struct("response_id", "http_status")))["http_status"].alias("statuses"),
     )
-    ends = pages.filter("NOT delivered OR size < page_length").groupBy("scan_id").agg(F.min("page_offset").alias("end"))
-    return pages.join(ends, "scan_id", "left").filter("(page_offset > `end`) IS NOT TRUE").drop("end")
+    scan, is_end = Window.partitionBy("scan_id"), F.expr("NOT delivered OR size < page_length")
+    end = F.min(F.when(is_end, F.col("page_offset"))).over(scan)
+    described = pages.withColumns({"end": end, "request": F.first("request", ignorenulls=True).over(scan)})
+    needed = described.filter("(page_offset > `end`) IS NOT TRUE")
+    return needed.select("scan_id", "request.*", "page_offset", "delivered", "size", "reason", "statuses")
 
 
 def fetch_pages(pages: DataFrame, client_for: Callable[[dict], Client], connections: int = 8) -> DataFrame:
@@ -110,8 +116,10 @@ def _landed(store: Store) -> DataFrame:
     return store.read(LANDED, f"{API_RESPONSES.schema}, delivered boolean, problem string, size int, total double")
 
 
-def _next_id(df: DataFrame, column: str) -> int:
-    return (df.agg(F.max(column)).first()[0] or 0) + 1
+def _next_id(df: DataFrame, column: str, least: int = 1) -> int:
+    """The first id from ``least`` on that is above all stored ones. Files with only smaller ids are not read."""
+    greatest = df.filter(F.col(column) >= least).agg(F.max(column)).first()[0]
+    return least if greatest is None else greatest + 1
 
 
 def _register(requests: DataFrame, store: Store, edition: str) -> DataFrame:
@@ -125,24 +133,20 @@ def _register(requests: DataFrame, store: Store, edition: str) -> DataFrame:
 
 def _wanted_pages(requests: DataFrame, landed: DataFrame, first_id: int) -> DataFrame:
     """The next wave: pages known to be needed, not yet delivered, and not already given up on in this run."""
-    progress = (
-        landed.filter("delivered")
-        .groupBy("scan_id")
-        .agg(
-            F.expr("min(page_offset) FILTER (WHERE size < page_length) AS last_page"),
-            F.expr("max(bigint(page_offset) + page_length) FILTER (WHERE size >= page_length) AS reached"),
-            F.expr("max(total) AS total"),
-        )
+    settled = landed.filter(F.col("delivered") | (F.col("response_id") >= first_id))
+    progress = settled.groupBy("scan_id").agg(
+        F.expr("min(page_offset) FILTER (WHERE delivered AND size < page_length) AS last_page"),
+        F.expr("max(bigint(page_offset) + page_length) FILTER (WHERE delivered AND size >= page_length) AS reached"),
+        F.expr("max(total) FILTER (WHERE delivered) AS total"),
+        F.expr("collect_set(zeroifnull(page_offset)) AS settled"),
     )
     # A scan that claims no total, or has outgrown it, is probed twice as far with every wave.
     expected = f"if(total >= reached, least(total, reached * {_LOOK_AHEAD}), 2 * reached - 1)"
-    offsets = f"sequence(0, int(least(coalesce(last_page, {expected}, 0), {2**31 - 1})), page_length)"
-    pages = requests.join(progress, "scan_id", "left").select(
-        *_REQUEST_COLUMNS, F.explode_outer(F.expr(offsets)).alias("page_offset")
-    )
-    settled = landed.filter(F.col("delivered") | (F.col("response_id") >= first_id))
-    same_page = F.expr("page.scan_id = settled.scan_id AND page.page_offset <=> settled.page_offset")
-    return pages.alias("page").join(settled.alias("settled"), same_page, "left_anti")
+    # The only page of a request without a page length has no offset, and is counted as 0 in between.
+    offsets = f"sequence(0, int(least(coalesce(last_page, {expected}, 0), {2**31 - 1})), coalesce(page_length, 1))"
+    wanted = F.expr(f"array_except({offsets}, coalesce(settled, array()))")
+    pages = requests.join(progress, "scan_id", "left").select(*_REQUEST_COLUMNS, F.explode(wanted).alias("page_offset"))
+    return pages.withColumn("page_offset", F.when(F.isnotnull("page_length"), F.col("page_offset")))
 
 
 def _with_progress(responses: DataFrame) -> DataFrame:

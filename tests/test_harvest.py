@@ -11,11 +11,14 @@ import pytest
 
 from gridtally.errors import DataError
 from gridtally.jobs import capacity, countries, fetch, fossil, generation, responses
+from gridtally.sinks.store import Store
 from gridtally.sources import api_requests, http_client
+from gridtally.sources.harvest import needed_pages
 from gridtally.sources.http_client import Client, Reply
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.fake_api import FakeApi
 from tests.support.feeds import records, write_feeds
+from tests.support.stages import recorded_stages
 
 API_URL = "https://api.example.invalid/v2"
 
@@ -118,6 +121,35 @@ def test_a_second_run_asks_only_for_what_failed_and_a_new_edition_for_everything
     assert_same_rows(shares.select("location", "value"), [("A", 3.0), ("B", 0.0)])
 
 
+def test_each_step_of_a_harvest_reads_the_landed_responses_once(spark, table, out_dir):
+    api = FakeApi({"A": 99})
+    landed = harvest(table, out_dir, api).count()
+    with recorded_stages(spark) as stages:
+        harvest(table, out_dir, api)
+    # To find the next id, the pages that are still wanted and those that could not be had.
+    assert sum(stage.rows_read for stage in stages) // landed == 3
+    with recorded_stages(spark) as stages:
+        assert len(needed_pages(Store(spark, out_dir, "api_harvest")).collect()) == landed
+    assert sum(stage.rows_read for stage in stages) // landed == 1
+
+
+def test_repeated_and_unpaged_requests_without_an_area_resume_like_any_other(spark, table, out_dir):
+    asked = [("A", None), ("B", None), ("C", 2)] * 2
+    rows = [("generation", f"{API_URL}/data?facets[location][]={area}", None, None, length) for area, length in asked]
+    requests = table("route string, url string, area string, snapshot_period string, page_length int", *rows)
+
+    def pages_after(*down: tuple[str, int]):
+        api = FakeApi({"A": 1, "B": 1, "C": 5}, down=down)
+        fetch.harvest_requests(requests, out_dir, Client(transport=api, attempts=2, backoff=0), 2)
+        pages = needed_pages(Store(spark, out_dir, "api_harvest"))
+        return pages.selectExpr("right(url, 1)", "page_offset", "statuses")
+
+    first_try = [("A", None, [200]), ("C", 0, [200])]
+    assert_same_rows(pages_after(("B", 0), ("C", 2)), [*first_try, ("B", None, [503, 503]), ("C", 2, [503, 503])])
+    resumed = [("B", None, [503, 503, 200]), ("C", 2, [503, 503, 200]), ("C", 4, [200])]
+    assert_same_rows(pages_after(), [*first_try, *resumed])
+
+
 def test_the_analyses_run_on_the_feeds_built_from_a_standard_harvest(spark, out_dir):
     unit = {"period": "2020-12", "stateid": "S", "plantid": "9", "generatorid": "G1", "technology": "Nuclear"}
     world = {"period": "2020", "countryRegionId": "WORL", "activityId": "2", "unit": "QBTU", "value": 150}
